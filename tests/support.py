@@ -1,14 +1,19 @@
-"""Comparing results with expected rows and with SQL run by DuckDB."""
+"""Comparing results with expected rows and with SQL run by DuckDB, and stopping jobs halfway."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from wagelens.sources.files import Folder
+
 SQL_TABLES = ("filings", "filings_next", "filings_prior", "saved_searches")
 
 
@@ -57,3 +62,22 @@ def assert_matches_sql(actual: DataFrame, text: str, data_dir: str | Path) -> No
     assert got.schema.names == wanted.schema.names
     assert [kind.id for kind in got.schema.types] == [kind.id for kind in wanted.schema.types]
     assert_rows(got, wanted)
+
+
+def stored_files(folder: Path) -> set[tuple[Path, int]]:
+    """Every file below a folder, with the time that it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def stop_before_commit(table_name: str) -> Iterator[None]:
+    """Expect a job to be stopped at the worst moment: when a table's rows are written but not yet committed."""
+    publish = Folder.publish_text
+
+    def stopping(folder: Folder, name: str, text: str) -> None:
+        if folder.address().endswith(f"/{table_name}/_commits"):
+            raise OSError("stopped for the test")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", stopping), pytest.raises(Exception, match="stopped for the test"):
+        yield

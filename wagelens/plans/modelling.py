@@ -17,12 +17,14 @@ class ReleaseModel(Protocol):
     def evaluate(self, scored: DataFrame) -> DataFrame: ...
 
 
-def train_and_score(model: ReleaseModel, earlier: DataFrame, later: DataFrame, output: str) -> DataFrame:
-    """Train on the earlier release only, score the later one with the stored model, and return the scores.
-
-    ``output`` gets the ``model``, the ``scores`` and their ``evaluation``.
-    """
-    model.train(earlier, f"{output}/model")
-    scores = write_parquet(model.score(later, f"{output}/model"), f"{output}/scores")
+def score_release(model: ReleaseModel, release: DataFrame, model_path: str, output: str) -> DataFrame:
+    """Score a release with a stored model, write the ``scores`` and their ``evaluation``, and return the scores."""
+    scores = write_parquet(model.score(release, model_path), f"{output}/scores")
     write_parquet(model.evaluate(scores), f"{output}/evaluation")
     return scores
+
+
+def train_and_score(model: ReleaseModel, earlier: DataFrame, later: DataFrame, output: str) -> DataFrame:
+    """Train on the earlier release only, store the model as ``model``, and score the later release with it."""
+    model.train(earlier, f"{output}/model")
+    return score_release(model, later, f"{output}/model", output)

@@ -11,6 +11,10 @@ from wagelens.session import run_together
 from wagelens.settings import DEFAULTS, Settings
 from wagelens.sources.exports import export_csv, export_csv_per_key
 from wagelens.sources.parquet import write_parquet, write_release
+from wagelens.sources.xlsx_export import export_xlsx
+
+# The workbooks lie inside the CSV export, so that the two are always replaced together.
+XLSX_FOLDER = "xlsx"
 
 
 def export_path(output: str, settings: Settings = DEFAULTS) -> str:
@@ -30,7 +34,10 @@ def export_contact_list(filings: DataFrame, output: str, settings: Settings = DE
         if settings.strict and (example := unreadable.select("change_employer").first()):
             raise ValueError(f"change_employer is no integer: {example[0]!r}")
         jobs.append(lambda: write_release(unreadable, f"{path}_quarantine"))
-    return run_together(filings.sparkSession, jobs)[0]
+    exported = run_together(filings.sparkSession, jobs)[0]
+    if settings.contacts.xlsx:
+        export_xlsx(exported, f"{path}/{XLSX_FOLDER}")
+    return exported
 
 
 def export_from_workbooks(files: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -35,7 +35,7 @@ def validate_release(release: DataFrame, output: str) -> DataFrame:
     return run_together(release.sparkSession, [write_quarantine, write_passed])[0]
 
 
-def archive_release(release: DataFrame, archive: str, name: str) -> None:
+def archive_release(release: DataFrame, name: str, archive: str) -> None:
     """Put a release, with typed dates, into its own folder of the archive. Other releases are not touched."""
     convert_release(release, f"{archive}/{_RELEASE_FOLDER}{quote(name, safe='')}")
 

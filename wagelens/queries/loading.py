@@ -67,7 +67,7 @@ WHERE len(bad_columns) > 0"""
 def union_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all three releases, whose layouts and date types differ, and read them as one table."""
     archive = scratch_folder(spark, "archive")
-    run_together(spark, (partial(archive_release, table(spark, data_dir, name), archive, name) for name in ALL_RELEASES))
+    run_together(spark, (partial(archive_release, table(spark, data_dir, name), name, archive) for name in ALL_RELEASES))
     return read_archive(spark, archive)
 
 

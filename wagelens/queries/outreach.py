@@ -2,14 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagelens.operators.columns import coerce_dates
 from wagelens.operators.contacts import contact_directory
 from wagelens.operators.keywords import suggest_keywords
 from wagelens.operators.searches import newly_matching_employers
-from wagelens.plans.outreach import export_contact_list, export_from_workbooks, export_saved_searches
+from wagelens.plans.outreach import (
+    XLSX_FOLDER,
+    export_contact_list,
+    export_from_workbooks,
+    export_path,
+    export_saved_searches,
+)
 from wagelens.queries import sql
 from wagelens.queries.tables import MAIN, NEXT, SAVED_SEARCHES, WORKBOOKS, appended, table
 from wagelens.settings import ContactRules, Settings
 from wagelens.sources.scratch import scratch_folder
+from wagelens.sources.workbooks import decode_workbooks, sheet_rows, workbook_files
 
 _CONTACT_COLUMNS_SQL = """received_date, job_title, soc_title, total_worker_positions, wage_rate_of_pay_from,
     wage_unit_of_pay, employer_name, employer_address1, employer_poc_last_name, employer_poc_first_name,
@@ -51,6 +59,14 @@ SELECT DISTINCT {_CONTACT_COLUMNS_SQL}, coalesce(array_to_string(list_sort(list_
 {_LOCAL_DATA_JOBS_SQL} AND {sql.TRANSFER}"""
 
 
+def contact_list_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the default outreach list as XLSX workbooks, and return it as loading them again gives it."""
+    output, settings = scratch_folder(spark, "outreach"), Settings(contacts=ContactRules(xlsx=True))
+    export_contact_list(table(spark, data_dir, MAIN), output, settings)
+    files = workbook_files(spark, f"{export_path(output, settings)}/{XLSX_FOLDER}")
+    return coerce_dates(sheet_rows(decode_workbooks(files)).select(*settings.contacts.columns))
+
+
 def workbooks_to_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go the whole way from downloaded workbooks, through Parquet, to the exported outreach list."""
     return export_from_workbooks(table(spark, data_dir, WORKBOOKS), scratch_folder(spark, "outreach"))

@@ -81,12 +81,14 @@ class ContactRules:
     """Which of the wanted jobs go on the outreach list, and with which columns.
 
     ``worksite_states`` adds a column that lists all worksite states of the row's employer.
+    ``xlsx`` exports the list as workbooks too.
     """
 
     states: Sequence[str] = ("NJ", "NY", "CT")
     transfers_only: bool = True
     columns: Sequence[str] = CONTACT_COLUMNS
     worksite_states: bool = False
+    xlsx: bool = False
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Exports for people to open: folders of CSV files, each with a header, whose text reads back unchanged."""
+"""Exports: folders of files with an upper-case header each, whose text reads back unchanged."""
 
 import uuid
 
@@ -9,6 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wagelens.operators.columns import lowercase_columns, named, standardize_columns
 from wagelens.operators.joins import lookup
 from wagelens.sources.files import Folder
+from wagelens.sources.parquet import write_release
+from wagelens.sources.xlsx_export import export_xlsx
 
 # RFC 4180 quoting, and none of the trimming that Spark's writer does by default.
 _CSV_OPTIONS = {
@@ -54,6 +56,14 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | None =
     return _cast_to(reader.csv(path, _as_text(schema)), schema)
 
 
+EXPORT_FORMATS = {"csv": export_csv, "parquet": write_release, "xlsx": export_xlsx}
+
+
+def export_table(df: DataFrame, path: str, file_format: str = "csv") -> None:
+    """Export a table in one of the ``EXPORT_FORMATS``."""
+    EXPORT_FORMATS[file_format](df, path)
+
+
 def _csv_line(cells: str) -> Column:
     fields = F.transform(cells, lambda cell: F.concat(F.lit('"'), F.regexp_replace(cell, '"', '""'), F.lit('"')))
     return F.coalesce(F.nullif(F.array_join(fields, ",", ""), F.lit("")), F.lit('""')).alias("line")

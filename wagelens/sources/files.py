@@ -19,6 +19,10 @@ class Folder:
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
 
+    def address(self) -> str:
+        """The folder's path with its file system, such as ``hdfs://host/path``."""
+        return self._system.makeQualified(self._path).toString()
+
     def depth(self) -> int:
         """How many levels the folder lies below the root of its file system."""
         return self._system.makeQualified(self._path).depth()

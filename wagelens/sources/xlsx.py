@@ -16,6 +16,9 @@ _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range
 # The parts of a format code that are shown as they are, or choose a color or a locale.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
+# How the standard writes a character that XML cannot carry.
+_ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2}|FFF[EF])_")
+
 _DAY_SECONDS = 86_400
 
 
@@ -83,7 +86,8 @@ class FirstSheet:
         return {str(index) for index, style in cell_styles if is_date.get(style.get("numFmtId"))}
 
     def _rich_text(self, item: Element) -> str:
-        return "".join(run.findtext(self._ns + "t", "") for run in (item, *item.findall(self._ns + "r")))
+        text = "".join(run.findtext(self._ns + "t", "") for run in (item, *item.findall(self._ns + "r")))
+        return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text)
 
     def _text(self, cell: Element) -> str | None:
         kind, stored = cell.get("t"), cell.findtext(self._ns + "v", "")
