@@ -14,7 +14,7 @@ from wagelens.session import get_session
 def spark():
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
     options = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

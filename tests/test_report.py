@@ -7,7 +7,7 @@ from tests.builders import filings
 from tests.support import assert_rows
 from wagelens.operators.columns import LayoutError
 from wagelens.plans import sections
-from wagelens.plans.report import write_report
+from wagelens.plans.report import SECTION_KEYS, write_report
 from wagelens.settings import CleaningRules, ReportRules, Settings
 
 
@@ -24,7 +24,7 @@ def release(spark):
 def test_every_section_is_written_and_a_second_run_replaces_the_first(spark, tmp_path, release):
     write_report({"q3": release, "q4": release.drop("visa_class")}, str(tmp_path))
     listings = {"column_profile", "wage_box_outliers", "bad_count_rows"}
-    assert {folder.name for folder in tmp_path.iterdir()} == {section.name for section in sections.REPORT_SECTIONS} | listings
+    assert {folder.name for folder in tmp_path.iterdir()} == SECTION_KEYS.keys() | listings
 
     settings = Settings(cleaning=CleaningRules(caps={"year": 1e6}), report=ReportRules(top_occupations=[0], quantile_step=0.5))
     cells = write_report({"q3": release.drop("amended_petition", "decision_date")}, str(tmp_path), settings)

@@ -1,16 +1,23 @@
 """Every query that has an SQL definition returns what that gives: on sample, awkward and empty tables."""
 
 import sys
+from functools import partial
 
 import pytest
 
 from tests.support import assert_matches_sql
 from wagelens.cli import query_catalog
 from wagelens.queries import cleaning, streams
+from wagelens.session import run_together
 
 QUERIES = query_catalog()
 
-DEFINITIONS = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()} | {
+
+def _beside(name: str) -> str | None:
+    return getattr(sys.modules[QUERIES[name].__module__], f"{name.upper()}_SQL", None)
+
+
+DEFINITIONS = {name: _beside(name) for name in QUERIES} | {
     "stream_clean_filings": cleaning.CLEAN_FILINGS_SQL,
     "stream_contact_list": streams.FISCAL_YEAR_CONTACTS_SQL,
     "stream_monthly_cases": streams.DECIDED_CASES_PER_MONTH_SQL,
@@ -19,11 +26,12 @@ DEFINITIONS = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name, definition in DEFINITIONS.items() if definition])
-def test_a_query_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+def test_a_query_matches_its_definition(spark, name, sample_dir, awkward_dir, empty_dir):
+    def compare(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+
+    run_together(spark, [partial(compare, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)])
 
 
 @pytest.mark.parametrize("name", [name for name, definition in DEFINITIONS.items() if not definition])

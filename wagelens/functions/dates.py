@@ -3,13 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_US_DATE = r"(?U)^\s*+([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})\s*+\z"
-_ISO_DATE = (
-    r"(?U)^\s*+([0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?)\s*+\z"
-)
+# The years 1678 to 2261. Dates outside them are placeholders or slips, and do not fit the timestamps of pandas.
+_YEAR = "(?:167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
+_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
-# Dates outside these years are placeholders or slips, and do not fit the timestamps of pandas.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
+_ISO_DATE = rf"(?U)^\s*+({_YEAR}-[0-9][0-9]-[0-9][0-9](?: {_TIME})?)\s*+\z"
+_US_DATE = rf"(?U)^\s*+([0-9][0-9]?/[0-9][0-9]?/{_YEAR})\s*+\z"
 
 FISCAL_YEAR_FIRST_MONTH = 10
 
@@ -18,8 +17,7 @@ def parse_date(text: Column | str) -> Column:
     """A timestamp without zone from ``yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]`` or ``M/d/yyyy``; else null."""
     iso = F.regexp_extract(text, _ISO_DATE, 1)
     us = F.regexp_replace(F.regexp_extract(text, _US_DATE, 1), "(.+)/(.+)/(.+)", "$3-$1-$2")
-    moment = F.coalesce(iso.try_cast("timestamp_ntz"), us.try_cast("timestamp_ntz"))
-    return F.when(F.year(moment).between(FIRST_YEAR, LAST_YEAR), moment)
+    return F.coalesce(iso.try_cast("timestamp_ntz"), us.try_cast("timestamp_ntz"))
 
 
 def month_start(moment: Column | str) -> Column:

@@ -40,7 +40,8 @@ def any_of(tests: Iterable[Column]) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of letters in the text, in lower case."""
-    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda word: F.lower(word))
+    spaced = F.lower(F.regexp_replace(text, r"\P{L}+", " "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_pairs(word_list: Column | str) -> Column:
@@ -52,4 +53,6 @@ def word_pairs(word_list: Column | str) -> Column:
 
 def names_where(tests: Iterable[tuple[str, Column]]) -> Column:
     """An array of the names whose test holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(test, name) for name, test in tests)).cast("array<string>"))
+    # Not array_compact: it has no generated code, and would have all the tests interpreted with it.
+    names = F.array(*(F.when(test, name).otherwise("") for name, test in tests))
+    return F.array_remove(names.cast("array<string>"), "")

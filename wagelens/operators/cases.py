@@ -7,7 +7,7 @@ from wagelens.functions.dates import month_key, month_start
 from wagelens.functions.text import label
 from wagelens.operators.columns import named, union_all
 from wagelens.operators.joins import keyed, lookup
-from wagelens.operators.quantiles import quantiles, value_weights
+from wagelens.operators.quantiles import quantiles_of_weights, value_weights
 from wagelens.operators.ranking import top_k
 
 
@@ -61,10 +61,15 @@ def status_history(df: DataFrame) -> DataFrame:
     """
     day = ["case_number", "day"]
     within_day = Window.partitionBy(*day).orderBy("decision_date", "status")
+    decisions = keyed(
+        df,
+        "decision_date",
+        case_number=F.col("case_number"),
+        day=F.to_date("decision_date"),
+        status=label("case_status", "upper"),
+    )
     steps = (
-        with_status(df.dropna(subset="decision_date"))
-        .select("case_number", F.to_date("decision_date").alias("day"), "decision_date", "status")
-        .distinct()
+        decisions.distinct()
         .withColumn("previous", F.lag("status").over(within_day))
         .filter("previous IS DISTINCT FROM status")
         .withColumns({"step": F.row_number().over(within_day), "until": F.lead("decision_date").over(within_day)})
@@ -120,7 +125,7 @@ def decision_times(df: DataFrame) -> DataFrame:
     means = waits.groupBy(*group).agg(
         F.expr("sum(value * weight) / sum(weight)").alias("mean_days"), F.max("value").cast("int").alias("max_days")
     )
-    middle = quantiles(waits, "value", {"median_days": 50, "p90_days": 90}, group, "weight")
+    middle = quantiles_of_weights(waits, {"median_days": 50, "p90_days": 90}, group)
     return lookup(means, middle, group).select(
         month_key("month").alias("received_month"), "status", "n", "mean_days", "median_days", "p90_days", "max_days"
     )

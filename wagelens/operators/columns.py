@@ -54,6 +54,11 @@ def find_column(df: DataFrame, name: str) -> str | None:
     return next((column for column in df.columns if plain_name(column) == plain_name(name)), None)
 
 
+def present_columns(df: DataFrame, names: Iterable[str]) -> list[str]:
+    """The table's own spellings of those of these columns that it has."""
+    return list(dict.fromkeys(filter(None, (find_column(df, name) for name in names))))
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Return the table, or stop before any work is done and name every column that it lacks."""
     if absent := [name for name in dict.fromkeys(names) if find_column(df, name) is None]:
@@ -98,7 +103,7 @@ def as_number(df: DataFrame, name: str) -> Column:
 
 def coerce_dates(df: DataFrame, columns: Iterable[str] = DATE_COLUMNS) -> DataFrame:
     """Type those of the date columns that the table has. Text that is no date becomes null."""
-    present = filter(None, (find_column(df, name) for name in columns))
+    present = present_columns(df, columns)
     typed = {name: as_timestamp(df, name) for name in present if not _has_type(df, name, TimestampNTZType)}
     return df.withColumns(typed) if typed else df
 

@@ -5,22 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.functions.filings import count_cases
+from wagelens.functions.filings import count_cases, is_in_states, is_transfer
 from wagelens.functions.text import email_address, label
 from wagelens.layout import STATE_COLUMNS
 from wagelens.operators.columns import plain_name, require_columns, select_columns
 from wagelens.operators.filters import filter_change_employer, filter_positions, filter_states
 from wagelens.operators.joins import keyed, lookup
-from wagelens.settings import CONTACT_COLUMNS, DEFAULTS, Settings
+from wagelens.settings import CONTACT_COLUMNS, DEFAULTS, ContactRules, Settings
 
 _PERSON_COLUMNS = ("employer_poc_last_name", "employer_poc_first_name", "employer_poc_job_title")
 
 
+def _require_list_columns(df: DataFrame, rules: ContactRules) -> None:
+    tested = ["job_title", "soc_title", *STATE_COLUMNS, *(["change_employer"] if rules.transfers_only else [])]
+    require_columns(df, [*tested, *rules.columns])
+
+
+def outreach_candidates(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``matching_filings`` and, if only transfers are wanted, the wanted jobs whose count is no integer."""
+    rules = settings.contacts
+    _require_list_columns(df, rules)
+    matters = is_in_states(rules.states)
+    if rules.transfers_only:
+        matters = F.when(is_transfer(), matters).otherwise(is_transfer().isNull())
+    return filter_positions(df, settings.titles).filter(matters)
+
+
 def matching_filings(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The filings that pass the title test, the transfer test if it is on, and the state test."""
     rules = settings.contacts
-    tested = ["job_title", "soc_title", *STATE_COLUMNS, *(["change_employer"] if rules.transfers_only else [])]
-    require_columns(df, [*tested, *rules.columns])
+    _require_list_columns(df, rules)
     if rules.transfers_only:
         jobs = filter_change_employer(df, settings.titles, settings.strict)
     else:

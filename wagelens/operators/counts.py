@@ -1,17 +1,20 @@
-"""Counts, shares and rankings of categories."""
+"""Counts, shares and rankings of categories.
+
+Where an operator takes ``weight``, that column says how many filings each row stands for.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.dates import month_key, month_start
 from wagelens.functions.filings import count_cases, says_yes
-from wagelens.functions.numbers import percent
-from wagelens.functions.text import label
+from wagelens.functions.numbers import lenient_number, percent
+from wagelens.functions.text import label, names_where
 from wagelens.layout import STATEMENT_COLUMNS
-from wagelens.operators.columns import as_number, as_timestamp, column_or_null, find_column, union_all
-from wagelens.operators.joins import keyed, with_summary
+from wagelens.operators.columns import as_timestamp, column_or_null, named, present_columns, union_all
+from wagelens.operators.joins import complete, keyed, with_summary
 from wagelens.operators.ranking import MAX_TOP_K, most_frequent_first, rank_by_count, top_k
 
 OTHER = "Other"
@@ -48,17 +51,38 @@ def monthly_cases(
     )
 
 
-def value_counts(df: DataFrame, column: str, by: Sequence[str] = (), keep_null: bool = False) -> DataFrame:
+def _row_count(weight: str | None = None) -> Column:
+    return (F.sum(weight) if weight else F.count("*")).alias("row_count")
+
+
+def merge_equal_rows(df: DataFrame) -> DataFrame:
+    """Make one row of those that differ only in ``row_count``, and add that up."""
+    return df.groupBy([named(name) for name in df.columns if name != "row_count"]).agg(_row_count("row_count"))
+
+
+def tally(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``row_count`` of each ``value``, as exact text or null, of each column (``variable``), in one pass.
+
+    Whatever is then done to the values, such as trimming or parsing, is done once per distinct one.
+    """
+    cells = F.array(*(F.struct(F.lit(name), named(name).cast("string").alias("value")) for name in columns))
+    long_form = F.inline(cells.cast("array<struct<variable string, value string>>"))
+    return df.select(*by, long_form).groupBy(*by, "variable", "value").agg(_row_count())
+
+
+def value_counts(
+    df: DataFrame, column: str, by: Sequence[str] = (), keep_null: bool = False, weight: str | None = None
+) -> DataFrame:
     """The ``row_count`` of each ``value`` of a column, compared as exact text."""
-    values = df.select(*by, F.col(column).cast("string").alias("value"))
-    counted = values if keep_null else values.dropna(subset="value")
-    return counted.groupBy(*by, "value").agg(F.count("*").alias("row_count"))
+    value = named(column).cast("string")
+    counted = df if keep_null else df.filter(value.isNotNull())
+    return counted.groupBy(*by, value.alias("value")).agg(_row_count(weight))
 
 
-def label_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def label_counts(df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The ``row_count`` of each ``label``: the column's trimmed, non-blank text."""
-    labels = keyed(df, *by, label=label(F.col(column).cast("string")))
-    return labels.groupBy(*by, "label").agg(F.count("*").alias("row_count"))
+    labels = keyed(df, *by, *filter(None, [weight]), label=label(named(column).cast("string")))
+    return labels.groupBy(*by, "label").agg(_row_count(weight))
 
 
 def _totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -75,9 +99,8 @@ def count_shares(
     return ranked.select(*counts.columns, share.alias("pct"), "rank")
 
 
-def _leaders_and_totals(df: DataFrame, column: str, n: int, by: Sequence[str]) -> DataFrame:
+def _leaders_and_totals(counts: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
     """Per group, its ``n`` most frequent labels and one more row, without a rank, that has its totals."""
-    counts = label_counts(df, column, by)
     if n <= MAX_TOP_K:
         leaders = top_k(counts, n, most_frequent_first("row_count", "label"), by)
     else:
@@ -85,19 +108,21 @@ def _leaders_and_totals(df: DataFrame, column: str, n: int, by: Sequence[str]) -
     return union_all([leaders, _totals(counts, by)])
 
 
-def top_n_other(df: DataFrame, column: str, top_n: int | None = 20, by: Sequence[str] = ()) -> DataFrame:
+def top_n_other(
+    df: DataFrame, column: str, top_n: int | None = 20, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """The most frequent labels, and the rest summed into a last row ``Other`` that has ``is_other`` set.
 
     The rest is the total less the leaders, so it is never ranked. A ``top_n`` of None, 0 or less ranks all.
     """
+    counts = label_counts(df, column, by, weight)
     if top_n is None or top_n <= 0:
-        listed = count_shares(label_counts(df, column, by), by, "label", decimals=1)
-        listed = listed.withColumn("is_other", F.lit(False))
+        listed = count_shares(counts, by, "label", decimals=1).withColumn("is_other", F.lit(False))
     else:
         shortlist = Window.partitionBy(*by)
         rest = F.col("total_rows") - F.sum("row_count").over(shortlist)
         listed = (
-            _leaders_and_totals(df, column, top_n, by)
+            _leaders_and_totals(counts, top_n, by)
             .select(
                 *by,
                 F.coalesce("rank", F.lit(top_n + 1)).alias("rank"),
@@ -112,10 +137,12 @@ def top_n_other(df: DataFrame, column: str, top_n: int | None = 20, by: Sequence
     return listed.select(*by, F.col("rank").cast("int"), "label", "is_other", "row_count", "pct")
 
 
-def top_n_concentration(df: DataFrame, column: str, n: int = 40, by: Sequence[str] = ()) -> DataFrame:
+def top_n_concentration(
+    df: DataFrame, column: str, n: int = 40, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Per group: ``label_count``, ``total_rows``, and the ``top_rows`` and ``top_pct`` of its n leaders."""
     return (
-        _leaders_and_totals(df, column, n, by)
+        _leaders_and_totals(label_counts(df, column, by, weight), n, by)
         .groupBy(*by)
         .agg(
             F.max("label_count").alias("label_count"),
@@ -126,68 +153,66 @@ def top_n_concentration(df: DataFrame, column: str, n: int = 40, by: Sequence[st
     )
 
 
-def nonzero_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and column (``variable``), the rows with a number above 0. Absent columns are skipped."""
-    present = list(dict.fromkeys(name.upper() for name in columns if find_column(df, name)))
-    counts = F.array(*(F.count_if(as_number(df, name) > 0) for name in present)).cast("array<long>")
-    per_variable = F.map_from_arrays(F.lit(present).cast("array<string>"), counts)
-    return (
-        df.groupBy(*by)
-        .agg(per_variable.alias("counts"), F.count("*").alias("total_rows"))
-        .select(*by, F.explode("counts").alias("variable", "nonzero_count"), "total_rows")
-    )
-
+def nonzero_share(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each column, the number and the share of all rows in which it is a number above 0, ranked.
 
-def rank_nonzero(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to ``nonzero_counts`` the share of all rows, ``pct_nonzero``, and the ``rank`` by that share."""
-    variables = Window.partitionBy(*by).orderBy(*most_frequent_first("pct_nonzero", "variable"))
-    shares = counts.withColumn("pct_nonzero", percent("nonzero_count", "total_rows", 1))
-    return shares.withColumn("rank", F.row_number().over(variables))
+    Columns that the table lacks are skipped.
+    """
+    present = present_columns(df, columns)
+    return tallied_nonzero_share(tally(df, present), present)
 
 
-def nonzero_share(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """For each column, the number and the share of all rows in which it is a number above 0, ranked."""
-    return rank_nonzero(nonzero_counts(df, columns, by), by)
+def tallied_nonzero_share(tallies: DataFrame, columns: Sequence[str], **groups: Sequence[str]) -> DataFrame:
+    """``nonzero_share`` from a ``tally``. ``groups`` names further key columns with the values to report."""
+    nonzero = F.when(lenient_number("value") > 0, F.col("row_count"))
+    counted = (
+        tallies.filter(F.col("variable").isin(list(columns)))
+        .groupBy(*groups, F.upper("variable").alias("variable"))
+        .agg(F.sum(nonzero).alias("nonzero_count"), F.sum("row_count").alias("total_rows"))
+    )
+    variables = Window.partitionBy(*groups).orderBy(*most_frequent_first("pct_nonzero", "variable"))
+    return (
+        complete(counted, **groups, variable=[name.upper() for name in columns])
+        .fillna(0)
+        .withColumn("pct_nonzero", percent("nonzero_count", "total_rows", 1))
+        .withColumn("rank", F.row_number().over(variables))
+    )
 
 
 def flagged_employers(df: DataFrame, statements: Sequence[str] = STATEMENT_COLUMNS) -> DataFrame:
     """The distinct employer names, as given, that answer ``Yes`` to each statement (``flag``)."""
-    flags = F.array(*(F.when(says_yes(statement), statement) for statement in statements))
-    return df.select(F.explode(flags).alias("flag"), "employer_name").dropna(subset="flag").distinct()
+    flags = names_where((statement, says_yes(statement)) for statement in statements)
+    return df.select(F.explode(flags).alias("flag"), "employer_name").distinct()
 
 
-def compare_cohorts(
-    rows: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]], top_n: int = 40
-) -> DataFrame:
-    """For each (cohort, baseline) pair and column, the cohort's leading labels with their figures in both.
+def compare_cohorts(counts: DataFrame, pairs: Sequence[tuple[str, str]], top_n: int = 40) -> DataFrame:
+    """For each (cohort, baseline) pair and variable, the cohort's leading labels with their figures in both.
 
-    ``rows`` has one row per filing and ``cohort``. The baseline's rank is exact however far down it is.
+    ``counts`` is ``label_counts`` by ``cohort`` and ``variable``. A leader's rank in the baseline is exact
+    however far down it is, yet nothing is sorted: the labels ahead of it are counted. What is broadcast has
+    at most ``top_n`` rows per pair and variable, and ``top_k`` bounds ``top_n``.
     """
     by = ["cohort", "variable"]
-    counts = label_counts(rows.unpivot("cohort", list(columns), "variable", "text"), "text", by)
-    figures = F.struct("row_count", "pct", "rank")
-    cohorts = dict.fromkeys(cohort for pair in pairs for cohort in pair)
-    side_by_side = (
-        count_shares(counts, by, "label", decimals=None)
-        .groupBy("variable", "label")
-        .agg(*(F.max(F.when(F.col("cohort") == cohort, figures)).alias(f"in_{cohort}") for cohort in cohorts))
-    )
-    comparisons = (
-        F.struct(
-            F.lit(cohort).alias("cohort"),
-            F.lit(baseline).alias("baseline"),
-            F.col(f"in_{cohort}").alias("cohort_figures"),
-            F.col(f"in_{baseline}").alias("baseline_figures"),
-        )
-        for cohort, baseline in pairs
-    )
-    measures = (
-        F.col(f"{side}_figures.{figure}").alias(f"{side}_{name}")
-        for side in ("cohort", "baseline")
-        for figure, name in (("row_count", "rows"), ("pct", "pct"), ("rank", "rank"))
+    baselines = F.array(*(F.when(F.col("cohort") == cohort, baseline) for cohort, baseline in pairs))
+    leaders = (
+        top_k(counts, top_n, most_frequent_first("row_count", "label"), by)
+        .withColumn("baseline", F.explode(baselines))
+        .selectExpr(*by, "baseline", "label", "row_count AS cohort_rows", "bigint(rank) AS cohort_rank")
     )
-    return (
-        side_by_side.select("variable", "label", F.inline(F.array(*comparisons)))
-        .select("cohort", "baseline", "variable", "label", *measures)
-        .filter(F.col("cohort_rank") <= top_n)
+    wider = counts.selectExpr("cohort AS in_cohort", "variable AS in_variable", "label AS other", "row_count AS rows")
+    same_list = F.expr("in_cohort <=> baseline AND in_variable <=> variable")
+    counted = wider.join(F.broadcast(leaders), same_list & F.expr("other <=> label"))
+    counted = counted.selectExpr(*leaders.columns, "rows AS baseline_rows")
+    not_behind = F.expr("rows > baseline_rows OR (rows = baseline_rows AND other <= label)")
+    compared = (
+        wider.join(F.broadcast(counted), same_list & not_behind)
+        .groupBy(*counted.columns)
+        .agg(F.count("*").alias("baseline_rank"))
     )
+    sides = ("cohort", "baseline")
+    for side in sides:
+        totals = _totals(counts, by).selectExpr(f"cohort AS {side}", "variable", "total_rows")
+        share = percent(f"{side}_rows", "total_rows")
+        compared = with_summary(compared, totals, [side, "variable"]).withColumn(f"{side}_pct", share).drop("total_rows")
+    figures = (f"{side}_{figure}" for side in sides for figure in ("rows", "pct", "rank"))
+    return compared.select(*sides, "variable", "label", *figures)

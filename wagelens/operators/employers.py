@@ -20,6 +20,7 @@ from wagelens.operators.quantiles import quantiles
 from wagelens.operators.ranking import most_frequent_first, top_k
 from wagelens.operators.roles import by_role
 from wagelens.settings import ANALYTICS_ROLES, Role
+from wagelens.sources.scratch import materialize
 
 WAVE_GAP_DAYS = 14
 
@@ -93,13 +94,15 @@ def top_sponsors(df: DataFrame, k: int = 10, roles: Sequence[Role] = ANALYTICS_R
     """Per role and worksite state, the ``k`` employers with the most cases, and the median wage they offer."""
     sponsor = ["role", "state", "employer"]
     filings = keyed(
-        by_role(df.dropna(subset="case_number"), roles),
+        by_role(df, roles),
         "role",
-        "case_number",
         WAGE,
+        case_number=F.col("case_number"),
         state=label("worksite_state", "upper"),
         employer=label("employer_name"),
     )
+    # Few filings have a role, so storing them costs less than finding them twice.
+    filings = materialize(filings, "role-filings")
     counts = filings.groupBy(*sponsor).agg(count_cases().alias("case_count"))
     leaders = top_k(counts, k, most_frequent_first("case_count", "employer"), ["role", "state"])
     their_offers = lookup(filings.filter(F.col(WAGE) > 0), leaders, sponsor, "left_semi")

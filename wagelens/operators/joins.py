@@ -1,6 +1,8 @@
 """Joins that bring per-group figures back to rows, and stay even when one key holds a third of them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,4 +48,4 @@ def keyed(df: DataFrame, *others: Column | str, **keys: Column) -> DataFrame:
     The keys come from a one-row generator, so that the null test does not compute them a second time.
     """
     computed = F.inline(F.array(F.struct(*(key.alias(name) for name, key in keys.items()))))
-    return df.select(computed, *others).dropna(subset=list(keys))
+    return df.select(computed, *others).filter(reduce(and_, map(F.isnotnull, keys)))

@@ -4,6 +4,7 @@ Spark's ``percentile`` gathers all distinct values of a group in the memory of o
 count equal values before the shuffle, split each group into narrow slices of the number line, and sort
 only the slices in which a wanted position falls. Quantile p lies at zero-based position p * (n - 1) of
 the n sorted values, and is interpolated linearly. Nulls are left out; a group without values has no row.
+Where an operator takes ``weight``, that column says how many values each row stands for.
 """
 
 from collections.abc import Mapping, Sequence
@@ -48,7 +49,8 @@ def interpolate(percentile: float) -> Column:
     return F.expr(f"if({below} = {above}, {below}, {below} + ({above} - {below}) * max({position} % 100 / 100))")
 
 
-def _quantiles_of(weights: DataFrame, percentiles: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+def quantiles_of_weights(weights: DataFrame, percentiles: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """``quantiles`` of values that are counted already, as ``value`` and ``weight``."""
     positions = (f"{percentile}D * (total - 1) / 100" for percentile in percentiles.values())
     wanted = " OR ".join(f"{at} BETWEEN slice_start - 1 AND slice_start + slice_weight" for at in positions)
     return (
@@ -67,7 +69,7 @@ def quantiles(
     weight: str | None = None,
 ) -> DataFrame:
     """Per group, ``n`` and one column for each name in ``percentiles``, whose values run from 0 to 100."""
-    return _quantiles_of(value_weights(df, column, by, weight), percentiles, by)
+    return quantiles_of_weights(value_weights(df, column, by, weight), percentiles, by)
 
 
 def percentile_steps(step: float) -> list[int] | list[float]:
@@ -80,31 +82,34 @@ def percentile_steps(step: float) -> list[int] | list[float]:
 
 
 def quantile_table(
-    df: DataFrame, column: str, step: float = 0.1, by: Sequence[str] = (), formatted: bool = False
+    df: DataFrame,
+    column: str,
+    step: float = 0.1,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    formatted: bool = False,
 ) -> DataFrame:
     """One row per group and ``percentile``, with its ``value`` and, if asked, ``value_fmt`` as text."""
     steps = {f"step_{index}": percentile for index, percentile in enumerate(percentile_steps(step))}
     points = F.map_from_arrays(F.lit(list(steps.values())), F.array(*steps))
-    table = quantiles(df, column, steps, by).select(*by, F.explode(points).alias("percentile", "value"))
+    table = quantiles(df, column, steps, by, weight).select(*by, F.explode(points).alias("percentile", "value"))
     return table.withColumn("value_fmt", format_thousands("value")) if formatted else table
 
 
-def _around_quartiles(df: DataFrame, column: str, by: Sequence[str], *aggregates: Column) -> DataFrame:
+def _around_quartiles(weights: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate the weighted values once more with the quartiles known. The table is still read only once."""
-    weights = value_weights(df, column, by)
-    quartiles = _quantiles_of(weights, QUARTILES, by)
+    quartiles = quantiles_of_weights(weights, QUARTILES, by)
     return with_summary(weights, quartiles, by).groupBy(*by, "n", *QUARTILES).agg(*aggregates)
 
 
-def describe(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def describe(df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Per group: ``n``, ``mean``, sample ``stddev``, ``minimum``, the quartiles and ``maximum``."""
     # The median is within one standard deviation of the mean, so sums around it lose no precision.
-    offset, weight, n = F.col("value") - F.col("median"), F.col("weight"), F.col("n")
-    shift = F.sum(weight * offset) / n
-    variance = F.try_divide(F.sum(weight * offset * offset) - n * shift * shift, n - 1)
+    offset, times, n = F.col("value") - F.col("median"), F.col("weight"), F.col("n")
+    shift = F.sum(times * offset) / n
+    variance = F.try_divide(F.sum(times * offset * offset) - n * shift * shift, n - 1)
     return _around_quartiles(
-        df,
-        column,
+        value_weights(df, column, by, weight),
         by,
         (F.col("median") + shift).alias("mean"),
         F.sqrt(variance).alias("stddev"),
@@ -120,13 +125,12 @@ def fences() -> tuple[Column, Column]:
     return q1 - reach, q3 + reach
 
 
-def box_stats(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def box_stats(df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The numbers of a box plot. A whisker ends at the furthest value within its fence, never in the box."""
     value = F.col("value")
     low, high = fences()
     return _around_quartiles(
-        df,
-        column,
+        value_weights(df, column, by, weight),
         by,
         F.least("q1", F.min(F.when(value >= low, value))).alias("whisker_low"),
         F.greatest("q3", F.max(F.when(value <= high, value))).alias("whisker_high"),
@@ -134,10 +138,13 @@ def box_stats(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def box_outliers(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """The rows whose value lies beyond a fence of its group's box plot, with ``side`` low or high."""
+def box_outliers(df: DataFrame, column: str, by: Sequence[str] = (), box: DataFrame | None = None) -> DataFrame:
+    """The rows whose value lies beyond a fence of its group's box plot, with ``side`` low or high.
+
+    Passing the table's ``box_stats`` as ``box`` saves a pass over it.
+    """
     value = as_number(df, column)
     low, high = fences()
     side = F.when(value < low, "low").when(value > high, "high").alias("side")
-    box = quantiles(df, column, {"q1": 25, "q3": 75}, by).drop("n")
-    return with_summary(df, box, by).select(*map(named, df.columns), side).dropna(subset="side")
+    box = quantiles(df, column, {"q1": 25, "q3": 75}, by) if box is None else box
+    return with_summary(df, box.select(*by, "q1", "q3"), by).select(*map(named, df.columns), side).dropna(subset="side")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.filings import has_role
+from wagelens.functions.text import names_where
 from wagelens.layout import WAGE
 from wagelens.operators.columns import as_number, column_or_null
 from wagelens.operators.joins import complete
@@ -23,10 +24,14 @@ def role_flags(df: DataFrame, roles: Sequence[Role] = ANALYTICS_ROLES) -> DataFr
     return df.withColumns({role.column: test for role, test in _role_tests(df, roles)})
 
 
+def role_names(df: DataFrame, roles: Sequence[Role] = ANALYTICS_ROLES) -> Column:
+    """The array of the roles that a filing of this table has."""
+    return names_where((role.name, test) for role, test in _role_tests(df, roles))
+
+
 def by_role(df: DataFrame, roles: Sequence[Role] = ANALYTICS_ROLES) -> DataFrame:
     """One row per filing and ``role`` that it has."""
-    names = F.array(*(F.when(test, role.name) for role, test in _role_tests(df, roles)))
-    return df.withColumn("role", F.explode(names)).dropna(subset="role")
+    return df.withColumn("role", F.explode(role_names(df, roles)))
 
 
 def role_wages(df: DataFrame, roles: Sequence[Role] = ANALYTICS_ROLES, wage_column: str = WAGE) -> DataFrame:
@@ -35,7 +40,11 @@ def role_wages(df: DataFrame, roles: Sequence[Role] = ANALYTICS_ROLES, wage_colu
 
 
 def role_quantiles(
-    wages: DataFrame, roles: Sequence[Role] = ANALYTICS_ROLES, step: float = 0.1, **groups: Sequence[str]
+    wages: DataFrame,
+    roles: Sequence[Role] = ANALYTICS_ROLES,
+    step: float = 0.1,
+    weight: str | None = None,
+    **groups: Sequence[str],
 ) -> DataFrame:
     """The quantiles of ``role_wages`` side by side: a row per percentile and a column per role.
 
@@ -44,5 +53,5 @@ def role_quantiles(
     """
     by = list(groups)
     columns = (F.max(F.when(F.col("role") == role.name, F.col("value"))).alias(role.column) for role in roles)
-    table = quantile_table(wages, "wage", step, [*by, "role"]).groupBy(*by, "percentile").agg(*columns)
+    table = quantile_table(wages, "wage", step, [*by, "role"], weight).groupBy(*by, "percentile").agg(*columns)
     return complete(table, **groups, percentile=percentile_steps(step))

@@ -10,17 +10,24 @@ from wagelens.functions.text import label
 from wagelens.layout import WAGE
 from wagelens.operators.columns import require_columns
 from wagelens.operators.joins import for_each, keyed, lookup
-from wagelens.operators.quantiles import QUARTILES, place_values, quantiles, value_weights
+from wagelens.operators.quantiles import QUARTILES, place_values, quantiles, quantiles_of_weights, value_weights
 from wagelens.operators.ranking import top_k
+from wagelens.sources.scratch import materialize
 
 
 def group_medians(
-    df: DataFrame, min_count: int = 50, *, group_column: str = "soc_title", wage_column: str = WAGE
+    df: DataFrame,
+    min_count: int = 50,
+    *,
+    group_column: str = "soc_title",
+    wage_column: str = WAGE,
+    weight: str | None = None,
 ) -> DataFrame:
     """``n`` and ``median_annual`` of each trimmed, non-blank label that has at least ``min_count`` wages."""
     require_columns(df, [group_column, wage_column])
-    wages = keyed(df, wage_column, **{group_column: label(group_column)})
-    return quantiles(wages, wage_column, {"median_annual": 50}, [group_column]).filter(F.col("n") >= min_count)
+    wages = keyed(df, wage_column, *filter(None, [weight]), **{group_column: label(group_column)})
+    medians = quantiles(wages, wage_column, {"median_annual": 50}, [group_column], weight)
+    return medians.filter(F.col("n") >= min_count)
 
 
 def top_bottom_medians(
@@ -69,11 +76,13 @@ def employer_pay_index(df: DataFrame) -> DataFrame:
         occupation=label("soc_title"),
         state=label("worksite_state", "upper"),
     )
-    offers = value_weights(offers, WAGE, ["employer", *market])
-    going_rates = quantiles(offers, "value", {"going_rate": 50}, market, "weight").drop("n")
-    ratios = lookup(offers, going_rates, market).withColumn("ratio", F.try_divide("value", "going_rate"))
-    index = quantiles(ratios, "ratio", {"pay_index": 50}, ["employer"], "weight").drop("n")
-    reach = offers.groupBy("employer").agg(
-        F.sum("weight").alias("n"), F.count_distinct(*market).alias("market_count")
+    # Stored, the markets have a known size: while that is small, the offers need no shuffle to meet them.
+    going_rates = materialize(quantiles(offers, WAGE, {"going_rate": 50}, market).drop("n"), "going-rates")
+    ratios = (
+        lookup(offers, going_rates, market)
+        .groupBy("employer", *market, F.try_divide(WAGE, "going_rate").alias("value"))
+        .agg(F.count("*").alias("weight"))
     )
+    index = quantiles_of_weights(ratios, {"pay_index": 50}, ["employer"]).drop("n")
+    reach = ratios.groupBy("employer").agg(F.sum("weight").alias("n"), F.count_distinct(*market).alias("market_count"))
     return reach.join(index, "employer")

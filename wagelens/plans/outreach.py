@@ -1,9 +1,12 @@
 """Exports of employer contacts: one user's list, the whole way from workbooks, and many saved searches."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.operators.contacts import contact_list
+from wagelens.operators.contacts import contact_list, outreach_candidates
 from wagelens.operators.filters import unreadable_transfers
 from wagelens.operators.searches import check_searches, search_lists
 from wagelens.plans.ingest import ingest_once
@@ -11,6 +14,7 @@ from wagelens.session import run_together
 from wagelens.settings import DEFAULTS, Settings
 from wagelens.sources.exports import export_csv, export_csv_per_key
 from wagelens.sources.parquet import write_parquet, write_release
+from wagelens.sources.scratch import materialize
 from wagelens.sources.xlsx_export import export_xlsx
 
 # The workbooks lie inside the CSV export, so that the two are always replaced together.
@@ -27,15 +31,19 @@ def export_contact_list(filings: DataFrame, output: str, settings: Settings = DE
 
     Wanted jobs whose transfer count is no integer go to a quarantine beside it, or with ``strict`` stop it.
     """
-    contacts, path = contact_list(filings, settings), export_path(output, settings)
-    jobs = [lambda: export_csv(contacts, path)]
-    if settings.contacts.transfers_only:
+    rules, path = settings.contacts, export_path(output, settings)
+    lenient = replace(settings, strict=False)
+    if rules.transfers_only or rules.worksite_states:
+        # The few filings that matter are needed twice, so one pass over the release sets them aside.
+        filings = materialize(outreach_candidates(filings, lenient), "outreach-candidates")
+    jobs = [partial(export_csv, contact_list(filings, lenient), path)]
+    if rules.transfers_only:
         unreadable = unreadable_transfers(filings, settings.titles)
         if settings.strict and (example := unreadable.select("change_employer").first()):
             raise ValueError(f"change_employer is no integer: {example[0]!r}")
-        jobs.append(lambda: write_release(unreadable, f"{path}_quarantine"))
+        jobs.append(partial(write_release, unreadable, f"{path}_quarantine"))
     exported = run_together(filings.sparkSession, jobs)[0]
-    if settings.contacts.xlsx:
+    if rules.xlsx:
         export_xlsx(exported, f"{path}/{XLSX_FOLDER}")
     return exported
 

@@ -1,6 +1,8 @@
 """The full report on one or more releases."""
 
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,19 +10,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wagelens.functions.numbers import lenient_int
-from wagelens.functions.text import names_where
-from wagelens.layout import PETITION_COLUMNS, STATE_COLUMNS, WAGE
+from wagelens.functions.text import any_of, names_where
+from wagelens.layout import PETITION_COLUMNS, STATE_COLUMNS
 from wagelens.operators.cohorts import ALL, DATA, in_cohort
-from wagelens.operators.columns import require_columns, union_all, union_releases
+from wagelens.operators.columns import present_columns, quoted, require_columns, union_all, union_releases
+from wagelens.operators.counts import merge_equal_rows
 from wagelens.operators.quality import profile_releases
-from wagelens.plans.sections import CATEGORIES, REPORT_SECTIONS, Section, prepare, wage_box_outliers
+from wagelens.plans import sections
 from wagelens.session import run_together
 from wagelens.settings import DEFAULTS, Settings
 from wagelens.sources.parquet import write_parquet
 from wagelens.sources.scratch import materialize
 
-_NEEDED = ("case_number", "job_title", "soc_title", "change_employer", "employer_name", *STATE_COLUMNS, *CATEGORIES[ALL])
-_USED = {*_NEEDED, *PETITION_COLUMNS, "decision_date", "received_date", WAGE, "cohorts"}
+# The report's sections, each with the columns that tell its rows apart.
+SECTION_KEYS = {
+    "cohort_totals": ("cohort",),
+    "monthly_cases": ("cohort", "decision_month"),
+    "category_shares": ("cohort", "variable", "value"),
+    "top_occupations": ("top_n", "rank"),
+    "top_employers": ("cohort", "rank"),
+    "top_states": ("cohort", "variable", "rank"),
+    "petition_flag_shares": ("cohort", "variable"),
+    "flagged_employer_summary": ("flag", "rank"),
+    "wage_deciles": ("percentile",),
+    "wage_summary": (),
+    "wage_box_stats": (),
+    "best_worst_paid_occupations": ("min_count", "side", "rank"),
+    "role_wage_deciles": ("cohort", "percentile"),
+    "role_wage_box_stats": ("cohort", "role"),
+}
+
+_TALLIED = ("soc_title", "employer_name", *STATE_COLUMNS, *sections.CATEGORIES[ALL])
+_NEEDED = ("case_number", "job_title", "change_employer", *_TALLIED)
 
 
 def bad_count_rows(filings: DataFrame) -> DataFrame:
@@ -29,47 +50,79 @@ def bad_count_rows(filings: DataFrame) -> DataFrame:
         "change_employer": in_cohort(DATA) & lenient_int("change_employer").isNull(),
         "total_worker_positions": lenient_int("total_worker_positions").isNull(),
     }
-    listed = filings.select("case_number", "employer_name", *bad, names_where(bad.items()).alias("bad_columns"))
+    suspects = filings.filter(any_of(lenient_int(name).isNull() for name in bad))
+    listed = suspects.select("case_number", "employer_name", *bad, names_where(bad.items()).alias("bad_columns"))
     return listed.filter("array_size(bad_columns) > 0")
 
 
 def write_report(releases: Mapping[str, DataFrame], output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the report on the named releases into ``output``, replacing an earlier one, and return its cells.
 
-    Every section becomes a table of its own, as do the column profile, the wage outliers and the rows
-    with bad counts. The releases are cleaned once, into a narrow working table that all sections read.
+    Every section becomes a table of its own, as do the column profile, the wage outliers and the rows with
+    bad counts. With ``strict``, such a row stops the job before anything is written.
     """
     appended = union_releases(releases.values())
-    dated_by = "decision_date" if "decision_date" in appended.columns else "received_date"
-    prepared = prepare([require_columns(appended, [*_NEEDED, dated_by])], settings)
-    filings = materialize(prepared.select([name for name in prepared.columns if name in _USED]), "report-filings")
+    spark, petitions = appended.sparkSession, present_columns(appended, PETITION_COLUMNS)
+    require_columns(appended, [*_NEEDED, "decision_date" if "decision_date" in appended.columns else "received_date"])
+    filings = sections.prepare([appended], replace(settings, strict=False))
     if settings.strict and (example := bad_count_rows(filings).first()):
         raise ValueError(f"a count is no integer: {example.asDict()}")
 
-    def write_section(section: Section) -> DataFrame:
-        return _cells(section, write_parquet(section.build(filings, settings), f"{output}/{section.name}"))
+    def write(**tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        jobs = (partial(_write_table, build, f"{output}/{name}") for name, build in tables.items())
+        return dict(zip(tables, run_together(spark, jobs), strict=True))
 
-    listings = [
-        lambda: write_parquet(profile_releases(releases, settings.cleaning), f"{output}/column_profile"),
-        lambda: write_parquet(wage_box_outliers(filings), f"{output}/wage_box_outliers"),
-        lambda: write_parquet(bad_count_rows(filings), f"{output}/bad_count_rows"),
-    ]
-    sections = [partial(write_section, section) for section in REPORT_SECTIONS]
-    return union_all(run_together(filings.sparkSession, listings + sections)[len(listings) :])
+    def from_offers() -> dict[str, DataFrame]:
+        offers = materialize(merge_equal_rows(sections.offers_of(filings, settings)), "report-offers")
+        return write(
+            wage_box_outliers=lambda: sections.wage_box_outliers(filings, sections.wage_box_stats(offers)),
+            wage_box_stats=lambda: sections.wage_box_stats(offers),
+            wage_deciles=lambda: sections.wage_deciles(offers, settings),
+            wage_summary=lambda: sections.wage_summary(offers),
+            best_worst_paid_occupations=lambda: sections.best_worst_paid_occupations(offers, settings),
+            role_wage_deciles=lambda: sections.role_wage_deciles(offers, settings),
+            role_wage_box_stats=lambda: sections.role_wage_box_stats(offers),
+        )
+
+    def from_tallies() -> dict[str, DataFrame]:
+        tallies = materialize(sections.tally_cohorts(filings, [*_TALLIED, *petitions]), "report-tallies")
+        return write(
+            category_shares=lambda: sections.category_shares(tallies),
+            top_occupations=lambda: sections.top_occupations(tallies, settings),
+            top_employers=lambda: sections.top_employers(tallies, settings),
+            top_states=lambda: sections.top_states(tallies, settings),
+            petition_flag_shares=lambda: sections.petition_flag_shares(tallies, petitions),
+        )
+
+    def from_filings() -> dict[str, DataFrame]:
+        return write(
+            cohort_totals=lambda: sections.cohort_totals(filings),
+            monthly_cases=lambda: sections.monthly_cases(filings),
+            flagged_employer_summary=lambda: sections.flagged_employer_summary(filings, settings),
+            bad_count_rows=lambda: bad_count_rows(filings),
+            column_profile=lambda: profile_releases(releases, settings.cleaning),
+        )
+
+    stored = ChainMap(*run_together(spark, [from_offers, from_tallies, from_filings]))
+    return union_all(_cells(name, key, stored[name]) for name, key in SECTION_KEYS.items())
+
+
+def _write_table(build: Callable[[], DataFrame], path: str) -> DataFrame:
+    return write_parquet(build(), path)
 
 
-def _cells(section: Section, table: DataFrame) -> DataFrame:
+def _cells(section: str, key: Sequence[str], table: DataFrame) -> DataFrame:
     """A section in long form: one row for each cell outside its key."""
-    item = ", ".join(f"coalesce(string({name}), 'null')" for name in section.key)
+    item = ", ".join(f"coalesce(string({name}), 'null')" for name in key)
     cells = [
-        f"'{field.name}', double({field.name}), string(NULL)"
+        f"'{field.name}', double({quoted(field.name)}), string(NULL)"
         if isinstance(field.dataType, NumericType)
-        else f"'{field.name}', double(NULL), string({field.name})"
+        else f"'{field.name}', double(NULL), string({quoted(field.name)})"
         for field in table.schema
-        if field.name not in section.key
+        if field.name not in key
     ]
     return table.selectExpr(
-        f"'{section.name}' AS section",
+        f"'{section}' AS section",
         f"array_join(array({item}), '|') AS item",
         f"stack({len(cells)}, {', '.join(cells)}) AS (measure, number_value, text_value)",
     )

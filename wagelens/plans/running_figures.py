@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wagelens.functions.dates import month_key
 from wagelens.functions.filings import count_cases
 from wagelens.layout import WAGE
-from wagelens.operators.cohorts import by_cohort
+from wagelens.operators.cohorts import COHORT_DEPTH, by_cohort
 from wagelens.operators.quantiles import quantiles
 from wagelens.operators.sketches import estimate_cases, sketch_cases
 from wagelens.plans.sections import prepare
@@ -32,7 +32,7 @@ class MonthlyFigures:
             return []
         decided = prepare([release], self._settings).dropna(subset="decision_date")
         month = month_key("decision_date").alias("decision_month")
-        self._facts.commit(decided.select("cohorts", "case_number", WAGE, F.lit(name).alias("release"), month), name)
+        self._facts.commit(decided.select(COHORT_DEPTH, "case_number", WAGE, F.lit(name).alias("release"), month), name)
         facts = self._facts.read()
         months = facts.filter(F.col("release") == name).agg(F.sort_array(F.collect_set("decision_month"))).first()[0]
         self._figures.commit(self._summarize(facts.filter(F.col("decision_month").isin(months))), name)

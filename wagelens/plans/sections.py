@@ -1,9 +1,15 @@
-"""The tables of the report. Each takes prepared filings and the settings, and is lazy."""
+"""The tables of the report. All are lazy, and each is made from one of three views of the data:
 
-from collections.abc import Callable, Iterable
-from typing import NamedTuple
+- *filings*, from ``prepare``: the cleaned rows, for the tables that count distinct cases or employers;
+- *tallies*, from ``tally_cohorts``: how often each value of some columns occurs;
+- *offers*, from ``offers_of``: the wages, with the little that they are compared by.
 
-from pyspark.sql import DataFrame
+Tallies and offers are far smaller than the filings, so the full report computes each once for all its tables.
+"""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.filings import count_cases, sum_positions
@@ -11,12 +17,12 @@ from wagelens.functions.numbers import lenient_int, percent
 from wagelens.layout import PETITION_COLUMNS, STATE_COLUMNS, STATEMENT_COLUMNS, WAGE
 from wagelens.operators import counts
 from wagelens.operators.cleaning import clean
-from wagelens.operators.cohorts import ALL, COHORTS, DATA, DATA_TRANSFER, by_cohort, tag_cohorts
-from wagelens.operators.columns import find_column, union_all, union_releases
+from wagelens.operators.cohorts import ALL, COHORT_DEPTH, COHORTS, DATA, DATA_TRANSFER, by_cohort, tag_cohorts
+from wagelens.operators.columns import union_all, union_releases
 from wagelens.operators.joins import complete, for_each, lookup
 from wagelens.operators.quantiles import box_outliers, box_stats, describe, quantile_table, quantiles
 from wagelens.operators.ranking import top_k
-from wagelens.operators.roles import role_quantiles, role_wages
+from wagelens.operators.roles import role_names, role_quantiles
 from wagelens.operators.wages import group_medians, top_bottom_medians
 from wagelens.settings import DEFAULTS, Settings
 
@@ -26,137 +32,177 @@ CATEGORIES = {
     DATA: ("case_status", "visa_class"),
 }
 
+_PETITION_COHORTS = (ALL, DATA)
 _ROLE_COHORTS = (ALL, DATA_TRANSFER)
 
+# Each cohort with every wider one.
+_COMPARED_COHORTS = ((DATA, ALL), (DATA_TRANSFER, ALL), (DATA_TRANSFER, DATA))
+
 
 def prepare(releases: Iterable[DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
     """Append releases, clean their pay and tag each filing with its cohorts. None of this shuffles."""
     return tag_cohorts(clean(union_releases(releases), settings.cleaning), settings.titles, settings.strict)
 
 
+def tally_cohorts(filings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each ``value`` of each of these columns (``variable``), per depth of cohort."""
+    return counts.tally(filings, columns, [COHORT_DEPTH])
+
+
+def offers_of(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each filing's ``wage``, occupation, ``roles`` and cohorts. A row stands for ``row_count`` filings."""
+    return filings.select(
+        F.col(WAGE).alias("wage"),
+        "soc_title",
+        role_names(filings, settings.roles).alias("roles"),
+        COHORT_DEPTH,
+        F.lit(1).alias("row_count"),
+    )
+
+
 def cohort_totals(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort's rows, cases and worker positions, and its share of all cases."""
-    figures = {
-        "row_count": F.count("*"),
-        "case_count": count_cases(),
-        "positions": sum_positions(settings.strict),
-        "bad_position_rows": F.count_if(lenient_int("total_worker_positions").isNull()),
-    }
-    totals = by_cohort(filings).groupBy("cohort").agg(*(figure.alias(name) for name, figure in figures.items()))
-    # The three rows become one map, from which each cohort, even an empty one, takes its own and the total.
-    of_cohort = F.map_from_entries(F.collect_list(F.struct("cohort", F.struct(*figures))))
-    own, whole = F.try_element_at("totals", "cohort"), F.try_element_at("totals", F.lit(ALL))
-    return (
-        for_each(totals.agg(of_cohort.alias("totals")), "cohort", COHORTS)
-        .select("cohort", *(F.coalesce(own[name], F.lit(0)).alias(name) for name in figures), "totals")
-        .withColumn("pct_of_cases", percent("case_count", whole["case_count"]))
-        .drop("totals")
+    totals = (
+        by_cohort(filings)
+        .groupBy("cohort")
+        .agg(
+            F.count("*").alias("row_count"),
+            count_cases().alias("case_count"),
+            sum_positions(settings.strict).alias("positions"),
+            F.count_if(lenient_int("total_worker_positions").isNull()).alias("bad_position_rows"),
+        )
     )
+    widest = F.max("case_count").over(Window.partitionBy())
+    return complete(totals, cohort=COHORTS).fillna(0).withColumn("pct_of_cases", percent("case_count", widest))
 
 
-def monthly_cases(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_cases(filings: DataFrame) -> DataFrame:
     """Each cohort's distinct cases per month."""
     return counts.monthly_cases(by_cohort(filings), ["cohort"]).select("cohort", "decision_month", "case_count")
 
 
-def category_shares(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def flagged_employer_summary(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many employers answer Yes to each statement, and the first few of them by name."""
+    names = counts.flagged_employers(filings)
+    first = top_k(names, settings.report.preview_size, [F.asc_nulls_last("employer_name")], ["flag"])
+    sizes = names.groupBy("flag").agg(F.count("*").alias("employer_count"))
+    return lookup(first, sizes, ["flag"]).select("flag", "rank", "employer_name", "employer_count")
+
+
+def wage_box_outliers(filings: DataFrame, box: DataFrame | None = None) -> DataFrame:
+    """The filings beyond the whiskers of ``wage_box_stats``, which can be passed as ``box`` if it is at hand."""
+    wages = filings.select("case_number", "employer_name", "soc_title", F.col(WAGE).alias("wage"))
+    return box_outliers(wages, "wage", box=box)
+
+
+def _cohort_tallies(tallies: DataFrame, columns: Sequence[str], cohorts: Sequence[str] = COHORTS) -> DataFrame:
+    return by_cohort(tallies.filter(F.col("variable").isin(*columns)), cohorts)
+
+
+def category_shares(tallies: DataFrame) -> DataFrame:
     """The values of the ``CATEGORIES`` as exact text. Only all filings' visa class ignores case and counts nulls."""
     by = ["cohort", "variable"]
     cohort, variable, value = F.col("cohort"), F.col("variable"), F.col("value")
     lenient = (cohort == ALL) & (variable == "visa_class")
-    texts = [F.col(name).cast("string").alias(name) for name in CATEGORIES[ALL]]
     values = (
-        by_cohort(filings, list(CATEGORIES))
-        .unpivot("cohort", texts, "variable", "value")
+        _cohort_tallies(tallies, CATEGORIES[ALL], list(CATEGORIES))
         .filter(((cohort == ALL) | variable.isin(*CATEGORIES[DATA])) & (lenient | value.isNotNull()))
         .withColumn("value", F.when(lenient, F.upper(value)).otherwise(value))
     )
-    shares = counts.count_shares(counts.value_counts(values, "value", by, keep_null=True), by)
+    shares = counts.count_shares(counts.value_counts(values, "value", by, keep_null=True, weight="row_count"), by)
     return shares.withColumn("rank", F.col("rank").cast("int"))
 
 
-def top_occupations(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def top_occupations(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The most frequent occupations and the rest, once for each list size. The lists share one count."""
-    return union_all(
-        counts.top_n_other(filings, "soc_title", size).select(F.lit(size).alias("top_n"), "*")
+    occupations = _cohort_tallies(tallies, ["soc_title"], [ALL])
+    lists = (
+        counts.top_n_other(occupations, "value", size, ["cohort"], "row_count").select(F.lit(size).alias("top_n"), "*")
         for size in dict.fromkeys(settings.report.top_occupations)
     )
+    return union_all(lists).drop("cohort")
 
 
-def top_employers(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def top_employers(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort's employers with the most filings, and the rest."""
-    return counts.top_n_other(by_cohort(filings), "employer_name", settings.report.top_employers, ["cohort"])
+    names = _cohort_tallies(tallies, ["employer_name"])
+    return counts.top_n_other(names, "value", settings.report.top_employers, ["cohort"], "row_count")
 
 
-def top_states(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def top_states(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort's most frequent employer states and worksite states, and the rest."""
-    states = by_cohort(filings).unpivot("cohort", list(STATE_COLUMNS), "variable", "state")
-    return counts.top_n_other(states, "state", settings.report.top_states, ["cohort", "variable"])
+    states = _cohort_tallies(tallies, STATE_COLUMNS)
+    return counts.top_n_other(states, "value", settings.report.top_states, ["cohort", "variable"], "row_count")
 
 
-def petition_flag_shares(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The share of filings with each kind of petition, among all and among data jobs."""
-    cohorts = (ALL, DATA)
-    variables = [name.upper() for name in PETITION_COLUMNS if find_column(filings, name)]
-    counted = counts.nonzero_counts(by_cohort(filings, cohorts), variables, ["cohort"])
-    return counts.rank_nonzero(complete(counted, cohort=cohorts, variable=variables).fillna(0), ["cohort"])
+def employer_concentration(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The share of each cohort's filings that its largest employers hold."""
+    names = _cohort_tallies(tallies, ["employer_name"])
+    held = counts.top_n_concentration(names, "value", settings.report.top_employers, ["cohort"], "row_count")
+    return (
+        complete(held, cohort=COHORTS)
+        .fillna(0, ["label_count", "total_rows", "top_rows"])
+        .withColumnRenamed("label_count", "employer_count")
+    )
 
 
-def flagged_employer_summary(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """How many employers answer Yes to each statement, and the first few of them by name."""
-    names = counts.flagged_employers(filings)
-    first = top_k(names, settings.report.preview_size, [F.asc_nulls_last("employer_name")], ["flag"])
-    sizes = names.groupBy("flag").agg(F.count("*").alias("employer_count"))
-    return lookup(first, sizes, ["flag"]).select("flag", "rank", "employer_name", "employer_count")
+def compare_cohorts(tallies: DataFrame, top_n: int = 40) -> DataFrame:
+    """The leading labels of each narrower cohort, with their rows, share and rank there and in each wider one."""
+    labels = counts.label_counts(by_cohort(tallies), "value", ["cohort", "variable"], "row_count")
+    return counts.compare_cohorts(labels, _COMPARED_COHORTS, top_n)
+
+
+def petition_flag_shares(tallies: DataFrame, columns: Sequence[str] = PETITION_COLUMNS) -> DataFrame:
+    """The share of filings with each kind of petition, among all and among data jobs."""
+    petitions = by_cohort(tallies, _PETITION_COHORTS)
+    return counts.tallied_nonzero_share(petitions, columns, cohort=_PETITION_COHORTS)
 
 
-def wage_deciles(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def wage_deciles(offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The quantiles of the annual wage, as numbers and as text."""
-    return quantile_table(filings, WAGE, settings.report.quantile_step, formatted=True)
+    return quantile_table(offers, "wage", settings.report.quantile_step, formatted=True, weight="row_count")
 
 
-def wage_summary(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def wage_summary(offers: DataFrame) -> DataFrame:
     """The count, mean, spread, extremes and quartiles of the annual wage: one row, even without wages."""
-    summary = describe(filings, WAGE).withColumnsRenamed({"minimum": "min_wage", "maximum": "max_wage"})
-    return summary.agg(*(F.max(name).alias(name) for name in summary.columns)).fillna(0, "n")
+    summary = describe(offers, "wage", weight="row_count")
+    one_row = summary.agg(*(F.max(name).alias(name) for name in summary.columns)).fillna(0, "n")
+    return one_row.withColumnsRenamed({"minimum": "min_wage", "maximum": "max_wage"})
 
 
-def wage_box_stats(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def wage_box_stats(offers: DataFrame) -> DataFrame:
     """The box plot of the annual wage."""
-    return box_stats(filings, WAGE)
+    return box_stats(offers, "wage", weight="row_count")
 
 
-def wage_box_outliers(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The filings beyond the whiskers of that box plot."""
-    return box_outliers(filings.select("case_number", "employer_name", "soc_title", F.col(WAGE).alias("wage")), "wage")
-
-
-def best_worst_paid_occupations(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def best_worst_paid_occupations(offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten best and ten worst paid occupations by median wage, once for each least number of filings."""
     min_counts = settings.report.occupation_min_counts
-    medians = for_each(group_medians(filings, min(min_counts)), "min_count", min_counts)
-    return top_bottom_medians(medians.filter("n >= min_count"), by=["min_count"])
+    medians = group_medians(offers, min(min_counts), wage_column="wage", weight="row_count")
+    return top_bottom_medians(for_each(medians, "min_count", min_counts).filter("n >= min_count"), by=["min_count"])
 
 
-def cohort_role_wages(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The wages of each role, among all filings and among data transfers."""
-    return by_cohort(role_wages(filings, settings.roles), _ROLE_COHORTS)
+def _role_offers(offers: DataFrame) -> DataFrame:
+    """The offers above 0 under each of their roles, among all filings and among data transfers."""
+    # A plain explode would get a filter on the array's size, which matches every title a second time.
+    by_role = offers.filter("wage > 0").withColumn("role", F.explode_outer("roles")).dropna(subset="role")
+    return by_cohort(by_role, _ROLE_COHORTS)
 
 
-def role_wage_deciles(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def role_wage_deciles(offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The roles' wage quantiles side by side."""
-    wages = cohort_role_wages(filings, settings)
-    return role_quantiles(wages, settings.roles, settings.report.quantile_step, cohort=_ROLE_COHORTS)
+    step = settings.report.quantile_step
+    return role_quantiles(_role_offers(offers), settings.roles, step, "row_count", cohort=_ROLE_COHORTS)
 
 
-def role_wage_box_stats(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def role_wage_box_stats(offers: DataFrame) -> DataFrame:
     """The box plots of the roles' wages."""
-    return box_stats(cohort_role_wages(filings, settings), "wage", ["cohort", "role"])
+    return box_stats(_role_offers(offers), "wage", ["cohort", "role"], "row_count")
 
 
-def transfer_wage_premium(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def transfer_wage_premium(offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per role, the median wage on a change of employer against the median of all its filings."""
-    medians = quantiles(cohort_role_wages(filings, settings), "wage", {"median": 50}, ["cohort", "role"])
+    medians = quantiles(_role_offers(offers), "wage", {"median": 50}, ["cohort", "role"], "row_count")
     side_by_side = medians.groupBy("role").agg(
         *(
             F.max(F.when(F.col("cohort") == cohort, F.col(figure))).alias(f"{figure}_{suffix}")
@@ -169,43 +215,3 @@ def transfer_wage_premium(filings: DataFrame, settings: Settings = DEFAULTS) ->
         .fillna(0, ["n_all", "n_transfer"])
         .withColumn("median_ratio", F.try_divide("median_transfer", "median_all"))
     )
-
-
-def employer_concentration(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The share of each cohort's filings that its largest employers hold."""
-    held = counts.top_n_concentration(by_cohort(filings), "employer_name", settings.report.top_employers, ["cohort"])
-    return (
-        complete(held, cohort=COHORTS)
-        .fillna(0, ["label_count", "total_rows", "top_rows"])
-        .withColumnRenamed("label_count", "employer_count")
-    )
-
-
-class Section(NamedTuple):
-    """A table of the report, and the columns that tell its rows apart."""
-
-    build: Callable[[DataFrame, Settings], DataFrame]
-    key: tuple[str, ...]
-
-    @property
-    def name(self) -> str:
-        """The name under which the table is stored."""
-        return self.build.__name__
-
-
-REPORT_SECTIONS = (
-    Section(cohort_totals, ("cohort",)),
-    Section(monthly_cases, ("cohort", "decision_month")),
-    Section(category_shares, ("cohort", "variable", "value")),
-    Section(top_occupations, ("top_n", "rank")),
-    Section(top_employers, ("cohort", "rank")),
-    Section(top_states, ("cohort", "variable", "rank")),
-    Section(petition_flag_shares, ("cohort", "variable")),
-    Section(flagged_employer_summary, ("flag", "rank")),
-    Section(wage_deciles, ("percentile",)),
-    Section(wage_summary, ()),
-    Section(wage_box_stats, ()),
-    Section(best_worst_paid_occupations, ("min_count", "side", "rank")),
-    Section(role_wage_deciles, ("cohort", "percentile")),
-    Section(role_wage_box_stats, ("cohort", "role")),
-)

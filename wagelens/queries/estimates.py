@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.functions.text import label
 from wagelens.layout import WAGE
-from wagelens.operators.cohorts import by_cohort
+from wagelens.operators.cohorts import COHORT_DEPTH, by_cohort
 from wagelens.operators.employers import by_employer
 from wagelens.operators.joins import keyed
 from wagelens.operators.sketches import approx_frequent, approx_quantile_table
@@ -23,7 +23,7 @@ def approx_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_wage_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the wage deciles of every cohort and occupation, each within one percentile."""
-    offers = keyed(prepared(spark, data_dir), "cohorts", WAGE, occupation=label("soc_title"))
+    offers = keyed(prepared(spark, data_dir), COHORT_DEPTH, WAGE, occupation=label("soc_title"))
     return approx_quantile_table(by_cohort(offers), WAGE, by=["cohort", "occupation"])
 
 

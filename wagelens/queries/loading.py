@@ -10,7 +10,7 @@ from wagelens.plans.ingest import convert_release, ingest
 from wagelens.plans.releases import MergedFilings, archive_release, read_archive, validate_release
 from wagelens.plans.workbook_cache import WorkbookCache
 from wagelens.queries import sql
-from wagelens.queries.tables import ALL_RELEASES, FISCAL_YEAR, PRIOR, WORKBOOK_UPDATES, WORKBOOKS, table
+from wagelens.queries.tables import ALL_RELEASES, FISCAL_YEAR, PRIOR, WORKBOOK_UPDATES, WORKBOOKS, table, workbooks
 from wagelens.session import run_together
 from wagelens.sources.scratch import scratch_folder
 from wagelens.sources.workbooks import audit_headers
@@ -18,7 +18,7 @@ from wagelens.sources.workbooks import audit_headers
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the workbooks into one Parquet table with standard column names and typed dates."""
-    stored = ingest(table(spark, data_dir, WORKBOOKS), f"{scratch_folder(spark, 'ingest')}/filings")
+    stored = ingest(workbooks(spark, data_dir), f"{scratch_folder(spark, 'ingest')}/filings")
     return stored.select("path", "sheet_row", *STANDARD_COLUMNS)
 
 
@@ -26,13 +26,13 @@ def refresh_workbook_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the workbooks to Parquet, then convert only those of a later delivery that are new or newer."""
     cache = WorkbookCache(spark, scratch_folder(spark, "workbook-cache"))
     for delivery in (WORKBOOKS, WORKBOOK_UPDATES):
-        cache.refresh(table(spark, data_dir, delivery))
+        cache.refresh(workbooks(spark, data_dir, delivery))
     return cache.rows().select("path", "sheet_row", "modified_at", *STANDARD_COLUMNS)
 
 
 def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each workbook before loading: is it readable, do headers collide, which columns are absent or extra."""
-    return audit_headers(table(spark, data_dir, WORKBOOKS))
+    return audit_headers(workbooks(spark, data_dir))
 
 
 def convert_text_release(spark: SparkSession, data_dir: str) -> DataFrame:

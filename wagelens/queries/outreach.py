@@ -14,7 +14,7 @@ from wagelens.plans.outreach import (
     export_saved_searches,
 )
 from wagelens.queries import sql
-from wagelens.queries.tables import MAIN, NEXT, SAVED_SEARCHES, WORKBOOKS, appended, table
+from wagelens.queries.tables import MAIN, NEXT, SAVED_SEARCHES, appended, table, workbooks
 from wagelens.settings import ContactRules, Settings
 from wagelens.sources.scratch import scratch_folder
 from wagelens.sources.workbooks import decode_workbooks, sheet_rows, workbook_files
@@ -69,7 +69,7 @@ def contact_list_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbooks_to_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go the whole way from downloaded workbooks, through Parquet, to the exported outreach list."""
-    return export_from_workbooks(table(spark, data_dir, WORKBOOKS), scratch_folder(spark, "outreach"))
+    return export_from_workbooks(workbooks(spark, data_dir), scratch_folder(spark, "outreach"))
 
 
 def saved_search_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagelens.operators.columns import union_releases
 from wagelens.plans.sections import prepare
 from wagelens.sources.parquet import scan_parquet
+from wagelens.sources.workbooks import workbook_table
 
 # The release of the fiscal year before, the main release, and the one that completes its fiscal year.
 PRIOR, MAIN, NEXT = ALL_RELEASES = ("filings_prior", "filings", "filings_next")
@@ -26,6 +27,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(data_dir, name))
 
 
+def workbooks(spark: SparkSession, data_dir: str, name: str = WORKBOOKS) -> DataFrame:
+    """A delivery of XLSX files."""
+    return workbook_table(spark, table_path(data_dir, name))
+
+
 def appended(spark: SparkSession, data_dir: str, names: tuple[str, ...] = FISCAL_YEAR) -> DataFrame:
     """Releases appended, and not cleaned."""
     return union_releases(table(spark, data_dir, name) for name in names)

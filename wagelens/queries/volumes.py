@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.layout import STATE_COLUMNS
+from wagelens.layout import PETITION_COLUMNS, STATE_COLUMNS
 from wagelens.operators import counts, geography
-from wagelens.operators.cohorts import ALL, DATA, DATA_TRANSFER, by_cohort
+from wagelens.operators.cohorts import ALL, by_cohort
+from wagelens.operators.columns import present_columns
 from wagelens.plans import sections
 from wagelens.queries import sql
 from wagelens.queries.tables import appended, prepared
@@ -12,6 +13,10 @@ from wagelens.queries.tables import appended, prepared
 _COHORT_NAMES_SQL = "(VALUES ('all'), ('data'), ('data_transfer')) AS names (cohort)"
 
 
+def _tallies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return sections.tally_cohorts(prepared(spark, data_dir), columns)
+
+
 def cohort_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cases and worker positions of each cohort, and its share of all cases."""
     return sections.cohort_totals(prepared(spark, data_dir))
@@ -43,7 +48,7 @@ WHERE dated IS NOT NULL GROUP BY ALL"""
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give counts and shares of status, visa class, full-time work, positions per case and employer statements."""
-    return sections.category_shares(prepared(spark, data_dir))
+    return sections.category_shares(_tallies(spark, data_dir, *sections.CATEGORIES[ALL]))
 
 
 CATEGORY_SHARES_SQL = f"""{sql.CLEANING},
@@ -71,7 +76,7 @@ FROM ranked GROUP BY ALL"""
 
 def top_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 30 and the 40 most frequent occupations, with the rest summed as Other."""
-    return sections.top_occupations(prepared(spark, data_dir))
+    return sections.top_occupations(_tallies(spark, data_dir, "soc_title"))
 
 
 TOP_OCCUPATIONS_SQL = _top_labels_sql("SELECT unnest([30, 40]) AS top_n, soc_title AS text FROM clean", "top_n", "top_n")
@@ -79,7 +84,7 @@ TOP_OCCUPATIONS_SQL = _top_labels_sql("SELECT unnest([30, 40]) AS top_n, soc_tit
 
 def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each cohort's 40 employers with the most filings, with the rest summed as Other."""
-    return sections.top_employers(prepared(spark, data_dir))
+    return sections.top_employers(_tallies(spark, data_dir, "employer_name"))
 
 
 TOP_EMPLOYERS_SQL = _top_labels_sql("SELECT cohort, employer_name AS text FROM cohort_rows", "cohort")
@@ -87,7 +92,7 @@ TOP_EMPLOYERS_SQL = _top_labels_sql("SELECT cohort, employer_name AS text FROM c
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each cohort's 40 most frequent employer states and worksite states, with the rest summed as Other."""
-    return sections.top_states(prepared(spark, data_dir))
+    return sections.top_states(_tallies(spark, data_dir, *STATE_COLUMNS))
 
 
 TOP_STATES_SQL = _top_labels_sql(
@@ -97,7 +102,9 @@ TOP_STATES_SQL = _top_labels_sql(
 
 def petition_flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of filings with each kind of petition, overall and among data jobs."""
-    return sections.petition_flag_shares(prepared(spark, data_dir))
+    filings = prepared(spark, data_dir)
+    columns = present_columns(filings, PETITION_COLUMNS)
+    return sections.petition_flag_shares(sections.tally_cohorts(filings, columns), columns)
 
 
 _PETITIONS_SQL = """'new_employment', 'continued_employment', 'change_previous_employment',
@@ -136,7 +143,7 @@ FROM ({FLAGGED_EMPLOYERS_SQL}) QUALIFY rank <= 20"""
 
 def employer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each cohort its 40 largest employers hold."""
-    return sections.employer_concentration(prepared(spark, data_dir))
+    return sections.employer_concentration(_tallies(spark, data_dir, "employer_name"))
 
 
 EMPLOYER_CONCENTRATION_SQL = f"""{sql.CLEANING}
@@ -152,8 +159,7 @@ GROUP BY cohort"""
 
 def compare_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which employers and states rank higher among data jobs and data transfers than in the wider cohorts."""
-    pairs = [(DATA, ALL), (DATA_TRANSFER, ALL), (DATA_TRANSFER, DATA)]
-    return counts.compare_cohorts(by_cohort(prepared(spark, data_dir)), ["employer_name", *STATE_COLUMNS], pairs)
+    return sections.compare_cohorts(_tallies(spark, data_dir, "employer_name", *STATE_COLUMNS))
 
 
 COMPARE_COHORTS_SQL = f"""{sql.CLEANING},

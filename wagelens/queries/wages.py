@@ -20,9 +20,13 @@ _BOX_SQL = f"""count(*) AS n, q1, median, q3,
     count(*) FILTER (wage NOT BETWEEN {_LOW_FENCE_SQL} AND {_HIGH_FENCE_SQL}) AS outlier_count"""
 
 
+def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sections.offers_of(prepared(spark, data_dir))
+
+
 def wage_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact deciles of the annual wage, also as formatted text."""
-    return sections.wage_deciles(prepared(spark, data_dir))
+    return sections.wage_deciles(_offers(spark, data_dir))
 
 
 WAGE_DECILES_SQL = f"""{sql.CLEANING}
@@ -33,7 +37,7 @@ WHERE value IS NOT NULL"""
 
 def wage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the annual wage: count, mean, spread, extremes and quartiles."""
-    return sections.wage_summary(prepared(spark, data_dir))
+    return sections.wage_summary(_offers(spark, data_dir))
 
 
 WAGE_SUMMARY_SQL = f"""{sql.CLEANING}
@@ -44,7 +48,7 @@ FROM clean"""
 
 def wage_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the numbers behind the box plot of all annual wages."""
-    return sections.wage_box_stats(prepared(spark, data_dir))
+    return sections.wage_box_stats(_offers(spark, data_dir))
 
 
 WAGE_BOX_STATS_SQL = f"""{sql.CLEANING}
@@ -73,7 +77,7 @@ FROM (SELECT {sql.label("soc_title")} AS title, wage FROM clean) WHERE title IS
 
 def best_worst_paid_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten best and the ten worst paid occupations, among those with 50 and with 500 wages."""
-    return sections.best_worst_paid_occupations(prepared(spark, data_dir))
+    return sections.best_worst_paid_occupations(_offers(spark, data_dir))
 
 
 BEST_WORST_PAID_OCCUPATIONS_SQL = f"""
@@ -87,7 +91,7 @@ QUALIFY rank <= 10"""
 
 def role_wage_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the wage deciles of the analytics roles side by side, overall and among transfers."""
-    return sections.role_wage_deciles(prepared(spark, data_dir))
+    return sections.role_wage_deciles(_offers(spark, data_dir))
 
 
 ROLE_WAGE_DECILES_SQL = f"""{sql.CLEANING}
@@ -100,7 +104,7 @@ FROM (VALUES ('all'), ('data_transfer')) AS names (cohort) LEFT JOIN flagged_row
 
 def role_wage_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the numbers behind the wage box plots of the analytics roles, overall and among transfers."""
-    return sections.role_wage_box_stats(prepared(spark, data_dir))
+    return sections.role_wage_box_stats(_offers(spark, data_dir))
 
 
 ROLE_WAGE_BOX_STATS_SQL = f"""{sql.CLEANING},
@@ -112,7 +116,7 @@ GROUP BY cohort, role, q1, median, q3"""
 
 def transfer_wage_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per analytics role how much more is offered on a change of employer."""
-    return sections.transfer_wage_premium(prepared(spark, data_dir))
+    return sections.transfer_wage_premium(_offers(spark, data_dir))
 
 
 TRANSFER_WAGE_PREMIUM_SQL = f"""{sql.CLEANING}

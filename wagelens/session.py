@@ -1,11 +1,11 @@
-"""The Spark session, and running several of its jobs at once."""
+"""The Spark session, and keeping all its cores busy."""
 
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -38,6 +38,15 @@ def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
         return [job.result() for job in running]
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a table that has fewer splits than there are cores, ahead of work that costs far more than reading.
+
+    A larger table is left as it is, so what is shuffled here is less than one split per core.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with the tasks that use it, so that executors need no install."""
     for name in module_names:

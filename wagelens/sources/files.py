@@ -35,7 +35,10 @@ class Folder:
         """The names in the folder, sorted; none if it does not exist."""
         if not self._system.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # The paths are joined in the JVM, since fetching them one by one takes a millisecond each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def size(self) -> int:
         """The bytes in all files below the folder."""

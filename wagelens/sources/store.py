@@ -30,14 +30,22 @@ class StoredTable:
     job that stops leaves the table as it was. Each commit has a label, such as a release or a batch
     number, and a label is taken only once, so a job that is run again adds nothing twice.
 
-    Without a ``key`` commits are appended. With one, a commit's rows replace all earlier rows of the same
-    non-null key, and the rows of other keys are not rewritten. No folder is ever changed or removed.
+    By default commits are appended. With a ``key``, a commit's rows replace all earlier rows of the same
+    non-null key, and the rows of other keys are not rewritten. With ``snapshots``, they replace the whole
+    table. No folder is ever changed or removed.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        key: Sequence[str] = (),
+        snapshots: bool = False,
+        partition_by: Sequence[str] = (),
     ):
-        self.spark, self.path, self.key, self.partition_by = spark, path, list(key), list(partition_by)
+        self.spark, self.path = spark, path
+        self.key, self.snapshots, self.partition_by = list(key), snapshots, list(partition_by)
         self._markers = Folder(spark, f"{path}/_commits")
 
     def labels(self) -> list[str]:
@@ -51,7 +59,7 @@ class StoredTable:
         commits = self._commits()
         if any(commit.label == label for commit in commits):
             return False
-        commits.append(self._write(rows, commits, whole=not commits, label=label))
+        commits.append(self._write(rows, commits, whole=self.snapshots or not commits, label=label))
         base, *updates = self._live(commits)
         if self.key and updates and len(updates) % _UPDATES_BETWEEN_CHECKS == 0:
             if sum(map(self._size, updates)) > self._size(base):

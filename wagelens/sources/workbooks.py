@@ -5,8 +5,11 @@ per data row, and one per file for its header row, which carries the verdict on
 decoded by one task; the format bounds that work at about a million rows.
 """
 
+import pickle
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wagelens.functions.text import WHITE_SPACE
 from wagelens.layout import STANDARD_COLUMNS
 from wagelens.operators.columns import LayoutError, union_all
-from wagelens.session import ship_with_tasks
+from wagelens.session import ship_with_tasks, spread
 from wagelens.sources.files import Folder
 from wagelens.sources.scratch import materialize
 from wagelens.sources.xlsx import FirstSheet
@@ -28,7 +31,7 @@ HEADER_ROW = 1
 STANDARD_HEADERS = [name.upper() for name in STANDARD_COLUMNS]
 
 # The texts that stand for a missing value in a cell, as pandas reads spreadsheets.
-MISSING_MARKERS = (
+MISSING_MARKERS = {
     "",
     "N/A",
     "n/a",
@@ -48,7 +51,7 @@ MISSING_MARKERS = (
     "-1.#IND",
     "1.#QNAN",
     "-1.#QNAN",
-)
+}
 
 # As many as one sheet can have. More distinct headers than this mean that the files are no one table.
 MAX_FURTHER_COLUMNS = 16_384
@@ -64,9 +67,10 @@ _RECORD = pa.schema(
         "path": pa.string(),
         "modified_at": pa.timestamp("us"),
         "sheet_row": pa.int64(),
-        "cells": pa.map_(pa.string(), pa.string()),
+        **dict.fromkeys(STANDARD_HEADERS, pa.string()),
+        "further_cells": pa.map_(pa.string(), pa.string()),
         "headers": pa.list_(pa.string()),
-        "columns": pa.list_(pa.string()),
+        "further_headers": pa.list_(pa.string()),
         "verdict": pa.string(),
         "reason": pa.string(),
     }
@@ -97,13 +101,18 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([files, empty.withColumn("content", F.lit(b""))])
 
 
+def workbook_table(spark: SparkSession, path: str) -> DataFrame:
+    """Files that are kept as the rows of a Parquet table, as is usual for very many small ones."""
+    return spread(spark.read.parquet(path))
+
+
 def arriving_workbook_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The XLSX files below a folder as a stream. Files must arrive whole; those of no bytes are passed over."""
     options = _FOLDER_OPTIONS | {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options), folder)
 
 
-def _file_records(content: bytes) -> Iterator[dict]:
+def _sheet_records(content: bytes, with_rows: bool) -> Iterator[dict]:
     rows = FirstSheet(content).rows()
     _, first_row = next(rows, (HEADER_ROW, {}))
     names = {index: text.strip(WHITE_SPACE).upper() for index, text in sorted(first_row.items()) if text}
@@ -111,44 +120,55 @@ def _file_records(content: bytes) -> Iterator[dict]:
     if repeated := [name for name, uses in Counter(names.values()).items() if uses > 1]:
         yield header | {"verdict": "header_clash", "reason": f"repeated headers: {', '.join(repeated)}"}
         return
-    names = {index: name for index, name in names.items() if name}
+    standard = {index: name for index, name in names.items() if name in STANDARD_HEADERS}
+    further = {index: name for index, name in names.items() if name and index not in standard}
     for number, cells in rows:
-        names.update((index, f"UNNAMED: {index}") for index in cells.keys() - names.keys())
-        yield {"sheet_row": number, "cells": [(names[index], text) for index, text in cells.items()]}
-    yield header | {"verdict": "ok", "columns": list(names.values())}
-
-
-def _decode_file(content: bytes, origin: dict) -> Iterable[pa.RecordBatch]:
+        if with_rows:
+            record = {"sheet_row": number, "further_cells": []}
+            for index, text in cells.items():
+                if text in MISSING_MARKERS:
+                    continue
+                if index in standard:
+                    record[standard[index]] = text
+                else:
+                    record["further_cells"].append((further.setdefault(index, f"UNNAMED: {index}"), text))
+            yield record
+    yield header | {"verdict": "ok", "further_headers": list(further.values())}
+
+
+def _file_records(content: bytes, with_rows: bool) -> Iterable[dict]:
     """A file's records. They are held back, compressed, until its end, since damage anywhere rejects it."""
-    held = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
     try:
-        with pa.ipc.new_stream(held, _RECORD, options=options) as writer:
-            for records in batched(_file_records(content), _RECORDS_PER_BATCH):
-                writer.write_batch(pa.RecordBatch.from_pylist([origin | record for record in records], _RECORD))
+        chunks = batched(_sheet_records(content, with_rows), _RECORDS_PER_BATCH)
+        held = [zlib.compress(pickle.dumps(chunk), level=1) for chunk in chunks]
     except MemoryError:
         raise
     except Exception as error:
-        verdict = {"sheet_row": HEADER_ROW, "verdict": "unreadable", "reason": f"{type(error).__name__}: {error}"}
-        return [pa.RecordBatch.from_pylist([origin | verdict], _RECORD)]
-    return pa.ipc.open_stream(held.getvalue())
+        return [{"sheet_row": HEADER_ROW, "verdict": "unreadable", "reason": f"{type(error).__name__}: {error}"}]
+    return (record for chunk in held for record in pickle.loads(zlib.decompress(chunk)))
+
 
+def _decode_files(with_rows: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = (file for batch in batches for file in batch.to_pylist())
+    records = (record | file for file in files for record in _file_records(file.pop("content"), with_rows))
+    for chunk in batched(records, _RECORDS_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(_RECORD)))
 
-def _decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, modified_at, content in zip(*batch.columns, strict=True):
-            yield from _decode_file(content.as_py(), {"path": path.as_py(), "modified_at": modified_at.as_py()})
 
+def decode_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
+    """Decode files into records. A rejected file gives only its header record, and stops nothing.
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode files into records. A rejected file gives only its header record, and stops nothing."""
+    Without rows, files are still read to their end, so the verdicts are the same.
+    """
     schema = from_arrow_schema(_RECORD, prefer_timestamp_ntz=True)
-    return files.select("path", F.col("modified_at").cast("timestamp_ntz"), "content").mapInArrow(_decode_files, schema)
+    files = files.select("path", F.col("modified_at").cast("timestamp_ntz"), "content")
+    return files.mapInArrow(partial(_decode_files, with_rows), schema)
 
 
 def file_verdicts(records: DataFrame) -> DataFrame:
     """One row per file, with the ``verdict`` ok, unreadable or header_clash."""
-    return records.filter(F.col("sheet_row") == HEADER_ROW).drop("sheet_row", "cells")
+    about_file = ("path", "modified_at", "verdict", "reason", "headers", "further_headers")
+    return records.filter(F.col("sheet_row") == HEADER_ROW).select(*about_file)
 
 
 def rejected_files(records: DataFrame) -> DataFrame:
@@ -158,9 +178,8 @@ def rejected_files(records: DataFrame) -> DataFrame:
 
 def further_headers(records: DataFrame) -> list[str]:
     """The headers of accepted files beyond the standard ones. They become columns, so this runs a job."""
-    headers = file_verdicts(records).select(F.explode("columns").alias("header")).distinct()
-    further = headers.filter(~F.col("header").isin(STANDARD_HEADERS))
-    found = further.orderBy("header").take(MAX_FURTHER_COLUMNS + 1)
+    headers = file_verdicts(records).select(F.explode("further_headers").alias("header")).distinct()
+    found = headers.orderBy("header").take(MAX_FURTHER_COLUMNS + 1)
     if len(found) > MAX_FURTHER_COLUMNS:
         raise LayoutError(f"the workbooks have more than {MAX_FURTHER_COLUMNS} further columns")
     return [row.header for row in found]
@@ -168,17 +187,15 @@ def further_headers(records: DataFrame) -> list[str]:
 
 def sheet_rows(records: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """The data rows, with a text column for every standard header and for each of ``further``."""
-    names = dict(zip(STANDARD_HEADERS, STANDARD_COLUMNS, strict=True))
+    headers = {}
     for header in further:
         name = header.lower()
-        while name in _RESERVED_NAMES or name in names.values():
+        while name in _RESERVED_NAMES or name in STANDARD_COLUMNS or name in headers:
             name += "_in_sheet"
-        names[header] = name
-    present = F.map_filter("cells", lambda _, text: ~text.isin(*MISSING_MARKERS))
-    rows = records.filter(F.col("sheet_row") > HEADER_ROW).withColumn("cells", present)
-    cells = F.col("cells")
-    columns = (cells[header].alias(name) for header, name in names.items())
-    return rows.select("path", "sheet_row", "modified_at", *columns)
+        headers[name] = header
+    cells = (F.col("further_cells")[header].alias(name) for name, header in headers.items())
+    rows = records.filter(F.col("sheet_row") > HEADER_ROW)
+    return rows.select("path", "sheet_row", "modified_at", *STANDARD_COLUMNS, *cells)
 
 
 def read_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:

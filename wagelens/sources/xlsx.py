@@ -5,6 +5,8 @@ import posixpath
 import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
+from string import digits
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
@@ -42,13 +44,15 @@ class FirstSheet:
         Empty rows are yielded only if a filled row comes after them.
         """
         number = last_filled = 0
+        column_index = cache(_column_index)
         for row in self._elements(self._sheet_part, "row"):
             previous, number = number, int(row.get("r", number + 1))
             if not previous < number <= MAX_SHEET_ROWS:
                 raise ValueError(f"row {number} cannot follow row {previous}")
             cells, column = {}, -1
             for cell in row.findall(self._ns + "c"):
-                column = _column_index(address) if (address := cell.get("r")) else column + 1
+                letters = cell.get("r", "").rstrip(digits)
+                column = column_index(letters) if letters else column + 1
                 if (text := self._text(cell)) != "":
                     cells[column] = text
             if cells:
@@ -86,8 +90,10 @@ class FirstSheet:
         return {str(index) for index, style in cell_styles if is_date.get(style.get("numFmtId"))}
 
     def _rich_text(self, item: Element) -> str:
-        text = "".join(run.findtext(self._ns + "t", "") for run in (item, *item.findall(self._ns + "r")))
-        return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text)
+        text = item.findtext(self._ns + "t", "")
+        for run in item.findall(self._ns + "r"):
+            text += run.findtext(self._ns + "t", "")
+        return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
     def _text(self, cell: Element) -> str | None:
         kind, stored = cell.get("t"), cell.findtext(self._ns + "v", "")
@@ -118,8 +124,8 @@ class FirstSheet:
             return None
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     index = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1

@@ -8,20 +8,23 @@ that of the batch job over the same rows.
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wagelens.functions.dates import month_key, month_start
 from wagelens.operators.cases import current_status
 from wagelens.operators.cleaning import clean, mark_outliers
 from wagelens.operators.cohorts import by_cohort
-from wagelens.operators.columns import coerce_dates, lowercase_columns, standardize_columns
-from wagelens.operators.contacts import contact_list
+from wagelens.operators.columns import coerce_dates, lowercase_columns, select_columns, standardize_columns
+from wagelens.operators.contacts import matching_filings
 from wagelens.operators.employers import WAVE_GAP_DAYS, daily_spans, join_into_waves
 from wagelens.operators.filters import unreadable_transfers
 from wagelens.plans.sections import prepare
+from wagelens.session import spread
 from wagelens.settings import DEFAULTS, Settings
 from wagelens.sources.store import StoredTable
 from wagelens.sources.workbooks import decode_workbooks, further_headers, rejected_files, sheet_rows
 from wagelens.streaming.sinks import appending, committing, run
+from wagelens.streaming.state import first_arrivals
 
 
 def ingest_arriving_workbooks(files: DataFrame, output: str, *, every: str | None = None) -> DataFrame:
@@ -32,17 +35,16 @@ def ingest_arriving_workbooks(files: DataFrame, output: str, *, every: str | Non
     def typed_rows(records: DataFrame, further: list[str]) -> DataFrame:
         return standardize_columns(coerce_dates(sheet_rows(records, further).drop("modified_at")))
 
-    def load(records: DataFrame, number: int) -> None:
-        records.persist(StorageLevel.DISK_ONLY)
+    def load(batch: DataFrame, number: int) -> None:
+        records = decode_workbooks(spread(batch)).persist(StorageLevel.DISK_ONLY)
         try:
             rejected.commit(rejected_files(records), f"batch-{number}")
             filings.commit(typed_rows(records, further_headers(records)), f"batch-{number}")
         finally:
             records.unpersist()
 
-    decoded = decode_workbooks(files)
-    run(decoded.writeStream.option("checkpointLocation", f"{filings.path}_checkpoint").foreachBatch(load), every=every)
-    return lowercase_columns(filings.read(if_empty=typed_rows(decoded, []).schema))
+    run(files.writeStream.option("checkpointLocation", f"{filings.path}_checkpoint").foreachBatch(load), every=every)
+    return lowercase_columns(filings.read(if_empty=typed_rows(decode_workbooks(files), []).schema))
 
 
 def clean_arriving_filings(
@@ -61,12 +63,13 @@ def list_arriving_contacts(
     """Append each outreach row to ``contacts`` once, and jobs with a bad transfer count to ``quarantine``."""
     if settings.contacts.worksite_states:
         raise ValueError("an employer's worksite states keep changing, so they cannot go into an appended list")
-    contacts = contact_list(filings, settings)
-    writers = [appending(contacts, f"{output}/contacts")]
+    contacts = first_arrivals(select_columns(matching_filings(filings, settings), settings.contacts.columns))
+    table = StoredTable(filings.sparkSession, f"{output}/contacts")
+    writers = [committing(contacts, table)]
     if settings.contacts.transfers_only:
         writers.append(appending(unreadable_transfers(filings, settings.titles), f"{output}/quarantine"))
     run(*writers, every=every)
-    return filings.sparkSession.read.schema(contacts.schema).parquet(f"{output}/contacts")
+    return table.read(if_empty=contacts.schema)
 
 
 def count_arriving_cases(
@@ -75,18 +78,20 @@ def count_arriving_cases(
     """Keep ``monthly_cases``, each cohort's exact distinct cases per month of decision.
 
     The state has an entry per case, not a set per month, so a busy month is spread over all partitions.
+    Each batch adds the cases that are new to a month to its stored count.
     """
     decided = by_cohort(prepare([filings], settings)).dropna(subset=["case_number", "decision_date"])
-    counts = (
-        decided.select("cohort", month_start("decision_date").alias("month"), "case_number")
-        .distinct()
-        .groupBy("cohort", "month")
-        .agg(F.count("*").alias("case_count"))
-        .select("cohort", month_key("month").alias("decision_month"), "case_count")
-    )
-    table = StoredTable(filings.sparkSession, f"{output}/monthly_cases", key=["cohort", "decision_month"])
-    run(committing(counts, table), every=every)
-    return table.read(if_empty=counts.schema)
+    cases = first_arrivals(decided.select("cohort", month_start("decision_date").alias("month"), "case_number"))
+    table = StoredTable(filings.sparkSession, f"{output}/monthly_cases", snapshots=True)
+    schema = StructType.fromDDL("cohort string, decision_month string, case_count long")
+
+    def new_counts(batch: DataFrame) -> DataFrame:
+        added = batch.groupBy("cohort", "month").count().select("cohort", month_key("month"), "count")
+        counts = table.read(if_empty=schema).union(added)
+        return counts.groupBy("cohort", "decision_month").agg(F.sum("case_count").alias("case_count"))
+
+    run(committing(cases, table, new_counts), every=every)
+    return table.read(if_empty=schema)
 
 
 def track_case_status(filings: DataFrame, output: str, *, every: str | None = None) -> DataFrame:

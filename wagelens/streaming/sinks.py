@@ -23,7 +23,8 @@ def committing(
             # A batch that comes again after a stop is stored already, but must run to rebuild its state.
             batch.write.format("noop").mode("append").save()
 
-    return rows.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}_checkpoint").foreachBatch(commit)
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}_checkpoint")
+    return writer.foreachBatch(commit)
 
 
 def run(*writers: DataStreamWriter, every: str | None = None) -> None:
