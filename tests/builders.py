@@ -18,7 +18,9 @@ from wagelens.layout import DATE_COLUMNS, PETITION_COLUMNS, STANDARD_COLUMNS
 
 EM_SPACE, NO_BREAK_SPACE = "\N{EM SPACE}", "\N{NO-BREAK SPACE}"
 
-FILING_SCHEMA = ", ".join(f"{name} {'timestamp_ntz' if name in DATE_COLUMNS else 'string'}" for name in STANDARD_COLUMNS)
+FILING_SCHEMA = ", ".join(
+    f"{name} {'timestamp_ntz' if name in DATE_COLUMNS else 'string'}" for name in STANDARD_COLUMNS
+)
 FILES_SCHEMA = "path string, modified_at timestamp_ntz, content binary"
 
 _TYPICAL_FILING = {
@@ -52,7 +54,9 @@ def column(spark: SparkSession, values: Iterable, schema: str = "x string") -> D
 
 def filings(spark: SparkSession, *changes: dict) -> DataFrame:
     """One typical filing, a data job with a change of employer in New York, per set of changed cells."""
-    return frame(spark, [[(_TYPICAL_FILING | row).get(name) for name in STANDARD_COLUMNS] for row in changes], FILING_SCHEMA)
+    return frame(
+        spark, [[(_TYPICAL_FILING | row).get(name) for name in STANDARD_COLUMNS] for row in changes], FILING_SCHEMA
+    )
 
 
 class Raw(str):
@@ -90,8 +94,11 @@ def workbook(rows: Sequence[Sequence | None], from_1904: bool = False, cut_sheet
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
-        listed = (f'<Relationship Id="r{i}" Type="{kinds}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(listed)}</Relationships>'
+        listed = (
+            f'<Relationship Id="r{i}" Type="{kinds}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets)
+        )
+        namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
+        return f'<Relationships xmlns="{namespace}">{"".join(listed)}</Relationships>'
 
     items = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)
     parts = {
@@ -151,19 +158,24 @@ _AWKWARD_VALUES = {
     "case_number": [*["C-0"] * 60, *(f"C-{number}" for number in range(120)), "c-1", " C-1", *_BLANKS],
     "case_status": ["Certified", "Certified", " certified\n", "Denied", "Withdrawn", "Certified - Withdrawn", *_BLANKS],
     "visa_class": ["H-1B", "h-1b", "H-1B ", "E-3 Australian", *_BLANKS],
-    "job_title": ["Data Analyst", "Metadata ANALYST", "Business Analyst, Data Science", "Applied Modeler", "C++ dev (100%)",
-                  "Modèle appliqué 2 modèle appliqué", "Data  Scientist", "Engineer", " engineer", *_BLANKS],
+    "job_title": ["Data Analyst", "Metadata ANALYST", "Business Analyst, Data Science", "Applied Modeler",
+                  "C++ dev (100%)", "Modèle appliqué 2 modèle appliqué", "Data  Scientist", "Engineer", " engineer",
+                  *_BLANKS],
     "soc_title": [*["Data Scientists"] * 6, f" data scientists{NO_BREAK_SPACE}", "Data Scientist", "Other", "Engineers",
                   "Engineers\t", *["BUSINESS INTELLIGENCE ANALYSTS"] * 3, *_BLANKS],
     "full_time_position": ["Y", "N", "y", None],
-    "employer_name": [*["Alder Labs"] * 30, "Alder Labs\n", "ALDER LABS", "Adler Labs", "Alder Lab", "Other", "Größe AG",
-                      "GRÖSSE AG", "研究", "究研", "\N{GRINNING FACE}x", "\N{FULLWIDTH LATIN CAPITAL LETTER A}x", "A", "B",
+    "employer_name": [*["Alder Labs"] * 30, "Alder Labs\n", "ALDER LABS", "Adler Labs", "Alder Lab", "Other",
+                      "Größe AG", "GRÖSSE AG", "研究", "究研", "\N{GRINNING FACE}x",
+                      "\N{FULLWIDTH LATIN CAPITAL LETTER A}x", "A", "B",
                       *(f"Firm {number}" for number in range(45)), *_BLANKS],
-    "employer_poc_email": [*(f"desk{number}@mail.example" for number in range(4)), " DESK0@mail.example", *["none"] * 40, None],
-    "wage_rate_of_pay_from": ["$120,000.00", "60 - 70", "1000", "1000.5", "50000", "50001", "60001", "250001", "0", ".5",
-                              "72000.", "+1.2e5", f"85{NO_BREAK_SPACE}500", "9000000", "4000", *["95000"] * 12, "-500",
-                              "1e-3", "1e999", "45d", "nan", "Infinity", "0x1p3", "60 to 70", "5-\n6", *_BLANKS],
-    "wage_unit_of_pay": [*["Year"] * 6, "hour", " Week", "Bi-Weekly", "bi_weekly", "BiWeekly", "Bi Weekly", "Month", "", None],
+    "employer_poc_email": [*(f"desk{number}@mail.example" for number in range(4)), " DESK0@mail.example",
+                           *["none"] * 40, None],
+    "wage_rate_of_pay_from": ["$120,000.00", "60 - 70", "1000", "1000.5", "50000", "50001", "60001", "250001", "0",
+                              ".5", "72000.", "+1.2e5", f"85{NO_BREAK_SPACE}500", "9000000", "4000", *["95000"] * 12,
+                              "-500", "1e-3", "1e999", "45d", "nan", "Infinity", "0x1p3", "60 to 70", "5-\n6",
+                              *_BLANKS],
+    "wage_unit_of_pay": [*["Year"] * 6, "hour", " Week", "Bi-Weekly", "bi_weekly", "BiWeekly", "Bi Weekly",
+                         "Month", "", None],
     **dict.fromkeys(("total_worker_positions", *PETITION_COLUMNS), _COUNTS),
     **dict.fromkeys(("employer_state", "worksite_state"), _STATES),
     **dict.fromkeys(("h_1b_dependent", "support_h1b"), _ANSWERS),
@@ -186,7 +198,9 @@ def write_awkward_tables(folder: Path, rows: int, seed: int = 7) -> str:
 
     def release(names: Sequence[str], size: int, typed: bool) -> pa.Table:
         dates = (_MOMENTS, pa.timestamp("us")) if typed else (_DATE_TEXTS, pa.string())
-        pools = {name: dates if name in DATE_COLUMNS else (_AWKWARD_VALUES.get(name, _PEOPLE), pa.string()) for name in names}
+        pools = {
+            name: dates if name in DATE_COLUMNS else (_AWKWARD_VALUES.get(name, _PEOPLE), pa.string()) for name in names
+        }
         drawn = pa.table({name: pa.array(chance.choices(pool, k=size), kind) for name, (pool, kind) in pools.items()})
         return pa.concat_tables([drawn, drawn.slice(0, size // 10)])
 

@@ -74,5 +74,7 @@ def test_columns_can_have_other_names_and_types(spark):
 
 
 def test_absent_pay_columns_count_as_null(spark):
-    assert_rows(clean(frame(spark, [("70000",), ("7",)], "wage_rate_of_pay_from string")), [("70000", 70_000.0), ("7", None)])
+    assert_rows(
+        clean(frame(spark, [("70000",), ("7",)], "wage_rate_of_pay_from string")), [("70000", 70_000.0), ("7", None)]
+    )
     assert_rows(clean(frame(spark, [("Hour",)], "wage_unit_of_pay string")), [("Hour", None)])

@@ -1,13 +1,19 @@
 """The command line and the settings file."""
 
+import json
+from dataclasses import asdict
+from pathlib import Path
+
 import pytest
 
 from tests.builders import filings, workbook
 from tests.support import assert_rows
-from wagelens.cli import main
-from wagelens.settings import ContactRules, Role, load_settings
+from wagelens.cli import main, query_catalog
+from wagelens.settings import DEFAULTS, ContactRules, Role, load_settings
 from wagelens.sources.exports import read_csv_export
 
+PROJECT = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def release(spark, tmp_path):
@@ -19,7 +25,9 @@ def release(spark, tmp_path):
 @pytest.fixture
 def workbooks(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "q3.xlsx").write_bytes(workbook([["job_title", "employer_state", "change_employer"], ["Data Analyst", "NJ", 1]]))
+    (tmp_path / "in" / "q3.xlsx").write_bytes(
+        workbook([["job_title", "employer_state", "change_employer"], ["Data Analyst", "NJ", 1]])
+    )
     return str(tmp_path / "in")
 
 
@@ -27,12 +35,24 @@ def test_a_settings_file_changes_only_what_it_names(tmp_path):
     path = tmp_path / "settings.toml"
     path.write_text('strict = true\n[contacts]\nstates = ["TX"]\n[[roles]]\nname = "Cook"\ntitle_contains = ["cook"]\n')
     settings = load_settings(str(path))
-    assert (settings.strict, settings.contacts, settings.roles) == (True, ContactRules(["TX"]), (Role("Cook", ["cook"]),))
+    assert (settings.strict, settings.contacts, settings.roles) == (
+        True, ContactRules(["TX"]), (Role("Cook", ["cook"]),)
+    )
     path.write_text('[contacts]\nstate = ["TX"]\n')
     with pytest.raises(ValueError, match="state"):
         load_settings(str(path))
 
 
+def test_the_example_settings_are_the_defaults():
+    example = load_settings(str(PROJECT / "settings.example.toml"))
+    assert json.dumps(asdict(example)) == json.dumps(asdict(DEFAULTS))
+
+
+def test_the_readme_lists_every_query():
+    readme = (PROJECT / "README.md").read_text()
+    assert [name for name in query_catalog() if f"`{name}`" not in readme] == []
+
+
 def test_options_are_laid_over_the_settings_file(spark, tmp_path, release):
     (tmp_path / "settings.toml").write_text('[contacts]\nstates = ["TX"]\ncolumns = ["CASE_NUMBER"]\n')
     options = ["--settings", f"{tmp_path}/settings.toml", "--keywords", "cook", "--no-transfers-only", "--xlsx"]
@@ -53,6 +73,7 @@ def test_options_are_laid_over_the_settings_file(spark, tmp_path, release):
         (["validate"], "release", "passed"),
         (["clean"], "release", ""),
         (["report"], "release", "cohort_totals"),
+        (["forecast"], "release", "forecast"),
         (["archive"], "release", "source_table=q3"),
         (["merge"], "release", "filings"),
         (["monthly"], "release", "figures"),
@@ -85,3 +106,19 @@ def test_a_mistake_ends_with_a_message(tmp_path, release, capsys):
         main(["contacts", release, f"{tmp_path}/out", "--columns", "FAX"])
     assert stop.value.code == 1
     assert "columns are absent: FAX" in capsys.readouterr().err
+
+
+def test_an_output_folder_that_holds_the_input_is_refused(spark, tmp_path, release, capsys):
+    for output in (release, str(tmp_path)):
+        with pytest.raises(SystemExit):
+            main(["convert", release, output])
+        assert "must not hold the input" in capsys.readouterr().err
+    assert spark.read.parquet(release).count() == 2
+
+
+def test_resolved_names_can_be_used_for_the_list(spark, tmp_path):
+    rows = [{"employer_name": name, "employer_address1": "1 Elm St"} for name in ("Alder", "Alder", "Adler Inc.")]
+    filings(spark, *rows).write.parquet(f"{tmp_path}/q3")
+    main(["resolve", f"{tmp_path}/q3", f"{tmp_path}/names"])
+    main(["contacts", f"{tmp_path}/q3", f"{tmp_path}/out", "--identities", f"{tmp_path}/names"])
+    assert_rows(read_csv_export(spark, f"{tmp_path}/out/contacts_transfer").select("employer_name"), [("Alder",)])

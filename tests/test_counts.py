@@ -13,7 +13,8 @@ from wagelens.operators import counts
 from wagelens.operators.ranking import MAX_TOP_K, order_results, preview
 
 DATED = "g string, case_number string, decision_date timestamp_ntz, received_date timestamp_ntz"
-DECEMBER, JANUARY, FEBRUARY, MARCH = datetime(2024, 12, 1), datetime(2025, 1, 5), datetime(2025, 2, 1), datetime(2025, 3, 2)
+DECEMBER, JANUARY = datetime(2024, 12, 1), datetime(2025, 1, 5)
+FEBRUARY, MARCH = datetime(2025, 2, 1), datetime(2025, 3, 2)
 
 
 def test_only_a_group_without_any_decision_is_dated_by_receipt(spark):
@@ -26,7 +27,9 @@ def test_only_a_group_without_any_decision_is_dated_by_receipt(spark):
 
 
 def test_an_absent_decision_column_falls_back_but_an_unreadable_one_does_not(spark):
-    table = frame(spark, [("a", "pending", "1/5/2025")], "case_number string, decision_date string, received_date string")
+    table = frame(
+        spark, [("a", "pending", "1/5/2025")], "case_number string, decision_date string, received_date string"
+    )
     assert counts.monthly_cases(table).isEmpty()
     assert counts.monthly_cases(table.drop("decision_date")).first().decision_month == "2025-01"
 
@@ -55,7 +58,10 @@ def test_a_real_other_stays_apart_from_the_rest(spark):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)
-@given(st.lists(st.none() | st.text("ab é\N{GRINNING FACE}", max_size=5), max_size=60), st.sampled_from([None, -1, 0, 1, 3, 99]))
+@given(
+    st.lists(st.none() | st.text("ab é\N{GRINNING FACE}", max_size=5), max_size=60),
+    st.sampled_from([None, -1, 0, 1, 3, 99]),
+)
 def test_top_labels_agree_with_plain_counting(spark, texts, top_n):
     tally = Counter(text.strip() for text in texts if text and text.strip())
     ranked = sorted(tally.items(), key=lambda entry: (-entry[1], entry[0]))
@@ -83,7 +89,9 @@ def test_nonzero_shares_count_all_rows_and_skip_absent_columns(spark, values, ex
 
 
 def test_a_null_name_is_one_flagged_employer(spark):
-    answers = frame(spark, [("Yes", "A"), ("Yes", "A"), ("Yes", None), ("yes", "B")], "says string, employer_name string")
+    answers = frame(
+        spark, [("Yes", "A"), ("Yes", "A"), ("Yes", None), ("yes", "B")], "says string, employer_name string"
+    )
     assert_rows(counts.flagged_employers(answers, ["says"]), [("says", "A"), ("says", None)])
 
 

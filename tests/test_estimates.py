@@ -59,7 +59,9 @@ def test_frequent_employers(spark, data_dir):
 
 
 def test_frequent_values_among_far_more_values_than_counters(spark):
-    names = spark.range(600_000).select(F.expr("string(if(id % 3 = 0, -1, if(id % 200 = 1, -2, if(id % 120 = 2, -3, id))))").alias("x"))
+    names = spark.range(600_000).select(
+        F.expr("string(if(id % 3 = 0, -1, if(id % 200 = 1, -2, if(id % 120 = 2, -3, id))))").alias("x")
+    )
     found = {row.x: row.row_estimate for row in approx_frequent(names, "x").collect()}
     assert found == pytest.approx({"-1": 200_000, "-3": 5_000}, abs=600)
 
@@ -80,8 +82,12 @@ def assert_near_best(found: pd.DataFrame, rows: pd.DataFrame, min_rows: int):
 
 
 def test_similar_employers(spark, data_dir):
-    hires = f"SELECT {sql.code('employer_name')} AS employer, {sql.code('soc_title')} AS occupation FROM ({sql.BOTH_RELEASES})"
-    assert_near_best(employers.similar_employers(spark, data_dir).toPandas(), run_sql(hires, data_dir).to_pandas().dropna(), 20)
+    hires = f"""
+        SELECT {sql.code("employer_name")} AS employer, {sql.code("soc_title")} AS occupation
+        FROM ({sql.BOTH_RELEASES})"""
+    assert_near_best(
+        employers.similar_employers(spark, data_dir).toPandas(), run_sql(hires, data_dir).to_pandas().dropna(), 20
+    )
 
 
 def test_neighbors_when_a_block_is_a_small_part_of_all_and_a_third_are_equal(spark):
@@ -89,7 +95,9 @@ def test_neighbors_when_a_block_is_a_small_part_of_all_and_a_third_are_equal(spa
     employer = np.repeat(np.arange(1500), 20)
     occupation = np.where(employer % 3 == 0, 1, chance.zipf(1.4, len(employer)) % 60)
     rows = pd.DataFrame({"employer": employer, "occupation": occupation}).astype(str)
-    found = nearest_neighbors(frame(spark, rows.to_numpy(), "employer string, occupation string"), "employer", "occupation", block_size=48)
+    found = nearest_neighbors(
+        frame(spark, rows.to_numpy(), "employer string, occupation string"), "employer", "occupation", block_size=48
+    )
     assert_near_best(found.toPandas(), rows, 1)
 
 
@@ -97,6 +105,13 @@ def test_few_employers_get_all_the_others_however_unlike(spark):
     rows = frame(spark, [("a", "x"), ("b", "y"), ("c", "x"), ("c", "x")], "employer string, occupation string")
     assert_rows(
         nearest_neighbors(rows, "employer", "occupation"),
-        [("a", 1, "c", 1.0), ("a", 2, "b", 0.0), ("b", 1, "a", 0.0), ("b", 2, "c", 0.0), ("c", 1, "a", 1.0), ("c", 2, "b", 0.0)],
+        [
+            ("a", 1, "c", 1.0),
+            ("a", 2, "b", 0.0),
+            ("b", 1, "a", 0.0),
+            ("b", 2, "c", 0.0),
+            ("c", 1, "a", 1.0),
+            ("c", 2, "b", 0.0),
+        ],
     )
     assert nearest_neighbors(rows, "employer", "occupation", min_rows=2).isEmpty()

@@ -25,7 +25,9 @@ def test_white_space_is_the_same_for_trimming_and_for_patterns(spark):
 
 
 def test_text_is_trimmed_at_its_ends_only(spark):
-    assert_maps(spark, normalize_text, {f"\t a{EM_SPACE}b{NO_BREAK_SPACE}\n": f"a{EM_SPACE}b", "à": "à", " ": "", None: None})
+    assert_maps(
+        spark, normalize_text, {f"\t a{EM_SPACE}b{NO_BREAK_SPACE}\n": f"a{EM_SPACE}b", "à": "à", " ": "", None: None}
+    )
 
 
 def test_labels_are_null_when_blank(spark):
@@ -44,12 +46,27 @@ def test_word_pairs_skip_whatever_is_no_letter(spark):
 def test_amounts(spark):
     numbers = {"$120,000.00": 120_000, "60 - 70": 60, ".5": 0.5, "72000.": 72_000, "+1.2e5": 120_000, "0": 0}
     spaced = {f"85{NO_BREAK_SPACE}500": 85_500, "5-\n6": 5}
-    junk = ["-500", "1e-3", "1e999", "45d", "0x1p3", "nan", "Infinity", "60 to 70", "1_000", "\N{FULLWIDTH DIGIT ONE}", "", None]
+    junk = [
+        "-500",
+        "1e-3",
+        "1e999",
+        "45d",
+        "0x1p3",
+        "nan",
+        "Infinity",
+        "60 to 70",
+        "1_000",
+        "\N{FULLWIDTH DIGIT ONE}",
+        "",
+        None,
+    ]
     assert_maps(spark, parse_amount, numbers | spaced | dict.fromkeys(junk))
 
 
 def test_units(spark):
-    known = {"Year": "YEAR", "hour\n": "HOUR", " bi_weekly ": "BI-WEEKLY", "BiWeekly": "BI-WEEKLY", "Bi-Weekly": "BI-WEEKLY"}
+    known = {
+        "Year": "YEAR", "hour\n": "HOUR", " bi_weekly ": "BI-WEEKLY", "BiWeekly": "BI-WEEKLY", "Bi-Weekly": "BI-WEEKLY"
+    }
     assert_maps(spark, normalize_unit, known | dict.fromkeys(["Bi Weekly", "Per Year", "", None]))
 
 

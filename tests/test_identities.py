@@ -6,12 +6,13 @@ from itertools import combinations, product
 import pytest
 
 from tests.builders import column, filings, frame
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows, run_sql
 from wagelens.operators import components
 from wagelens.operators.components import connected_components, link_by_shared
-from wagelens.operators.identities import resolve_employers
+from wagelens.operators.identities import resolve_employers, with_canonical_names
 from wagelens.operators.spellings import one_edit_pairs
-from wagelens.queries import employers
+from wagelens.queries import employers, outreach, sql, volumes
+from wagelens.queries.tables import appended
 
 
 def one_edit_apart(a, b):
@@ -48,7 +49,9 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, spark_options,
 
 
 def test_a_shared_value_gives_a_link_per_holder_not_per_pair(spark):
-    holders = frame(spark, [(number, "agent") for number in range(100)] + [(7, None), (200, None)], "id long, mail string")
+    holders = frame(
+        spark, [(number, "agent") for number in range(100)] + [(7, None), (200, None)], "id long, mail string"
+    )
     assert_rows(link_by_shared(holders, "id", ["mail"]), [(number, 0) for number in range(1, 100)])
 
 
@@ -76,7 +79,9 @@ def test_names_need_evidence_and_evidence_needs_names(spark):
         filing(" ", "1 Elm St", None),
     ]
     resolved = resolve_employers(filings(spark, *rows))
-    same = ["Alder Labs Inc.", "ALDER LABS INC.", "Alder  Labs, L.L.C.", "Alder Labs", "Adler Labs Inc.", "Alder Labs Icn."]
+    same = [
+        "Alder Labs Inc.", "ALDER LABS INC.", "Alder  Labs, L.L.C.", "Alder Labs", "Adler Labs Inc.", "Alder Labs Icn."
+    ]
     apart = ["Alder Labs LLP", "Elder Labs Inc.", "Birch Works", "???"]
     assert_rows(
         resolved.select("spelling", "canonical_name", "spellings", "employer_rows"),
@@ -90,3 +95,44 @@ def test_every_awkward_spelling_gets_exactly_one_identity(spark, awkward_dir):
     assert resolved["spelling"].is_unique and not resolved.isna().any(axis=None)
     assert resolved["canonical_name"].isin(resolved["spelling"]).all()
     assert resolved.groupby("employer_id")["spelling_rows"].transform("sum").equals(resolved["employer_rows"])
+
+
+def test_sample_spellings_are_joined_as_their_addresses_say(spark, sample_dir):
+    """In the samples an employer keeps one address and seldom shares it, so addresses tell the truth."""
+    origins = f"""
+        SELECT {sql.label("employer_name")} AS spelling, mode({sql.code("employer_address1")}) AS address
+        FROM ({sql.EVERY_RELEASE}) GROUP BY spelling"""
+    resolved = employers.resolve_employers(spark, sample_dir).toPandas()
+    known = resolved.merge(run_sql(origins, sample_dir).to_pandas()).dropna()
+
+    def pairs(*keys):
+        sizes = known.groupby(list(keys)).size()
+        return (sizes * (sizes - 1)).sum()
+
+    assert pairs("employer_id", "address") >= 0.99 * pairs("employer_id")
+    assert pairs("employer_id", "address") >= 0.98 * pairs("address") > 0
+
+
+def test_a_name_without_an_identity_stays(spark):
+    identities = frame(spark, [("Adler", "Alder")], "spelling string, canonical_name string")
+    names = column(spark, [" Adler", "Birch ", None], "employer_name string")
+    assert_rows(with_canonical_names(names, identities), [("Alder",), ("Birch ",), (None,)])
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_rankings_and_shortlists_count_all_spellings_of_an_employer_together(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    resolve_employers(appended(spark, data_dir)).write.parquet(f"{tmp_path}/identities")
+    renamed = f"""
+        SELECT * REPLACE (canonical_name AS employer_name) FROM ({sql.BOTH_RELEASES})
+        JOIN read_parquet('{tmp_path}/identities/*.parquet') ON spelling = {sql.label("employer_name")}"""
+    ranking = volumes.TOP_EMPLOYERS_SQL.replace(sql.BOTH_RELEASES, renamed)
+    assert_matches_sql(employers.top_resolved_employers(spark, data_dir), ranking, data_dir)
+
+    person = "employer_poc_last_name, employer_poc_first_name, employer_poc_job_title"
+    shortlist = f"""
+        SELECT employer_name AS employer, count(DISTINCT case_number) OVER (PARTITION BY employer) AS case_count,
+            received_date, lower({sql.trim("employer_poc_email")}) AS email, {person}
+        FROM ({renamed}) WHERE {sql.DATA_JOB} AND {sql.TRANSFER} AND {sql.TARGET_STATE} AND contains(email, '@')
+        QUALIFY row_number() OVER (PARTITION BY employer ORDER BY received_date DESC, email, {person}) = 1"""
+    assert_matches_sql(outreach.resolved_outreach_shortlist(spark, data_dir), shortlist, data_dir)

@@ -28,7 +28,9 @@ def run_model(spark, sample_dir, tmp_path):
     def run(model, prediction, hidden):
         later = table(spark, sample_dir, "filings_next")
         scores = train_and_score(model, table(spark, sample_dir, "filings"), later, str(tmp_path))
-        blinded = later.withColumns({name: F.lit(value).cast(later.schema[name].dataType) for name, value in hidden.items()})
+        blinded = later.withColumns(
+            {name: F.lit(value).cast(later.schema[name].dataType) for name, value in hidden.items()}
+        )
         assert_rows(model.score(blinded, f"{tmp_path}/model").select(prediction), scores.select(prediction))
         return scores.toPandas(), spark.read.parquet(f"{tmp_path}/evaluation").toPandas()
 
@@ -40,7 +42,8 @@ def test_the_wage_model_beats_the_occupation_median(run_model, sample_dir):
     baseline = f"""{HELD_OUT},
         known AS ({TRAINING} SELECT {sql.label("soc_title")} AS title, wage FROM clean WHERE wage > 0)
         SELECT count(*) AS n, avg(abs(ln(coalesce(usual, (SELECT median(wage) FROM known)) / wage))) AS error
-        FROM clean LEFT JOIN (SELECT title, median(wage) AS usual FROM known GROUP BY title) ON title = {sql.label("soc_title")}
+        FROM clean LEFT JOIN (SELECT title, median(wage) AS usual FROM known GROUP BY title)
+            ON title = {sql.label("soc_title")}
         WHERE wage > 0"""
     (expected,) = run_sql(baseline, sample_dir).to_pylist()
     error = np.log(scores["predicted_wage"] / scores["wage"]).abs().mean(skipna=False)
@@ -51,7 +54,9 @@ def test_the_wage_model_beats_the_occupation_median(run_model, sample_dir):
 def test_the_wage_model_ignores_the_pay_that_it_judges(spark, tmp_path):
     known = filings(spark, {}, {"wage_rate_of_pay_from": "110000"})
     unseen = dict.fromkeys(("job_title", "soc_title", "employer_name", "worksite_state", "change_employer"))
-    scores = train_and_score(going_wage, known, filings(spark, {}, {"wage_rate_of_pay_from": "9e6"}, unseen), str(tmp_path))
+    scores = train_and_score(
+        going_wage, known, filings(spark, {}, {"wage_rate_of_pay_from": "9e6"}, unseen), str(tmp_path)
+    )
     assert [row.predicted_wage for row in scores.collect()] == pytest.approx([100_000] * 3, rel=0.01)
     assert scores.dropna().select("predicted_wage").distinct().count() == 1
 
@@ -69,7 +74,10 @@ def test_an_unknown_title_gets_the_commonest_occupation(spark, tmp_path):
     titles = ["STRASSENBAUER II", "straßenbauer", "Astronaut", "123", None]
     later = filings(spark, *({"job_title": title} for title in titles))
     scores = train_and_score(occupation, known, later, str(tmp_path))
-    assert_rows(scores.select("job_title", "predicted_occupation"), zip(titles, ["PAVERS"] * 2 + ["STATISTICIANS"] * 3, strict=True))
+    assert_rows(
+        scores.select("job_title", "predicted_occupation"),
+        zip(titles, ["PAVERS"] * 2 + ["STATISTICIANS"] * 3, strict=True),
+    )
     untrained = train_and_score(occupation, known.limit(0), later, str(tmp_path))
     assert_rows(untrained.select("predicted_occupation"), [(None,)] * 5)
 
@@ -121,7 +129,9 @@ def test_segments_are_tight_and_their_centers_are_written(spark, sample_dir, tmp
     assert list(centers.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == employers["segment"]).mean() >= 0.95
     assert distances[employers.index, employers["segment"]].sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
-    assert_rows(spark.read.parquet(f"{tmp_path}/centers"), centers.assign(size=employers.groupby("segment").size()).itertuples())
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/centers"), centers.assign(size=employers.groupby("segment").size()).itertuples()
+    )
 
 
 @pytest.mark.parametrize("kinds", [2, 5, 6])

@@ -33,7 +33,9 @@ def test_both_kinds_of_list_are_kept_side_by_side(spark, tmp_path, release):
     transfers = export_contact_list(release, str(tmp_path))
     assert transfers.columns == list(CONTACT_COLUMNS)
     assert_rows(transfers.select("employer_name"), [("Alder Labs",), (None,)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/contacts_transfer_quarantine").select("employer_name"), [("Cedar Trust",)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/contacts_transfer_quarantine").select("employer_name"), [("Cedar Trust",)]
+    )
     first_export = stored_files(tmp_path / "contacts_transfer")
 
     everyone = export_contact_list(release, str(tmp_path), Settings(contacts=ContactRules(transfers_only=False)))
@@ -83,7 +85,8 @@ def test_workbooks_are_converted_again_only_when_they_change(spark, tmp_path):
 def test_each_saved_search_gets_its_own_export(spark, tmp_path, awkward_dir):
     searches = table(spark, awkward_dir, "saved_searches")
     lists = export_saved_searches(table(spark, awkward_dir, "filings"), searches, str(tmp_path))
-    assert sorted(folder.name for folder in tmp_path.glob("exports/search_id=*")) == [f"search_id={n}" for n in (1, 2, 3, 4)]
+    folders = sorted(folder.name for folder in tmp_path.glob("exports/search_id=*"))
+    assert folders == [f"search_id={n}" for n in (1, 2, 3, 4)]
     exported = read_csv_export(spark, f"{tmp_path}/exports/search_id=1")
     assert exported.columns == ["employer_name", "received_date"]
     assert_rows(exported, [row.cells for row in lists.filter("search_id = 1").collect()])
@@ -94,7 +97,9 @@ def test_each_saved_search_gets_its_own_export(spark, tmp_path, awkward_dir):
 
 
 def test_the_list_from_the_sample_workbooks_is_that_of_their_rows(spark, sample_dir):
-    assert_rows(outreach.workbooks_to_contact_list(spark, sample_dir), contact_list(loading.ingest_workbooks(spark, sample_dir)))
+    assert_rows(
+        outreach.workbooks_to_contact_list(spark, sample_dir), contact_list(loading.ingest_workbooks(spark, sample_dir))
+    )
 
 
 def test_the_list_survives_the_way_through_workbooks(spark, sample_dir):

@@ -11,7 +11,9 @@ from wagelens.operators.quantiles import box_outliers, box_stats, describe, perc
 from wagelens.operators.trimming import trim_outliers
 from wagelens.operators.wages import group_medians, top_bottom_medians
 
-VALUES = st.floats(-1e9, 1e9, allow_subnormal=False) | st.sampled_from([0.0, -0.0, 1e-12, 95_000.0, 95_000.01, 95_000.02])
+VALUES = st.floats(-1e9, 1e9, allow_subnormal=False) | st.sampled_from(
+    [0.0, -0.0, 1e-12, 95_000.0, 95_000.01, 95_000.02]
+)
 
 
 @pytest.fixture
@@ -20,7 +22,10 @@ def four(spark):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)
-@given(st.dictionaries(st.sampled_from(["a", "b", "c", None]), st.lists(VALUES, min_size=1, max_size=80)), st.integers(1, 5))
+@given(
+    st.dictionaries(st.sampled_from(["a", "b", "c", None]), st.lists(VALUES, min_size=1, max_size=80)),
+    st.integers(1, 5),
+)
 def test_quantiles_agree_with_numpy_however_rows_are_partitioned(spark, groups, partitions):
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "g string, x double")
     table = quantile_table(rows.repartition(partitions), "x", 0.125, ["g"]).orderBy("percentile").collect()
@@ -71,11 +76,15 @@ def test_a_whisker_never_ends_inside_the_box(four):
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
     rows = [("on", x) for x in (-1, 2, 3, 4, 7)] + [(None, x) for x in (-2, 2, 3, 4, 8)]
-    assert_rows(box_outliers(frame(spark, rows, "g string, x long"), "x", ["g"]), [(None, -2, "low"), (None, 8, "high")])
+    assert_rows(
+        box_outliers(frame(spark, rows, "g string, x long"), "x", ["g"]), [(None, -2, "low"), (None, 8, "high")]
+    )
 
 
 def test_best_and_worst_overlap_and_break_ties_by_name(spark):
-    rows = [("b", 1.0), (" b", 3.0), ("a", 2.0), ("a", 2.0), ("c", 0.0), ("c", 1.0), ("d", 9.0), ("d", None), (" ", 9.0)]
+    rows = [
+        ("b", 1.0), (" b", 3.0), ("a", 2.0), ("a", 2.0), ("c", 0.0), ("c", 1.0), ("d", 9.0), ("d", None), (" ", 9.0)
+    ]
     medians = group_medians(frame(spark, rows, "job string, pay double"), 2, group_column="job", wage_column="pay")
     assert_rows(
         top_bottom_medians(medians, 2, group_column="job"),
@@ -106,7 +115,9 @@ def test_trimming_is_the_same_in_one_task_and_across_tasks(spark, max_values_in_
         "mostly equal": [5.0] * 9 + [6.0],
         None: [7.0],
     }
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in [*values, None]], "g string, x double")
+    rows = frame(
+        spark, [(key, value) for key, values in groups.items() for value in [*values, None]], "g string, x double"
+    )
     expected = [(key, *trim_by_hand(values)) for key, values in groups.items()]
     assert max(row[1] for row in expected) > 3
     assert_rows(trim_outliers(rows, "x", "g", max_values_in_task), expected)

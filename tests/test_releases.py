@@ -39,12 +39,17 @@ def test_an_archived_release_is_replaced_alone(spark, tmp_path):
     archive_release(frame(spark, [("b",)], "x string"), "007", str(tmp_path))
     archive_release(frame(spark, [("c",)], "y string"), "007", str(tmp_path))
     assert untouched < stored_files(tmp_path)
-    assert_rows(read_archive(spark, str(tmp_path)).select("source_table", "x", "y"), [("2024/01", "a", None), ("007", None, "c")])
+    assert_rows(
+        read_archive(spark, str(tmp_path)).select("source_table", "x", "y"),
+        [("2024/01", "a", None), ("007", None, "c")],
+    )
 
 
 @pytest.mark.parametrize("stopped_at", ["merges", "filings"])
 def test_a_merge_survives_a_stop_and_a_repeat(spark, tmp_path, stopped_at):
-    old = frame(spark, [("A", "NY"), ("A", "NJ"), ("B", "NY"), ("B", "NY"), (None, "NY")], "case_number string, state string")
+    old = frame(
+        spark, [("A", "NY"), ("A", "NJ"), ("B", "NY"), ("B", "NY"), (None, "NY")], "case_number string, state string"
+    )
     new = frame(spark, [("1", "A"), ("2", "C"), ("3", None)], "code string, CASE_NUMBER string")
     merged = MergedFilings(spark, str(tmp_path))
     merged.merge(old, "old")
@@ -58,7 +63,13 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, tmp_path, stopped_at):
     assert stored_files(tmp_path) == finished
     assert_rows(
         merged.rows(),
-        [("A", None, "1", "new"), ("B", "NY", None, "old"), ("C", None, "2", "new"), (None, "NY", None, "old"), (None, None, "3", "new")],
+        [
+            ("A", None, "1", "new"),
+            ("B", "NY", None, "old"),
+            ("C", None, "2", "new"),
+            (None, "NY", None, "old"),
+            (None, None, "3", "new"),
+        ],
     )
     assert_rows(merged.merges(), [("old", 2, 0), ("new", 1, 1)])
 
@@ -66,7 +77,12 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, tmp_path, stopped_at):
 @pytest.mark.parametrize("stopped_at", ["facts", "figures"])
 def test_monthly_figures_redo_only_the_months_of_a_release(spark, tmp_path, stopped_at):
     first = filings(spark, {}, {"decision_date": FEBRUARY})
-    second = filings(spark, {"wage_rate_of_pay_from": "100000"}, {"decision_date": MARCH, "wage_rate_of_pay_from": None}, {"decision_date": None})
+    second = filings(
+        spark,
+        {"wage_rate_of_pay_from": "100000"},
+        {"decision_date": MARCH, "wage_rate_of_pay_from": None},
+        {"decision_date": None},
+    )
     monthly = MonthlyFigures(spark, str(tmp_path))
     assert monthly.add(first, "q1") == ["2025-01", "2025-02"]
     with stop_before_commit(stopped_at):
@@ -75,7 +91,11 @@ def test_monthly_figures_redo_only_the_months_of_a_release(spark, tmp_path, stop
     assert monthly.add(second, "q2") == []
     assert_rows(
         monthly.figures().filter("cohort = 'data'").drop("cohort"),
-        [("2025-01", 2, 1, 95_000.0, ["q1", "q2"]), ("2025-02", 1, 1, 90_000.0, ["q1"]), ("2025-03", 1, 1, None, ["q2"])],
+        [
+            ("2025-01", 2, 1, 95_000.0, ["q1", "q2"]),
+            ("2025-02", 1, 1, 90_000.0, ["q1"]),
+            ("2025-03", 1, 1, None, ["q2"]),
+        ],
     )
 
 

@@ -26,16 +26,27 @@ def test_every_section_is_written_and_a_second_run_replaces_the_first(spark, tmp
     listings = {"column_profile", "wage_box_outliers", "bad_count_rows"}
     assert {folder.name for folder in tmp_path.iterdir()} == SECTION_KEYS.keys() | listings
 
-    settings = Settings(cleaning=CleaningRules(caps={"year": 1e6}), report=ReportRules(top_occupations=[0], quantile_step=0.5))
+    settings = Settings(
+        cleaning=CleaningRules(caps={"year": 1e6}), report=ReportRules(top_occupations=[0], quantile_step=0.5)
+    )
     cells = write_report({"q3": release.drop("amended_petition", "decision_date")}, str(tmp_path), settings)
 
     def stored(name):
         return spark.read.parquet(f"{tmp_path}/{name}")
 
-    assert_rows(stored("cohort_totals"), [("all", 2, 2, 1, 1, 100.0), ("data", 2, 2, 1, 1, 100.0), ("data_transfer", 1, 1, 1, 0, 50.0)])
-    assert_rows(stored("bad_count_rows").select("case_number", "bad_columns"), [("C-2", ["change_employer", "total_worker_positions"])])
+    assert_rows(
+        stored("cohort_totals"),
+        [("all", 2, 2, 1, 1, 100.0), ("data", 2, 2, 1, 1, 100.0), ("data_transfer", 1, 1, 1, 0, 50.0)],
+    )
+    assert_rows(
+        stored("bad_count_rows").select("case_number", "bad_columns"),
+        [("C-2", ["change_employer", "total_worker_positions"])],
+    )
     assert [stored(name).count() for name in ("top_occupations", "wage_deciles", "petition_flag_shares")] == [2, 3, 10]
-    assert_rows(cells.filter("section = 'monthly_cases' AND item = 'all|2025-01'").drop("section", "item"), [("case_count", 2.0, None)])
+    assert_rows(
+        cells.filter("section = 'monthly_cases' AND item = 'all|2025-01'").drop("section", "item"),
+        [("case_count", 2.0, None)],
+    )
 
 
 def test_an_absent_column_stops_the_report_before_it_writes(tmp_path, release):

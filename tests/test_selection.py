@@ -34,7 +34,9 @@ def test_data_jobs(titles):
 
 
 def test_occupations_match_whole_and_targets_are_not_trimmed(titles):
-    assert_rows(filters.filter_title_exact(titles, ["DATA SCIENTISTS", " Economists"]), [("Engineer", " data scientists ")])
+    assert_rows(
+        filters.filter_title_exact(titles, ["DATA SCIENTISTS", " Economists"]), [("Engineer", " data scientists ")]
+    )
     assert filters.filter_title_exact(titles, []).isEmpty()
 
 
@@ -68,7 +70,9 @@ def test_a_statement_must_be_exactly_yes(spark):
 
 
 def test_missing_values_include_nan_and_blank_text(spark):
-    table = frame(spark, [(" a", 0.0), ("\t", 1.0), (None, 1.0), ("b", float("nan")), ("c", None)], "x string, y double")
+    table = frame(
+        spark, [(" a", 0.0), ("\t", 1.0), (None, 1.0), ("b", float("nan")), ("c", None)], "x string, y double"
+    )
     assert_rows(filters.drop_missing(table, "x", "y"), [(" a", 0.0)])
 
 
@@ -77,7 +81,9 @@ def test_roles_overlap_and_are_not_trimmed(titles):
 
 
 def test_own_roles_and_an_absent_title_column(spark):
-    flagged = role_flags(column(spark, ["ML Engineer"], "job_title string"), [Role("ML Engineer", ["ml eng"], ["soft"])])
+    flagged = role_flags(
+        column(spark, ["ML Engineer"], "job_title string"), [Role("ML Engineer", ["ml eng"], ["soft"])]
+    )
     assert flagged.first().asDict() == {"job_title": "ML Engineer", "ml_engineer": True}
 
 

@@ -17,7 +17,9 @@ from wagelens.sources.store import StoredTable
 from wagelens.sources.xlsx import FirstSheet
 from wagelens.sources.xlsx_export import export_xlsx
 
-HARD_TEXTS = [" ", " pad\t", "a,b", '"', '""', "\\", 'a\\"b', "a\r\nb", "\r", "\n", "#x", "007", "<&>", "\x01", "_x000D_", "研究"]
+HARD_TEXTS = [
+    " ", " pad\t", "a,b", '"', '""', "\\", 'a\\"b', "a\r\nb", "\r", "\n", "#x", "007", "<&>", "\x01", "_x000D_", "研究"
+]
 PAIRS = "k string, v long"
 
 
@@ -92,7 +94,9 @@ def test_commits_append_once_per_label_and_can_add_columns(spark, tmp_path):
 
 def test_a_commit_replaces_all_rows_of_its_keys_but_never_null_ones(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), key=["k"])
-    for number, rows in enumerate([[("a", 1), ("a", 2), ("b", 1), (None, 1)], [("a", 3), (None, 2)], [], [("a", 4), ("a", 5)]]):
+    for number, rows in enumerate(
+        [[("a", 1), ("a", 2), ("b", 1), (None, 1)], [("a", 3), (None, 2)], [], [("a", 4), ("a", 5)]]
+    ):
         table.commit(frame(spark, rows, PAIRS), str(number))
     expected = [("a", 4), ("a", 5), ("b", 1), (None, 1), (None, 2)]
     assert_rows(table.read(), expected)

@@ -82,7 +82,10 @@ def test_monthly_cases_count_a_case_once_across_stops(land, output):
 
 
 def test_an_older_decision_never_overwrites_a_newer_one(spark, land, output):
-    jobs.track_case_status(land({"case_status": "Withdrawn", "decision_date": day(9)}, {"case_number": "C-2", "decision_date": None}), output)
+    jobs.track_case_status(
+        land({"case_status": "Withdrawn", "decision_date": day(9)}, {"case_number": "C-2", "decision_date": None}),
+        output,
+    )
     with stop_before_commit("case_status"):
         jobs.track_case_status(land({"decision_date": day(1)}), output)
     stop_after_commit(jobs.track_case_status, land(), output)
@@ -93,7 +96,9 @@ def test_an_older_decision_never_overwrites_a_newer_one(spark, land, output):
 
 def test_a_late_row_joins_two_waves(land, output):
     just_over = day(42) + timedelta(microseconds=1)
-    waves = jobs.track_filing_waves(land(*({"received_date": moment} for moment in (day(0), day(28), just_over))), output)
+    waves = jobs.track_filing_waves(
+        land(*({"received_date": moment} for moment in (day(0), day(28), just_over))), output
+    )
     assert waves.count() == 3
     stop_after_commit(jobs.track_filing_waves, land({"received_date": day(14)}, {"received_date": day(14)}), output)
     waves = jobs.track_filing_waves(land({"received_date": day(3)}), output)

@@ -15,7 +15,9 @@ EARLIER, LOADED, LATER = (datetime(2025, 3, 9, hour, 30) for hour in (1, 2, 3))
 # Made-up damaged content.
 DAMAGED = b"PK cut short"
 
-FIRST = [(name, LOADED, cases_workbook("old", "old")) for name in ("newer", "equal", "older", "emptied", "spoilt", "left")]
+FIRST = [
+    (name, LOADED, cases_workbook("old", "old")) for name in ("newer", "equal", "older", "emptied", "spoilt", "left")
+]
 FIRST.append(("mended", LOADED, DAMAGED))
 
 UPDATES = [

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import EM_SPACE, FILES_SCHEMA, Raw, cases_workbook, frame, workbook
+from tests.plain_reader import read_sheet
 from tests.support import assert_rows
 from wagelens.layout import STANDARD_COLUMNS
 from wagelens.plans.ingest import ingest, rejects_path
@@ -69,7 +70,8 @@ def test_only_trailing_empty_rows_are_dropped():
 def test_only_the_exact_markers_are_null(spark):
     near_misses = ["N/A ", "none", "na"]
     rows, _ = read_workbooks(files(spark, {"a.xlsx": cases_workbook(*near_misses, *MISSING_MARKERS)}))
-    assert [row.case_number for row in rows.orderBy("sheet_row").collect()] == near_misses + [None] * len(MISSING_MARKERS)
+    cases = [row.case_number for row in rows.orderBy("sheet_row").collect()]
+    assert cases == near_misses + [None] * len(MISSING_MARKERS)
 
 
 def test_the_audit(spark):
@@ -90,7 +92,9 @@ def test_the_audit(spark):
 def test_a_folder_becomes_one_table_and_a_list_of_rejects(spark, tmp_path):
     folder, table = tmp_path / "in put+", str(tmp_path / "table")
     contents = BAD_FILES | {
-        "east/a 100% (final)+.xlsx": workbook([[" Case_Number", "end_date", "Note.1"], *[["A", datetime(2027, 3, 14, 2, 30), 5]] * 2]),
+        "east/a 100% (final)+.xlsx": workbook(
+            [[" Case_Number", "end_date", "Note.1"], *[["A", datetime(2027, 3, 14, 2, 30), 5]] * 2]
+        ),
         "B.XLSX": workbook([["END_DATE", "path", "case_number"], ["3/14/2027", "own", "B", "stray"], [45672]]),
         "notes.txt": b"not a workbook",
     }
@@ -136,3 +140,19 @@ def test_the_sample_workbooks_load_alike_in_a_batch_and_as_a_stream(spark, sampl
     assert loaded.count() == loaded.select("path", "sheet_row").distinct().count() > 0
     assert loaded.join(accepted, "path", "left_anti").isEmpty()
     assert_rows(streams.stream_workbook_ingest(spark, sample_dir), loaded)
+
+
+def test_the_sample_workbooks_and_their_updates_read_as_a_plain_reader_has_them(spark, data_root):
+    loaded = {}
+    for delivery in ("workbooks", "workbook_updates"):
+        for file in pq.read_table(data_root / "sf0.1" / f"{delivery}.parquet").to_pylist():
+            is_due = file["path"] not in loaded or file["modified_at"] > loaded[file["path"]][0]
+            if is_due and (sheet := read_sheet(file["content"])) is not None:
+                loaded[file["path"]] = file["modified_at"], sheet
+    expected = [
+        (path, number, modified_at, *map(cells.get, STANDARD_COLUMNS))
+        for path, (modified_at, sheet) in loaded.items()
+        for number, cells in sheet.items()
+    ]
+    assert len(expected) > 1000
+    assert_rows(loading.refresh_workbook_cache(spark, str(data_root / "sf0.1")), expected)

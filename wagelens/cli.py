@@ -8,12 +8,15 @@ from dataclasses import fields, replace
 from importlib import import_module
 from pathlib import PurePosixPath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens import queries
 from wagelens.models import denial, going_wage, occupation, pay_unit
+from wagelens.models.forecast import backtest, forecast_cases, monthly_history
 from wagelens.operators.cleaning import clean
 from wagelens.operators.columns import union_releases
+from wagelens.operators.identities import resolve_employers, with_canonical_names
 from wagelens.operators.ranking import preview
 from wagelens.plans.ingest import convert_release, ingest
 from wagelens.plans.modelling import score_release
@@ -21,10 +24,12 @@ from wagelens.plans.outreach import export_contact_list, export_from_workbooks,
 from wagelens.plans.releases import MergedFilings, archive_release, validate_release
 from wagelens.plans.report import write_report
 from wagelens.plans.running_figures import CaseSketches, MonthlyFigures
+from wagelens.plans.sections import prepare
 from wagelens.plans.workbook_cache import WorkbookCache
 from wagelens.session import get_session
 from wagelens.settings import DEFAULTS, Settings, load_settings
 from wagelens.sources.exports import EXPORT_FORMATS, export_table
+from wagelens.sources.files import Folder
 from wagelens.sources.parquet import read_releases, scan_parquet, write_parquet, write_release
 from wagelens.sources.workbooks import arriving_workbook_files, audit_headers, workbook_files
 from wagelens.streaming import jobs
@@ -51,6 +56,8 @@ _ARGUMENTS = {
     "--like": {"help": "a release with the arriving files' schema; by default the files at hand tell it"},
     "--output": {"help": "write the whole result here; by default show its first rows"},
     "--format": {"choices": EXPORT_FORMATS, "default": "parquet"},
+    "--identities": {"help": "a table that `resolve` wrote, to give all spellings of an employer one name"},
+    "--months": {"type": int, "default": 12, "help": "how far ahead to forecast"},
     "--settings": {"help": "a TOML file of settings"},
     "--strict": _SWITCH | {"help": "stop at a count that is no integer"},
     "--occupations": {"nargs": "*", "help": "wanted occupation names"},
@@ -61,6 +68,7 @@ _ARGUMENTS = {
     "--worksite-states": _SWITCH | {"help": "add each employer's worksite states"},
     "--xlsx": _SWITCH | {"help": "export as workbooks too"},
 }
+_INPUTS = ("workbooks", "release", "searches", "landing", "data_dir", "identities")
 _RULES = ("--settings", "--strict", "--occupations", "--keywords")
 _LIST_RULES = (*_RULES, "--states", "--columns", "--transfers-only", "--worksite-states", "--xlsx")
 
@@ -94,6 +102,20 @@ def _named_release(args: argparse.Namespace) -> tuple[DataFrame, str]:
     return scan_parquet(get_session(), args.release), args.name or _release_name(args.release)
 
 
+def _with_identities(filings: DataFrame, args: argparse.Namespace) -> DataFrame:
+    return with_canonical_names(filings, scan_parquet(get_session(), args.identities)) if args.identities else filings
+
+
+def _require_separate_output(args: argparse.Namespace) -> None:
+    """Stop if the output folder holds an input, which replacing the output would destroy before it is read."""
+    given = vars(args)
+    if given.get("output"):
+        output = Folder(get_session(), args.output)
+        for path in (*given.get("releases", ()), *filter(None, map(given.get, _INPUTS))):
+            if output.contains(Folder(get_session(), path)):
+                raise ValueError(f"the output folder must not hold the input {path}")
+
+
 def query_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries by name."""
     modules = (import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."))
@@ -142,10 +164,11 @@ def _clean(args):
     write_release(clean(read_releases(get_session(), args.releases), _settings(args).cleaning), args.output)
 
 
-@_command("releases", "output", *_LIST_RULES)
+@_command("releases", "output", "--identities", *_LIST_RULES)
 def _contacts(args):
     """Export the outreach list from releases."""
-    export_contact_list(read_releases(get_session(), args.releases), args.output, _settings(args))
+    filings = _with_identities(read_releases(get_session(), args.releases), args)
+    export_contact_list(filings, args.output, _settings(args))
 
 
 @_command("workbooks", "output", *_LIST_RULES)
@@ -161,16 +184,30 @@ def _searches(args):
     export_saved_searches(scan_parquet(spark, args.release), scan_parquet(spark, args.searches), args.output)
 
 
-@_command("releases", "output", *_RULES)
+@_command("releases", "output", "--identities", *_RULES)
 def _report(args):
     """Write the full report."""
-    names = list(map(_release_name, args.releases))
-    if len(set(names)) < len(names):
-        raise ValueError(f"releases must have different names: {', '.join(names)}")
-    releases = {name: scan_parquet(get_session(), path) for name, path in zip(names, args.releases, strict=True)}
+    paths = {_release_name(path): path for path in args.releases}
+    if len(paths) < len(args.releases):
+        raise ValueError("releases must have different names")
+    releases = {name: _with_identities(scan_parquet(get_session(), path), args) for name, path in paths.items()}
     write_report(releases, args.output, _settings(args))
 
 
+@_command("releases", "output")
+def _resolve(args):
+    """Give every spelling of an employer one identity."""
+    write_parquet(resolve_employers(read_releases(get_session(), args.releases)), args.output)
+
+
+@_command("releases", "output", "--months", *_RULES)
+def _forecast(args):
+    """Forecast each cohort's cases by state, and test the method on the last known months."""
+    history = monthly_history(prepare([read_releases(get_session(), args.releases)], _settings(args)))
+    write_parquet(forecast_cases(history, args.months), f"{args.output}/forecast")
+    write_parquet(backtest(history), f"{args.output}/backtest").show()
+
+
 @_command("release", "output", "--name")
 def _archive(args):
     """Add a release to an archive, or replace it there."""
@@ -265,6 +302,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(run=run)
     args = parser.parse_args(argv)
     try:
+        _require_separate_output(args)
         args.run(args)
-    except (ValueError, OSError) as error:
+    except (ValueError, OSError, AnalysisException) as error:
         parser.exit(1, f"wagelens: {error}\n")

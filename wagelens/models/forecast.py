@@ -35,9 +35,8 @@ _NORMAL_90, _RELATIVE_ERROR = 1.645, 0.08
 
 def monthly_history(tagged: DataFrame) -> DataFrame:
     """The distinct cases per series and ``month`` of decision, stored for the steps that follow."""
-    rows = keyed(
-        by_cohort(tagged), "cohort", "case_number", state=label("worksite_state", "upper"), month=month_start("decision_date")
-    )
+    state, month = label("worksite_state", "upper"), month_start("decision_date")
+    rows = by_cohort(keyed(tagged, "*", state=state, month=month))
     return materialize(rows.groupBy(*SERIES, "month").agg(count_cases().alias("cases")), "monthly-history")
 
 
@@ -49,32 +48,47 @@ def _covered_months(history: DataFrame) -> tuple[date | None, date | None]:
     return tuple(covered.agg(F.min("month"), F.max("month")).first())
 
 
-def _project(history: DataFrame, first: Column, last: Column, horizon: int) -> DataFrame:
-    """The forecast from the months ``first`` to ``last``. Later months of the history only fill ``cases``."""
-    month, cases = F.col("month"), F.col("cases")
-    calendar = F.sequence(F.least(first, last), F.add_months(last, horizon), F.expr("INTERVAL 1 MONTH"))
-    grid = history.filter(month.between(first, last)).select(*SERIES).distinct().withColumn("month", F.explode(calendar))
-    known = F.when(month <= last, cases)
-    year = Window.partitionBy(*SERIES, fiscal_year(month))
-    even_share = F.when(F.count(known).over(year) == 12, F.avg(known).over(year))
-    months = (
-        grid.join(history, [*SERIES, "month"], "left")
+def _calendar(history: DataFrame, first: Column, last: Column, horizon: int) -> DataFrame:
+    """Each series with every month from ``first`` to the horizon, its ``cases``, and how far it is ``ahead``."""
+    months = F.sequence(F.least(first, last), F.add_months(last, horizon), F.expr("INTERVAL 1 MONTH"))
+    series = history.filter(F.col("month").between(first, last)).select(*SERIES).distinct()
+    return (
+        series.withColumn("month", F.explode(months))
+        .join(history, [*SERIES, "month"], "left")
         .fillna(0, "cases")
-        .withColumns({"of_year": F.month(month), "ahead": F.months_between(month, last).cast("int"), "even": even_share})
-        .withColumn("observed", F.when(F.isnotnull("even"), cases).otherwise(0))
-        .fillna(0, "even")
+        .withColumn("ahead", F.months_between("month", last).cast("int"))
     )
-    common = months.groupBy("of_year").agg(((F.sum("observed") + 1) / (F.sum("even") + 1)).alias("common"))
-    same_month, series = Window.partitionBy(*SERIES, "of_year"), Window.partitionBy(*SERIES)
-    season = (F.sum("observed").over(same_month) + F.col("common") * _SEASON_PRIOR_CASES) / (
-        F.sum("even").over(same_month) + _SEASON_PRIOR_CASES
+
+
+def _with_season(calendar: DataFrame) -> DataFrame:
+    """Add ``season``: the calendar month's cases against those of an average month, over whole known years."""
+    known_cases = F.when(F.col("ahead") <= 0, F.col("cases"))
+    year = Window.partitionBy(*SERIES, fiscal_year("month"))
+    in_whole_year = F.count(known_cases).over(year) == 12
+    measured = calendar.withColumns(
+        {
+            "of_year": F.month("month"),
+            "observed": F.when(in_whole_year, F.col("cases")).otherwise(0),
+            "average": F.when(in_whole_year, F.avg(known_cases).over(year)).otherwise(0),
+        }
     )
-    recent = F.col("ahead").between(1 - _RECENT_MONTHS, 0)
-    level = F.sum(F.when(recent, cases)).over(series) / F.sum(F.when(recent, F.col("season"))).over(series)
+    common = measured.groupBy("of_year").agg(F.expr("(sum(observed) + 1) / (sum(average) + 1)").alias("common"))
+    same_month = Window.partitionBy(*SERIES, "of_year")
+    observed = F.sum("observed").over(same_month) + F.col("common") * _SEASON_PRIOR_CASES
+    average = F.sum("average").over(same_month) + _SEASON_PRIOR_CASES
+    return measured.join(common, "of_year").withColumn("season", observed / average)
+
+
+def _project(history: DataFrame, first: Column, last: Column, horizon: int) -> DataFrame:
+    """The ``forecast`` from the months ``first`` to ``last``. Later months of the history only fill ``cases``."""
+
+    def recent_sum(column: str, months: int = _RECENT_MONTHS) -> Column:
+        return F.sum(F.when(F.col("ahead").between(1 - months, 0), F.col(column))).over(Window.partitionBy(*SERIES))
+
+    level = recent_sum("cases") / recent_sum("season")
     return (
-        months.join(common, "of_year")
-        .withColumn("season", season)
-        .withColumns({"forecast": level * F.col("season"), "latest": F.max(F.when(month == last, cases)).over(series)})
+        _with_season(_calendar(history, first, last, horizon))
+        .withColumns({"forecast": level * F.col("season"), "latest": recent_sum("cases", 1)})
         .filter("ahead > 0")
     )
 

@@ -30,7 +30,7 @@ _EMPLOYER_PRIOR_ROWS = 3
 
 
 def _offers(release: DataFrame) -> DataFrame:
-    states = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), label(name, "upper")) for name in STATE_COLUMNS)))
+    states = F.array(*(F.concat_ws("=", F.lit(name), label(name, "upper")) for name in STATE_COLUMNS))
     petitions = names_where((name, as_number(release, name) > 0) for name in PETITION_COLUMNS)
     return (
         clean(release)
@@ -59,7 +59,8 @@ def train(release: DataFrame, model_path: str) -> None:
     """Learn from a release's cleaned offers, and store the model."""
     offers = materialize(_offers(release).select("wage", "occupation", "employer", "terms"), "offers")
     offers = with_usual_wage(offers, write_parquet(usual_wages(offers), f"{model_path}/occupations"))
-    examples = with_prior(offers.select("terms", _gap(F.ln("usual_wage")).alias("label")), [{"terms": [""], "label": 0.0}])
+    gaps = offers.select("terms", _gap(F.ln("usual_wage")).alias("label"))
+    examples = with_prior(gaps, [{"terms": [""], "label": 0.0}])
     regression = LinearRegression(solver="normal", regParam=1e-4, standardization=False).fit(_with_features(examples))
     save_fitted(regression, model_path)
     gap = _gap(F.ln("usual_wage") + F.col("prediction"))

@@ -42,7 +42,8 @@ def train(release: DataFrame, model_path: str) -> None:
     together = _with_clues(titles).groupBy("clue", "occupation").agg(F.sum("count").alias("rows"))
     # The odds of being right, with one miss assumed, so that a clue seen once does not count as certain.
     odds = F.max("rows") / (F.sum("rows") - F.max("rows") + 1)
-    write_parquet(together.groupBy("clue").agg(_winner("rows").alias("occupation"), odds.alias("vote")), f"{model_path}/clues")
+    clues = together.groupBy("clue").agg(_winner("rows").alias("occupation"), odds.alias("vote"))
+    write_parquet(clues, f"{model_path}/clues")
 
 
 def score(release: DataFrame, model_path: str) -> DataFrame:

@@ -20,6 +20,9 @@ from wagelens.sources.scratch import materialize
 
 _UNITS = list(PERIODS_PER_YEAR)
 
+# Amounts are told apart in steps of about 2%.
+_STEPS_PER_LOG_UNIT = 50
+
 
 def _amounts(release: DataFrame) -> DataFrame:
     return (
@@ -36,7 +39,8 @@ def _amounts(release: DataFrame) -> DataFrame:
 
 def _with_scales(amounts: DataFrame, usual: DataFrame) -> DataFrame:
     scales = {"size": F.ln("amount"), "share": F.ln("amount") - F.ln("usual_wage")}
-    return with_usual_wage(amounts, usual).withColumns({name: F.rint(scale * 50) / 50 for name, scale in scales.items()})
+    rounded = {name: F.rint(scale * _STEPS_PER_LOG_UNIT) / _STEPS_PER_LOG_UNIT for name, scale in scales.items()}
+    return with_usual_wage(amounts, usual).withColumns(rounded)
 
 
 def _with_features(df: DataFrame) -> DataFrame:

@@ -46,6 +46,6 @@ def segment_employers(tagged: DataFrame, output: str, segments: int = 5) -> Data
         learner = KMeans(k=segments, weightCol="count", predictionCol="segment", initSteps=5, maxIter=300, seed=0)
         model = learner.fit(points.withColumn("features", features))
         segmented = model.transform(employers.withColumn("features", features)).drop("features")
-    centers = segmented.groupBy("segment").agg(*(F.avg(name).alias(name) for name in SHARES), F.count("*").alias("size"))
-    write_parquet(centers, f"{output}/centers")
+    center = (F.avg(name).alias(name) for name in SHARES)
+    write_parquet(segmented.groupBy("segment").agg(*center, F.count("*").alias("size")), f"{output}/centers")
     return segmented

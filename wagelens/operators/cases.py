@@ -1,9 +1,12 @@
 """What happens to cases: changes between releases, status histories, waiting times and refilings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.dates import month_key, month_start
+from wagelens.functions.numbers import percent
 from wagelens.functions.text import label
 from wagelens.operators.columns import named, union_all
 from wagelens.operators.joins import keyed, lookup
@@ -104,11 +107,24 @@ def status_history(df: DataFrame) -> DataFrame:
     )
 
 
-def current_status(df: DataFrame) -> DataFrame:
+def current_status(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each case's latest decision and number of rows. It is one aggregate, so arrival order cannot matter."""
     latest = F.max(F.struct("decision_date", "status")).alias("latest")
-    cases = with_status(df).groupBy("case_number").agg(latest, F.count("*").alias("row_count"))
-    return cases.select("case_number", "latest.status", "latest.decision_date", "row_count")
+    cases = with_status(df).groupBy(*by, "case_number").agg(latest, F.count("*").alias("row_count"))
+    return cases.select(*by, "case_number", "latest.status", "latest.decision_date", "row_count")
+
+
+def approval_rates(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The cases by their latest status. One that was certified and then withdrawn counts as both."""
+    status = F.col("status")
+    outcomes = {
+        "approved": status.startswith("CERTIFIED"),
+        "withdrawn": status.contains("WITHDRAWN"),
+        "denied": status == "DENIED",
+    }
+    counts = (F.count_if(test).alias(f"{outcome}_cases") for outcome, test in outcomes.items())
+    shares = {f"{outcome}_pct": percent(f"{outcome}_cases", "case_count") for outcome in outcomes}
+    return current_status(df, by).groupBy(*by).agg(F.count("*").alias("case_count"), *counts).withColumns(shares)
 
 
 def decision_times(df: DataFrame) -> DataFrame:

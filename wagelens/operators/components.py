@@ -43,13 +43,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link's smaller end on to the smallest neighbor of that end."""
     smallest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("smallest"))
-    return lookup(links, smallest, ["other"], "left").selectExpr("node", "coalesce(smallest, other) AS other").distinct()
+    onward = lookup(links, smallest, ["other"], "left")
+    return onward.selectExpr("node", "coalesce(smallest, other) AS other").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its smaller neighbors, to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("other").alias("smallest"))
-    return lookup(links, smallest, ["node"]).selectExpr("if(other = smallest, node, other) AS node", "smallest AS other")
+    stars = lookup(links, smallest, ["node"])
+    return stars.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other")
 
 
 def _is_settled(links: DataFrame) -> bool:

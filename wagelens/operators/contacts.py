@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.functions.filings import count_cases, is_in_states, is_transfer
+from wagelens.functions.filings import count_cases, is_in_states, is_transfer, is_wanted_job
 from wagelens.functions.text import email_address, label
 from wagelens.layout import STATE_COLUMNS
 from wagelens.operators.columns import plain_name, require_columns, select_columns
 from wagelens.operators.filters import filter_change_employer, filter_positions, filter_states
-from wagelens.operators.joins import keyed, lookup
+from wagelens.operators.joins import complete, keyed, lookup
 from wagelens.settings import CONTACT_COLUMNS, DEFAULTS, ContactRules, Settings
 
 _PERSON_COLUMNS = ("employer_poc_last_name", "employer_poc_first_name", "employer_poc_job_title")
@@ -63,22 +63,51 @@ def contact_list(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return distinct_contacts(matches, columns)
 
 
-def contact_directory(df: DataFrame) -> DataFrame:
-    """Per employer and email address: its cases, and the person named on the latest filing.
+def contact_funnel(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many filings and employer names are left after each test of the outreach list, taken in turn."""
+    rules = settings.contacts
+    tests = {"title": is_wanted_job(settings.titles), "transfer": is_transfer(), "state": is_in_states(rules.states)}
+    if not rules.transfers_only:
+        del tests["transfer"]
+    first_failed = (F.when(~test.eqNullSafe(True), number) for number, test in enumerate(tests.values()))
+    passed = F.coalesce(*first_failed, F.lit(len(tests)))
+    left = (
+        df.groupBy(label("employer_name").alias("employer"), passed.alias("passed"))
+        .count()
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "passed")))
+        .groupBy("step")
+        .agg(F.sum("count").alias("row_count"), F.count_distinct("employer").alias("employer_count"))
+    )
+    test_name = F.get(F.lit(["none", *tests]), "step").alias("test")
+    return complete(left, step=range(len(tests) + 1)).fillna(0).select("step", test_name, "row_count", "employer_count")
+
 
-    The latest filing is found by an aggregate, not by a sort, so a busy mailbox is reduced where it is read.
+def _latest_filing(*columns: str) -> Column:
+    """Aggregate: ``received_date`` and these columns of the latest filing. Ties go by the columns, nulls last.
+
+    An aggregate, unlike a sort, reduces a busy employer's rows where they are read.
     """
     age = F.expr("TIMESTAMP_NTZ '1970-01-01' - received_date")
-    order = [key for column in (age, *_PERSON_COLUMNS) for key in (F.isnull(column), column)]
-    entries = keyed(
-        df,
-        "case_number",
-        F.struct(*order, "received_date").alias("entry"),
-        employer=label("employer_name", "upper"),
-        email=email_address("employer_poc_email"),
-    )
+    order = [key for column in (age, *columns) for key in (F.isnull(column), column)]
+    return F.min(F.struct(*order, "received_date"))
+
+
+def contact_directory(df: DataFrame) -> DataFrame:
+    """Per employer and email address: its cases, and the person named on the latest filing."""
     return (
-        entries.groupBy("employer", "email")
-        .agg(count_cases().alias("case_count"), F.min("entry").alias("latest"))
+        keyed(df, "*", employer=label("employer_name", "upper"), email=email_address("employer_poc_email"))
+        .groupBy("employer", "email")
+        .agg(count_cases().alias("case_count"), _latest_filing(*_PERSON_COLUMNS).alias("latest"))
         .select("employer", "email", "case_count", *(f"latest.{name}" for name in ("received_date", *_PERSON_COLUMNS)))
     )
+
+
+def outreach_shortlist(matches: DataFrame) -> DataFrame:
+    """One row per employer that gave an email address: its cases, and whom its latest filing says to write to."""
+    contact = ("email", *_PERSON_COLUMNS)
+    return (
+        keyed(matches, "*", employer=label("employer_name"), email=email_address("employer_poc_email"))
+        .groupBy("employer")
+        .agg(count_cases().alias("case_count"), _latest_filing(*contact).alias("latest"))
+        .select("employer", "case_count", *(f"latest.{name}" for name in ("received_date", *contact)))
+    )

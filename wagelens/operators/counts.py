@@ -14,7 +14,7 @@ from wagelens.functions.numbers import lenient_number, percent
 from wagelens.functions.text import label, names_where
 from wagelens.layout import STATEMENT_COLUMNS
 from wagelens.operators.columns import as_timestamp, column_or_null, named, present_columns, union_all
-from wagelens.operators.joins import complete, keyed, with_summary
+from wagelens.operators.joins import complete, keyed, lookup, with_summary
 from wagelens.operators.ranking import MAX_TOP_K, most_frequent_first, rank_by_count, top_k
 
 OTHER = "Other"
@@ -188,31 +188,36 @@ def flagged_employers(df: DataFrame, statements: Sequence[str] = STATEMENT_COLUM
 def compare_cohorts(counts: DataFrame, pairs: Sequence[tuple[str, str]], top_n: int = 40) -> DataFrame:
     """For each (cohort, baseline) pair and variable, the cohort's leading labels with their figures in both.
 
-    ``counts`` is ``label_counts`` by ``cohort`` and ``variable``. A leader's rank in the baseline is exact
-    however far down it is, yet nothing is sorted: the labels ahead of it are counted. What is broadcast has
-    at most ``top_n`` rows per pair and variable, and ``top_k`` bounds ``top_n``.
+    ``counts`` is ``label_counts`` by ``cohort`` and ``variable``.
     """
-    by = ["cohort", "variable"]
-    baselines = F.array(*(F.when(F.col("cohort") == cohort, baseline) for cohort, baseline in pairs))
+    by, sides = ["cohort", "variable"], ["cohort", "baseline"]
+    baselines = names_where((baseline, F.col("cohort") == cohort) for cohort, baseline in pairs)
     leaders = (
         top_k(counts, top_n, most_frequent_first("row_count", "label"), by)
         .withColumn("baseline", F.explode(baselines))
         .selectExpr(*by, "baseline", "label", "row_count AS cohort_rows", "bigint(rank) AS cohort_rank")
     )
-    wider = counts.selectExpr("cohort AS in_cohort", "variable AS in_variable", "label AS other", "row_count AS rows")
-    same_list = F.expr("in_cohort <=> baseline AND in_variable <=> variable")
-    counted = wider.join(F.broadcast(leaders), same_list & F.expr("other <=> label"))
-    counted = counted.selectExpr(*leaders.columns, "rows AS baseline_rows")
+    compared = _place_in_baseline(leaders, counts)
+    for side in sides:
+        totals = _totals(counts, by).selectExpr(f"cohort AS {side}", "variable", f"total_rows AS {side}_total")
+        compared = lookup(compared, totals, [side, "variable"])
+        compared = compared.withColumn(f"{side}_pct", percent(f"{side}_rows", f"{side}_total"))
+    figures = (f"{side}_{figure}" for side in sides for figure in ("rows", "pct", "rank"))
+    return compared.select(*sides, "variable", "label", *figures)
+
+
+def _place_in_baseline(leaders: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add each leader's rows and exact rank in its baseline. Nothing is sorted: the labels ahead are counted.
+
+    The leaders can be broadcast, since ``top_k`` gives at most ``MAX_TOP_K`` of them per pair and variable.
+    """
+    others = counts.selectExpr("cohort AS of_cohort", "variable AS of_variable", "label AS other", "row_count AS rows")
+    in_baseline = F.expr("of_cohort <=> baseline AND of_variable <=> variable")
+    found = others.join(F.broadcast(leaders), in_baseline & F.expr("other <=> label"))
+    counted = found.selectExpr(*leaders.columns, "rows AS baseline_rows")
     not_behind = F.expr("rows > baseline_rows OR (rows = baseline_rows AND other <= label)")
-    compared = (
-        wider.join(F.broadcast(counted), same_list & not_behind)
+    return (
+        others.join(F.broadcast(counted), in_baseline & not_behind)
         .groupBy(*counted.columns)
         .agg(F.count("*").alias("baseline_rank"))
     )
-    sides = ("cohort", "baseline")
-    for side in sides:
-        totals = _totals(counts, by).selectExpr(f"cohort AS {side}", "variable", "total_rows")
-        share = percent(f"{side}_rows", "total_rows")
-        compared = with_summary(compared, totals, [side, "variable"]).withColumn(f"{side}_pct", share).drop("total_rows")
-    figures = (f"{side}_{figure}" for side in sides for figure in ("rows", "pct", "rank"))
-    return compared.select(*sides, "variable", "label", *figures)

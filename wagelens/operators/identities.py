@@ -11,7 +11,9 @@ from wagelens.operators.spellings import one_edit_pairs
 from wagelens.sources.scratch import materialize
 
 # Endings that name a legal form, once dots are removed.
-LEGAL_FORMS = ("CO", "COMPANY", "CORP", "CORPORATION", "INC", "INCORPORATED", "LIMITED", "LLC", "LLP", "LP", "LTD", "PC")
+LEGAL_FORMS = (
+    "CO", "COMPANY", "CORP", "CORPORATION", "INC", "INCORPORATED", "LIMITED", "LLC", "LLP", "LP", "LTD", "PC"
+)
 
 # Points for two names being one employer. Names alone are never enough, since strangers can be namesakes,
 # and neither is the rest, since sister companies share offices and an agent's clients share its mailbox.
@@ -117,3 +119,10 @@ def resolve_employers(df: DataFrame) -> DataFrame:
         "spellings",
         "employer_rows",
     )
+
+
+def with_canonical_names(df: DataFrame, identities: DataFrame, column: str = "employer_name") -> DataFrame:
+    """Replace each employer name by its ``canonical_name`` from ``resolve_employers``. An unknown name stays."""
+    spelled = df.withColumn("spelling", label(column))
+    named = lookup(spelled, identities.select("spelling", "canonical_name"), ["spelling"], "left")
+    return named.withColumn(column, F.coalesce("canonical_name", column)).drop("spelling", "canonical_name")

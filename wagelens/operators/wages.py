@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.numbers import percent
@@ -40,6 +40,25 @@ def top_bottom_medians(
     return ranked.select(*by, "side", "rank", group_column, "n", "median_annual")
 
 
+def wage_histogram(df: DataFrame, by: Sequence[str] = (), width: int = 10_000, bands: int = 30) -> DataFrame:
+    """The wages in each band from ``wage_from`` up to ``wage_below``, with their share and the share so far.
+
+    Wages beyond the last of the ``bands`` fall into one more, without an upper end. Empty bands have no row.
+    """
+    band = F.floor(F.least(F.col(WAGE) / width, F.lit(bands))).alias("band")
+    group = Window.partitionBy(*by)
+    total, so_far = (F.sum("row_count").over(window) for window in (group, group.orderBy("band")))
+    counts = df.dropna(subset=WAGE).groupBy(*by, band).agg(F.count("*").alias("row_count"))
+    return counts.select(
+        *by,
+        (F.col("band") * width).alias("wage_from"),
+        F.when(F.col("band") < bands, (F.col("band") + 1) * width).alias("wage_below"),
+        "row_count",
+        percent("row_count", total).alias("pct"),
+        percent(so_far, total).alias("cumulative_pct"),
+    )
+
+
 def wage_benchmarks(df: DataFrame, min_count: int = 50) -> DataFrame:
     """Quartiles by occupation and worksite state, by each alone and in total, for groups of ``min_count``."""
     wages = keyed(df, WAGE, occupation=label("soc_title"), state=label("worksite_state", "upper"))

@@ -6,7 +6,6 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wagelens.functions.numbers import lenient_int

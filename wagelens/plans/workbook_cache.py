@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wagelens.operators.columns import lowercase_columns, standardize_columns, union_all
 from wagelens.sources.scratch import materialize
 from wagelens.sources.store import StoredTable
-from wagelens.sources.workbooks import decode_workbooks, file_verdicts, further_headers, rejected_files, sheet_rows
+from wagelens.sources.workbooks import decode_workbooks, further_headers, rejected_files, sheet_rows
 
 # Up to this many due files are picked by name, which leaves all others unopened.
 MAX_NAMED_FILES = 10_000
@@ -52,7 +52,7 @@ class WorkbookCache:
                 self._rejected.commit(unlisted, label)
         if accepted or first_load:
             rows = sheet_rows(records, further_headers(records)).withColumn("is_header", F.lit(False))
-            versions = file_verdicts(records).filter("verdict = 'ok'").selectExpr("path", "modified_at", "true AS is_header")
+            versions = records.filter("verdict = 'ok'").selectExpr("path", "modified_at", "true AS is_header")
             self._copy.commit(standardize_columns(union_all([rows, versions])), label)
         return accepted
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.operators import cases
+from wagelens.operators.cohorts import by_cohort
 from wagelens.queries import sql
-from wagelens.queries.tables import ALL_RELEASES, MAIN, NEXT, appended, table
+from wagelens.queries.tables import ALL_RELEASES, MAIN, NEXT, appended, prepared, table
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,24 @@ SELECT case_number, (row_number() OVER history)::INT AS version, status,
 FROM changes WINDOW history AS (PARTITION BY case_number ORDER BY decision_date, status)"""
 
 
+def approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each cohort's shares of approved, withdrawn and denied cases, counting a case by its latest status."""
+    return cases.approval_rates(by_cohort(prepared(spark, data_dir)), ["cohort"])
+
+
+APPROVAL_RATES_SQL = f"""{sql.CLEANING}
+SELECT cohort, count(*) AS case_count, count(*) FILTER (status LIKE 'CERTIFIED%') AS approved_cases,
+    count(*) FILTER (status LIKE '%WITHDRAWN%') AS withdrawn_cases, count(*) FILTER (status = 'DENIED') AS denied_cases,
+    100 * approved_cases / case_count AS approved_pct, 100 * withdrawn_cases / case_count AS withdrawn_pct,
+    100 * denied_cases / case_count AS denied_pct
+FROM (
+    SELECT cohort, {sql.code("case_status")} AS status FROM cohort_rows
+    WHERE case_number IS NOT NULL AND status IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY cohort, case_number ORDER BY decision_date DESC NULLS LAST, status DESC) = 1)
+GROUP BY cohort"""
+
+
 def decision_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many days decisions take, by month of filing and outcome."""
     return cases.decision_times(appended(spark, data_dir))

@@ -5,16 +5,8 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.pay import annualize
 from wagelens.layout import AMOUNT_COLUMN, UNIT_COLUMN, WAGE
-from wagelens.operators import roles
-from wagelens.operators.cleaning import (
-    PAY_AMOUNT,
-    PAY_UNIT,
-    STANDALONE_THRESHOLD,
-    audit_cleaning,
-    clean,
-    filter_wage_outliers,
-    with_pay,
-)
+from wagelens.operators import cleaning, roles
+from wagelens.operators.cleaning import PAY_AMOUNT, PAY_UNIT, STANDALONE_THRESHOLD
 from wagelens.operators.cohorts import by_cohort
 from wagelens.operators.filters import unreadable_transfers
 from wagelens.queries import sql
@@ -25,7 +17,7 @@ from wagelens.sources.scratch import scratch_folder
 
 def clean_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the year's releases, add the annual wage, and drop rows whose pay is implausible for its unit."""
-    return clean(appended(spark, data_dir))
+    return cleaning.clean(appended(spark, data_dir))
 
 
 CLEAN_FILINGS_SQL = f"{sql.CLEANING} SELECT * EXCLUDE (wage), wage AS offered_wage_annual_usd FROM clean"
@@ -34,7 +26,7 @@ CLEAN_FILINGS_SQL = f"{sql.CLEANING} SELECT * EXCLUDE (wage), wage AS offered_wa
 def annual_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each filing's free-text pay into an annual wage, with and without the correction of wrong units."""
     amount, unit = F.col(PAY_AMOUNT), F.col(PAY_UNIT)
-    return with_pay(table(spark, data_dir, MAIN)).select(
+    return cleaning.with_pay(table(spark, data_dir, MAIN)).select(
         "case_number",
         AMOUNT_COLUMN,
         UNIT_COLUMN,
@@ -53,9 +45,20 @@ FROM (
     FROM filings)"""
 
 
+def add_annual_wage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the annual wage to every filing of the main release, and drop none."""
+    return cleaning.add_annual_wage(table(spark, data_dir, MAIN))
+
+
+ADD_ANNUAL_WAGE_SQL = f"""{sql.with_cleaning("SELECT * FROM filings")}
+SELECT * EXCLUDE (amount, unit), if(amount > 60000, amount, amount * {sql.FACTOR}) AS offered_wage_annual_usd
+FROM parsed"""
+
+
 def wage_cap_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop pay outliers under a user's own caps. The third cap shows that a misspelt unit has no effect."""
-    return filter_wage_outliers(table(spark, data_dir, MAIN), {"hour": 500, "Year": 2_000_000, "biweekly": 100})
+    caps = {"hour": 500, "Year": 2_000_000, "biweekly": 100}
+    return cleaning.filter_wage_outliers(table(spark, data_dir, MAIN), caps)
 
 
 WAGE_CAP_OVERRIDES_SQL = f"""
@@ -66,7 +69,7 @@ SELECT * FROM filings WHERE NOT coalesce({sql.AMOUNT} > CASE {sql.UNIT}
 
 def wage_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per pay unit how many rows cleaning drops, corrects or leaves without a wage."""
-    return audit_cleaning(appended(spark, data_dir))
+    return cleaning.audit_cleaning(appended(spark, data_dir))
 
 
 WAGE_CLEANING_AUDIT_SQL = f"""{sql.CLEANING}

@@ -6,6 +6,7 @@ from wagelens.functions.text import label
 from wagelens.operators import employers, identities
 from wagelens.operators.joins import keyed
 from wagelens.operators.neighbors import nearest_neighbors
+from wagelens.plans import sections
 from wagelens.queries import sql
 from wagelens.queries.tables import ALL_RELEASES, appended, prepared
 
@@ -129,6 +130,13 @@ def resolve_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.resolve_employers(appended(spark, data_dir, ALL_RELEASES))
 
 
+def top_resolved_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each cohort's 40 employers with the most filings once all spellings of each are counted together."""
+    resolved = identities.resolve_employers(appended(spark, data_dir))
+    spellings = sections.tally_cohorts(prepared(spark, data_dir), ["employer_name"])
+    return sections.top_employers(identities.with_canonical_names(spellings, resolved, "value"))
+
+
 def similar_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen an outreach list: for each employer with 20 filings, five others with a like mix of occupations."""
     hires = keyed(

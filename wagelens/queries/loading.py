@@ -67,7 +67,8 @@ WHERE len(bad_columns) > 0"""
 def union_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all three releases, whose layouts and date types differ, and read them as one table."""
     archive = scratch_folder(spark, "archive")
-    run_together(spark, (partial(archive_release, table(spark, data_dir, name), name, archive) for name in ALL_RELEASES))
+    jobs = (partial(archive_release, table(spark, data_dir, name), name, archive) for name in ALL_RELEASES)
+    run_together(spark, jobs)
     return read_archive(spark, archive)
 
 
@@ -104,4 +105,4 @@ SELECT '{stage}' AS stage, upper(if(name = 'wage', 'offered_wage_annual_usd', na
 FROM (SELECT count(COLUMNS(*)) FROM {stage}) UNPIVOT (non_null_count FOR name IN (COLUMNS(*)))"""
 
 
-COLUMN_PROFILE_SQL = sql.CLEANING + " UNION ALL ".join(map(_profile_sql, ("filings", "filings_next", "appended", "clean")))
+COLUMN_PROFILE_SQL = sql.CLEANING + " UNION ALL ".join(map(_profile_sql, (*FISCAL_YEAR, "appended", "clean")))

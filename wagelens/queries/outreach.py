@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.operators.columns import coerce_dates
-from wagelens.operators.contacts import contact_directory
+from wagelens.operators.contacts import contact_directory, contact_funnel, matching_filings, outreach_shortlist
+from wagelens.operators.identities import resolve_employers, with_canonical_names
 from wagelens.operators.keywords import suggest_keywords
 from wagelens.operators.searches import newly_matching_employers
 from wagelens.plans.outreach import (
@@ -24,12 +25,12 @@ _CONTACT_COLUMNS_SQL = """received_date, job_title, soc_title, total_worker_posi
     employer_poc_job_title, employer_poc_email, employer_poc_address1, employer_poc_address2, employer_poc_city,
     employer_poc_state, employer_poc_postal_code, employer_state"""
 
-_LOCAL_DATA_JOBS_SQL = f"""FROM filings WHERE {sql.DATA_JOB}
-    AND ({sql.code("worksite_state")} IN ('NJ', 'NY', 'CT') OR {sql.code("employer_state")} IN ('NJ', 'NY', 'CT'))"""
+_LOCAL_DATA_JOBS_SQL = f"FROM filings WHERE {sql.DATA_JOB} AND {sql.TARGET_STATE}"
 
 
 def _export(spark: SparkSession, data_dir: str, rules: ContactRules) -> DataFrame:
-    return export_contact_list(table(spark, data_dir, MAIN), scratch_folder(spark, "outreach"), Settings(contacts=rules))
+    output = scratch_folder(spark, "outreach")
+    return export_contact_list(table(spark, data_dir, MAIN), output, Settings(contacts=rules))
 
 
 def contact_list_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,29 @@ def contact_list_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_dates(sheet_rows(decode_workbooks(files)).select(*settings.contacts.columns))
 
 
+def contact_list_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many filings and employers each test of the outreach list leaves, to see which one to loosen."""
+    return contact_funnel(table(spark, data_dir, MAIN))
+
+
+CONTACT_LIST_FUNNEL_SQL = " UNION ALL ".join(
+    f"""SELECT {step} AS step, '{test}' AS test, count(*) AS row_count,
+        count(DISTINCT {sql.label("employer_name")}) AS employer_count FROM filings WHERE {condition}"""
+    for step, test, condition in (
+        (0, "none", "true"),
+        (1, "title", sql.DATA_JOB),
+        (2, "transfer", f"{sql.DATA_JOB} AND {sql.TRANSFER}"),
+        (3, "state", f"{sql.DATA_JOB} AND {sql.TRANSFER} AND {sql.TARGET_STATE}"),
+    )
+)
+
+
+def resolved_outreach_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the year's outreach list down to one contact per employer, however its name was spelt."""
+    filings = appended(spark, data_dir)
+    return outreach_shortlist(with_canonical_names(matching_filings(filings), resolve_employers(filings)))
+
+
 def workbooks_to_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go the whole way from downloaded workbooks, through Parquet, to the exported outreach list."""
     return export_from_workbooks(workbooks(spark, data_dir), scratch_folder(spark, "outreach"))

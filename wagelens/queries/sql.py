@@ -59,13 +59,21 @@ UNIT = f"""nullif(regexp_extract(
     replace(replace({code("wage_unit_of_pay")}, '_', '-'), 'BIWEEKLY', 'BI-WEEKLY'),
     '^(HOUR|WEEK|BI-WEEKLY|MONTH|YEAR)$'), '')"""
 
-FACTOR = "CASE unit WHEN 'HOUR' THEN 2080 WHEN 'WEEK' THEN 52 WHEN 'BI-WEEKLY' THEN 26 WHEN 'MONTH' THEN 12 WHEN 'YEAR' THEN 1 END"
-CAP = "CASE unit WHEN 'HOUR' THEN 1000 WHEN 'WEEK' THEN 10000 WHEN 'BI-WEEKLY' THEN 50000 WHEN 'MONTH' THEN 250000 END"
+FACTOR = """CASE unit
+    WHEN 'HOUR' THEN 2080 WHEN 'WEEK' THEN 52 WHEN 'BI-WEEKLY' THEN 26 WHEN 'MONTH' THEN 12 WHEN 'YEAR' THEN 1 END"""
 
-TARGET_OCCUPATION = f"coalesce(lower({trim('soc_title')}) IN ('data scientists', 'business intelligence analysts'), false)"
+CAP = """CASE unit
+    WHEN 'HOUR' THEN 1000 WHEN 'WEEK' THEN 10000 WHEN 'BI-WEEKLY' THEN 50000 WHEN 'MONTH' THEN 250000 END"""
 
-DATA_JOB = f"""({TARGET_OCCUPATION} OR coalesce(regexp_matches(lower(job_title),
-    'data analyst|data scientist|data science|business analyst|data analytics|advanced analytics'), false))"""
+TARGET_OCCUPATION = f"""coalesce(
+    lower({trim("soc_title")}) IN ('data scientists', 'business intelligence analysts'), false)"""
+
+TARGET_KEYWORD = """coalesce(regexp_matches(lower(job_title),
+    'data analyst|data scientist|data science|business analyst|data analytics|advanced analytics'), false)"""
+
+DATA_JOB = f"({TARGET_OCCUPATION} OR {TARGET_KEYWORD})"
+
+TARGET_STATE = f"({code('worksite_state')} IN ('NJ', 'NY', 'CT') OR {code('employer_state')} IN ('NJ', 'NY', 'CT'))"
 
 TRANSFER = f"coalesce({integer('change_employer')} > 0, false)"
 

@@ -1,10 +1,11 @@
 """The streaming jobs, run over the stored tables played back in several batches."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.layout import STANDARD_COLUMNS
+from wagelens.layout import AMOUNT_COLUMN, STANDARD_COLUMNS, UNIT_COLUMN
 from wagelens.operators.columns import union_releases
 from wagelens.queries import sql
 from wagelens.queries.outreach import CONTACT_LIST_TRANSFER_SQL
@@ -15,8 +16,9 @@ from wagelens.streaming import jobs
 from wagelens.streaming.feeds import replay
 
 
-def _filings(spark: SparkSession, data_dir: str, names: tuple[str, ...] = FISCAL_YEAR) -> DataFrame:
-    return union_releases(run_together(spark, (partial(replay, spark, table_path(data_dir, name)) for name in names)))
+def _filings(spark: SparkSession, data_dir: str, *columns: str, releases: Sequence[str] = FISCAL_YEAR) -> DataFrame:
+    replays = (partial(replay, spark, table_path(data_dir, name), columns) for name in releases)
+    return union_releases(run_together(spark, replays))
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,9 @@ FISCAL_YEAR_CONTACTS_SQL = CONTACT_LIST_TRANSFER_SQL.replace("FROM filings", f"F
 
 def stream_monthly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each cohort's distinct cases per month current while filings arrive, late ones included."""
-    return jobs.count_arriving_cases(_filings(spark, data_dir), scratch_folder(spark, "stream"))
+    tested = (AMOUNT_COLUMN, UNIT_COLUMN, "job_title", "soc_title", "change_employer")
+    filings = _filings(spark, data_dir, "case_number", "decision_date", *tested)
+    return jobs.count_arriving_cases(filings, scratch_folder(spark, "stream"))
 
 
 DECIDED_CASES_PER_MONTH_SQL = f"""{sql.CLEANING}
@@ -51,7 +55,8 @@ FROM cohort_rows WHERE decision_date IS NOT NULL AND case_number IS NOT NULL GRO
 
 def stream_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of every case's current status while decisions arrive out of order."""
-    return jobs.track_case_status(_filings(spark, data_dir), scratch_folder(spark, "stream"))
+    filings = _filings(spark, data_dir, "case_number", "case_status", "decision_date")
+    return jobs.track_case_status(filings, scratch_folder(spark, "stream"))
 
 
 CURRENT_CASE_STATUS_SQL = f"""
@@ -63,7 +68,8 @@ QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY decision_date DESC
 
 def stream_employer_filing_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each employer's waves of filings as they arrive, to show who is hiring and for how long."""
-    return jobs.track_filing_waves(_filings(spark, data_dir, (MAIN,)), scratch_folder(spark, "stream"))
+    filings = _filings(spark, data_dir, "employer_name", "received_date", releases=[MAIN])
+    return jobs.track_filing_waves(filings, scratch_folder(spark, "stream"))
 
 
 EMPLOYER_FILING_WAVES_SQL = f"""

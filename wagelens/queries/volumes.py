@@ -79,7 +79,9 @@ def top_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.top_occupations(_tallies(spark, data_dir, "soc_title"))
 
 
-TOP_OCCUPATIONS_SQL = _top_labels_sql("SELECT unnest([30, 40]) AS top_n, soc_title AS text FROM clean", "top_n", "top_n")
+TOP_OCCUPATIONS_SQL = _top_labels_sql(
+    "SELECT unnest([30, 40]) AS top_n, soc_title AS text FROM clean", "top_n", "top_n"
+)
 
 
 def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagelens.functions.text import label
 from wagelens.layout import WAGE
 from wagelens.operators import wages
+from wagelens.operators.cohorts import by_cohort
 from wagelens.operators.joins import keyed
 from wagelens.operators.trimming import trim_outliers
 from wagelens.plans import sections
@@ -46,6 +47,22 @@ SELECT count(wage) AS n, avg(wage) AS mean, stddev_samp(wage) AS stddev,
 FROM clean"""
 
 
+def wage_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each cohort's wages in bands of $10,000, to tell what share of offers lies below a round figure."""
+    return wages.wage_histogram(by_cohort(prepared(spark, data_dir)), ["cohort"])
+
+
+WAGE_HISTOGRAM_SQL = f"""{sql.CLEANING},
+bands AS (
+    SELECT range AS wage_from, lead(range) OVER (ORDER BY range) AS wage_below FROM range(0, 300001, 10000))
+SELECT cohort, wage_from, wage_below, count(*) AS row_count,
+    100 * row_count / sum(row_count) OVER (PARTITION BY cohort) AS pct,
+    100 * sum(row_count) OVER (PARTITION BY cohort ORDER BY wage_from) / sum(row_count) OVER (PARTITION BY cohort)
+        AS cumulative_pct
+FROM cohort_rows JOIN bands ON wage >= wage_from AND (wage < wage_below OR wage_below IS NULL)
+GROUP BY cohort, wage_from, wage_below"""
+
+
 def wage_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the numbers behind the box plot of all annual wages."""
     return sections.wage_box_stats(_offers(spark, data_dir))
@@ -72,7 +89,8 @@ def occupation_median_wages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OCCUPATION_MEDIAN_WAGES_SQL = f"""{sql.CLEANING}
 SELECT title AS soc_title, count(wage) AS n, median(wage) AS median_annual
-FROM (SELECT {sql.label("soc_title")} AS title, wage FROM clean) WHERE title IS NOT NULL GROUP BY title HAVING n >= 50"""
+FROM (SELECT {sql.label("soc_title")} AS title, wage FROM clean)
+WHERE title IS NOT NULL GROUP BY title HAVING n >= 50"""
 
 
 def best_worst_paid_occupations(spark: SparkSession, data_dir: str) -> DataFrame:

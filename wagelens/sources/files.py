@@ -27,6 +27,10 @@ class Folder:
         """How many levels the folder lies below the root of its file system."""
         return self._system.makeQualified(self._path).depth()
 
+    def contains(self, other: "Folder") -> bool:
+        """Whether the other folder is this one or lies below it."""
+        return f"{other.address()}/".startswith(f"{self.address().rstrip('/')}/")
+
     def has(self, name: str) -> bool:
         """Whether the folder holds something of this name."""
         return self._system.exists(self._child(name))

@@ -1,6 +1,7 @@
 """Parquet files as streams: those that land in a folder, and a stored table played back."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,13 +16,13 @@ def arriving_parquet(spark: SparkSession, folder: str, schema: StructType, files
     return lowercase_columns(reader.parquet(folder))
 
 
-def replay(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about this many batches, to fill a streaming job's table from history.
+def replay(spark: SparkSession, path: str, columns: Sequence[str] = (), batches: int = 3) -> DataFrame:
+    """A stored table, or these columns of it, as a stream, to fill a streaming job's table from history.
 
-    A batch is made of whole files. A table with enough of them is read in place; one with fewer is first
-    cut into pieces, rows unchanged, in the shared scratch folder.
+    There are about ``batches`` batches, each made of whole files. A table with enough of them is read in
+    place; one with fewer is first cut into pieces, rows unchanged, in the shared scratch folder.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(path).select(list(columns) or "*")
     files = len(table.inputFiles())
     if files < max(batches, 2):
         path = f"{scratch_folder(spark, 'replay')}/pieces"
