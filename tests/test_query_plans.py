@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wagelens.cli import query_catalog
 from wagelens.operators.cases import refiled_cases, status_history
 from wagelens.operators.contacts import contact_directory
-from wagelens.operators.joins import lookup
+from wagelens.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, lookup
 from wagelens.operators.quantiles import place_values
 from wagelens.operators.ranking import rank_by_count
 from wagelens.session import spread
@@ -41,7 +41,7 @@ READS = {
     "role_wage_deciles": (1, 5),
     "state_flows": (1, 7),
     "top_employers": (1, 6),
-    "top_occupations": (1, 5),
+    "top_occupations": (1, 3),
     "top_states": (1, 7),
     "wage_benchmarks": (1, 4),
     "wage_deciles": (1, 2),
@@ -84,6 +84,21 @@ def test_a_query_reads_little_and_stays_in_the_jvm(spark, sample_dir, name):
     assert not [kind for kind, _ in plan if re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", kind)]
 
 
+@pytest.mark.parametrize(
+    "name", [
+        "case_status_history", "employer_groups", "employer_track_record", "refiled_cases", "wage_percentile_ranks"
+    ]
+)
+def test_what_grows_with_the_filings_is_not_broadcast_even_while_it_looks_small(spark, sample_dir, name):
+    assert "BroadcastExchange" not in dict(run_plan(QUERIES[name](spark, sample_dir)))
+
+
+@pytest.mark.parametrize(("extra_rows", "join"), [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_a_counted_table_is_broadcast_only_up_to_the_limit(spark, extra_rows, join):
+    table = broadcast_if_few(spark.range(MAX_BROADCAST_ROWS + extra_rows))
+    assert join in dict(run_plan(lookup(spark.range(10), table, ["id"])))
+
+
 def test_a_lookup_splits_a_hot_key_over_several_tasks(spark, spark_options):
     rows = spark.range(90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, NULL, id % 1000)"))
     small_tasks = {

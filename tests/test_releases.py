@@ -3,14 +3,16 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.builders import filings, frame
 from tests.support import assert_rows, stop_before_commit, stored_files
 from wagelens.operators.columns import LayoutError
 from wagelens.plans.ingest import convert_release
-from wagelens.plans.releases import MergedFilings, archive_release, read_archive, validate_release
+from wagelens.plans.releases import MergedFilings, archive_release, cut_cohorts, read_archive, validate_release
 from wagelens.plans.running_figures import CaseSketches, MonthlyFigures
 from wagelens.queries.tables import table
+from wagelens.settings import Settings
 
 FEBRUARY, MARCH = datetime(2025, 2, 3), datetime(2025, 3, 3)
 
@@ -33,6 +35,14 @@ def test_passed_and_quarantined_rows_are_the_release(spark, tmp_path, sample_dir
         validate_release(release.drop("end_date"), str(tmp_path))
 
 
+def test_a_data_job_with_an_unreadable_transfer_count_is_listed_or_stops_the_job(spark, tmp_path):
+    release = filings(spark, {"change_employer": "1.0"}, {"job_title": "Cook", "change_employer": "Y"})
+    assert_rows(cut_cohorts([release], str(tmp_path)).select("cohort"), [("all",), ("all",), ("data",)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/unreadable_transfers").select("change_employer"), [("1.0",)])
+    with pytest.raises(PySparkException, match="change_employer is no integer"):
+        cut_cohorts([release], str(tmp_path), Settings(strict=True)).collect()
+
+
 def test_an_archived_release_is_replaced_alone(spark, tmp_path):
     archive_release(frame(spark, [("a",)], "x string"), "2024/01", str(tmp_path))
     untouched = stored_files(tmp_path)

@@ -21,7 +21,7 @@ from wagelens.operators.ranking import preview
 from wagelens.plans.ingest import convert_release, ingest
 from wagelens.plans.modelling import score_release
 from wagelens.plans.outreach import export_contact_list, export_from_workbooks, export_saved_searches
-from wagelens.plans.releases import MergedFilings, archive_release, validate_release
+from wagelens.plans.releases import MergedFilings, archive_release, cut_cohorts, validate_release
 from wagelens.plans.report import write_report
 from wagelens.plans.running_figures import CaseSketches, MonthlyFigures
 from wagelens.plans.sections import prepare
@@ -164,6 +164,13 @@ def _clean(args):
     write_release(clean(read_releases(get_session(), args.releases), _settings(args).cleaning), args.output)
 
 
+@_command("releases", "output", *_RULES)
+def _cohorts(args):
+    """List the cleaned filings under each cohort that they are in."""
+    rows = cut_cohorts([read_releases(get_session(), args.releases)], args.output, _settings(args))
+    write_release(rows, f"{args.output}/filings")
+
+
 @_command("releases", "output", "--identities", *_LIST_RULES)
 def _contacts(args):
     """Export the outreach list from releases."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wagelens.operators.columns import union_all
 from wagelens.operators.joins import lookup, with_summary
 from wagelens.operators.quantiles import quantiles
+from wagelens.sources.files import Folder
 
 # The annual wage, in dollars, that is assumed where there is nothing to learn from.
 ASSUMED_WAGE = 100_000.0
@@ -24,7 +25,7 @@ def usual_wages(df: DataFrame) -> DataFrame:
 def with_usual_wage(df: DataFrame, usual: DataFrame) -> DataFrame:
     """Add ``usual_wage`` from ``usual_wages``: the occupation's if that is known, else the one of all rows."""
     of_all = usual.filter("occupation IS NULL").agg(F.max("usual_wage").alias("overall"))
-    matched = with_summary(lookup(df, usual.drop("n"), ["occupation"], "left"), of_all, [])
+    matched = with_summary(lookup(df, usual.drop("n"), ["occupation"]), of_all, [])
     return matched.withColumn("usual_wage", F.coalesce("usual_wage", "overall", F.lit(ASSUMED_WAGE))).drop("overall")
 
 
@@ -33,9 +34,12 @@ def with_prior(examples: DataFrame, prior: Sequence[dict]) -> DataFrame:
     return union_all([examples, examples.sparkSession.createDataFrame(pa.Table.from_pylist(prior)).coalesce(1)])
 
 
-def save_fitted(model: Model, model_path: str) -> None:
-    """Store the fitted part of a model, in place of an earlier one."""
-    model.write().overwrite().save(f"{model_path}/fitted")
+def save_fitted(spark: SparkSession, model: Model, model_path: str) -> None:
+    """Store the fitted part of a model, in place of an earlier one but of nothing else."""
+    path = f"{model_path}/fitted"
+    if not set(Folder(spark, path).names()) <= {"data", "metadata"}:
+        raise FileExistsError(f"{path} holds files that are no earlier model; choose another path")
+    model.write().overwrite().save(path)
 
 
 def load_fitted[M: Model](spark: SparkSession, kind: type[M], model_path: str) -> M:

@@ -15,7 +15,7 @@ from wagelens.functions.text import label
 from wagelens.models.common import load_fitted, save_fitted, with_prior
 from wagelens.operators.cleaning import PAY_AMOUNT, PAY_UNIT, with_pay
 from wagelens.operators.columns import coerce_dates
-from wagelens.operators.joins import lookup
+from wagelens.operators.joins import broadcast_if_few, lookup
 from wagelens.operators.quantiles import place_values
 from wagelens.sources.parquet import write_parquet
 from wagelens.sources.scratch import materialize
@@ -69,7 +69,7 @@ def train(release: DataFrame, model_path: str) -> None:
         [{"traits": 0, "label": outcome, "weight": 0.1} for outcome in (0.0, 1.0)],
     )
     learner = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5)
-    save_fitted(learner.fit(_with_features(examples)), model_path)
+    save_fitted(release.sparkSession, learner.fit(_with_features(examples)), model_path)
     denied, expected = F.expr("sum(count * label)"), F.expr("sum(count * base_risk)")
     records = (
         _with_base_risk(counts.dropna(subset="employer"), model_path)
@@ -81,8 +81,8 @@ def train(release: DataFrame, model_path: str) -> None:
 
 def score(release: DataFrame, model_path: str) -> DataFrame:
     """Each filing with whether it was ``denied`` and its ``risk``, a probability."""
-    spark = release.sparkSession
-    filings = lookup(_filings(release), spark.read.parquet(f"{model_path}/employers"), ["employer"], "left")
+    records = broadcast_if_few(release.sparkSession.read.parquet(f"{model_path}/employers"))
+    filings = lookup(_filings(release), records, ["employer"])
     scored = _with_base_risk(filings, model_path)
     raised = F.expr("base_risk * coalesce(odds_factor, 1)")
     return scored.select("case_number", "denied", (raised / (raised + (1 - F.col("base_risk")))).alias("risk"))

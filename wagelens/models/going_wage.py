@@ -15,7 +15,7 @@ from wagelens.layout import PETITION_COLUMNS, STATE_COLUMNS, WAGE
 from wagelens.models.common import load_fitted, save_fitted, usual_wages, with_prior, with_usual_wage
 from wagelens.operators.cleaning import clean
 from wagelens.operators.columns import as_number
-from wagelens.operators.joins import lookup
+from wagelens.operators.joins import broadcast_if_few, lookup
 from wagelens.sources.parquet import write_parquet
 from wagelens.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def train(release: DataFrame, model_path: str) -> None:
     gaps = offers.select("terms", _gap(F.ln("usual_wage")).alias("label"))
     examples = with_prior(gaps, [{"terms": [""], "label": 0.0}])
     regression = LinearRegression(solver="normal", regParam=1e-4, standardization=False).fit(_with_features(examples))
-    save_fitted(regression, model_path)
+    save_fitted(release.sparkSession, regression, model_path)
     gap = _gap(F.ln("usual_wage") + F.col("prediction"))
     premiums = (
         regression.transform(_with_features(offers.dropna(subset="employer")))
@@ -76,7 +76,7 @@ def score(release: DataFrame, model_path: str) -> DataFrame:
     """Each cleaned offer with its ``predicted_wage``, and the ``usual_wage`` of its occupation as a baseline."""
     spark = release.sparkSession
     offers = with_usual_wage(_offers(release), spark.read.parquet(f"{model_path}/occupations"))
-    offers = lookup(offers, spark.read.parquet(f"{model_path}/employers"), ["employer"], "left")
+    offers = lookup(offers, broadcast_if_few(spark.read.parquet(f"{model_path}/employers")), ["employer"])
     scored = load_fitted(spark, LinearRegressionModel, model_path).transform(_with_features(offers))
     predicted = F.expr("usual_wage * exp(prediction + coalesce(premium, 0))").alias("predicted_wage")
     return scored.select("case_number", "job_title", "soc_title", "wage", predicted, "usual_wage")

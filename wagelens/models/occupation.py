@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import label, word_pairs, words
-from wagelens.operators.joins import lookup
+from wagelens.operators.joins import lookup, shuffled
 from wagelens.sources.parquet import write_parquet
 
 # Every title has this clue. It stands for the commonest occupation, which wins where no other clue is known.
@@ -51,13 +51,13 @@ def score(release: DataFrame, model_path: str) -> DataFrame:
     filings = _titled(release)
     clues = release.sparkSession.read.parquet(f"{model_path}/clues")
     predictions = (
-        lookup(_with_clues(filings.select("title").distinct()), clues, ["clue"])
+        lookup(_with_clues(filings.select("title").distinct()), shuffled(clues), ["clue"], "inner")
         .groupBy("title", "occupation")
         .agg(F.sum(F.col("vote").cast("decimal(28, 9)")).alias("votes"))
         .groupBy("title")
         .agg(_winner("votes").alias("predicted_occupation"))
     )
-    return lookup(filings, predictions, ["title"], "left").drop("title")
+    return lookup(filings, shuffled(predictions), ["title"]).drop("title")
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def train(release: DataFrame, model_path: str) -> None:
     ]
     examples = materialize(with_prior(counts, assumed), "pay-units")
     learner = DecisionTreeClassifier(weightCol="weight", maxDepth=5, maxBins=256, seed=0)
-    save_fitted(learner.fit(_with_features(examples)), model_path)
+    save_fitted(release.sparkSession, learner.fit(_with_features(examples)), model_path)
 
 
 def score(release: DataFrame, model_path: str) -> DataFrame:

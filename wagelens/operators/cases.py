@@ -9,9 +9,10 @@ from wagelens.functions.dates import month_key, month_start
 from wagelens.functions.numbers import percent
 from wagelens.functions.text import label
 from wagelens.operators.columns import named, union_all
-from wagelens.operators.joins import keyed, lookup
-from wagelens.operators.quantiles import quantiles_of_weights, value_weights
+from wagelens.operators.joins import broadcast_if_few, keyed, lookup, shuffled
+from wagelens.operators.quantiles import interpolate, place_values, value_weights
 from wagelens.operators.ranking import top_k
+from wagelens.sources.scratch import materialize
 
 
 def with_status(df: DataFrame) -> DataFrame:
@@ -31,14 +32,12 @@ def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         for release, is_new in ((old, False), (new, True))
     )
     is_new = F.col("is_new")
-    sizes = (
-        rows.groupBy("case_number")
-        .agg(F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows"))
-        .filter("new_rows > 0")
-    )
+    counts = F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows")
+    sizes = materialize(rows.groupBy("case_number").agg(*counts).filter("new_rows > 0"), "case-sizes")
+    in_both = broadcast_if_few(sizes.filter("old_rows > 0"))
     texts = F.array(*(named(name).cast("string") for name in shared))
     changes = (
-        lookup(rows, sizes.filter("old_rows > 0"), ["case_number"], "left_semi")
+        lookup(rows, in_both, ["case_number"], "left_semi")
         .select("case_number", "is_new", F.posexplode(texts).alias("position", "text"))
         .groupBy("case_number", "position", "text")
         .agg((F.min(is_new) == F.max(is_new)).alias("in_one_release"))
@@ -47,7 +46,7 @@ def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.get(F.lit(shared), "position"))).alias("changed_columns"))
     )
     verdict = F.when(F.col("old_rows") == 0, "new").when(F.isnull("changed_columns"), "unchanged").otherwise("changed")
-    return sizes.join(changes, "case_number", "left").select(
+    return sizes.join(shuffled(changes), "case_number", "left").select(
         "case_number",
         verdict.alias("verdict"),
         "old_rows",
@@ -95,7 +94,7 @@ def status_history(df: DataFrame) -> DataFrame:
         )
     )
     return (
-        steps.join(days, day)
+        steps.join(shuffled(days), day)
         .filter("step > 1 OR NOT continues")
         .select(
             "case_number",
@@ -137,13 +136,16 @@ def decision_times(df: DataFrame) -> DataFrame:
         .withColumns({"month": month_start("received_date"), "days": F.datediff("decision_date", "received_date")})
         .filter("days >= 0")
     )
-    waits = value_weights(decisions, "days", group)
-    means = waits.groupBy(*group).agg(
-        F.expr("sum(value * weight) / sum(weight)").alias("mean_days"), F.max("value").cast("int").alias("max_days")
-    )
-    middle = quantiles_of_weights(waits, {"median_days": 50, "p90_days": 90}, group)
-    return lookup(means, middle, group).select(
-        month_key("month").alias("received_month"), "status", "n", "mean_days", "median_days", "p90_days", "max_days"
+    return (
+        place_values(value_weights(decisions, "days", group), group)
+        .groupBy(month_key("month").alias("received_month"), "status")
+        .agg(
+            F.sum("weight").alias("n"),
+            F.expr("sum(value * weight) / sum(weight)").alias("mean_days"),
+            interpolate(50).alias("median_days"),
+            interpolate(90).alias("p90_days"),
+            F.max("value").cast("int").alias("max_days"),
+        )
     )
 
 
@@ -176,7 +178,7 @@ def refiled_cases(df: DataFrame) -> DataFrame:
     )
     withdrawn = filings.filter("withdrawn").select("case_number", *day).distinct()
     successor = F.expr("if(opener.case_number = case_number, after_opener, opener)")
-    return lookup(withdrawn, day_openers, day).select(
+    return lookup(withdrawn, shuffled(day_openers), day).select(
         "case_number",
         *day,
         successor.case_number.alias("next_case_number"),

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.operators.joins import lookup
+from wagelens.operators.joins import lookup, shuffled
 from wagelens.session import ship_with_tasks
 from wagelens.sources.scratch import materialize
 
@@ -27,7 +27,8 @@ def link_by_shared(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame
     """Links (``node``, ``other``) that connect all nodes sharing a value: one per node, not one per pair."""
     holders = df.dropna(subset=list(shared))
     smallest = holders.groupBy(*shared).agg(F.min(node).alias("other"))
-    return lookup(holders, smallest, shared).select(F.col(node).alias("node"), "other").filter("node != other")
+    linked = lookup(holders, shuffled(smallest), shared)
+    return linked.select(F.col(node).alias("node"), "other").filter("node != other")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,14 +44,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link's smaller end on to the smallest neighbor of that end."""
     smallest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("smallest"))
-    onward = lookup(links, smallest, ["other"], "left")
+    onward = lookup(links, shuffled(smallest), ["other"])
     return onward.selectExpr("node", "coalesce(smallest, other) AS other").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its smaller neighbors, to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("other").alias("smallest"))
-    stars = lookup(links, smallest, ["node"])
+    stars = lookup(links, shuffled(smallest), ["node"])
     return stars.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other")
 
 

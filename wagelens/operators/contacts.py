@@ -10,7 +10,7 @@ from wagelens.functions.text import email_address, label
 from wagelens.layout import STATE_COLUMNS
 from wagelens.operators.columns import plain_name, require_columns, select_columns
 from wagelens.operators.filters import filter_change_employer, filter_positions, filter_states
-from wagelens.operators.joins import complete, keyed, lookup
+from wagelens.operators.joins import complete, keyed, lookup, shuffled
 from wagelens.settings import CONTACT_COLUMNS, DEFAULTS, ContactRules, Settings
 
 _PERSON_COLUMNS = ("employer_poc_last_name", "employer_poc_first_name", "employer_poc_job_title")
@@ -58,7 +58,7 @@ def contact_list(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     matches = matching_filings(df, settings)
     columns = [plain_name(name) for name in settings.contacts.columns]
     if settings.contacts.worksite_states:
-        matches = lookup(matches, worksite_states(matches), ["employer_name"])
+        matches = lookup(matches, shuffled(worksite_states(matches)), ["employer_name"])
         columns.append("worksite_states")
     return distinct_contacts(matches, columns)
 

@@ -15,7 +15,7 @@ from wagelens.functions.text import label, normalize_text
 from wagelens.layout import WAGE
 from wagelens.operators.cohorts import DATA, DATA_TRANSFER, in_cohort
 from wagelens.operators.counts import monthly_cases
-from wagelens.operators.joins import keyed, lookup
+from wagelens.operators.joins import keyed, lookup, shuffled
 from wagelens.operators.quantiles import quantiles
 from wagelens.operators.ranking import most_frequent_first, top_k
 from wagelens.operators.roles import by_role
@@ -84,8 +84,8 @@ def track_record(tagged: DataFrame) -> DataFrame:
         F.max("dependent").alias("dependent"),
     )
     paid_data_jobs = filings.filter(in_cohort(DATA) & (F.col(WAGE) > 0))
-    pay = quantiles(paid_data_jobs, WAGE, {"median_data_wage": 50}, ["employer"])
-    return record.join(pay, "employer", "left").select(
+    pay = quantiles(shuffled(paid_data_jobs), WAGE, {"median_data_wage": 50}, ["employer"])
+    return record.join(shuffled(pay), "employer", "left").select(
         "employer", "all_cases", *kinds, "median_data_wage", "last_decision", "dependent"
     )
 

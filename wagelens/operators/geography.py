@@ -22,7 +22,7 @@ def state_flows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     sent = flows.groupBy(*origin).agg(F.sum("row_count").alias("origin_rows"))
     back = flows.selectExpr(*by, "to_state AS from_state", "from_state AS to_state", "row_count AS rows_back")
-    return lookup(lookup(flows, sent, origin), back, [*origin, "to_state"], "left").select(
+    return lookup(lookup(flows, sent, origin), back, [*origin, "to_state"]).select(
         *flows.columns,
         percent("row_count", "origin_rows").alias("pct_of_origin"),
         F.expr("row_count - coalesce(rows_back, 0)").alias("net_rows"),

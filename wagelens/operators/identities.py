@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wagelens.functions.text import email_address, label
 from wagelens.operators.columns import union_all
 from wagelens.operators.components import connected_components, link_by_shared
-from wagelens.operators.joins import keyed, lookup
+from wagelens.operators.joins import broadcast_if_few, keyed, lookup, shuffled
 from wagelens.operators.spellings import one_edit_pairs
 from wagelens.sources.scratch import materialize
 
@@ -21,21 +21,24 @@ NAME_POINTS = {"same": 3, "one_slip": 2}
 EVIDENCE_POINTS = {"address": 2, "mailbox": 1, "person": 1}
 POINTS_TO_MATCH = 4
 
+# The columns of one piece of evidence.
+_CLUE = ("kind", "value")
+
 
 def name_variants(df: DataFrame) -> DataFrame:
     """The pairs of upper-cased employer names that are one typing slip apart, with the rows of each."""
     names = materialize(keyed(df, name=label("employer_name", "upper")).groupBy("name").count(), "names")
     return (
         one_edit_pairs(names, "name")
-        .join(names.toDF("name_a", "rows_a"), "name_a")
-        .join(names.toDF("name_b", "rows_b"), "name_b")
+        .join(shuffled(names.toDF("name_a", "rows_a")), "name_a")
+        .join(shuffled(names.toDF("name_b", "rows_b")), "name_b")
         .select("name_a", "name_b", "rows_a", "rows_b")
     )
 
 
 def _with_group(members: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``group_name``: the smallest node that a chain of links leads to."""
-    roots = connected_components(links).withColumnRenamed("node", node)
+    roots = shuffled(connected_components(links).withColumnRenamed("node", node))
     return members.join(roots, node, "left").withColumn("group_name", F.coalesce("root", node)).drop("root")
 
 
@@ -47,7 +50,7 @@ def mailbox_groups(df: DataFrame) -> DataFrame:
     employers = contacts.groupBy("employer").agg(F.sum("count").alias("rows"))
     grouped = _with_group(employers, "employer", link_by_shared(contacts, "employer", ["email"]))
     sizes = grouped.groupBy("group_name").agg(F.count("*").alias("group_size"), F.sum("rows").alias("group_rows"))
-    return lookup(grouped, sizes, ["group_name"]).drop("rows")
+    return lookup(grouped, shuffled(sizes), ["group_name"]).drop("rows")
 
 
 def _squeezed(text: Column | str) -> Column:
@@ -61,28 +64,33 @@ def _name_forms(name: str) -> Column:
     return F.array_distinct(F.array_compact(F.array(_squeezed(name), _squeezed(without_form))))
 
 
-def _scored_links(evidence: DataFrame) -> DataFrame:
-    """The pairs of names, each a ``node`` with an ``other``, that have enough points to be one employer.
+def _candidate_links(evidence: DataFrame) -> DataFrame:
+    """The pairs of names, each a ``node`` with an ``other``, that could match, and the ``points`` of their likeness.
 
-    A match needs a like form and some shared evidence. Names are therefore linked only to the smallest
-    name with the same form and piece of evidence, and those smallest names across a slip in the form.
+    A match needs a like form and some shared evidence. Names are therefore linked only to an anchor, the
+    smallest name with the same form and piece of evidence, and anchors to each other across a slip in the form.
     """
-    clue = ["kind", "value"]
     claims = evidence.withColumn("form", F.explode(_name_forms("name")))
-    anchors = claims.groupBy("form", *clue).agg(F.min("name").alias("name"))
-    slips = one_edit_pairs(materialize(claims.select("form").distinct(), "name-forms"), "form")
-    across_slips = slips.join(anchors.toDF("name_a", *clue, "node"), "name_a").join(
-        anchors.toDF("name_b", *clue, "other"), ["name_b", *clue]
+    anchors = materialize(claims.groupBy("form", *_CLUE).agg(F.min("name").alias("other")), "name-anchors")
+    same_form = lookup(claims.withColumnRenamed("name", "node"), shuffled(anchors), ["form", *_CLUE])
+    across_slips = (
+        one_edit_pairs(anchors.select("form").distinct(), "form")
+        .join(shuffled(anchors.toDF("name_a", *_CLUE, "node")), "name_a")
+        .join(shuffled(anchors.toDF("name_b", *_CLUE, "other")), ["name_b", *_CLUE])
     )
-    candidates = union_all(
+    links = union_all(
         pairs.select("node", "other", F.lit(NAME_POINTS[likeness]).alias("points"))
-        for likeness, pairs in (("same", link_by_shared(claims, "name", ["form", *clue])), ("one_slip", across_slips))
+        for likeness, pairs in (("same", same_form), ("one_slip", across_slips))
     )
+    return links.filter("node != other").groupBy("node", "other").agg(F.max("points").alias("points"))
+
+
+def _scored_links(evidence: DataFrame) -> DataFrame:
+    """The candidate links that have enough points, with all the evidence that their two names share."""
     shared = (
-        candidates.groupBy("node", "other")
-        .agg(F.max("points").alias("points"))
-        .join(evidence.withColumnRenamed("name", "node"), "node")
-        .join(evidence.withColumnRenamed("name", "other"), ["other", *clue])
+        _candidate_links(evidence)
+        .join(shuffled(evidence.withColumnRenamed("name", "node")), "node")
+        .join(shuffled(evidence.withColumnRenamed("name", "other")), ["other", *_CLUE])
     )
     support = (F.max(F.when(F.col("kind") == kind, points).otherwise(0)) for kind, points in EVIDENCE_POINTS.items())
     scored = shared.groupBy("node", "other").agg(sum(support, F.max("points")).alias("points"))
@@ -103,7 +111,7 @@ def resolve_employers(df: DataFrame) -> DataFrame:
     }
     named = keyed(df, *(fact.alias(kind) for kind, fact in facts.items()), spelling=label("employer_name"))
     seen = materialize(named.groupBy("spelling", *facts).count(), "spellings").withColumn("name", F.upper("spelling"))
-    evidence = materialize(seen.unpivot("name", list(facts), "kind", "value").dropna().distinct(), "name-evidence")
+    evidence = materialize(seen.unpivot("name", list(facts), *_CLUE).dropna().distinct(), "name-evidence")
     spellings = seen.groupBy("name", "spelling").agg(F.sum("count").alias("spelling_rows"))
     grouped = _with_group(spellings, "name", _scored_links(evidence))
     employers = grouped.groupBy("group_name").agg(
@@ -111,7 +119,7 @@ def resolve_employers(df: DataFrame) -> DataFrame:
         F.count("*").alias("spellings"),
         F.sum("spelling_rows").alias("employer_rows"),
     )
-    return lookup(grouped, employers, ["group_name"]).select(
+    identities = lookup(grouped, shuffled(employers), ["group_name"]).select(
         "spelling",
         F.md5("canonical_name").alias("employer_id"),
         "canonical_name",
@@ -119,10 +127,11 @@ def resolve_employers(df: DataFrame) -> DataFrame:
         "spellings",
         "employer_rows",
     )
+    return materialize(identities, "identities")
 
 
 def with_canonical_names(df: DataFrame, identities: DataFrame, column: str = "employer_name") -> DataFrame:
     """Replace each employer name by its ``canonical_name`` from ``resolve_employers``. An unknown name stays."""
     spelled = df.withColumn("spelling", label(column))
-    named = lookup(spelled, identities.select("spelling", "canonical_name"), ["spelling"], "left")
+    named = lookup(spelled, broadcast_if_few(identities.select("spelling", "canonical_name")), ["spelling"])
     return named.withColumn(column, F.coalesce("canonical_name", column)).drop("spelling", "canonical_name")

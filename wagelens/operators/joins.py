@@ -7,14 +7,34 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most rows, of a few short columns, that ``broadcast_if_few`` sends to every executor.
+MAX_BROADCAST_ROWS = 300_000
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+
+def shuffled(side: DataFrame) -> DataFrame:
+    """Mark a table that grows with the filings, so that neither side of its next join is broadcast.
+
+    Spark's own choice rests on the size of compressed files, which can be a hundred times too low for a
+    table that is computed from a few columns of a release.
+    """
+    return side.hint("merge")
+
+
+def broadcast_if_few(side: DataFrame) -> DataFrame:
+    """Count a table's rows now, and mark it to be broadcast if they are few, or else to be shuffled.
+
+    The count is cheap for a stored table, whose files state it.
+    """
+    return F.broadcast(side) if side.count() <= MAX_BROADCAST_ROWS else shuffled(side)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one row per key. Null keys match each other.
 
-    Nothing is forced to be broadcast: Spark does that once it has measured the table as small enough.
-    Otherwise both sides are shuffled, and adaptive execution splits a hot key's rows over many tasks.
-    It does so only where the join reads both shuffles directly, which a plain join to an aggregate on
-    the same key does not. The null-safe keys give each side that shuffle of its own.
+    Only the table can be broadcast, never the rows. If both are shuffled instead, adaptive execution
+    splits a hot key's rows over many tasks. It does so only where the join reads both shuffles directly,
+    which a plain join to an aggregate on the same key does not. The null-safe keys give each side that
+    shuffle of its own.
     """
     renamed = {key: f"{key}_looked_up" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

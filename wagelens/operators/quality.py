@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZTyp
 
 from wagelens.functions.numbers import lenient_int
 from wagelens.functions.pay import normalize_unit, parse_amount
-from wagelens.functions.text import label, names_where
+from wagelens.functions.text import label
 from wagelens.layout import AMOUNT_COLUMN, UNIT_COLUMN
 from wagelens.operators.cleaning import mark_outliers
 from wagelens.operators.columns import as_timestamp, coerce_dates, quoted, require_columns, union_all, union_releases
@@ -82,4 +82,6 @@ def find_bad_columns(df: DataFrame) -> DataFrame:
         **{name: F.isnull(lenient_int(name)) for name in _CHECKED_COUNTS},
         **{name: F.isnotnull(name) & F.isnull(as_timestamp(df, name)) for name in _CHECKED_DATES},
     }
-    return df.withColumn("bad_columns", names_where((name, bad[name]) for name in CHECKED_COLUMNS))
+    # Under array_compact the checks are interpreted. Generated code for all nine is too long for the JVM to
+    # compile, and runs at half the speed.
+    return df.withColumn("bad_columns", F.array_compact(F.array([F.when(bad[name], name) for name in CHECKED_COLUMNS])))

@@ -35,7 +35,8 @@ def running_totals(
     slices' weights, one row each, meet to find where every slice starts.
 
     ``only_slices`` is a test on ``slice_start``, ``slice_weight`` and ``total``. Rows of slices that fail
-    it still count, but are neither sorted nor returned.
+    it still count, but are neither sorted nor returned. If the groups grow in number with the data, mark
+    the table as ``shuffled``.
     """
     sliced = df.withColumn("slice", slice_key)
     address = F.struct(*by, "slice").alias("address")

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.operators.joins import shuffled
+from wagelens.sources.scratch import materialize
+
 
 def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
     """Every pair ``name_a`` < ``name_b`` of distinct names that one insertion, replacement or swap separates.
@@ -29,6 +32,7 @@ def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
         .withColumn("sharers", F.count("*").over(Window.partitionBy("rest")))
         .filter("sharers > 1")
     )
+    rests = materialize(rests, "shared-rests")
     any_character = -2
     offered = rests.selectExpr(
         "rest",
@@ -45,10 +49,10 @@ def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
     each_once = F.when(F.col("character") < 0, F.col("lost_a") > F.col("lost_b")).otherwise(True)
     swapped = F.expr("overlay(a, reverse(substring(a, at - 1, 2)), at - 1)")
     return (
-        sought.join(offered, ["rest", "at", "character"])
+        sought.join(shuffled(offered), ["rest", "at", "character"])
         .filter(each_once)
-        .join(names.toDF("a", "id_a"), "id_a")
-        .join(names.toDF("b", "id_b"), "id_b")
+        .join(shuffled(names.toDF("a", "id_a")), "id_a")
+        .join(shuffled(names.toDF("b", "id_b")), "id_b")
         .filter("a != b")
         .filter((F.levenshtein("a", "b", 1) == 1) | ((F.col("character") >= 0) & (swapped == F.col("b"))))
         .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b")

@@ -9,7 +9,7 @@ from wagelens.functions.numbers import percent
 from wagelens.functions.text import label
 from wagelens.layout import WAGE
 from wagelens.operators.columns import require_columns
-from wagelens.operators.joins import for_each, keyed, lookup
+from wagelens.operators.joins import broadcast_if_few, for_each, keyed, lookup, shuffled
 from wagelens.operators.quantiles import QUARTILES, place_values, quantiles, quantiles_of_weights, value_weights
 from wagelens.operators.ranking import top_k
 from wagelens.sources.scratch import materialize
@@ -62,11 +62,11 @@ def wage_histogram(df: DataFrame, by: Sequence[str] = (), width: int = 10_000, b
 def wage_benchmarks(df: DataFrame, min_count: int = 50) -> DataFrame:
     """Quartiles by occupation and worksite state, by each alone and in total, for groups of ``min_count``."""
     wages = keyed(df, WAGE, occupation=label("soc_title"), state=label("worksite_state", "upper"))
-    level = F.col("level")
-    levels = for_each(wages, "level", ["occupation_state", "occupation", "state", "total"]).withColumns(
-        {key: F.when(level.contains(key), F.col(key)) for key in ("occupation", "state")}
-    )
-    return quantiles(levels, WAGE, QUARTILES, ["level", "occupation", "state"]).filter(F.col("n") >= min_count)
+    keys, level = ["occupation", "state"], F.col("level")
+    levels = for_each(value_weights(wages, WAGE, keys), "level", ["occupation_state", "occupation", "state", "total"])
+    kept_keys = (F.when(level.contains(key), F.col(key)).alias(key) for key in keys)
+    weights = levels.groupBy(level, *kept_keys, "value").agg(F.sum("weight").alias("weight"))
+    return quantiles_of_weights(weights, QUARTILES, ["level", *keys]).filter(F.col("n") >= min_count)
 
 
 def wage_percentile_ranks(df: DataFrame) -> DataFrame:
@@ -75,13 +75,13 @@ def wage_percentile_ranks(df: DataFrame) -> DataFrame:
     The shares are worked out once per distinct wage and then joined to the offers.
     """
     offers = keyed(df, "case_number", F.col(WAGE).alias("wage"), occupation=label("soc_title")).filter("wage > 0")
-    weights = value_weights(offers, "wage", ["occupation"])
+    weights = shuffled(value_weights(offers, "wage", ["occupation"]))
     at_most = percent(F.col("before") + F.col("weight"), "total")
-    within = place_values(weights, ["occupation"]).select("occupation", "value", at_most.alias("occupation_pct"))
+    within = place_values(weights, ["occupation"]).withColumn("occupation_pct", at_most)
     pooled = weights.groupBy("value").agg(F.sum("weight").alias("weight"))
     overall = place_values(pooled).select("value", at_most.alias("overall_pct"))
-    shares = lookup(within, overall, ["value"]).withColumnRenamed("value", "wage")
-    placed = lookup(offers, shares, ["occupation", "wage"])
+    shares = lookup(within, shuffled(overall), ["value"]).withColumnRenamed("value", "wage")
+    placed = lookup(offers, shuffled(shares), ["occupation", "wage"])
     return placed.select("case_number", "occupation", "wage", "occupation_pct", "overall_pct")
 
 
@@ -95,13 +95,12 @@ def employer_pay_index(df: DataFrame) -> DataFrame:
         occupation=label("soc_title"),
         state=label("worksite_state", "upper"),
     )
-    # Stored, the markets have a known size: while that is small, the offers need no shuffle to meet them.
     going_rates = materialize(quantiles(offers, WAGE, {"going_rate": 50}, market).drop("n"), "going-rates")
     ratios = (
-        lookup(offers, going_rates, market)
+        lookup(offers, broadcast_if_few(going_rates), market)
         .groupBy("employer", *market, F.try_divide(WAGE, "going_rate").alias("value"))
         .agg(F.count("*").alias("weight"))
     )
-    index = quantiles_of_weights(ratios, {"pay_index": 50}, ["employer"]).drop("n")
+    index = quantiles_of_weights(shuffled(ratios), {"pay_index": 50}, ["employer"]).drop("n")
     reach = ratios.groupBy("employer").agg(F.sum("weight").alias("n"), F.count_distinct(*market).alias("market_count"))
-    return reach.join(index, "employer")
+    return reach.join(shuffled(index), "employer")

@@ -1,15 +1,20 @@
-"""Keeping releases: validating one, archiving them side by side, and merging a new one into the rest."""
+"""Keeping releases: validating one, cutting cohorts, archiving them side by side, and merging a new one in."""
 
+from collections.abc import Iterable
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.operators.cohorts import by_cohort
 from wagelens.operators.columns import coerce_dates, lowercase_columns, union_all, union_releases
+from wagelens.operators.filters import unreadable_transfers
 from wagelens.operators.joins import complete
 from wagelens.operators.quality import CHECKED_COLUMNS, find_bad_columns
 from wagelens.plans.ingest import convert_release
+from wagelens.plans.sections import prepare
 from wagelens.session import run_together
+from wagelens.settings import DEFAULTS, Settings
 from wagelens.sources.files import Folder
 from wagelens.sources.parquet import scan_parquet, write_parquet, write_release
 from wagelens.sources.store import StoredTable
@@ -35,6 +40,19 @@ def validate_release(release: DataFrame, output: str) -> DataFrame:
     return run_together(release.sparkSession, [write_quarantine, write_passed])[0]
 
 
+def cut_cohorts(releases: Iterable[DataFrame], output: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cleaned filings under each ``cohort`` that they are in.
+
+    Data jobs whose transfer count is no integer are listed in ``output/unreadable_transfers``, or with
+    ``strict`` stop the job.
+    """
+    filings = prepare(releases, settings)
+    unreadable = unreadable_transfers(filings, settings.titles)
+    listed = unreadable.select("case_number", "employer_name", "job_title", "soc_title", "change_employer")
+    write_release(listed, f"{output}/unreadable_transfers")
+    return by_cohort(filings)
+
+
 def archive_release(release: DataFrame, name: str, archive: str) -> None:
     """Put a release, with typed dates, into its own folder of the archive. Other releases are not touched."""
     convert_release(release, f"{archive}/{_RELEASE_FOLDER}{quote(name, safe='')}")

@@ -9,7 +9,7 @@ Tallies and offers are far smaller than the filings, so the full report computes
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.filings import count_cases, sum_positions
@@ -62,18 +62,22 @@ def offers_of(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def cohort_totals(filings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort's rows, cases and worker positions, and its share of all cases."""
-    totals = (
-        by_cohort(filings)
-        .groupBy("cohort")
-        .agg(
-            F.count("*").alias("row_count"),
-            count_cases().alias("case_count"),
-            sum_positions(settings.strict).alias("positions"),
-            F.count_if(lenient_int("total_worker_positions").isNull()).alias("bad_position_rows"),
-        )
+    figures = {
+        "row_count": F.count("*"),
+        "case_count": count_cases(),
+        "positions": sum_positions(settings.strict),
+        "bad_position_rows": F.count_if(lenient_int("total_worker_positions").isNull()),
+    }
+    totals = by_cohort(filings).groupBy("cohort").agg(*(figure.alias(name) for name, figure in figures.items()))
+    # The three rows become one map, from which each cohort, even an empty one, takes its own and the total.
+    of_cohort = F.map_from_entries(F.collect_list(F.struct("cohort", F.struct(*figures))))
+    own, whole = F.try_element_at("totals", "cohort"), F.try_element_at("totals", F.lit(ALL))
+    return (
+        for_each(totals.agg(of_cohort.alias("totals")), "cohort", COHORTS)
+        .select("cohort", *(F.coalesce(own[name], F.lit(0)).alias(name) for name in figures), "totals")
+        .withColumn("pct_of_cases", percent("case_count", whole["case_count"]))
+        .drop("totals")
     )
-    widest = F.max("case_count").over(Window.partitionBy())
-    return complete(totals, cohort=COHORTS).fillna(0).withColumn("pct_of_cases", percent("case_count", widest))
 
 
 def monthly_cases(filings: DataFrame) -> DataFrame:
@@ -115,12 +119,12 @@ def category_shares(tallies: DataFrame) -> DataFrame:
 
 def top_occupations(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The most frequent occupations and the rest, once for each list size. The lists share one count."""
-    occupations = _cohort_tallies(tallies, ["soc_title"], [ALL])
+    occupations = tallies.filter("variable = 'soc_title'")
     lists = (
-        counts.top_n_other(occupations, "value", size, ["cohort"], "row_count").select(F.lit(size).alias("top_n"), "*")
+        counts.top_n_other(occupations, "value", size, ["variable"], "row_count").selectExpr(f"{size} AS top_n", "*")
         for size in dict.fromkeys(settings.report.top_occupations)
     )
-    return union_all(lists).drop("cohort")
+    return union_all(lists).drop("variable")
 
 
 def top_employers(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

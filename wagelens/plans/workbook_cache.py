@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.operators.columns import lowercase_columns, standardize_columns, union_all
+from wagelens.operators.joins import broadcast_if_few
 from wagelens.sources.scratch import materialize
 from wagelens.sources.store import StoredTable
 from wagelens.sources.workbooks import decode_workbooks, further_headers, rejected_files, sheet_rows
@@ -59,6 +60,8 @@ class WorkbookCache:
     def _due(self, files: DataFrame, max_named_files: int) -> DataFrame:
         loaded = self.loaded_files().toDF("loaded_path", "loaded_at")
         is_current = F.expr("path = loaded_path AND modified_at <= loaded_at")
-        due = files.join(loaded, is_current, "left_anti")
-        paths = [row.path for row in due.select("path").take(max_named_files + 1)]
-        return files.filter(F.col("path").isin(paths)) if len(paths) <= max_named_files else due
+        due = files.join(loaded, is_current, "left_anti").select("path")
+        paths = [row.path for row in due.take(max_named_files + 1)]
+        if len(paths) <= max_named_files:
+            return files.filter(F.col("path").isin(paths))
+        return files.join(broadcast_if_few(due), "path", "left_semi")

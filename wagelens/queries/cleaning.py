@@ -7,11 +7,9 @@ from wagelens.functions.pay import annualize
 from wagelens.layout import AMOUNT_COLUMN, UNIT_COLUMN, WAGE
 from wagelens.operators import cleaning, roles
 from wagelens.operators.cleaning import PAY_AMOUNT, PAY_UNIT, STANDALONE_THRESHOLD
-from wagelens.operators.cohorts import by_cohort
-from wagelens.operators.filters import unreadable_transfers
+from wagelens.plans.releases import cut_cohorts
 from wagelens.queries import sql
-from wagelens.queries.tables import MAIN, appended, prepared, table
-from wagelens.sources.parquet import write_parquet
+from wagelens.queries.tables import MAIN, appended, table
 from wagelens.sources.scratch import scratch_folder
 
 
@@ -88,11 +86,8 @@ GROUP BY ALL"""
 
 def cohort_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cleaned filings under each cohort, and report the data jobs whose transfer count is unreadable."""
-    columns = ("case_number", "job_title", "soc_title", "change_employer", "employer_name", WAGE)
-    filings = prepared(spark, data_dir)
-    unreadable = unreadable_transfers(filings).select(*columns)
-    write_parquet(unreadable, f"{scratch_folder(spark, 'cohorts')}/unreadable_transfers")
-    return by_cohort(filings).select("cohort", *columns)
+    rows = cut_cohorts([appended(spark, data_dir)], scratch_folder(spark, "cohorts"))
+    return rows.select("cohort", "case_number", "job_title", "soc_title", "change_employer", "employer_name", WAGE)
 
 
 COHORT_FILINGS_SQL = f"""{sql.CLEANING}

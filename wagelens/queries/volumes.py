@@ -76,7 +76,7 @@ FROM ranked GROUP BY ALL"""
 
 def top_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 30 and the 40 most frequent occupations, with the rest summed as Other."""
-    return sections.top_occupations(_tallies(spark, data_dir, "soc_title"))
+    return sections.top_occupations(counts.tally(prepared(spark, data_dir), ["soc_title"]))
 
 
 TOP_OCCUPATIONS_SQL = _top_labels_sql(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelens.operators.columns import LayoutError, named
-from wagelens.operators.joins import lookup
+from wagelens.operators.joins import broadcast_if_few, lookup
 from wagelens.sources.files import Folder
 
 # Whether updates have outgrown the table that they apply to is checked after this many of them.
@@ -78,9 +78,9 @@ class StoredTable:
         reader = self.spark.read.schema(StructType(list(schema)).add("commit", "integer"))
         rows = reader.option("basePath", self.path).parquet(*map(self._folder, [base, *updates]))
         if self.key and updates:
-            updated = rows.filter(F.col("commit") > base.number).dropna(subset=self.key)
-            latest = updated.groupBy(*self.key).agg(F.max("commit").alias("latest_commit"))
-            rows = lookup(rows, latest, self.key, "left").filter("commit = coalesce(latest_commit, commit)")
+            updated = broadcast_if_few(rows.filter(F.col("commit") > base.number))
+            latest = updated.dropna(subset=self.key).groupBy(*self.key).agg(F.max("commit").alias("latest_commit"))
+            rows = lookup(rows, latest, self.key).filter("commit = coalesce(latest_commit, commit)")
         return rows.select(*map(named, schema.names)) if self.partition_by else rows.drop("commit", "latest_commit")
 
     def compact(self) -> str:

@@ -18,6 +18,7 @@ from wagelens.operators.columns import coerce_dates, lowercase_columns, select_c
 from wagelens.operators.contacts import matching_filings
 from wagelens.operators.employers import WAVE_GAP_DAYS, daily_spans, join_into_waves
 from wagelens.operators.filters import unreadable_transfers
+from wagelens.operators.joins import broadcast_if_few
 from wagelens.plans.sections import prepare
 from wagelens.session import spread
 from wagelens.settings import DEFAULTS, Settings
@@ -115,7 +116,8 @@ def track_filing_waves(
 
     def new_waves(batch: DataFrame) -> DataFrame:
         spans = daily_spans(batch)
-        touched = table.read(if_empty=schema).join(spans.select("employer").distinct(), "employer", "left_semi")
+        employers = broadcast_if_few(spans.select("employer").distinct())
+        touched = table.read(if_empty=schema).join(employers, "employer", "left_semi")
         return join_into_waves(spans.unionByName(touched), gap_days)
 
     run(committing(filings.select("employer_name", "received_date"), table, new_waves), every=every)
