@@ -101,6 +101,13 @@ def test_neighbors_when_a_block_is_a_small_part_of_all_and_a_third_are_equal(spa
     assert_near_best(found.toPandas(), rows, 1)
 
 
+def test_the_search_goes_on_when_its_first_pass_misses_many_neighbors(spark):
+    chance = np.random.default_rng(6)
+    rows = pd.DataFrame({"employer": np.arange(8000) // 10, "occupation": chance.integers(25, size=8000)}).astype(str)
+    hires = frame(spark, rows.to_numpy(), "employer string, occupation string")
+    assert_near_best(nearest_neighbors(hires, "employer", "occupation", block_size=24).toPandas(), rows, 1)
+
+
 def test_few_employers_get_all_the_others_however_unlike(spark):
     rows = frame(spark, [("a", "x"), ("b", "y"), ("c", "x"), ("c", "x")], "employer string, occupation string")
     assert_rows(

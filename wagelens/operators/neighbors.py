@@ -47,9 +47,11 @@ def nearest_neighbors(
     profiles = materialize(_profiles(df, item, feature, min_rows), "profiles")
     items = profiles.count()
     panel = pd.DataFrame(profiles.orderBy(F.xxhash64("item")).take(_PANEL_SIZE), columns=profiles.columns)
-    best = exact = materialize(_best(profiles.mapInPandas(partial(_against_panel, panel, k), _PAIRS), k), "panel")
+    exact = materialize(_best(profiles.mapInPandas(partial(_against_panel, panel, k), _PAIRS), k), "panel")
     tasks = max(1, math.ceil(items * _ORDERS_PER_PASS / (block_size * _BLOCKS_PER_TASK)))
     signed = f"{profiles.schema.toDDL()}, ordering int, signature long"
+    # The panel's exact neighbors stay out of the search, or they would only be compared with themselves.
+    best = exact.limit(0)
     for seed in count():
         candidates = (
             profiles.mapInPandas(partial(_sign, seed), signed)
