@@ -38,9 +38,13 @@ def test_a_settings_file_changes_only_what_it_names(tmp_path):
     assert (settings.strict, settings.contacts, settings.roles) == (
         True, ContactRules(["TX"]), (Role("Cook", ["cook"]),)
     )
-    path.write_text('[contacts]\nstate = ["TX"]\n')
-    with pytest.raises(ValueError, match="state"):
-        load_settings(str(path))
+
+
+@pytest.mark.parametrize("line", ['state = ["TX"]', 'states = "TX"', 'transfers_only = "no"'])
+def test_a_misspelt_or_mistyped_setting_is_an_error(tmp_path, line):
+    (tmp_path / "settings.toml").write_text(f"[contacts]\n{line}\n")
+    with pytest.raises(ValueError, match=rf"\b{line.split()[0]}\b"):
+        load_settings(str(tmp_path / "settings.toml"))
 
 
 def test_the_example_settings_are_the_defaults():

@@ -1,4 +1,4 @@
-"""Typing slips, connected components and employer identities, against brute force."""
+"""Typing slips, connected components and employer identities, against brute force. All people are made up."""
 
 import random
 from itertools import combinations, product

@@ -112,6 +112,7 @@ def test_a_lookup_splits_a_hot_key_over_several_tasks(spark, spark_options):
 
 @pytest.mark.parametrize("operator", [place_values, rank_by_count, status_history, refiled_cases, contact_directory])
 def test_no_shuffle_gathers_a_group_that_has_all_the_rows(spark, spark_options, operator):
+    # A made-up employer and contact.
     moment = "timestampadd(MINUTE, id * 7, TIMESTAMP_NTZ '2024-10-01')"
     one_group = spark.range(60_000, numPartitions=8).selectExpr(
         "'Alder Labs' AS employer_name",

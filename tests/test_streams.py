@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import count
 from unittest.mock import patch
 
@@ -10,10 +11,13 @@ import pytest
 
 from tests.builders import cases_workbook, filings, workbook
 from tests.support import assert_rows, stop_before_commit
+from wagelens.settings import ContactRules, Settings
 from wagelens.sources.store import StoredTable
 from wagelens.sources.workbooks import arriving_workbook_files
 from wagelens.streaming import jobs
 from wagelens.streaming.feeds import arriving_parquet, replay
+from wagelens.streaming.sinks import run
+from wagelens.streaming.state import first_arrivals
 
 START = datetime(2025, 3, 1)
 
@@ -74,6 +78,30 @@ def test_a_contact_is_exported_once_however_late_it_comes_again(spark, land, out
     assert_rows(spark.read.parquet(f"{output}/quarantine").select("change_employer"), [("Y",)])
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_contact_is_exported_once_if_its_batch_runs_twice(land, output, stored):
+    everyone = partial(jobs.list_arriving_contacts, settings=Settings(contacts=ContactRules(transfers_only=False)))
+    everyone(land({}), output)
+    stream = land({}, {"employer_name": "Birch Works"})
+    if stored:
+        stop_after_commit(everyone, stream, output)
+    else:
+        with stop_before_commit("contacts"):
+            everyone(stream, output)
+    contacts = everyone(land({"employer_name": "Birch Works"}), output)
+    assert_rows(contacts.select("employer_name"), [("Alder Labs",), ("Birch Works",)])
+
+
+def test_first_arrivals_come_in_the_first_batch_that_has_them(land, tmp_path):
+    for cases in ("ABB", "BC", "A"):
+        stream = land(*({"case_number": case} for case in cases))
+    batches = []
+    writer = first_arrivals(stream.select("case_number")).writeStream.outputMode("update")
+    writer.foreachBatch(lambda batch, _: batches.append(sorted(row.case_number for row in batch.collect())))
+    run(writer.option("checkpointLocation", f"{tmp_path}/checkpoint"))
+    assert batches == [["A"], ["B", "C"], []]
+
+
 def test_monthly_cases_count_a_case_once_across_stops(land, output):
     jobs.count_arriving_cases(land({}, {"decision_date": day(900)}), output)
     stop_after_commit(jobs.count_arriving_cases, land({}, {"case_number": "C-2"}), output)

@@ -31,7 +31,9 @@ def parse_amount(text: Column | str) -> Column:
 
 def normalize_unit(text: Column | str) -> Column:
     """One of the keys of ``PERIODS_PER_YEAR``, or null for an unknown unit."""
-    return _look_up(_UNIT_SPELLINGS, normalize_text(text, "upper"))
+    # Most filings say just this, and need neither trimming nor a change of case.
+    is_usual = F.equal_null(text, F.lit("Year"))
+    return F.when(is_usual, "YEAR").otherwise(_look_up(_UNIT_SPELLINGS, normalize_text(text, "upper")))
 
 
 def annualize(amount: Column, unit: Column, annual_threshold: float | None = None) -> Column:

@@ -15,7 +15,7 @@ from wagelens.functions.text import label
 from wagelens.models.common import load_fitted, save_fitted, with_prior
 from wagelens.operators.cleaning import PAY_AMOUNT, PAY_UNIT, with_pay
 from wagelens.operators.columns import coerce_dates
-from wagelens.operators.joins import broadcast_if_few, lookup
+from wagelens.operators.joins import broadcast_if_few, lookup, shuffled
 from wagelens.operators.quantiles import place_values
 from wagelens.sources.parquet import write_parquet
 from wagelens.sources.scratch import materialize
@@ -96,7 +96,7 @@ def evaluate(scored: DataFrame) -> DataFrame:
     risks = scored.groupBy(F.col("risk").alias("value")).agg(
         F.expr("count_if(NOT denied)").alias("weight"), F.count_if("denied").alias("denials")
     )
-    return place_values(risks).selectExpr(
+    return place_values(shuffled(risks)).selectExpr(
         "coalesce(sum(denials), 0) AS denials",
         "try_divide(sum(denials * try_divide(before + weight / 2, total)), sum(denials)) AS ordered_pair_share",
     )

@@ -14,7 +14,6 @@ from wagelens.functions.text import label, names_where, words
 from wagelens.layout import PETITION_COLUMNS, STATE_COLUMNS, WAGE
 from wagelens.models.common import load_fitted, save_fitted, usual_wages, with_prior, with_usual_wage
 from wagelens.operators.cleaning import clean
-from wagelens.operators.columns import as_number
 from wagelens.operators.joins import broadcast_if_few, lookup
 from wagelens.sources.parquet import write_parquet
 from wagelens.sources.scratch import materialize
@@ -31,7 +30,7 @@ _EMPLOYER_PRIOR_ROWS = 3
 
 def _offers(release: DataFrame) -> DataFrame:
     states = F.array(*(F.concat_ws("=", F.lit(name), label(name, "upper")) for name in STATE_COLUMNS))
-    petitions = names_where((name, as_number(release, name) > 0) for name in PETITION_COLUMNS)
+    petitions = names_where((name, F.col(name).try_cast("double") > 0) for name in PETITION_COLUMNS)
     return (
         clean(release)
         .filter(F.col(WAGE) > 0)

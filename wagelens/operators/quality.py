@@ -11,8 +11,16 @@ from wagelens.functions.numbers import lenient_int
 from wagelens.functions.pay import normalize_unit, parse_amount
 from wagelens.functions.text import label
 from wagelens.layout import AMOUNT_COLUMN, UNIT_COLUMN
-from wagelens.operators.cleaning import mark_outliers
-from wagelens.operators.columns import as_timestamp, coerce_dates, quoted, require_columns, union_all, union_releases
+from wagelens.operators.cleaning import clean, mark_outliers
+from wagelens.operators.columns import (
+    as_timestamp,
+    coerce_dates,
+    lowercase_columns,
+    quoted,
+    require_columns,
+    union_all,
+    union_releases,
+)
 from wagelens.settings import DEFAULTS, CleaningRules
 
 _CHECKED_DATES = ("received_date", "decision_date", "begin_date", "end_date")
@@ -61,15 +69,19 @@ def profile_releases(releases: Mapping[str, DataFrame], rules: CleaningRules = D
     """
     if taken := {"appended", "clean"} & releases.keys():
         raise ValueError(f"a release cannot be named {taken.pop()}")
-    untyped = {name: df for name, df in releases.items() if coerce_dates(df) is not df}
-    appended = union_releases(df.withColumn("release", F.lit(name)) for name, df in releases.items())
-    marked = mark_outliers(appended, rules)
-    own_stage = F.when(~F.col("release").isin(list(untyped)), F.col("release"))
-    counted_in = F.array(own_stage, F.lit("appended"), F.when(~F.col("is_outlier"), "clean"))
-    counts = [_count_values(marked, ["release", "is_outlier"]).withColumn("stage", F.explode(counted_in))]
-    counts += [_count_values(df).withColumn("stage", F.lit(name)) for name, df in untyped.items()]
-    stages = {**releases, "appended": appended.drop("release"), "clean": marked.drop("release", "is_outlier")}
-    return _profile(stages, union_all(counts))
+    appended, counts = union_releases(releases.values()), []
+    for name, release in releases.items():
+        # Counted one by one, releases need not have their wide rows copied into a union.
+        typed = coerce_dates(lowercase_columns(release))
+        absent = {column: F.lit(None) for column in appended.columns if column not in typed.columns}
+        by_verdict = _count_values(mark_outliers(typed.withColumns(absent), rules), ["is_outlier"])
+        stages = [F.lit("appended"), F.when(~F.col("is_outlier"), "clean")]
+        if coerce_dates(release) is release:
+            stages.append(F.lit(name))
+        else:
+            counts.append(_count_values(release).withColumn("stage", F.lit(name)))
+        counts.append(by_verdict.withColumn("stage", F.explode(F.array(stages))))
+    return _profile({**releases, "appended": appended, "clean": clean(appended, rules)}, union_all(counts))
 
 
 def find_bad_columns(df: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
+from typing import get_origin
 
 
 @dataclass(frozen=True)
@@ -120,14 +121,24 @@ DEFAULTS = Settings()
 _SECTIONS = {"cleaning": CleaningRules, "titles": TitleRules, "contacts": ContactRules, "report": ReportRules}
 
 
+def _build[T](kind: type[T], given: Mapping[str, object]) -> T:
+    """One of the classes above from a TOML table. Text in place of a list would be read letter by letter."""
+    for setting in fields(kind):
+        if get_origin(setting.type) is Sequence and not isinstance(given.get(setting.name, []), (list, tuple)):
+            raise TypeError(f"{setting.name} must be a list")
+        if setting.type is bool and not isinstance(given.get(setting.name, False), bool):
+            raise TypeError(f"{setting.name} must be true or false")
+    return kind(**given)
+
+
 def load_settings(path: str) -> Settings:
     """Read settings from a TOML file. What it leaves out keeps its default; an unknown name is an error."""
     with open(path, "rb") as file:
         given = tomllib.load(file)
     try:
-        parsed = {name: rules(**given[name]) for name, rules in _SECTIONS.items() if name in given}
+        parsed = {name: _build(rules, given[name]) for name, rules in _SECTIONS.items() if name in given}
         if "roles" in given:
-            parsed["roles"] = tuple(Role(**role) for role in given["roles"])
-        return Settings(**(given | parsed))
+            parsed["roles"] = tuple(_build(Role, role) for role in given["roles"])
+        return _build(Settings, given | parsed)
     except TypeError as error:
         raise ValueError(f"{path}: {error}") from error
