@@ -4,14 +4,15 @@ import csv
 from datetime import datetime
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from tests.builders import column, frame
 from tests.support import assert_rows, stop_before_commit, stored_files
 from wagelens.operators.columns import LayoutError
-from wagelens.sources import exports
+from wagelens.sources import exports, xlsx_export
 from wagelens.sources.exports import export_csv, export_csv_per_key, read_csv_export
-from wagelens.sources.parquet import scan_parquet, write_parquet
+from wagelens.sources.parquet import read_releases, scan_parquet, write_parquet
 from wagelens.sources.scratch import materialize, scratch_folder
 from wagelens.sources.store import StoredTable
 from wagelens.sources.xlsx import FirstSheet
@@ -66,6 +67,14 @@ def test_an_xlsx_export_reads_back_unchanged(spark, tmp_path):
     )
 
 
+def test_rows_that_would_overfill_a_sheet_go_into_the_next_workbook(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(xlsx_export, "_MAX_SHEET_BYTES", 500)
+    assert export_xlsx(spark.range(40, numPartitions=1).selectExpr("id", "id / 2 AS half"), str(tmp_path)) == 40
+    sheets = [list(FirstSheet(part.read_bytes()).rows())[1:] for part in tmp_path.glob("*.xlsx")]
+    assert len(sheets) > 1
+    assert_rows([map(float, cells.values()) for sheet in sheets for _, cells in sheet], [(n, n / 2) for n in range(40)])
+
+
 @pytest.mark.parametrize("write", [write_parquet, export_csv, export_xlsx])
 def test_no_writer_replaces_files_that_are_no_earlier_output(spark, tmp_path, write):
     (tmp_path / "thesis.docx").write_text("keep me")
@@ -81,6 +90,19 @@ def test_files_of_several_layouts_can_be_scanned_together(spark, tmp_path):
     assert sorted(scan_parquet(spark, str(tmp_path), merge_schema=True).columns) == ["a", "b"]
 
 
+def test_releases_that_pandas_wrote_can_be_read_and_appended(spark, tmp_path):
+    """pandas stores timestamps in nanoseconds, and gives a column the type that its values happen to have."""
+    moments = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1960, 1, 1), None]
+    first = {"END_DATE": pd.to_datetime(moments).as_unit("ns"), "CHANGE_EMPLOYER": [1, 0, 2], "SUPPORT_H1B": None}
+    pd.DataFrame(first).to_parquet(tmp_path / "q3")
+    pd.DataFrame({"END_DATE": ["1/5/2025"], "CHANGE_EMPLOYER": "Y", "SUPPORT_H1B": "Yes"}).to_parquet(tmp_path / "q4")
+    assert_rows(scan_parquet(spark, f"{tmp_path}/q3").select("end_date"), [(moment,) for moment in moments])
+    assert_rows(
+        read_releases(spark, [f"{tmp_path}/q3", f"{tmp_path}/q4"]),
+        [*zip(moments, "102", [None] * 3, strict=True), (datetime(2025, 1, 5), "Y", "Yes")],
+    )
+
+
 def test_commits_append_once_per_label_and_can_add_columns(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     assert table.commit(frame(spark, [("a", 1)], PAIRS), "Q3 2025/a-b")

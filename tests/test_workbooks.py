@@ -128,6 +128,12 @@ def test_a_second_load_replaces_the_first(spark, tmp_path):
     assert all(name.endswith(".snappy.parquet") for name in stored.inputFiles())
 
 
+def test_a_single_workbook_can_be_named_in_place_of_a_folder(spark, tmp_path):
+    for name in ("a.xlsx", "b.xlsx"):
+        (tmp_path / name).write_bytes(cases_workbook("A"))
+    assert_rows(workbook_files(spark, f"{tmp_path}/a.xlsx").select("path"), [("a.xlsx",)])
+
+
 def test_modification_times_are_in_utc(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(cases_workbook("A"))
     os.utime(tmp_path / "a.xlsx", (0, NOON.replace(tzinfo=UTC).timestamp()))

@@ -55,6 +55,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running at this interval, such as '1 minute'; by default stop when done"},
     "--like": {"help": "a release with the arriving files' schema; by default the files at hand tell it"},
     "--output": {"help": "write the whole result here; by default show its first rows"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     "--format": {"choices": EXPORT_FORMATS, "default": "parquet"},
     "--identities": {"help": "a table that `resolve` wrote, to give all spellings of an employer one name"},
     "--months": {"type": int, "default": 12, "help": "how far ahead to forecast"},
@@ -285,7 +286,7 @@ def _queries(args):
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
-@_command("query", "data_dir", "--output", "--format")
+@_command("query", "data_dir", "--rows", "--output", "--format")
 def _query(args):
     """Run a ready-made query."""
     catalog = query_catalog()
@@ -295,7 +296,7 @@ def _query(args):
     if args.output:
         export_table(result, args.output, args.format)
     else:
-        preview(result, 20).show(truncate=40)
+        preview(result, args.rows, result.columns).show(args.rows, truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

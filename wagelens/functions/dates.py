@@ -20,6 +20,11 @@ def parse_date(text: Column | str) -> Column:
     return F.coalesce(iso.try_cast("timestamp_ntz"), us.try_cast("timestamp_ntz"))
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The timestamp without zone that lies this many microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
 def month_start(moment: Column | str) -> Column:
     """The first day of the calendar month. Group by this and format afterwards; it is the cheaper key."""
     return F.trunc(moment, "month")

@@ -6,9 +6,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, IntegralType, LongType, NumericType, TimestampNTZType, TimestampType
 
-from wagelens.functions.dates import parse_date
+from wagelens.functions.dates import from_epoch_micros, parse_date
 from wagelens.functions.numbers import lenient_number
 from wagelens.functions.text import WHITE_SPACE
 from wagelens.layout import DATE_COLUMNS, STANDARD_COLUMNS
@@ -84,10 +84,12 @@ def _has_type(df: DataFrame, name: str, *types: type) -> bool:
 
 
 def as_timestamp(df: DataFrame, name: str) -> Column:
-    """The column as a timestamp without zone, parsed if it is text; null if it is absent."""
+    """The column as a timestamp without zone, from text or from nanoseconds if need be; null if it is absent."""
     column = column_or_null(df, name)
     if _has_type(df, name, TimestampNTZType, TimestampType, DateType):
         return column.cast("timestamp_ntz")
+    if _has_type(df, name, LongType):
+        return from_epoch_micros(F.call_function("div", column, F.lit(1000)))
     return parse_date(column.cast("string"))
 
 
@@ -121,5 +123,16 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def union_releases(releases: Iterable[DataFrame]) -> DataFrame:
-    """Append releases, repeats included, whatever the case and order of their columns and their date types."""
-    return standard_order(union_all(coerce_dates(lowercase_columns(release)) for release in releases))
+    """Append releases, repeats included, whatever the case, order and types of their columns.
+
+    Dates are typed. Any other column whose type differs between the releases becomes text.
+    """
+    typed = [coerce_dates(lowercase_columns(release)) for release in releases]
+    types_per_name = Counter(name for name, _ in {column for release in typed for column in release.dtypes})
+    if mixed := [name for name, types in types_per_name.items() if types > 1]:
+        typed = [_as_text(release, present_columns(release, mixed)) for release in typed]
+    return standard_order(union_all(typed))
+
+
+def _as_text(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    return df.withColumns({name: named(name).cast("string") for name in names})

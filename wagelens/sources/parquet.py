@@ -4,13 +4,18 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.operators.columns import lowercase_columns, standardize_columns, union_releases
+from wagelens.layout import DATE_COLUMNS
+from wagelens.operators.columns import coerce_dates, lowercase_columns, standardize_columns, union_releases
 from wagelens.sources.files import Folder
 
 
 def scan_parquet(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """Read a table with its column names in lower case. ``merge_schema`` is for files of several layouts."""
-    return lowercase_columns(spark.read.parquet(path, mergeSchema=merge_schema))
+    """Read a table with its column names in lower case. ``merge_schema`` is for files of several layouts.
+
+    Dates that are stored in nanoseconds, which Spark can read only as integers, become timestamps again.
+    """
+    table = lowercase_columns(spark.read.parquet(path, mergeSchema=merge_schema))
+    return coerce_dates(table, (name for name, kind in table.dtypes if name in DATE_COLUMNS and kind == "bigint"))
 
 
 def read_releases(spark: SparkSession, paths: Iterable[str]) -> DataFrame:

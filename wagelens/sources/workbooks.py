@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wagelens.functions.dates import from_epoch_micros
 from wagelens.functions.text import WHITE_SPACE
 from wagelens.layout import STANDARD_COLUMNS
 from wagelens.operators.columns import LayoutError, union_all
@@ -79,16 +80,16 @@ _RECORDS_PER_BATCH = 2048
 
 
 def _relative_path(spark: SparkSession, folder: str, address: str) -> Column:
-    """The part of a percent-encoded file address that lies below the folder."""
+    """The part of a percent-encoded file address that lies below the folder, and at least the file's name."""
     depth = Folder(spark, folder).depth()
-    below = F.regexp_replace(address, rf"^[^:]+:(//[^/]*)?/([^/]+/){{{depth}}}", "")
+    below = F.regexp_replace(address, rf"^[^:]+:(//[^/]*)?/([^/]+/){{0,{depth}}}", "")
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
 def _as_files(found: DataFrame, folder: str) -> DataFrame:
-    in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
+    in_utc = from_epoch_micros(F.unix_micros("modificationTime"))
     path = _relative_path(found.sparkSession, folder, "_metadata.file_path")
-    return found.select(path, F.expr(in_utc).alias("modified_at"), "content")
+    return found.select(path, in_utc.alias("modified_at"), "content")
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A table as XLSX workbooks, for people who work in a spreadsheet. Every task writes its own rows."""
 
+import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
@@ -50,6 +51,9 @@ _FIXED_PARTS = {
 # Characters that XML cannot carry, and an underscore that would read as the start of such an escape.
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
 
+# A sheet is closed at this size, well below the 2 GiB that a plain ZIP entry can hold.
+_MAX_SHEET_BYTES = 1 << 30
+
 # Spreadsheets count days from the first of these, and count them right from the second.
 _DAY_ZERO, _FIRST_DAY = datetime(1899, 12, 30), datetime(1900, 3, 1)
 
@@ -57,7 +61,7 @@ _DAY_ZERO, _FIRST_DAY = datetime(1899, 12, 30), datetime(1900, 3, 1)
 def export_xlsx(df: DataFrame, path: str, rows_per_file: int = MAX_SHEET_ROWS - 1) -> int:
     """Write a table into a new folder, under an upper-case header, and return the number of rows.
 
-    Timestamps become date cells and all else text. Tasks write through Arrow's file systems.
+    Timestamps and numbers become cells of their kind, and all else text. Tasks write through Arrow's file systems.
     """
     folder = Folder(df.sparkSession, path)
     if folder.names():
@@ -71,7 +75,7 @@ def export_xlsx(df: DataFrame, path: str, rows_per_file: int = MAX_SHEET_ROWS -
 
 def _write_partition(address: str, rows_per_file: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A file gets its name only when it is whole, and a second attempt of the task takes the same names."""
-    system, folder = FileSystem.from_uri(address)
+    system, folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
     system.create_dir(folder)
     task = TaskContext.get()
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -86,22 +90,31 @@ def _write_partition(address: str, rows_per_file: int, batches: Iterable[pa.Reco
 
 
 def _write_workbook(file: BinaryIO, header: Sequence[str], rows: Iterable[Iterable]) -> int:
+    """Write at least one of the rows, and return how many. Those that do not fit stay in the iterator."""
     with ZipFile(file, "w", ZIP_DEFLATED) as package:
         for name, xml in _FIXED_PARTS.items():
             package.writestr(name, xml)
         with package.open("xl/worksheets/sheet1.xml", "w") as sheet:
             widths = f'<cols><col min="1" max="{len(header)}" width="24" customWidth="1"/></cols>'
-            sheet.write(f"<worksheet {_SHEET_XML}>{widths}<sheetData>".encode())
-            for number, row in enumerate(chain([header], rows), start=1):
-                sheet.write(f'<row r="{number}">{"".join(map(_cell, row))}</row>'.encode())
+            size = sheet.write(f"<worksheet {_SHEET_XML}>{widths}<sheetData>{_row(1, header)}".encode())
+            for number, row in enumerate(rows, start=2):
+                size += sheet.write(_row(number, row).encode())
+                if size > _MAX_SHEET_BYTES:
+                    break
             sheet.write(b"</sheetData></worksheet>")
     return number - 1
 
 
+def _row(number: int, values: Iterable) -> str:
+    return f'<row r="{number}">{"".join(map(_cell, values))}</row>'
+
+
 def _cell(value: object) -> str:
     if value is None:
         return "<c/>"
     if isinstance(value, datetime) and (moment := value.replace(tzinfo=None)) >= _FIRST_DAY:
         return f'<c s="1"><v>{(moment - _DAY_ZERO) / timedelta(days=1)}</v></c>'
+    if type(value) in (int, float) and math.isfinite(value):
+        return f"<c><v>{value}</v></c>"
     text = _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(str(value)))
     return f'<c t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
