@@ -2,7 +2,7 @@
 
 import io
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -63,7 +63,9 @@ class Raw(str):
     """A cell's attributes and content as XML, such as ``t="e"><v>#REF!</v>``."""
 
 
-def workbook(rows: Sequence[Sequence | None], from_1904: bool = False, cut_sheet: bool = False) -> bytes:
+def workbook(
+    rows: Sequence[Sequence | None], from_1904: bool = False, cut_sheet: bool = False, unnumbered: Container[int] = ()
+) -> bytes:
     """An XLSX file whose first listed sheet has these rows and is stored as the second sheet.
 
     Text becomes a shared string, a datetime a date cell, and None a cell or a row that is left out.
@@ -84,7 +86,7 @@ def workbook(rows: Sequence[Sequence | None], from_1904: bool = False, cut_sheet
         return f"{chr(64 + index // 26) if index >= 26 else ''}{chr(65 + index % 26)}{number}"
 
     sheet_rows = "".join(
-        f'<row r="{number}">'
+        ("<row>" if number in unnumbered else f'<row r="{number}">')
         + "".join(f'<c r="{address(i, number)}" {cell(value)}</c>' for i, value in enumerate(row) if value is not None)
         + "</row>"
         for number, row in enumerate(rows, start=1)

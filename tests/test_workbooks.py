@@ -2,9 +2,12 @@
 
 import os
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import EM_SPACE, FILES_SCHEMA, Raw, cases_workbook, frame, workbook
 from tests.plain_reader import read_sheet
@@ -12,7 +15,8 @@ from tests.support import assert_rows
 from wagelens.layout import STANDARD_COLUMNS
 from wagelens.plans.ingest import ingest, rejects_path
 from wagelens.queries import loading, streams
-from wagelens.sources.workbooks import MISSING_MARKERS, audit_headers, read_workbooks, workbook_files
+from wagelens.sources import workbooks, xlsx
+from wagelens.sources.workbooks import MISSING_MARKERS, audit_headers, file_verdicts, read_workbooks, workbook_files
 from wagelens.sources.xlsx import FirstSheet
 
 NOON = datetime(2025, 10, 1, 12)
@@ -67,6 +71,40 @@ def test_only_trailing_empty_rows_are_dropped():
     assert list(sheet.rows()) == [(1, {0: "h"}), (2, {}), (3, {}), (4, {27: "far"})]
 
 
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(
+    rows=st.lists(
+        st.sampled_from([None, [""], [""], ["a"], [None, "<row r="], [Raw('t="e"><v>#N/A</v>')]]), max_size=40
+    ),
+    unnumbered=st.sets(st.integers(1, 40)),
+    pieces=st.integers(2, 9),
+    block_bytes=st.integers(5, 400),
+)
+def test_the_pieces_of_a_sheet_add_up_to_it(rows, unnumbered, pieces, block_bytes):
+    sheet = FirstSheet(workbook(rows, unnumbered=unnumbered))
+    whole = list(sheet.rows())
+    with patch.object(xlsx, "_BLOCK_BYTES", block_bytes):
+        assert [row for piece in range(pieces) for row in sheet.rows(piece, pieces)] == whole
+
+
+def test_a_large_file_is_shared_by_tasks_but_accepted_or_rejected_whole(spark, monkeypatch):
+    cases = [[f"C-{number}"] for number in range(6000)]
+    contents = {
+        "large.xlsx": workbook([["case_number"], *cases, None, ["last", "stray"]]),
+        "spoilt.xlsx": workbook([["case_number", "lost"], *cases, [Raw("><v>no number</v>")]]),
+        "twice.xlsx": workbook([["note", "NOTE"], *cases]),
+        "small.xlsx": cases_workbook("A"),
+    }
+    whole_rows, whole_records = read_workbooks(files(spark, contents))
+    monkeypatch.setattr(workbooks, "MIN_PIECE_BYTES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    rows, records = read_workbooks(files(spark, contents))
+    assert records.filter("path = 'large.xlsx'").first().pieces >= 4
+    assert rows.columns == whole_rows.columns and rows.count() == 6003
+    assert_rows(rows, whole_rows)
+    assert_rows(file_verdicts(records), file_verdicts(whole_records))
+
+
 def test_only_the_exact_markers_are_null(spark):
     near_misses = ["N/A ", "none", "na"]
     rows, _ = read_workbooks(files(spark, {"a.xlsx": cases_workbook(*near_misses, *MISSING_MARKERS)}))
@@ -137,7 +175,7 @@ def test_a_single_workbook_can_be_named_in_place_of_a_folder(spark, tmp_path):
 def test_modification_times_are_in_utc(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(cases_workbook("A"))
     os.utime(tmp_path / "a.xlsx", (0, NOON.replace(tzinfo=UTC).timestamp()))
-    assert_rows(workbook_files(spark, str(tmp_path)).drop("content"), [("a.xlsx", NOON)])
+    assert_rows(workbook_files(spark, str(tmp_path)).select("path", "modified_at"), [("a.xlsx", NOON)])
 
 
 def test_the_sample_workbooks_load_alike_in_a_batch_and_as_a_stream(spark, sample_dir):

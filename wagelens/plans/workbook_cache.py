@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from wagelens.operators.columns import lowercase_columns, standardize_columns, union_all
 from wagelens.operators.joins import broadcast_if_few
-from wagelens.sources.scratch import materialize
 from wagelens.sources.store import StoredTable
-from wagelens.sources.workbooks import decode_workbooks, further_headers, rejected_files, sheet_rows
+from wagelens.sources.workbooks import decode_once, further_headers, rejected_files, sheet_rows
 
 # Up to this many due files are picked by name, which leaves all others unopened.
 MAX_NAMED_FILES = 10_000
@@ -42,7 +41,7 @@ class WorkbookCache:
         """Load the files that have no copy or are strictly newer than it, and return how many were loaded."""
         first_load = not self._copy.labels()
         due = files if first_load else self._due(files, max_named_files)
-        records = materialize(decode_workbooks(due), "workbook-records")
+        records = decode_once(due)
         accepted, rejected = records.selectExpr("count_if(verdict = 'ok')", "count_if(verdict != 'ok')").first()
         label = uuid.uuid4().hex
         if not self._rejected.labels():

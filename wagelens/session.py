@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
+    # For a run on one machine, where every core may hold a large workbook. spark-submit sets its own sizes.
+    "spark.driver.memory": "4g",
     # Adaptive execution sizes partitions, and splits the partition of a hot join key over many tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,14 +1,13 @@
 """Folders of XLSX workbooks as DataFrames.
 
-A table of *files* has ``path``, ``modified_at`` and ``content``. Executors decode it into *records*: one
-per data row, and one per file for its header row, which carries the verdict on the file. A file is
-decoded by one task; the format bounds that work at about a million rows.
+A table of *files* has ``path``, ``modified_at`` and ``content``, and may have ``size``. Executors decode it
+into *records*: one per data row, and one per file for its header row, which carries the verdict on the file.
 """
 
 import pickle
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
 
@@ -74,10 +73,14 @@ _RECORD = pa.schema(
         "further_headers": pa.list_(pa.string()),
         "verdict": pa.string(),
         "reason": pa.string(),
+        "pieces": pa.int64(),
     }
 )
 _RECORDS_PER_BATCH = 2048
 
+# Every piece of a file unpacks the sheet and reads all its shared strings, so more or smaller pieces gain nothing.
+MIN_PIECE_BYTES, _MAX_PIECES = 1 << 20, 16
+
 
 def _relative_path(spark: SparkSession, folder: str, address: str) -> Column:
     """The part of a percent-encoded file address that lies below the folder, and at least the file's name."""
@@ -89,7 +92,7 @@ def _relative_path(spark: SparkSession, folder: str, address: str) -> Column:
 def _as_files(found: DataFrame, folder: str) -> DataFrame:
     in_utc = from_epoch_micros(F.unix_micros("modificationTime"))
     path = _relative_path(found.sparkSession, folder, "_metadata.file_path")
-    return found.select(path, in_utc.alias("modified_at"), "content")
+    return found.select(path, in_utc.alias("modified_at"), F.col("length").alias("size"), "content")
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,18 +116,19 @@ def arriving_workbook_files(spark: SparkSession, folder: str, files_per_batch: i
     return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options), folder)
 
 
-def _sheet_records(content: bytes, with_rows: bool) -> Iterator[dict]:
-    rows = FirstSheet(content).rows()
-    _, first_row = next(rows, (HEADER_ROW, {}))
+def _sheet_records(content: bytes, piece: int, pieces: int, with_rows: bool) -> Iterator[dict]:
+    sheet = FirstSheet(content)
+    rows = sheet.rows(piece, pieces)
+    _, first_row = next(rows if pieces == 1 else sheet.rows(), (HEADER_ROW, {}))
     names = {index: text.strip(WHITE_SPACE).upper() for index, text in sorted(first_row.items()) if text}
-    header = {"sheet_row": HEADER_ROW, "headers": list(names.values())}
+    header = {"sheet_row": HEADER_ROW, "headers": list(names.values()), "verdict": "ok"}
     if repeated := [name for name, uses in Counter(names.values()).items() if uses > 1]:
-        yield header | {"verdict": "header_clash", "reason": f"repeated headers: {', '.join(repeated)}"}
-        return
+        header |= {"verdict": "header_clash", "reason": f"repeated headers: {', '.join(repeated)}"}
+        names, rows = {}, ()
     standard = {index: name for index, name in names.items() if name in STANDARD_HEADERS}
     further = {index: name for index, name in names.items() if name and index not in standard}
     for number, cells in rows:
-        if with_rows:
+        if with_rows and number > HEADER_ROW:
             record = {"sheet_row": number, "further_cells": []}
             for index, text in cells.items():
                 if text in MISSING_MARKERS:
@@ -134,41 +138,80 @@ def _sheet_records(content: bytes, with_rows: bool) -> Iterator[dict]:
                 else:
                     record["further_cells"].append((further.setdefault(index, f"UNNAMED: {index}"), text))
             yield record
-    yield header | {"verdict": "ok", "further_headers": list(further.values())}
+    # Any piece can meet a column without a header, but only the first speaks for the file.
+    yield {"further_headers": list(further.values())} | (header if piece == 0 else {})
 
 
-def _file_records(content: bytes, with_rows: bool) -> Iterable[dict]:
+def _file_records(file: dict, with_rows: bool) -> Iterable[dict]:
     """A file's records. They are held back, compressed, until its end, since damage anywhere rejects it."""
+    origin = {"path": file["path"], "modified_at": file["modified_at"], "pieces": file.get("pieces", 1)}
+    records = _sheet_records(file["content"], file.get("piece", 0), origin["pieces"], with_rows)
     try:
-        chunks = batched(_sheet_records(content, with_rows), _RECORDS_PER_BATCH)
-        held = [zlib.compress(pickle.dumps(chunk), level=1) for chunk in chunks]
+        held = [zlib.compress(pickle.dumps(chunk), level=1) for chunk in batched(records, _RECORDS_PER_BATCH)]
     except MemoryError:
         raise
     except Exception as error:
-        return [{"sheet_row": HEADER_ROW, "verdict": "unreadable", "reason": f"{type(error).__name__}: {error}"}]
-    return (record for chunk in held for record in pickle.loads(zlib.decompress(chunk)))
+        reason = f"{type(error).__name__}: {error}"
+        return [origin | {"sheet_row": HEADER_ROW, "verdict": "unreadable", "reason": reason}]
+    return (origin | record for chunk in held for record in pickle.loads(zlib.decompress(chunk)))
 
 
 def _decode_files(with_rows: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (file for batch in batches for file in batch.to_pylist())
-    records = (record | file for file in files for record in _file_records(file.pop("content"), with_rows))
+    records = (record for batch in batches for file in batch.to_pylist() for record in _file_records(file, with_rows))
     for chunk in batched(records, _RECORDS_PER_BATCH):
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(_RECORD)))
 
 
 def decode_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
-    """Decode files into records. A rejected file gives only its header record, and stops nothing.
+    """Decode files into records, lazily. A rejected file gives only its header record, and stops nothing.
 
     Without rows, files are still read to their end, so the verdicts are the same.
     """
     schema = from_arrow_schema(_RECORD, prefer_timestamp_ntz=True)
-    files = files.select("path", F.col("modified_at").cast("timestamp_ntz"), "content")
+    files = files.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
     return files.mapInArrow(partial(_decode_files, with_rows), schema)
 
 
+def _cut_large_files(files: DataFrame) -> DataFrame:
+    """Give a file that is more than one core's share of all bytes to several tasks, a ``piece`` to each.
+
+    Fewer files than there are cores can be that large, and only those are shuffled.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    size = F.coalesce("size", F.lit(0)) if "size" in files.columns else F.length("content")
+    total, largest = files.agg(F.sum(size), F.max(size)).first()
+    share = max((total or 0) / cores, MIN_PIECE_BYTES)
+    if not largest or largest <= share:
+        return files
+    large = (
+        files.filter(size > share)
+        .withColumn("pieces", F.least(F.ceil(size / share), F.lit(_MAX_PIECES)))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .repartitionById(2 * cores, F.pmod(F.hash("path") + F.col("piece"), F.lit(2 * cores)).cast("int"))
+    )
+    return large.unionByName(files.filter(size <= share).withColumns({"pieces": F.lit(1), "piece": F.lit(0)}))
+
+
+def _reject_whole_files(records: DataFrame) -> DataFrame:
+    """Leave only one verdict, and no rows, of a file in which some piece has met damage."""
+    damaged = records.filter("pieces > 1 AND verdict = 'unreadable'").dropDuplicates(["path"])
+    paths = [row.path for row in damaged.select("path").collect()]
+    return records.filter(~F.col("path").isin(paths)).union(damaged) if paths else records
+
+
+def decode_once(
+    files: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None, with_rows: bool = True
+) -> DataFrame:
+    """Decode files, the large ones on several cores, and store the records, or ``keep`` them in another way."""
+    pieces = _cut_large_files(files)
+    decoded = decode_workbooks(pieces, with_rows)
+    records = keep(decoded) if keep else materialize(decoded, "workbook-records")
+    return records if pieces is files else _reject_whole_files(records)
+
+
 def file_verdicts(records: DataFrame) -> DataFrame:
     """One row per file, with the ``verdict`` ok, unreadable or header_clash."""
-    about_file = ("path", "modified_at", "verdict", "reason", "headers", "further_headers")
+    about_file = ("path", "modified_at", "verdict", "reason", "headers")
     return records.filter(F.col("sheet_row") == HEADER_ROW).select(*about_file)
 
 
@@ -179,7 +222,7 @@ def rejected_files(records: DataFrame) -> DataFrame:
 
 def further_headers(records: DataFrame) -> list[str]:
     """The headers of accepted files beyond the standard ones. They become columns, so this runs a job."""
-    headers = file_verdicts(records).select(F.explode("further_headers").alias("header")).distinct()
+    headers = records.select(F.explode("further_headers").alias("header")).distinct()
     found = headers.orderBy("header").take(MAX_FURTHER_COLUMNS + 1)
     if len(found) > MAX_FURTHER_COLUMNS:
         raise LayoutError(f"the workbooks have more than {MAX_FURTHER_COLUMNS} further columns")
@@ -201,14 +244,14 @@ def sheet_rows(records: DataFrame, further: Sequence[str] = ()) -> DataFrame:
 
 def read_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode files once, and return their rows, with all cells as text, and their records."""
-    records = materialize(decode_workbooks(files), "workbook-records")
+    records = decode_once(files)
     return sheet_rows(records, further_headers(records)), records
 
 
 def audit_headers(files: DataFrame) -> DataFrame:
     """Per file: its verdict, its headers, and which standard columns it lacks and which others it has."""
     standard = F.lit(STANDARD_HEADERS)
-    return file_verdicts(decode_workbooks(files)).select(
+    return file_verdicts(decode_once(files, with_rows=False)).select(
         "path",
         "verdict",
         "headers",

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import cache
 from string import digits
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, XMLPullParser, fromstring
 from zipfile import ZipFile
 
 MAX_SHEET_ROWS = 1_048_576
@@ -21,6 +21,10 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 # How the standard writes a character that XML cannot carry.
 _ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2}|FFF[EF])_")
 
+# The start of a row that states its number. A sheet can be cut there.
+_NUMBERED_ROW = re.compile(rb"<(?:\w+:)?row\s(?:[^<>]*\s)?r=")
+
+_BLOCK_BYTES = 16_384
 _DAY_SECONDS = 86_400
 
 
@@ -35,28 +39,27 @@ class FirstSheet:
         sheet = book.find("{*}sheets/{*}sheet")
         self._sheet_part = next(links[link] for name, link in sheet.items() if name.endswith("}id"))
         self._from_1904 = any(tag.get("date1904") in ("1", "true") for tag in book.iterfind("{*}workbookPr"))
-        self._strings = [self._rich_text(item) for item in self._elements(links.get("sharedStrings"), "si")]
+        items = self._elements(links["sharedStrings"], "si") if "sharedStrings" in links else ()
+        self._strings = [self._rich_text(item) for _, item in items]
         self._date_styles = self._find_date_styles(links["styles"]) if "styles" in links else set()
+        self._column_index = cache(_column_index)
 
-    def rows(self) -> Iterator[tuple[int, dict[int, str | None]]]:
+    def rows(self, piece: int = 0, pieces: int = 1) -> Iterator[tuple[int, dict[int, str | None]]]:
         """Yield each row's number and its filled cells by zero-based column; an error cell is None.
 
-        Empty rows are yielded only if a filled row comes after them.
+        Empty rows are yielded only if a filled row comes after them. A sheet that is read in ``pieces``
+        gives each row once: an empty row comes with the piece that has the last filled row before it.
         """
-        number = last_filled = 0
-        column_index = cache(_column_index)
-        for row in self._elements(self._sheet_part, "row"):
+        number, last_filled = 0, None if piece else 0
+        for owner, row in self._elements(self._sheet_part, "row", piece, pieces):
             previous, number = number, int(row.get("r", number + 1))
             if not previous < number <= MAX_SHEET_ROWS:
                 raise ValueError(f"row {number} cannot follow row {previous}")
-            cells, column = {}, -1
-            for cell in row.findall(self._ns + "c"):
-                letters = cell.get("r", "").rstrip(digits)
-                column = column_index(letters) if letters else column + 1
-                if (text := self._text(cell)) != "":
-                    cells[column] = text
-            if cells:
-                yield from ((gap, {}) for gap in range(last_filled + 1, number))
+            if owner >= piece and (cells := self._cells(row)):
+                if last_filled is not None:
+                    yield from ((gap, {}) for gap in range(last_filled + 1, number))
+                if owner > piece:
+                    return
                 yield number, cells
                 last_filled = number
 
@@ -69,16 +72,31 @@ class FirstSheet:
             links[link.get("Id")] = links[posixpath.basename(link.get("Type"))] = target
         return links
 
-    def _elements(self, part: str | None, name: str) -> Iterator[Element]:
-        """Stream a part's elements of one kind, so that a large sheet is never unpacked whole."""
-        if part is None:
-            return
-        tag = self._ns + name
+    def _blocks(self, part: str, pieces: int) -> Iterator[tuple[int | None, bytes]]:
+        """A part's XML, block by block, with the piece that owns each; None for all before a numbered row."""
+        size, owner = self._package.getinfo(part).file_size, None
         with self._package.open(part) as xml:
-            for _, element in iterparse(xml):
+            while block := xml.read(_BLOCK_BYTES):
+                next_owner = (xml.tell() - len(block)) * pieces // size
+                if pieces > 1 and next_owner != owner and (row := _NUMBERED_ROW.search(block)):
+                    yield owner, block[: row.start()]
+                    owner, block = next_owner, block[row.start() :]
+                yield owner, block
+
+    def _elements(self, part: str, name: str, piece: int = 0, pieces: int = 1) -> Iterator[tuple[int, Element]]:
+        """Stream a part's elements of one kind, with their owners. Earlier pieces are unpacked but not parsed."""
+        parser, tag, skipped = XMLPullParser(), self._ns + name, False
+        for owner, block in self._blocks(part, pieces):
+            if skipped := owner is not None and owner < piece:
+                continue
+            parser.feed(block)
+            parser.flush()
+            for _, element in parser.read_events():
                 if element.tag == tag:
-                    yield element
+                    yield owner or 0, element
                     element.clear()
+        if not skipped:
+            parser.close()
 
     def _find_date_styles(self, part: str) -> set[str]:
         styles = fromstring(self._package.read(part))
@@ -95,6 +113,15 @@ class FirstSheet:
             text += run.findtext(self._ns + "t", "")
         return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
+    def _cells(self, row: Element) -> dict[int, str | None]:
+        cells, column = {}, -1
+        for cell in row.findall(self._ns + "c"):
+            letters = cell.get("r", "").rstrip(digits)
+            column = self._column_index(letters) if letters else column + 1
+            if (text := self._text(cell)) != "":
+                cells[column] = text
+        return cells
+
     def _text(self, cell: Element) -> str | None:
         kind, stored = cell.get("t"), cell.findtext(self._ns + "v", "")
         if kind == "inlineStr":

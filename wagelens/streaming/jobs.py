@@ -5,6 +5,9 @@ published again years on, so no job sets a watermark: nothing is dropped for its
 that of the batch job over the same rows.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +26,20 @@ from wagelens.plans.sections import prepare
 from wagelens.session import spread
 from wagelens.settings import DEFAULTS, Settings
 from wagelens.sources.store import StoredTable
-from wagelens.sources.workbooks import decode_workbooks, further_headers, rejected_files, sheet_rows
+from wagelens.sources.workbooks import decode_once, decode_workbooks, further_headers, rejected_files, sheet_rows
 from wagelens.streaming.sinks import appending, committing, run
 from wagelens.streaming.state import first_arrivals
 
 
+@contextmanager
+def _cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors' disks for a while. What an executor takes with it is computed again."""
+    try:
+        yield df.persist(StorageLevel.DISK_ONLY)
+    finally:
+        df.unpersist()
+
+
 def ingest_arriving_workbooks(files: DataFrame, output: str, *, every: str | None = None) -> DataFrame:
     """Append the rows of arriving workbooks to ``filings``, and list the others in ``rejected``."""
     filings = StoredTable(files.sparkSession, f"{output}/filings")
@@ -37,12 +49,10 @@ def ingest_arriving_workbooks(files: DataFrame, output: str, *, every: str | Non
         return standardize_columns(coerce_dates(sheet_rows(records, further).drop("modified_at")))
 
     def load(batch: DataFrame, number: int) -> None:
-        records = decode_workbooks(spread(batch)).persist(StorageLevel.DISK_ONLY)
-        try:
+        with ExitStack() as batch_end:
+            records = decode_once(spread(batch), lambda decoded: batch_end.enter_context(_cached(decoded)))
             rejected.commit(rejected_files(records), f"batch-{number}")
             filings.commit(typed_rows(records, further_headers(records)), f"batch-{number}")
-        finally:
-            records.unpersist()
 
     run(files.writeStream.option("checkpointLocation", f"{filings.path}_checkpoint").foreachBatch(load), every=every)
     return lowercase_columns(filings.read(if_empty=typed_rows(decode_workbooks(files), []).schema))
