@@ -76,7 +76,7 @@ def test_options_are_laid_over_the_settings_file(spark, tmp_path, release):
         (["convert"], "release", ""),
         (["validate"], "release", "passed"),
         (["clean"], "release", ""),
-        (["cohorts"], "release", "filings"),
+        (["cohorts"], "release", "cohorts"),
         (["report"], "release", "cohort_totals"),
         (["forecast"], "release", "forecast"),
         (["archive"], "release", "source_table=q3"),

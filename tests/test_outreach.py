@@ -13,7 +13,7 @@ from wagelens.queries import loading, outreach
 from wagelens.queries.tables import table
 from wagelens.settings import CONTACT_COLUMNS, ContactRules, Settings, TitleRules
 from wagelens.sources.exports import read_csv_export
-from wagelens.sources.workbooks import MISSING_MARKERS
+from wagelens.sources.sheet_records import MISSING_MARKERS
 
 
 @pytest.fixture

@@ -5,12 +5,20 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.builders import filings, frame
+from tests.builders import FILES_SCHEMA, cases_workbook, filings, frame
 from tests.support import assert_rows, stop_before_commit, stored_files
 from wagelens.operators.columns import LayoutError
 from wagelens.plans.ingest import convert_release
-from wagelens.plans.releases import MergedFilings, archive_release, cut_cohorts, read_archive, validate_release
+from wagelens.plans.releases import (
+    MergedFilings,
+    archive_release,
+    cut_cohorts,
+    open_release,
+    read_archive,
+    validate_release,
+)
 from wagelens.plans.running_figures import CaseSketches, MonthlyFigures
+from wagelens.plans.workbook_cache import WorkbookCache
 from wagelens.queries.tables import table
 from wagelens.settings import Settings
 
@@ -84,6 +92,24 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, tmp_path, stopped_at):
     assert_rows(merged.merges(), [("old", 2, 0), ("new", 1, 1)])
 
 
+def test_what_the_jobs_keep_can_be_opened_as_a_release(spark, tmp_path, sample_dir):
+    old = frame(spark, [("A",)], "case_number string")
+    new = frame(spark, [("A", "NY")], "case_number string, state string")
+    for name, release in (("old", old), ("revised", new)):
+        archive_release(release, name, f"{tmp_path}/archive")
+        MergedFilings(spark, f"{tmp_path}/merged").merge(release, name)
+    for modified_at, case in ((FEBRUARY, "A"), (MARCH, "B")):
+        delivery = frame(spark, [("q3.xlsx", modified_at, cases_workbook(case))], FILES_SCHEMA)
+        WorkbookCache(spark, f"{tmp_path}/cache").refresh(delivery)
+
+    assert_rows(open_release(spark, f"{tmp_path}/archive").select("state"), [(None,), ("NY",)])
+    assert_rows(open_release(spark, f"{tmp_path}/cache").select("case_number"), [("B",)])
+    for path in ("merged", "merged/filings"):
+        (row,) = open_release(spark, f"{tmp_path}/{path}").collect()
+        assert row.asDict() == {"case_number": "A", "state": "NY", "source_table": "revised"}
+    assert open_release(spark, f"{sample_dir}/filings.parquet").schema == table(spark, sample_dir, "filings").schema
+
+
 @pytest.mark.parametrize("stopped_at", ["facts", "figures"])
 def test_monthly_figures_redo_only_the_months_of_a_release(spark, tmp_path, stopped_at):
     first = filings(spark, {}, {"decision_date": FEBRUARY})

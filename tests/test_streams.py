@@ -13,7 +13,7 @@ from tests.builders import cases_workbook, filings, workbook
 from tests.support import assert_rows, stop_before_commit
 from wagelens.settings import ContactRules, Settings
 from wagelens.sources.store import StoredTable
-from wagelens.sources.workbooks import arriving_workbook_files
+from wagelens.sources.workbook_files import arriving_workbook_files
 from wagelens.streaming import jobs
 from wagelens.streaming.feeds import arriving_parquet, replay
 from wagelens.streaming.sinks import run
@@ -92,6 +92,12 @@ def test_a_contact_is_exported_once_if_its_batch_runs_twice(land, output, stored
     assert_rows(contacts.select("employer_name"), [("Alder Labs",), ("Birch Works",)])
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, land, output):
+    StoredTable(spark, f"{output}/case_status").commit(filings(spark, {}), "batch-0")
+    with pytest.raises(FileNotFoundError, match="cannot be continued"):
+        jobs.track_case_status(land({}), output)
+
+
 def test_first_arrivals_come_in_the_first_batch_that_has_them(land, tmp_path):
     for cases in ("ABB", "BC", "A"):
         stream = land(*({"case_number": case} for case in cases))

@@ -8,7 +8,7 @@ import pytest
 from tests.builders import FILES_SCHEMA, cases_workbook, frame, workbook
 from tests.support import assert_rows, stop_before_commit, stored_files
 from wagelens.plans.workbook_cache import WorkbookCache
-from wagelens.sources.workbooks import workbook_files
+from wagelens.sources.workbook_files import workbook_files
 
 EARLIER, LOADED, LATER = (datetime(2025, 3, 9, hour, 30) for hour in (1, 2, 3))
 

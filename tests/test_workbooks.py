@@ -16,7 +16,9 @@ from wagelens.layout import STANDARD_COLUMNS
 from wagelens.plans.ingest import ingest, rejects_path
 from wagelens.queries import loading, streams
 from wagelens.sources import workbooks, xlsx
-from wagelens.sources.workbooks import MISSING_MARKERS, audit_headers, file_verdicts, read_workbooks, workbook_files
+from wagelens.sources.sheet_records import MISSING_MARKERS
+from wagelens.sources.workbook_files import workbook_files
+from wagelens.sources.workbooks import audit_headers, file_verdicts, read_workbooks
 from wagelens.sources.xlsx import FirstSheet
 
 NOON = datetime(2025, 10, 1, 12)

@@ -21,7 +21,7 @@ from wagelens.operators.ranking import preview
 from wagelens.plans.ingest import convert_release, ingest
 from wagelens.plans.modelling import score_release
 from wagelens.plans.outreach import export_contact_list, export_from_workbooks, export_saved_searches
-from wagelens.plans.releases import MergedFilings, archive_release, cut_cohorts, validate_release
+from wagelens.plans.releases import MergedFilings, archive_release, cut_cohorts, open_release, validate_release
 from wagelens.plans.report import write_report
 from wagelens.plans.running_figures import CaseSketches, MonthlyFigures
 from wagelens.plans.sections import prepare
@@ -30,8 +30,9 @@ from wagelens.session import get_session
 from wagelens.settings import DEFAULTS, Settings, load_settings
 from wagelens.sources.exports import EXPORT_FORMATS, export_table
 from wagelens.sources.files import Folder
-from wagelens.sources.parquet import read_releases, scan_parquet, write_parquet, write_release
-from wagelens.sources.workbooks import arriving_workbook_files, audit_headers, workbook_files
+from wagelens.sources.parquet import scan_parquet, write_parquet, write_release
+from wagelens.sources.workbook_files import arriving_workbook_files, workbook_files
+from wagelens.sources.workbooks import audit_headers
 from wagelens.streaming import jobs
 from wagelens.streaming.feeds import arriving_parquet
 
@@ -41,8 +42,8 @@ _STREAMS = ("workbooks", "clean", "contacts", "monthly-cases", "case-status", "w
 _SWITCH = {"action": argparse.BooleanOptionalAction}
 _ARGUMENTS = {
     "workbooks": {"help": "a folder of XLSX files"},
-    "release": {"help": "a Parquet release"},
-    "releases": {"nargs": "+", "metavar": "release", "help": "Parquet releases"},
+    "release": {"help": "a Parquet table, or the output folder of refresh, archive or merge"},
+    "releases": {"nargs": "+", "metavar": "release", "help": "Parquet tables, or outputs of refresh, archive or merge"},
     "searches": {"help": "a Parquet table of saved searches"},
     "output": {"help": "the folder to write to"},
     "model": {"choices": _MODELS},
@@ -95,12 +96,20 @@ def _settings(args: argparse.Namespace) -> Settings:
     return replace(given(settings), titles=given(settings.titles), contacts=given(settings.contacts))
 
 
+def _release(path: str) -> DataFrame:
+    return open_release(get_session(), path)
+
+
+def _releases(args: argparse.Namespace) -> DataFrame:
+    return union_releases(map(_release, args.releases))
+
+
 def _release_name(path: str) -> str:
     return PurePosixPath(path).name.removesuffix(".parquet")
 
 
 def _named_release(args: argparse.Namespace) -> tuple[DataFrame, str]:
-    return scan_parquet(get_session(), args.release), args.name or _release_name(args.release)
+    return _release(args.release), args.name or _release_name(args.release)
 
 
 def _with_identities(filings: DataFrame, args: argparse.Namespace) -> DataFrame:
@@ -150,32 +159,32 @@ def _refresh(args):
 @_command("release", "output")
 def _convert(args):
     """Type the dates of an all-text release."""
-    convert_release(scan_parquet(get_session(), args.release), args.output)
+    convert_release(_release(args.release), args.output)
 
 
 @_command("release", "output")
 def _validate(args):
     """Split a release into passing and quarantined rows."""
-    validate_release(scan_parquet(get_session(), args.release), args.output)
+    validate_release(_release(args.release), args.output)
 
 
 @_command("releases", "output", "--settings")
 def _clean(args):
     """Append releases, add annual wages and drop outliers."""
-    write_release(clean(read_releases(get_session(), args.releases), _settings(args).cleaning), args.output)
+    write_release(clean(_releases(args), _settings(args).cleaning), args.output)
 
 
 @_command("releases", "output", *_RULES)
 def _cohorts(args):
     """List the cleaned filings under each cohort that they are in."""
-    rows = cut_cohorts([read_releases(get_session(), args.releases)], args.output, _settings(args))
-    write_release(rows, f"{args.output}/filings")
+    rows = cut_cohorts([_releases(args)], args.output, _settings(args))
+    write_release(rows, f"{args.output}/cohorts")
 
 
 @_command("releases", "output", "--identities", *_LIST_RULES)
 def _contacts(args):
     """Export the outreach list from releases."""
-    filings = _with_identities(read_releases(get_session(), args.releases), args)
+    filings = _with_identities(_releases(args), args)
     export_contact_list(filings, args.output, _settings(args))
 
 
@@ -188,8 +197,7 @@ def _outreach(args):
 @_command("release", "searches", "output")
 def _searches(args):
     """Export the lists of many saved searches."""
-    spark = get_session()
-    export_saved_searches(scan_parquet(spark, args.release), scan_parquet(spark, args.searches), args.output)
+    export_saved_searches(_release(args.release), scan_parquet(get_session(), args.searches), args.output)
 
 
 @_command("releases", "output", "--identities", *_RULES)
@@ -198,20 +206,20 @@ def _report(args):
     paths = {_release_name(path): path for path in args.releases}
     if len(paths) < len(args.releases):
         raise ValueError("releases must have different names")
-    releases = {name: _with_identities(scan_parquet(get_session(), path), args) for name, path in paths.items()}
+    releases = {name: _with_identities(_release(path), args) for name, path in paths.items()}
     write_report(releases, args.output, _settings(args))
 
 
 @_command("releases", "output")
 def _resolve(args):
     """Give every spelling of an employer one identity."""
-    write_parquet(resolve_employers(read_releases(get_session(), args.releases)), args.output)
+    write_parquet(resolve_employers(_releases(args)), args.output)
 
 
 @_command("releases", "output", "--months", *_RULES)
 def _forecast(args):
     """Forecast each cohort's cases by state, and test the method on the last known months."""
-    history = monthly_history(prepare([read_releases(get_session(), args.releases)], _settings(args)))
+    history = monthly_history(prepare([_releases(args)], _settings(args)))
     write_parquet(forecast_cases(history, args.months), f"{args.output}/forecast")
     write_parquet(backtest(history), f"{args.output}/backtest").show()
 
@@ -248,13 +256,13 @@ def _sketch(args):
 @_command("model", "release", "model_path")
 def _train(args):
     """Train a model on a release and store it."""
-    _MODELS[args.model].train(scan_parquet(get_session(), args.release), args.model_path)
+    _MODELS[args.model].train(_release(args.release), args.model_path)
 
 
 @_command("model", "release", "model_path", "output")
 def _score(args):
     """Score a release with a stored model."""
-    score_release(_MODELS[args.model], scan_parquet(get_session(), args.release), args.model_path, args.output)
+    score_release(_MODELS[args.model], _release(args.release), args.model_path, args.output)
 
 
 @_command("job", "landing", "output", "--every", "--like", *_RULES, "--states", "--columns", "--transfers-only")

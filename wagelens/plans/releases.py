@@ -13,11 +13,12 @@ from wagelens.operators.joins import complete
 from wagelens.operators.quality import CHECKED_COLUMNS, find_bad_columns
 from wagelens.plans.ingest import convert_release
 from wagelens.plans.sections import prepare
+from wagelens.plans.workbook_cache import WorkbookCache
 from wagelens.session import run_together
 from wagelens.settings import DEFAULTS, Settings
 from wagelens.sources.files import Folder
 from wagelens.sources.parquet import scan_parquet, write_parquet, write_release
-from wagelens.sources.store import StoredTable
+from wagelens.sources.store import MARKERS_FOLDER, StoredTable
 
 _RELEASE_FOLDER = "source_table="
 
@@ -72,6 +73,21 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return releases.selectExpr("source_table", "* EXCEPT (source_table)")
 
 
+def open_release(spark: SparkSession, path: str) -> DataFrame:
+    """The filings at a path: a Parquet table, or the current rows of what one of the jobs keeps there.
+
+    Read as plain Parquet, an archive would lose columns, and a stored table would show replaced rows too.
+    """
+    names = Folder(spark, path).names()
+    if any(name.startswith(_RELEASE_FOLDER) for name in names):
+        return read_archive(spark, path)
+    if "copy" in names:
+        return WorkbookCache(spark, path).rows()
+    if "filings" in names:
+        return open_release(spark, f"{path}/filings")
+    return lowercase_columns(StoredTable(spark, path).read()) if MARKERS_FOLDER in names else scan_parquet(spark, path)
+
+
 class MergedFilings:
     """Filings under ``path`` in which each case has the rows of the last release that published it.
 
@@ -100,7 +116,7 @@ class MergedFilings:
 
     def _count_cases(self, release: DataFrame) -> DataFrame:
         sides = [release.selectExpr("case_number", "true AS is_new")]
-        if self._filings.labels():
+        if self._filings.exists():
             sides.append(self._filings.read().selectExpr("case_number", "false AS is_new"))
         return (
             union_all(sides)

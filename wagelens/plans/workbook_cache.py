@@ -25,6 +25,10 @@ class WorkbookCache:
         self._copy = StoredTable(spark, f"{path}/copy", key=["PATH"], partition_by=["IS_HEADER"])
         self._rejected = StoredTable(spark, f"{path}/rejected")
 
+    def exists(self) -> bool:
+        """Whether a first load has been finished."""
+        return self._copy.exists()
+
     def rows(self) -> DataFrame:
         """The stored rows, each with the ``path`` and ``modified_at`` of its file."""
         return lowercase_columns(self._copy.read()).filter("NOT is_header").drop("is_header")
@@ -39,12 +43,12 @@ class WorkbookCache:
 
     def refresh(self, files: DataFrame, max_named_files: int = MAX_NAMED_FILES) -> int:
         """Load the files that have no copy or are strictly newer than it, and return how many were loaded."""
-        first_load = not self._copy.labels()
+        first_load = not self.exists()
         due = files if first_load else self._due(files, max_named_files)
         records = decode_once(due)
         accepted, rejected = records.selectExpr("count_if(verdict = 'ok')", "count_if(verdict != 'ok')").first()
         label = uuid.uuid4().hex
-        if not self._rejected.labels():
+        if not self._rejected.exists():
             self._rejected.commit(rejected_files(records), label)
         elif rejected:
             unlisted = rejected_files(records).subtract(self.rejected_files())

@@ -18,7 +18,8 @@ from wagelens.queries import sql
 from wagelens.queries.tables import MAIN, NEXT, SAVED_SEARCHES, appended, table, workbooks
 from wagelens.settings import ContactRules, Settings
 from wagelens.sources.scratch import scratch_folder
-from wagelens.sources.workbooks import decode_workbooks, sheet_rows, workbook_files
+from wagelens.sources.workbook_files import workbook_files
+from wagelens.sources.workbooks import read_workbooks
 
 _CONTACT_COLUMNS_SQL = """received_date, job_title, soc_title, total_worker_positions, wage_rate_of_pay_from,
     wage_unit_of_pay, employer_name, employer_address1, employer_poc_last_name, employer_poc_first_name,
@@ -64,8 +65,8 @@ def contact_list_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the default outreach list as XLSX workbooks, and return it as loading them again gives it."""
     output, settings = scratch_folder(spark, "outreach"), Settings(contacts=ContactRules(xlsx=True))
     export_contact_list(table(spark, data_dir, MAIN), output, settings)
-    files = workbook_files(spark, f"{export_path(output, settings)}/{XLSX_FOLDER}")
-    return coerce_dates(sheet_rows(decode_workbooks(files)).select(*settings.contacts.columns))
+    rows, _ = read_workbooks(workbook_files(spark, f"{export_path(output, settings)}/{XLSX_FOLDER}"))
+    return coerce_dates(rows.select(*settings.contacts.columns))
 
 
 def contact_list_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagelens.operators.columns import union_releases
 from wagelens.plans.sections import prepare
 from wagelens.sources.parquet import scan_parquet
-from wagelens.sources.workbooks import workbook_table
+from wagelens.sources.workbook_files import workbook_table
 
 # The release of the fiscal year before, the main release, and the one that completes its fiscal year.
 PRIOR, MAIN, NEXT = ALL_RELEASES = ("filings_prior", "filings", "filings_next")

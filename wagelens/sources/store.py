@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagelens.operators.columns import LayoutError, named
+from wagelens.operators.columns import LayoutError, quoted
 from wagelens.operators.joins import broadcast_if_few, lookup
 from wagelens.sources.files import Folder
 
+MARKERS_FOLDER = "_commits"
+
 # Whether updates have outgrown the table that they apply to is checked after this many of them.
 _UPDATES_BETWEEN_CHECKS = 16
 
@@ -32,7 +34,8 @@ class StoredTable:
 
     By default commits are appended. With a ``key``, a commit's rows replace all earlier rows of the same
     non-null key, and the rows of other keys are not rewritten. With ``snapshots``, they replace the whole
-    table. No folder is ever changed or removed.
+    table. The markers note the key and the schema, so a reader needs only the path. No folder is ever changed
+    or removed.
     """
 
     def __init__(
@@ -46,7 +49,11 @@ class StoredTable:
     ):
         self.spark, self.path = spark, path
         self.key, self.snapshots, self.partition_by = list(key), snapshots, list(partition_by)
-        self._markers = Folder(spark, f"{path}/_commits")
+        self._markers = Folder(spark, f"{path}/{MARKERS_FOLDER}")
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._commits())
 
     def labels(self) -> list[str]:
         """The labels committed so far, oldest first."""
@@ -73,15 +80,15 @@ class StoredTable:
             if if_empty is None:
                 raise FileNotFoundError(f"nothing has been committed to {self.path}")
             return self.spark.createDataFrame([], if_empty).limit(0)
-        schema = self._schema(commits[-1])
+        schema, key = self._layout(commits[-1])
         base, *updates = self._live(commits)
         reader = self.spark.read.schema(StructType(list(schema)).add("commit", "integer"))
         rows = reader.option("basePath", self.path).parquet(*map(self._folder, [base, *updates]))
-        if self.key and updates:
+        if key and updates:
             updated = broadcast_if_few(rows.filter(F.col("commit") > base.number))
-            latest = updated.dropna(subset=self.key).groupBy(*self.key).agg(F.max("commit").alias("latest_commit"))
-            rows = lookup(rows, latest, self.key).filter("commit = coalesce(latest_commit, commit)")
-        return rows.select(*map(named, schema.names)) if self.partition_by else rows.drop("commit", "latest_commit")
+            latest = updated.dropna(subset=key).groupBy(*key).agg(F.max("commit").alias("latest_commit"))
+            rows = lookup(rows, latest, key).filter("commit = coalesce(latest_commit, commit)")
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def compact(self) -> str:
         """Write the current rows as one folder, which any Parquet reader can use, and return its path."""
@@ -94,14 +101,16 @@ class StoredTable:
         return [folder for folder in folders if folder not in live]
 
     def _write(self, rows: DataFrame, earlier: list[_Commit], whole: bool, label: str) -> _Commit:
-        fields = {field.name: field for field in self._schema(earlier[-1])} if earlier else {}
+        schema, key = self._layout(earlier[-1]) if earlier else (StructType(), self.key)
+        fields = {field.name: field for field in schema}
         for field in rows.schema:
             stored, given = fields.setdefault(field.name, field).dataType, field.dataType
             if stored.simpleString() != given.simpleString():
                 raise LayoutError(f"{field.name} is stored as {stored.simpleString()}, not {given.simpleString()}")
         commit = _Commit(max(self._folder_numbers(), default=0) + 1, whole, label)
         rows.write.parquet(self._folder(commit), partitionBy=self.partition_by, compression="snappy")
-        self._markers.publish_text(self._marker(commit), StructType(list(fields.values())).json())
+        layout = {"schema": StructType(list(fields.values())).jsonValue(), "key": key}
+        self._markers.publish_text(self._marker(commit), json.dumps(layout))
         return commit
 
     def _commits(self) -> list[_Commit]:
@@ -117,8 +126,9 @@ class StoredTable:
         start = max((commit.number for commit in commits if commit.whole), default=0)
         return [commit for commit in commits if commit.number >= start]
 
-    def _schema(self, commit: _Commit) -> StructType:
-        return StructType.fromJson(json.loads(self._markers.read_text(self._marker(commit))))
+    def _layout(self, commit: _Commit) -> tuple[StructType, list[str]]:
+        layout = json.loads(self._markers.read_text(self._marker(commit)))
+        return StructType.fromJson(layout["schema"]), layout["key"]
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/commit={commit.number}"

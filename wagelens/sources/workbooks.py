@@ -1,57 +1,20 @@
-"""Folders of XLSX workbooks as DataFrames.
+"""Tables of XLSX files as tables of filings.
 
-A table of *files* has ``path``, ``modified_at`` and ``content``, and may have ``size``. Executors decode it
-into *records*: one per data row, and one per file for its header row, which carries the verdict on the file.
+Executors decode the files of ``workbook_files`` into the records of ``sheet_records``. The records are stored once,
+and give both the data rows and the verdict on each file.
 """
 
-import pickle
-import zlib
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import batched
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagelens.functions.dates import from_epoch_micros
-from wagelens.functions.text import WHITE_SPACE
 from wagelens.layout import STANDARD_COLUMNS
-from wagelens.operators.columns import LayoutError, union_all
-from wagelens.session import ship_with_tasks, spread
-from wagelens.sources.files import Folder
+from wagelens.operators.columns import LayoutError
 from wagelens.sources.scratch import materialize
-from wagelens.sources.xlsx import FirstSheet
-
-ship_with_tasks(__name__, FirstSheet.__module__)
-
-HEADER_ROW = 1
-STANDARD_HEADERS = [name.upper() for name in STANDARD_COLUMNS]
-
-# The texts that stand for a missing value in a cell, as pandas reads spreadsheets.
-MISSING_MARKERS = {
-    "",
-    "N/A",
-    "n/a",
-    "NA",
-    "<NA>",
-    "#N/A",
-    "#NA",
-    "#N/A N/A",
-    "NULL",
-    "null",
-    "None",
-    "NaN",
-    "nan",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-}
+from wagelens.sources.sheet_records import HEADER_ROW, RECORD, STANDARD_HEADERS, decode_files
 
 # As many as one sheet can have. More distinct headers than this mean that the files are no one table.
 MAX_FURTHER_COLUMNS = 16_384
@@ -59,117 +22,18 @@ MAX_FURTHER_COLUMNS = 16_384
 # Names that the loading jobs use for their own columns.
 _RESERVED_NAMES = ("path", "sheet_row", "modified_at", "commit", "is_header")
 
-_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
-_RECORD = pa.schema(
-    {
-        "path": pa.string(),
-        "modified_at": pa.timestamp("us"),
-        "sheet_row": pa.int64(),
-        **dict.fromkeys(STANDARD_HEADERS, pa.string()),
-        "further_cells": pa.map_(pa.string(), pa.string()),
-        "headers": pa.list_(pa.string()),
-        "further_headers": pa.list_(pa.string()),
-        "verdict": pa.string(),
-        "reason": pa.string(),
-        "pieces": pa.int64(),
-    }
-)
-_RECORDS_PER_BATCH = 2048
-
 # Every piece of a file unpacks the sheet and reads all its shared strings, so more or smaller pieces gain nothing.
 MIN_PIECE_BYTES, _MAX_PIECES = 1 << 20, 16
 
 
-def _relative_path(spark: SparkSession, folder: str, address: str) -> Column:
-    """The part of a percent-encoded file address that lies below the folder, and at least the file's name."""
-    depth = Folder(spark, folder).depth()
-    below = F.regexp_replace(address, rf"^[^:]+:(//[^/]*)?/([^/]+/){{0,{depth}}}", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("path")
-
-
-def _as_files(found: DataFrame, folder: str) -> DataFrame:
-    in_utc = from_epoch_micros(F.unix_micros("modificationTime"))
-    path = _relative_path(found.sparkSession, folder, "_metadata.file_path")
-    return found.select(path, in_utc.alias("modified_at"), F.col("length").alias("size"), "content")
-
-
-def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files below a folder, by relative path. A filter on ``path`` keeps other files unopened."""
-    found = spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
-    files = _as_files(found, folder)
-    # Spark lists files of no bytes but does not scan them. They are added, so as to be reported as rejected.
-    listed = spark.createDataFrame(pa.table({"address": pa.array(found.inputFiles(), pa.string())}))
-    empty = listed.select(_relative_path(spark, folder, "address")).join(files, "path", "left_anti")
-    return union_all([files, empty.withColumn("content", F.lit(b""))])
-
-
-def workbook_table(spark: SparkSession, path: str) -> DataFrame:
-    """Files that are kept as the rows of a Parquet table, as is usual for very many small ones."""
-    return spread(spark.read.parquet(path))
-
-
-def arriving_workbook_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The XLSX files below a folder as a stream. Files must arrive whole; those of no bytes are passed over."""
-    options = _FOLDER_OPTIONS | {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options), folder)
-
-
-def _sheet_records(content: bytes, piece: int, pieces: int, with_rows: bool) -> Iterator[dict]:
-    sheet = FirstSheet(content)
-    rows = sheet.rows(piece, pieces)
-    _, first_row = next(rows if pieces == 1 else sheet.rows(), (HEADER_ROW, {}))
-    names = {index: text.strip(WHITE_SPACE).upper() for index, text in sorted(first_row.items()) if text}
-    header = {"sheet_row": HEADER_ROW, "headers": list(names.values()), "verdict": "ok"}
-    if repeated := [name for name, uses in Counter(names.values()).items() if uses > 1]:
-        header |= {"verdict": "header_clash", "reason": f"repeated headers: {', '.join(repeated)}"}
-        names, rows = {}, ()
-    standard = {index: name for index, name in names.items() if name in STANDARD_HEADERS}
-    further = {index: name for index, name in names.items() if name and index not in standard}
-    for number, cells in rows:
-        if with_rows and number > HEADER_ROW:
-            record = {"sheet_row": number, "further_cells": []}
-            for index, text in cells.items():
-                if text in MISSING_MARKERS:
-                    continue
-                if index in standard:
-                    record[standard[index]] = text
-                else:
-                    record["further_cells"].append((further.setdefault(index, f"UNNAMED: {index}"), text))
-            yield record
-    # Any piece can meet a column without a header, but only the first speaks for the file.
-    yield {"further_headers": list(further.values())} | (header if piece == 0 else {})
-
-
-def _file_records(file: dict, with_rows: bool) -> Iterable[dict]:
-    """A file's records. They are held back, compressed, until its end, since damage anywhere rejects it."""
-    origin = {"path": file["path"], "modified_at": file["modified_at"], "pieces": file.get("pieces", 1)}
-    records = _sheet_records(file["content"], file.get("piece", 0), origin["pieces"], with_rows)
-    try:
-        held = [zlib.compress(pickle.dumps(chunk), level=1) for chunk in batched(records, _RECORDS_PER_BATCH)]
-    except MemoryError:
-        raise
-    except Exception as error:
-        reason = f"{type(error).__name__}: {error}"
-        return [origin | {"sheet_row": HEADER_ROW, "verdict": "unreadable", "reason": reason}]
-    return (origin | record for chunk in held for record in pickle.loads(zlib.decompress(chunk)))
-
-
-def _decode_files(with_rows: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (record for batch in batches for file in batch.to_pylist() for record in _file_records(file, with_rows))
-    for chunk in batched(records, _RECORDS_PER_BATCH):
-        yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(_RECORD)))
-
-
 def decode_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     """Decode files into records, lazily. A rejected file gives only its header record, and stops nothing.
 
     Without rows, files are still read to their end, so the verdicts are the same.
     """
-    schema = from_arrow_schema(_RECORD, prefer_timestamp_ntz=True)
+    schema = from_arrow_schema(RECORD, prefer_timestamp_ntz=True)
     files = files.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
-    return files.mapInArrow(partial(_decode_files, with_rows), schema)
+    return files.mapInArrow(partial(decode_files, with_rows), schema)
 
 
 def _cut_large_files(files: DataFrame) -> DataFrame:
@@ -178,7 +42,7 @@ def _cut_large_files(files: DataFrame) -> DataFrame:
     Fewer files than there are cores can be that large, and only those are shuffled.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    size = F.coalesce("size", F.lit(0)) if "size" in files.columns else F.length("content")
+    size = F.col("size") if "size" in files.columns else F.length("content")
     total, largest = files.agg(F.sum(size), F.max(size)).first()
     share = max((total or 0) / cores, MIN_PIECE_BYTES)
     if not largest or largest <= share:

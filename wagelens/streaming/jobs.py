@@ -27,7 +27,7 @@ from wagelens.session import spread
 from wagelens.settings import DEFAULTS, Settings
 from wagelens.sources.store import StoredTable
 from wagelens.sources.workbooks import decode_once, decode_workbooks, further_headers, rejected_files, sheet_rows
-from wagelens.streaming.sinks import appending, committing, run
+from wagelens.streaming.sinks import appending, committing, for_each_batch, run
 from wagelens.streaming.state import first_arrivals
 
 
@@ -48,13 +48,13 @@ def ingest_arriving_workbooks(files: DataFrame, output: str, *, every: str | Non
     def typed_rows(records: DataFrame, further: list[str]) -> DataFrame:
         return standardize_columns(coerce_dates(sheet_rows(records, further).drop("modified_at")))
 
-    def load(batch: DataFrame, number: int) -> None:
+    def load(batch: DataFrame, label: str) -> None:
         with ExitStack() as batch_end:
             records = decode_once(spread(batch), lambda decoded: batch_end.enter_context(_cached(decoded)))
-            rejected.commit(rejected_files(records), f"batch-{number}")
-            filings.commit(typed_rows(records, further_headers(records)), f"batch-{number}")
+            rejected.commit(rejected_files(records), label)
+            filings.commit(typed_rows(records, further_headers(records)), label)
 
-    run(files.writeStream.option("checkpointLocation", f"{filings.path}_checkpoint").foreachBatch(load), every=every)
+    run(for_each_batch(files, filings, load), every=every)
     return lowercase_columns(filings.read(if_empty=typed_rows(decode_workbooks(files), []).schema))
 
 

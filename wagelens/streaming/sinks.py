@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from wagelens.sources.files import Folder
 from wagelens.sources.store import StoredTable
 
 
@@ -13,18 +14,27 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}_checkpoint")
 
 
+def for_each_batch(rows: DataFrame, table: StoredTable, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """Hand each batch of updated rows to ``store``, with the label under which to commit it to the table."""
+    checkpoint = f"{table.path}_checkpoint"
+    if table.exists() and not Folder(table.spark, checkpoint).has("offsets"):
+        # Batches would be numbered from 0 again, and be taken for those that are stored already.
+        raise FileNotFoundError(f"{table.path} cannot be continued without {checkpoint}; choose a new output folder")
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
+
+
 def committing(
     rows: DataFrame, table: StoredTable, changes: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> DataStreamWriter:
-    """Commit each batch of updated rows, or what ``changes`` makes of it, under the batch's number."""
+    """Commit each batch of updated rows, or what ``changes`` makes of it."""
 
-    def commit(batch: DataFrame, number: int) -> None:
-        if not table.commit(changes(batch), f"batch-{number}"):
+    def commit(batch: DataFrame, label: str) -> None:
+        if not table.commit(changes(batch), label):
             # A batch that comes again after a stop is stored already, but must run to rebuild its state.
             batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}_checkpoint")
-    return writer.foreachBatch(commit)
+    return for_each_batch(rows, table, commit)
 
 
 def run(*writers: DataStreamWriter, every: str | None = None) -> None:
