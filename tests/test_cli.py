@@ -74,7 +74,7 @@ def test_options_are_laid_over_the_settings_file(spark, tmp_path, release):
         (["outreach"], "workbooks", "contacts_transfer"),
         (["stream", "workbooks"], "workbooks", "filings"),
         (["convert"], "release", ""),
-        (["validate"], "release", "passed"),
+        (["validate"], "release", "rows/OUTCOME=passed"),
         (["clean"], "release", ""),
         (["cohorts"], "release", "cohorts"),
         (["report"], "release", "cohort_totals"),

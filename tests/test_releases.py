@@ -35,7 +35,9 @@ def test_conversion_stores_standard_names_and_stops_at_a_collision(spark, tmp_pa
 def test_passed_and_quarantined_rows_are_the_release(spark, tmp_path, sample_dir):
     release = table(spark, sample_dir, "filings_prior")
     quarantine = validate_release(release, str(tmp_path))
-    assert_rows(spark.read.parquet(f"{tmp_path}/passed").union(quarantine.drop("bad_columns")), release)
+    passed = spark.read.parquet(f"{tmp_path}/rows/OUTCOME=passed")
+    assert_rows(passed.union(quarantine).drop("bad_columns"), release)
+    assert_rows(spark.read.parquet(f"{tmp_path}/rows/OUTCOME=quarantined"), quarantine)
     named = [name for row in quarantine.collect() for name in row.bad_columns]
     failures = spark.read.parquet(f"{tmp_path}/failures").collect()
     assert len(failures) == 9 and all(row.failures == named.count(row.column_name) for row in failures)

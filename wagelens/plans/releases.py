@@ -14,7 +14,6 @@ from wagelens.operators.quality import CHECKED_COLUMNS, find_bad_columns
 from wagelens.plans.ingest import convert_release
 from wagelens.plans.sections import prepare
 from wagelens.plans.workbook_cache import WorkbookCache
-from wagelens.session import run_together
 from wagelens.settings import DEFAULTS, Settings
 from wagelens.sources.files import Folder
 from wagelens.sources.parquet import scan_parquet, write_parquet, write_release
@@ -24,21 +23,17 @@ _RELEASE_FOLDER = "source_table="
 
 
 def validate_release(release: DataFrame, output: str) -> DataFrame:
-    """Split a raw release into ``passed`` and ``quarantine``, count the ``failures``, and return the quarantine."""
-    checked = find_bad_columns(lowercase_columns(release))
-    passes = F.array_size("bad_columns") == 0
+    """Split a raw release in one pass, count the ``failures`` of each column, and return the quarantine.
 
-    def write_quarantine() -> DataFrame:
-        quarantine = write_release(checked.filter(~passes), f"{output}/quarantine")
-        failures = quarantine.select(F.explode("bad_columns").alias("column_name")).groupBy("column_name").count()
-        per_column = complete(failures, column_name=CHECKED_COLUMNS).fillna(0).withColumnRenamed("count", "failures")
-        write_parquet(per_column, f"{output}/failures")
-        return quarantine
-
-    def write_passed() -> DataFrame:
-        return write_release(checked.filter(passes).drop("bad_columns"), f"{output}/passed")
-
-    return run_together(release.sparkSession, [write_quarantine, write_passed])[0]
+    The two parts are the folders ``rows/OUTCOME=passed`` and ``rows/OUTCOME=quarantined``.
+    """
+    outcome = F.when(F.array_size("bad_columns") == 0, "passed").otherwise("quarantined")
+    checked = find_bad_columns(lowercase_columns(release)).withColumn("outcome", outcome)
+    quarantine = write_release(checked, f"{output}/rows", ["OUTCOME"]).filter("outcome = 'quarantined'").drop("outcome")
+    failures = quarantine.select(F.explode("bad_columns").alias("column_name")).groupBy("column_name").count()
+    per_column = complete(failures, column_name=CHECKED_COLUMNS).fillna(0).withColumnRenamed("count", "failures")
+    write_parquet(per_column, f"{output}/failures")
+    return quarantine
 
 
 def cut_cohorts(releases: Iterable[DataFrame], output: str, settings: Settings = DEFAULTS) -> DataFrame:

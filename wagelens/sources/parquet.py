@@ -1,6 +1,6 @@
 """Parquet tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,13 +23,13 @@ def read_releases(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return union_releases(scan_parquet(spark, path) for path in paths)
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Snappy table in place of any earlier one, and return the stored rows."""
     Folder(df.sparkSession, path).require_replaceable()
-    df.write.parquet(path, mode="overwrite", compression="snappy")
+    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by), compression="snappy")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_release(df: DataFrame, path: str) -> DataFrame:
+def write_release(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """``write_parquet`` for filings, whose column names are stored trimmed and in upper case."""
-    return lowercase_columns(write_parquet(standardize_columns(df), path))
+    return lowercase_columns(write_parquet(standardize_columns(df), path, partition_by))
