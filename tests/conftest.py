@@ -9,12 +9,16 @@ import pytest
 from tests import builders
 from wagelens.session import get_session
 
+# Thousands of tiny jobs gain nothing from the optimizing compiler, or from a heap that grows and shrinks.
+_JVM_OPTIONS = "-Xms3g -Xmn512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
     options = {
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -1,14 +1,13 @@
 """Every query that has an SQL definition returns what that gives: on sample, awkward and empty tables."""
 
 import sys
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql
 from wagelens.cli import query_catalog
 from wagelens.queries import cleaning, streams
-from wagelens.session import run_together
 
 QUERIES = query_catalog()
 
@@ -26,12 +25,24 @@ DEFINITIONS = {name: _beside(name) for name in QUERIES} | {
 }
 
 
-@pytest.mark.parametrize("name", [name for name, definition in DEFINITIONS.items() if definition])
-def test_a_query_matches_its_definition(spark, name, sample_dir, awkward_dir, empty_dir):
-    def compare(data_dir):
-        assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, started side by side, since each alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name, tables):
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), DEFINITIONS[name], folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(8)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-    run_together(spark, [partial(compare, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)])
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name, definition in DEFINITIONS.items() if definition])
+def test_a_query_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", [name for name, definition in DEFINITIONS.items() if not definition])
