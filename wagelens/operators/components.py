@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wagelens.operators.joins import lookup, shuffled
 from wagelens.session import ship_with_tasks
-from wagelens.sources.scratch import materialize
+from wagelens.sources.scratch import WorkingTable
 
 ship_with_tasks(__name__)
 
@@ -34,8 +34,9 @@ def link_by_shared(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame
 def connected_components(links: DataFrame) -> DataFrame:
     """For every linked ``node`` but the smallest of its component, that smallest one as ``root``."""
     links = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").filter("node != other")
+    stored = WorkingTable("links")
     while True:
-        links = materialize(links.distinct().mapInPandas(_shorten_chains, links.schema), "links")
+        links = stored.replace(links.distinct().mapInPandas(_shorten_chains, links.schema))
         if _is_settled(links):
             return links.withColumnRenamed("other", "root").distinct()
         links = _small_star(_large_star(links))
@@ -65,11 +66,16 @@ def _shorten_chains(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Relink the nodes that a task's own links connect to their smallest one. That saves whole passes."""
     for held in batched(batches, _BATCHES_AT_ONCE):
         nodes, ends = np.unique(pd.concat(held).to_numpy(), return_inverse=True)
-        ends, own = ends.reshape(-1, 2), np.arange(len(nodes))
-        root = own.copy()
-        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-        yield pd.DataFrame({"node": nodes, "other": nodes[root]})[root != own]
+        root = local_roots(len(nodes), ends.reshape(-1, 2))
+        yield pd.DataFrame({"node": nodes, "other": nodes[root]})[root != np.arange(len(nodes))]
+
+
+def local_roots(node_count: int, ends: np.ndarray) -> np.ndarray:
+    """For each of a task's nodes, numbered from 0, the smallest node that the pairs in ``ends`` connect it to."""
+    root = np.arange(node_count)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return root

@@ -74,9 +74,18 @@ class Folder:
         if self._system.isFile(self._path) or not all(map(_SPARK_OUTPUT.match, self.names())):
             raise FileExistsError(f"{self._path} holds files that are no earlier output; choose another path")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A folder that is created here, must be new, and is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self._system.exists(self._path):
-            raise FileExistsError(str(self._path))
+            raise FileExistsError(path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -1,31 +1,55 @@
 """Working tables in the cluster's shared checkpoint folder, where losing an executor loses nothing."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.sources.files import Folder
+from wagelens.sources.files import Folder, TemporaryFolder
 from wagelens.sources.parquet import write_parquet
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder or, where none is set, the warehouse, as long as all executors can see that."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).address()
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wagelens-"))
-    return context.getCheckpointDir()
+    return warehouse
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
+    return _new_folder(spark, purpose).address()
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a table once and store it. That cuts its lineage, and tells the planner its true size."""
-    return write_parquet(df, f"{scratch_folder(df.sparkSession, purpose)}/rows")
+    return WorkingTable(purpose).replace(df)
+
+
+class WorkingTable:
+    """The state of a loop. Only its latest version takes up space, however often it is replaced."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store the next version, which may be computed from the current one, and then free the current one."""
+        folder = _new_folder(df.sparkSession, self._purpose)
+        stored = write_parquet(df, f"{folder.address()}/rows")
+        self.close()
+        self._folder = folder
+        return stored
+
+    def close(self) -> None:
+        """Free the current version. Nothing may read it afterwards."""
+        if self._folder:
+            self._folder.remove()
+            self._folder = None
