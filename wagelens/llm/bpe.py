@@ -10,11 +10,13 @@ import json
 import math
 import os
 import pickle
+import re
+import unicodedata
 from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import count
+from itertools import count, groupby
 from pathlib import Path
 
 import ahocorasick
@@ -25,6 +27,7 @@ import regex
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wagelens.llm.chunks import list_array, map_chunks, map_texts
 from wagelens.llm.frames import add_fields
@@ -32,6 +35,9 @@ from wagelens.llm.frames import add_fields
 # The words that byte-level tokenizers cut a text into. No token crosses their ends.
 _WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Unicode has letters only in its first four planes.
+_END_OF_LETTERS = 0x40000
+
 # A worker remembers this many words and this many pairs, and words only up to this length.
 _REMEMBERED = 400_000
 _REMEMBERED_LENGTH = 48
@@ -142,7 +148,7 @@ class Codec:
         self._special = vocabulary.special
         longest_first = sorted(self._special, key=len, reverse=True)
         self._split_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
-        self._find_words = regex.compile(_WORD).findall
+        self._word, self._recent_letter = regex.compile(_WORD), _recent_letter()
         self._bytes = pa.array([*vocabulary.tokens, b""], pa.binary())
         self._lengths = [len(token) for token in vocabulary.tokens]
         self.token_lengths = np.array(self._lengths)
@@ -161,6 +167,13 @@ class Codec:
             self._automaton.add_word(vocabulary.tokens[token].decode("latin-1"), token)
         self._automaton.make_automaton()
 
+    def words(self, text: str) -> list[str]:
+        """Cut a text without special strings into words."""
+        if not text.isascii() and self._recent_letter.search(text):
+            # Whether the library takes such a character for a letter depends on its Unicode version, so it is asked.
+            return [text[start:stop] for _, (start, stop) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+        return self._word.findall(text)
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         packed = []
@@ -168,7 +181,7 @@ class Codec:
             if place % 2:
                 packed.append(array("i", [self._special[part]]).tobytes())
             else:
-                packed.extend(map(self._words.__getitem__, self._find_words(part)))
+                packed.extend(map(self._words.__getitem__, self.words(part)))
         return np.frombuffer(b"".join(packed), np.int32)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -211,6 +224,15 @@ class Codec:
         return False
 
 
+def _recent_letter() -> re.Pattern:
+    """A pattern for the letters and digits that Unicode has added since this Python was released."""
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(_END_OF_LETTERS))))
+    recent = [ord(letter) for letter in letters if unicodedata.category(letter) == "Cn"] + [_END_OF_LETTERS]
+    runs = [list(run) for _, run in groupby(enumerate(recent), lambda entry: entry[1] - entry[0])]
+    ranges = "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in runs)
+    return re.compile(f"[{ranges[0]}-{ranges[-1]}](?<=[{ranges}])")
+
+
 def _require_plain_byte_level(spec: dict) -> None:
     """Refuse a file with any setting under which these ids would differ from the ``tokenizers`` library's."""
     model, cutter = spec["model"], spec["pre_tokenizer"] or {}
