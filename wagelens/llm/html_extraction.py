@@ -97,7 +97,9 @@ class _Pages:
 
     def _densest(self, prose: np.ndarray) -> np.ndarray:
         """The container with the most prose in its own blocks. Bare text and inner containers count for less."""
-        container = self.kinds == Kind.CONTAINER
+        # A table or list that has whole paragraphs in it may well be the layout of the page.
+        layout = np.isin(self.kinds, (Kind.LIST, Kind.ITEM)) & (self.forest.sum_below(self.kinds == Kind.PARAGRAPH) > 0)
+        container = (self.kinds == Kind.CONTAINER) | layout
         scores = np.where(container, 0.0, prose)
         for level in reversed(self.forest.levels):
             passed = np.where(container[level] | (self.kinds[level] == Kind.TEXT), 0.5, 1.0) * scores[level]
