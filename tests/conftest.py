@@ -14,9 +14,10 @@ _JVM_OPTIONS = "-Xms3g -Xmn512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:R
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
     options = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",

@@ -10,7 +10,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagelens.sources.files import Folder
 
@@ -64,6 +66,13 @@ def assert_matches_sql(actual: DataFrame, text: str, data_dir: str | Path) -> No
     assert_rows(got, wanted)
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a counter of the rows that any job takes from it."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    return df.filter(counted()), rows_read
+
+
 def stored_files(folder: Path) -> set[tuple[Path, int]]:
     """Every file below a folder, with the time that it was written."""
     return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}

@@ -6,9 +6,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, LongType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, IntegralType, NumericType, TimestampNTZType, TimestampType
 
-from wagelens.functions.dates import from_epoch_micros, parse_date
+from wagelens.functions.dates import parse_date
 from wagelens.functions.numbers import lenient_number
 from wagelens.functions.text import WHITE_SPACE
 from wagelens.layout import DATE_COLUMNS, STANDARD_COLUMNS
@@ -84,12 +84,10 @@ def _has_type(df: DataFrame, name: str, *types: type) -> bool:
 
 
 def as_timestamp(df: DataFrame, name: str) -> Column:
-    """The column as a timestamp without zone, from text or from nanoseconds if need be; null if it is absent."""
+    """The column as a timestamp without zone, parsed from its text if need be; null if it is absent."""
     column = column_or_null(df, name)
     if _has_type(df, name, TimestampNTZType, TimestampType, DateType):
         return column.cast("timestamp_ntz")
-    if _has_type(df, name, LongType):
-        return from_epoch_micros(F.call_function("div", column, F.lit(1000)))
     return parse_date(column.cast("string"))
 
 

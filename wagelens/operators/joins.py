@@ -7,8 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows, of a few short columns, that ``broadcast_if_few`` sends to every executor.
+# The most rows, of a few short columns, and the most bytes of other rows, that are sent to every executor.
 MAX_BROADCAST_ROWS = 300_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def shuffled(side: DataFrame) -> DataFrame:
@@ -20,12 +21,18 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def broadcast_if_few(side: DataFrame) -> DataFrame:
-    """Count a table's rows now, and mark it to be broadcast if they are few, or else to be shuffled.
+def broadcast_if_few(side: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a table of short rows to be broadcast if they are few, or else to be shuffled.
 
-    The count is cheap for a stored table, whose files state it.
+    Unless their number is given they are counted now, which is cheap for a stored table, whose files state it.
     """
-    return F.broadcast(side) if side.count() <= MAX_BROADCAST_ROWS else shuffled(side)
+    return F.broadcast(side) if (side.count() if rows is None else rows) <= MAX_BROADCAST_ROWS else shuffled(side)
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """``broadcast_if_few`` for rows of any length: a job measures their bytes, as JSON, now."""
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(side) if (size or 0) <= MAX_BROADCAST_BYTES else shuffled(side)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

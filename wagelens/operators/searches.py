@@ -13,7 +13,7 @@ from wagelens.functions.filings import count_cases, is_transfer
 from wagelens.functions.text import label, normalize_text
 from wagelens.layout import STATE_COLUMNS
 from wagelens.operators.columns import named, union_all
-from wagelens.operators.joins import broadcast_if_few, keyed
+from wagelens.operators.joins import broadcast_if_small, keyed
 
 
 def _entries(column: str) -> Column:
@@ -28,7 +28,7 @@ def match_searches(filings: DataFrame, searches: DataFrame) -> DataFrame:
     """Join filings to the searches whose title, transfer and state tests they pass.
 
     The state is the join key, so a filing meets only the searches that want one of its two states. It
-    comes twice if a search wants both. The searches are broadcast while they are few; beyond that, Spark
+    comes twice if a search wants both. The searches are broadcast while they are small; beyond that, Spark
     splits a busy state's filings over several tasks.
     """
     wanted = searches.withColumns(
@@ -52,7 +52,7 @@ def match_searches(filings: DataFrame, searches: DataFrame) -> DataFrame:
         | F.array_contains("occupations", F.col("occupation"))
         | F.exists("keywords", lambda keyword: F.contains("title", keyword))
     )
-    return offered.join(broadcast_if_few(wanted), "wanted_state").filter(transfer_fits & title_fits)
+    return offered.join(broadcast_if_small(wanted), "wanted_state").filter(transfer_fits & title_fits)
 
 
 def check_searches(searches: DataFrame, filings: DataFrame) -> DataFrame:

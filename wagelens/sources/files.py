@@ -1,8 +1,9 @@
 """The few file operations that DataFrames lack, through Hadoop, so that every file system Spark reads works."""
 
 import re
+from itertools import count
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Data files, bookkeeping files and partition folders.
 _SPARK_OUTPUT = re.compile(r"part-[0-9]|_temporary$|\.spark-staging|\w+=")
@@ -12,7 +13,7 @@ class Folder:
     """A folder on a file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
+        self._spark, self._jvm = spark, spark.sparkContext._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -44,6 +45,24 @@ class Folder:
         joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
+    def tree(self) -> DataFrame:
+        """The ``address`` of the folder and of all that lies below it, hidden or not. No name leaves the JVM."""
+        wrap, listing = self._jvm.scala.Predef.genericWrapArray, self._jvm.scala.collection.mutable.StringBuilder()
+        for depth in count():
+            if not (found := self._system.globStatus(self._path.suffix("/*" * depth))):
+                break
+            wrap(self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)).addString(listing, "", "\0", "\0")
+        addresses = wrap(self._jvm.java.util.regex.Pattern.compile("\0").split(listing)).toSeq()
+        table = self._spark._jsparkSession.createDataset(addresses, self._jvm.org.apache.spark.sql.Encoders.STRING())
+        return DataFrame(table.toDF(), self._spark).toDF("address")
+
+    def change_endings(self, old: str, new: str) -> None:
+        """Rename the data files that Spark has just written here."""
+        for name in self.names():
+            if name.startswith("part-") and name.endswith(old):
+                if not self._system.rename(self._child(name), self._child(name.removesuffix(old) + new)):
+                    raise OSError(f"could not rename {name} in {self._path}")
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -89,3 +108,16 @@ class TemporaryFolder(Folder):
         """Remove the folder now."""
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+def file_count(scan: DataFrame) -> int:
+    """How many files a table has. Their names stay in the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
+def parquet_layout(scan: DataFrame) -> str:
+    """The schema of a Parquet table's first file, as Parquet itself states it."""
+    context = scan.sparkSession.sparkContext
+    first = context._jvm.org.apache.hadoop.fs.Path(context._jvm.java.net.URI(scan._jdf.inputFiles()[0]))
+    reader = context._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(context._jsc.hadoopConfiguration(), first).getFileMetaData().getSchema().toString()

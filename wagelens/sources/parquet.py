@@ -3,10 +3,12 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wagelens.functions.dates import from_epoch_micros
 from wagelens.layout import DATE_COLUMNS
-from wagelens.operators.columns import coerce_dates, lowercase_columns, standardize_columns, union_releases
-from wagelens.sources.files import Folder
+from wagelens.operators.columns import lowercase_columns, named, plain_name, standardize_columns, union_releases
+from wagelens.sources.files import Folder, parquet_layout
 
 
 def scan_parquet(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
@@ -14,8 +16,16 @@ def scan_parquet(spark: SparkSession, path: str, merge_schema: bool = False) ->
 
     Dates that are stored in nanoseconds, which Spark can read only as integers, become timestamps again.
     """
-    table = lowercase_columns(spark.read.parquet(path, mergeSchema=merge_schema))
-    return coerce_dates(table, (name for name, kind in table.dtypes if name in DATE_COLUMNS and kind == "bigint"))
+    table = spark.read.parquet(path, mergeSchema=merge_schema)
+    if integers := [name for name, kind in table.dtypes if plain_name(name) in DATE_COLUMNS and kind == "bigint"]:
+        layout = parquet_layout(table)
+        micros = {
+            name: F.call_function("div", named(name), F.lit(1000))
+            for name in integers
+            if f"int64 {name} (TIMESTAMP(NANOS" in layout
+        }
+        table = table.withColumns({name: from_epoch_micros(value) for name, value in micros.items()})
+    return lowercase_columns(table)
 
 
 def read_releases(spark: SparkSession, paths: Iterable[str]) -> DataFrame:

@@ -1,12 +1,17 @@
 """Working tables in the cluster's shared checkpoint folder, where losing an executor loses nothing."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.sources.files import Folder, TemporaryFolder
 from wagelens.sources.parquet import write_parquet
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder or, where none is set, the warehouse, as long as all executors can see that."""
@@ -30,7 +35,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a table once and store it. That cuts its lineage, and tells the planner its true size."""
-    return WorkingTable(purpose).replace(df)
+    table = WorkingTable(purpose)
+    if scope := _SCOPE.get():
+        scope.callback(table.close)
+    return table.replace(df)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of the block, all tables that this thread materializes in it. Store the result before that."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 class WorkingTable:

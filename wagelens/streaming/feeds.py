@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wagelens.operators.columns import lowercase_columns
+from wagelens.sources.files import file_count
 from wagelens.sources.scratch import scratch_folder
 
 
@@ -23,9 +24,9 @@ def replay(spark: SparkSession, path: str, columns: Sequence[str] = (), batches:
     place; one with fewer is first cut into pieces, rows unchanged, in the shared scratch folder.
     """
     table = spark.read.parquet(path).select(list(columns) or "*")
-    files = len(table.inputFiles())
+    files = file_count(table)
     if files < max(batches, 2):
         path = f"{scratch_folder(spark, 'replay')}/pieces"
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+        files = file_count(spark.read.schema(table.schema).parquet(path))
     return arriving_parquet(spark, path, table.schema, math.ceil(files / batches))
