@@ -4,6 +4,7 @@ import os
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -13,7 +14,6 @@ from tests.builders import cases_workbook, filings, workbook
 from tests.support import assert_rows, stop_before_commit
 from wagelens.settings import ContactRules, Settings
 from wagelens.sources.store import StoredTable
-from wagelens.sources.workbook_files import arriving_workbook_files
 from wagelens.streaming import jobs
 from wagelens.streaming.feeds import arriving_parquet, replay
 from wagelens.streaming.sinks import run
@@ -104,7 +104,7 @@ def test_first_arrivals_come_in_the_first_batch_that_has_them(land, tmp_path):
     batches = []
     writer = first_arrivals(stream.select("case_number")).writeStream.outputMode("update")
     writer.foreachBatch(lambda batch, _: batches.append(sorted(row.case_number for row in batch.collect())))
-    run(writer.option("checkpointLocation", f"{tmp_path}/checkpoint"))
+    run(stream.sparkSession, writer.option("checkpointLocation", f"{tmp_path}/checkpoint"))
     assert batches == [["A"], ["B", "C"], []]
 
 
@@ -115,7 +115,7 @@ def test_monthly_cases_count_a_case_once_across_stops(land, output):
     assert_rows(counts.filter("cohort = 'all'"), [("all", "2025-01", 3), ("all", "2027-08", 1)])
 
 
-def test_an_older_decision_never_overwrites_a_newer_one(spark, land, output):
+def test_an_older_decision_never_overwrites_a_newer_one(land, output):
     jobs.track_case_status(
         land({"case_status": "Withdrawn", "decision_date": day(9)}, {"case_number": "C-2", "decision_date": None}),
         output,
@@ -125,7 +125,6 @@ def test_an_older_decision_never_overwrites_a_newer_one(spark, land, output):
     stop_after_commit(jobs.track_case_status, land(), output)
     cases = jobs.track_case_status(land({"decision_date": day(9)}, {"decision_date": None}), output)
     assert_rows(cases, [("C-1", "WITHDRAWN", day(9), 4), ("C-2", "CERTIFIED", None, 1)])
-    assert spark.read.parquet(f"{output}/case_status").filter("case_number = 'C-2'").count() == 1
 
 
 def test_a_late_row_joins_two_waves(land, output):
@@ -144,17 +143,26 @@ def test_workbooks_are_loaded_as_they_land(spark, tmp_path, output):
     (folder / "east").mkdir(parents=True)
 
     def load():
-        return jobs.ingest_arriving_workbooks(arriving_workbook_files(spark, str(folder)), output)
+        return jobs.ingest_landing_folder(spark, str(folder), output)
 
     (folder / "east" / "a b.xlsx").write_bytes(cases_workbook("A"))
+    (folder / "empty.xlsx").touch()
     load()
+    (folder / "_hidden.xlsx").write_bytes(cases_workbook("B"))
     # Made-up damaged content.
     (folder / "bad.xlsx").write_bytes(b"PK cut short")
     (folder / "c.xlsx").write_bytes(workbook([["note", "case_number"], ["x", "A"]]))
     with stop_before_commit("filings"):
         load()
     assert_rows(load().select("path", "case_number", "note"), [("east/a b.xlsx", "A", None), ("c.xlsx", "A", "x")])
-    assert_rows(StoredTable(spark, f"{output}/rejected").read().select("path", "verdict"), [("bad.xlsx", "unreadable")])
+    rejected = StoredTable(spark, f"{output}/rejected").read().select("path", "verdict")
+    assert_rows(rejected, [(name, "unreadable") for name in ("bad.xlsx", "empty.xlsx", "_hidden.xlsx")])
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, land, output):
+    jobs.track_case_status(land({}), output)
+    assert "RocksDBStateStoreProvider" in Path(f"{output}/case_status_checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 @pytest.mark.parametrize("files", [1, 6])

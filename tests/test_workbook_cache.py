@@ -8,6 +8,7 @@ import pytest
 from tests.builders import FILES_SCHEMA, cases_workbook, frame, workbook
 from tests.support import assert_rows, stop_before_commit, stored_files
 from wagelens.plans.workbook_cache import WorkbookCache
+from wagelens.sources.store import StoredTable
 from wagelens.sources.workbook_files import workbook_files
 
 EARLIER, LOADED, LATER = (datetime(2025, 3, 9, hour, 30) for hour in (1, 2, 3))
@@ -84,3 +85,11 @@ def test_an_unchanged_file_is_not_even_opened(spark, spark_options, tmp_path):
     with spark_options({"spark.sql.sources.binaryFile.maxLength": "10000"}):
         assert cache.refresh(workbook_files(spark, str(folder))) == 1
     assert_rows(cache.rows().groupBy("case_number").count(), [("A", 1000), ("C", 1)])
+
+
+def test_versions_that_were_replaced_do_not_pile_up(spark, tmp_path):
+    cache = WorkbookCache(spark, str(tmp_path))
+    for moment in (EARLIER, LOADED, LATER):
+        cache.refresh(frame(spark, [("a", moment, cases_workbook(str(moment.hour)))], FILES_SCHEMA))
+        assert_rows(cache.rows().select("case_number"), [(str(moment.hour),)])
+    assert StoredTable(spark, f"{tmp_path}/copy").read().filter("NOT is_header").count() == 1

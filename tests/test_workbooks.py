@@ -11,14 +11,14 @@ from hypothesis import strategies as st
 
 from tests.builders import EM_SPACE, FILES_SCHEMA, Raw, cases_workbook, frame, workbook
 from tests.plain_reader import read_sheet
-from tests.support import assert_rows
+from tests.support import assert_rows, counting_reads
 from wagelens.layout import STANDARD_COLUMNS
 from wagelens.plans.ingest import ingest, rejects_path
 from wagelens.queries import loading, streams
 from wagelens.sources import workbooks, xlsx
 from wagelens.sources.sheet_records import MISSING_MARKERS
-from wagelens.sources.workbook_files import workbook_files
-from wagelens.sources.workbooks import audit_headers, file_verdicts, read_workbooks
+from wagelens.sources.workbook_files import workbook_files, workbook_table
+from wagelens.sources.workbooks import audit_headers, decode_once, file_verdicts, read_workbooks
 from wagelens.sources.xlsx import FirstSheet
 
 NOON = datetime(2025, 10, 1, 12)
@@ -98,8 +98,7 @@ def test_a_large_file_is_shared_by_tasks_but_accepted_or_rejected_whole(spark, m
         "small.xlsx": cases_workbook("A"),
     }
     whole_rows, whole_records = read_workbooks(files(spark, contents))
-    monkeypatch.setattr(workbooks, "MIN_PIECE_BYTES", 1)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    monkeypatch.setattr(workbooks, "PIECE_BYTES", 10_000)
     rows, records = read_workbooks(files(spark, contents))
     assert records.filter("path = 'large.xlsx'").first().pieces >= 4
     assert rows.columns == whole_rows.columns and rows.count() == 6003
@@ -107,6 +106,36 @@ def test_a_large_file_is_shared_by_tasks_but_accepted_or_rejected_whole(spark, m
     assert_rows(file_verdicts(records), file_verdicts(whole_records))
 
 
+def test_a_large_table_of_one_row_group_is_read_once_and_decoded_on_all_cores(spark, tmp_path):
+    # Archives may be preceded by other bytes. Random ones keep the table from being compressed.
+    contents = [os.urandom(50_000) + cases_workbook("A") for _ in range(400)]
+    table = files(spark, {f"{number}.xlsx": content for number, content in enumerate(contents)})
+    pq.write_table(table.toArrow(), tmp_path / "files.parquet", row_group_size=len(contents))
+    assert (tmp_path / "files.parquet").stat().st_size > 20e6
+    stored, files_read = counting_reads(workbook_table(spark, f"{tmp_path}/files.parquet"))
+    verdicts = file_verdicts(decode_once(stored)).filter("verdict = 'ok'")
+    per_task = verdicts.selectExpr("input_file_name() AS task").toPandas().groupby("task").size()
+    assert per_task.sum() == files_read.value == len(contents)
+    assert len(per_task) >= spark.sparkContext.defaultParallelism and per_task.max() - per_task.min() <= 1
+
+
+def test_files_that_spark_hides_are_listed_as_rejected(spark, tmp_path):
+    for name in ("a.xlsx", "_b.xlsx", "_late/c.xlsx", "folder.xlsx/.d.xlsx"):
+        (tmp_path / "in" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(cases_workbook("A"))
+    assert_rows(ingest(workbook_files(spark, f"{tmp_path}/in"), f"{tmp_path}/table").select("path"), [("a.xlsx",)])
+    rejects = spark.read.parquet(rejects_path(f"{tmp_path}/table")).collect()
+    assert sorted(row.path for row in rejects) == ["_b.xlsx", "_late/c.xlsx", "folder.xlsx/.d.xlsx"]
+    assert all("rename" in row.reason for row in rejects)
+
+
+def test_cells_under_rare_headers_are_kept_in_a_map(spark, monkeypatch):
+    monkeypatch.setattr(workbooks, "FURTHER_COLUMNS", 1)
+    contents = {"a.xlsx": workbook([["note", "area"], ["x", "y"]]), "b.xlsx": workbook([["note"], ["z"]])}
+    rows, _ = read_workbooks(files(spark, contents))
+    assert dict(rows.select("note", "other_cells").collect()) == {"x": {"AREA": "y"}, "z": {}}
+
+
 def test_only_the_exact_markers_are_null(spark):
     near_misses = ["N/A ", "none", "na"]
     rows, _ = read_workbooks(files(spark, {"a.xlsx": cases_workbook(*near_misses, *MISSING_MARKERS)}))

@@ -86,8 +86,8 @@ def open_release(spark: SparkSession, path: str) -> DataFrame:
 class MergedFilings:
     """Filings under ``path`` in which each case has the rows of the last release that published it.
 
-    A merge writes only the new release, and takes effect at once and whole. Rows without a case number
-    replace nothing and are never replaced.
+    A merge takes effect at once and whole, and reading the result is a plain scan. Rows without a case
+    number replace nothing and are never replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -18,7 +18,7 @@ class MonthlyFigures:
     """Exact rows, cases and median wage per cohort and month of decision, under ``path``.
 
     Distinct counts and medians cannot be added up, so the few columns behind them are kept too, split by
-    month. A new release then reads and rewrites only the months in which it has a row.
+    month. A new release then reads and recomputes only the months in which it has a row.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
@@ -28,7 +28,7 @@ class MonthlyFigures:
 
     def add(self, release: DataFrame, name: str) -> list[str]:
         """Add a release and return the months redone. A name is counted once, whatever the restarts."""
-        if name in self._figures.labels():
+        if self._figures.has_label(name):
             return []
         decided = prepare([release], self._settings).dropna(subset="decision_date")
         month = month_key("decision_date").alias("decision_month")

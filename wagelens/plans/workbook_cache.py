@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wagelens.operators.columns import lowercase_columns, standardize_columns, union_all
 from wagelens.operators.joins import broadcast_if_few
+from wagelens.sources.scratch import materialize
 from wagelens.sources.store import StoredTable
 from wagelens.sources.workbooks import decode_once, further_headers, rejected_files, sheet_rows
 
@@ -18,11 +19,12 @@ class WorkbookCache:
     """The copy, with all cells as text, under ``path``.
 
     A file's rows and the note of its loaded version are one commit, so a refresh that stops can simply be
-    run again. A rejected file leaves its earlier rows in place, and is tried again by every refresh.
+    run again. A rejected file leaves its earlier rows in place, and is tried again by every refresh. A newer
+    version is appended and hides the older one, so the rows of other files are not written again for it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._copy = StoredTable(spark, f"{path}/copy", key=["PATH"], partition_by=["IS_HEADER"])
+        self._copy = StoredTable(spark, f"{path}/copy", partition_by=["IS_HEADER"])
         self._rejected = StoredTable(spark, f"{path}/rejected")
 
     def exists(self) -> bool:
@@ -31,11 +33,11 @@ class WorkbookCache:
 
     def rows(self) -> DataFrame:
         """The stored rows, each with the ``path`` and ``modified_at`` of its file."""
-        return lowercase_columns(self._copy.read()).filter("NOT is_header").drop("is_header")
+        return self._current().filter("NOT is_header").drop("is_header")
 
     def loaded_files(self) -> DataFrame:
         """The version of each file that is loaded, also of files without data rows."""
-        return lowercase_columns(self._copy.read()).filter("is_header").select("path", "modified_at")
+        return self._versions().groupBy("path").agg(F.max("modified_at").alias("modified_at"))
 
     def rejected_files(self) -> DataFrame:
         """Every file version that a refresh has rejected, with the reason."""
@@ -58,12 +60,25 @@ class WorkbookCache:
             rows = sheet_rows(records, further_headers(records)).withColumn("is_header", F.lit(False))
             versions = records.filter("verdict = 'ok'").selectExpr("path", "modified_at", "true AS is_header")
             self._copy.commit(standardize_columns(union_all([rows, versions])), label)
+        if accepted and not first_load and self._versions().count() > 2 * self.loaded_files().count():
+            whole = StoredTable(files.sparkSession, self._copy.path, snapshots=True, partition_by=["IS_HEADER"])
+            whole.commit(standardize_columns(self._current()), f"{label}-without-hidden-versions")
         return accepted
 
+    def _versions(self) -> DataFrame:
+        return lowercase_columns(self._copy.read()).filter("is_header").select("path", "modified_at")
+
+    def _current(self) -> DataFrame:
+        replaced = self._versions().subtract(self.loaded_files())
+        hidden = materialize(replaced.toDF("old_path", "old_at"), "hidden-versions")
+        stored = lowercase_columns(self._copy.read())
+        is_hidden = (stored.path == hidden.old_path) & (stored.modified_at == hidden.old_at)
+        return stored.join(broadcast_if_few(hidden), is_hidden, "left_anti")
+
     def _due(self, files: DataFrame, max_named_files: int) -> DataFrame:
         loaded = self.loaded_files().toDF("loaded_path", "loaded_at")
         is_current = F.expr("path = loaded_path AND modified_at <= loaded_at")
-        due = files.join(loaded, is_current, "left_anti").select("path")
+        due = materialize(files.join(loaded, is_current, "left_anti").select("path"), "due-files")
         paths = [row.path for row in due.take(max_named_files + 1)]
         if len(paths) <= max_named_files:
             return files.filter(F.col("path").isin(paths))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -15,11 +15,6 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams never forget a case, however old, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # pandas stores timestamps in nanoseconds, and Spark would refuse such a file.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Recording the Python call site of every expression more than doubles the time to build a plan.
@@ -42,13 +37,9 @@ def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
         return [job.result() for job in running]
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a table that has fewer splits than there are cores, ahead of work that costs far more than reading.
-
-    A larger table is left as it is, so what is shuffled here is less than one split per core.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks to deal rows out: as many as a shuffle has, and enough for every core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def ship_with_tasks(*module_names: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wagelens.operators.columns import lowercase_columns, named, standardize_columns
 from wagelens.operators.joins import lookup
+from wagelens.session import task_count
 from wagelens.sources.files import Folder
 from wagelens.sources.parquet import write_release
 from wagelens.sources.xlsx_export import export_xlsx
@@ -78,7 +79,7 @@ def export_csv_per_key(rows: DataFrame, headers: DataFrame, key: str, path: str)
     """
     spark = rows.sparkSession
     Folder(spark, path).require_replaceable()
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = task_count(spark)
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("files"))
     task = F.pmod(F.hash(key) + F.pmod(F.xxhash64("cells"), "files"), F.lit(tasks)).cast("int")
     lines = lookup(rows, sizes, [key]).select(key, task.alias("task"), _csv_line("cells"))

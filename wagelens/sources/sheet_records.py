@@ -58,8 +58,8 @@ RECORD = pa.schema(
 _RECORDS_PER_BATCH = 2048
 
 
-def _sheet_records(content: bytes, piece: int, pieces: int, with_rows: bool) -> Iterator[dict]:
-    sheet = FirstSheet(content)
+def _sheet_records(content: bytes, piece: int, pieces: int, with_rows: bool, verbatim: bool) -> Iterator[dict]:
+    sheet = FirstSheet(content, keep_empty_texts=verbatim)
     rows = sheet.rows(piece, pieces)
     _, first_row = next(rows if pieces == 1 else sheet.rows(), (HEADER_ROW, {}))
     names = {index: text.strip(WHITE_SPACE).upper() for index, text in sorted(first_row.items()) if text}
@@ -73,7 +73,7 @@ def _sheet_records(content: bytes, piece: int, pieces: int, with_rows: bool) ->
         if with_rows and number > HEADER_ROW:
             record = {"sheet_row": number, "further_cells": []}
             for index, text in cells.items():
-                if text in MISSING_MARKERS:
+                if text in MISSING_MARKERS and not verbatim:
                     continue
                 if index in standard:
                     record[standard[index]] = text
@@ -84,22 +84,23 @@ def _sheet_records(content: bytes, piece: int, pieces: int, with_rows: bool) ->
     yield {"further_headers": list(further.values())} | (header if piece == 0 else {})
 
 
-def _file_records(file: dict, with_rows: bool) -> Iterable[dict]:
+def _file_records(file: dict, with_rows: bool, verbatim: bool) -> Iterable[dict]:
     """A file's records. They are held back, compressed, until its end, since damage anywhere rejects it."""
     origin = {"path": file["path"], "modified_at": file["modified_at"], "pieces": file.get("pieces", 1)}
-    records = _sheet_records(file["content"], file.get("piece", 0), origin["pieces"], with_rows)
+    records = _sheet_records(file["content"], file.get("piece", 0), origin["pieces"], with_rows, verbatim)
     try:
         held = [zlib.compress(pickle.dumps(chunk), level=1) for chunk in batched(records, _RECORDS_PER_BATCH)]
     except MemoryError:
         raise
     except Exception as error:
-        reason = f"{type(error).__name__}: {error}"
+        reason = file.get("problem") or f"{type(error).__name__}: {error}"
         return [origin | {"sheet_row": HEADER_ROW, "verdict": "unreadable", "reason": reason}]
     return (origin | record for chunk in held for record in pickle.loads(zlib.decompress(chunk)))
 
 
-def decode_files(with_rows: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_files(with_rows: bool, verbatim: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn batches of files, or of their pieces, into batches of records."""
-    records = (record for batch in batches for file in batch.to_pylist() for record in _file_records(file, with_rows))
+    files = (file for batch in batches for file in batch.to_pylist())
+    records = (record for file in files for record in _file_records(file, with_rows, verbatim))
     for chunk in batched(records, _RECORDS_PER_BATCH):
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(RECORD)))

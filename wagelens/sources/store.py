@@ -1,41 +1,58 @@
 """Parquet tables that jobs add to, batch by batch, without ever showing half an update."""
 
 import json
-from collections.abc import Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
-
-from pyspark.sql import DataFrame, SparkSession
+import math
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from contextlib import closing
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagelens.operators.columns import LayoutError, quoted
-from wagelens.operators.joins import broadcast_if_few, lookup
+from wagelens.operators.columns import LayoutError, named, union_all
+from wagelens.operators.joins import broadcast_if_few
 from wagelens.sources.files import Folder
+from wagelens.sources.scratch import WorkingTable
 
 MARKERS_FOLDER = "_commits"
 
-# Whether updates have outgrown the table that they apply to is checked after this many of them.
-_UPDATES_BETWEEN_CHECKS = 16
+# A keyed table is cut into buckets of about this size, up to this many.
+BUCKET_BYTES, _MAX_BUCKETS = 256 << 20, 65_536
+
+# This many appended folders of one tier become one folder of the next.
+_FOLDERS_PER_TIER = 16
+
+_BUCKET = "key_bucket"
 
 
-class _Commit(NamedTuple):
-    number: int
-    whole: bool
-    label: str
+@dataclass(frozen=True)
+class _Version:
+    """What a marker says. ``folders`` maps each live folder to its bucket or, without a key, to its tier."""
+
+    key: list[str]
+    schema: dict = field(default_factory=StructType().jsonValue)
+    number: int = 0
+    label: str = ""
+    last_folder: int = 0
+    buckets: int = 1
+    folders: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
     """A table made of numbered Parquet folders, for one writer at a time.
 
-    A commit writes a new folder and then a marker file. Readers ignore a folder without a marker, so a
-    job that stops leaves the table as it was. Each commit has a label, such as a release or a batch
-    number, and a label is taken only once, so a job that is run again adds nothing twice.
+    A commit writes a new folder and then a marker file that names all live folders, so a job that stops leaves
+    the table as it was, and a read is a plain scan. Each commit has a label, such as a release or a batch number,
+    and a label is taken only once, so a job that is run again adds nothing twice. Neither a read nor a commit
+    lists the earlier ones, and no folder is ever changed or removed.
 
-    By default commits are appended. With a ``key``, a commit's rows replace all earlier rows of the same
-    non-null key, and the rows of other keys are not rewritten. With ``snapshots``, they replace the whole
-    table. The markers note the key and the schema, so a reader needs only the path. No folder is ever changed
-    or removed.
+    By default commits are appended, and small folders are merged in tiers. With a ``key``, a commit's rows replace
+    all earlier rows of the same non-null key: rows lie in buckets by the hash of their key, and only the buckets
+    that a commit touches are rewritten. With ``snapshots``, a commit replaces the whole table.
     """
 
     def __init__(
@@ -49,93 +66,137 @@ class StoredTable:
     ):
         self.spark, self.path = spark, path
         self.key, self.snapshots, self.partition_by = list(key), snapshots, list(partition_by)
-        self._markers = Folder(spark, f"{path}/{MARKERS_FOLDER}")
+        self._markers, self._labels = Folder(spark, f"{path}/{MARKERS_FOLDER}"), Folder(spark, f"{path}/_labels")
+        self._seen = _Version(self.key)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return self._latest().number > 0
 
-    def labels(self) -> list[str]:
-        """The labels committed so far, oldest first."""
-        return [commit.label for commit in self._commits() if commit.label]
+    def has_label(self, label: str) -> bool:
+        """Whether a commit has this label."""
+        return label == self._latest().label or self._labels.has(_label_file(label))
 
     def commit(self, rows: DataFrame, label: str) -> bool:
         """Add the rows, and any columns that are new. Returns False, doing nothing, if the label is taken."""
         if not label:
             raise ValueError("a commit needs a label")
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        if self.has_label(label):
             return False
-        commits.append(self._write(rows, commits, whole=self.snapshots or not commits, label=label))
-        base, *updates = self._live(commits)
-        if self.key and updates and len(updates) % _UPDATES_BETWEEN_CHECKS == 0:
-            if sum(map(self._size, updates)) > self._size(base):
-                self.compact()
+        current, top = self._latest(), Folder(self.spark, self.path)
+        free = next(number for number in count(current.last_folder + 1) if not top.has(f"commit={number}"))
+        schema = _widened(StructType.fromJson(current.schema), rows.schema).jsonValue()
+        draft = replace(current, schema=schema, number=current.number + 1, label=label, last_folder=free)
+        if self.snapshots:
+            draft = replace(draft, folders={})
+        version = self._upsert(rows, draft) if draft.key else self._append(rows, draft)
+        # The latest marker vouches for its own label. That is filed before another marker becomes the latest.
+        if current.label and not self._labels.has(_label_file(current.label)):
+            self._labels.publish_text(_label_file(current.label), "")
+        self._markers.publish_text(_marker_file(version.number), json.dumps(asdict(version)))
         return True
 
     def read(self, if_empty: StructType | None = None) -> DataFrame:
         """The current rows. Before the first commit that is an error, or no rows of the schema ``if_empty``."""
-        commits = self._commits()
-        if not commits:
-            if if_empty is None:
-                raise FileNotFoundError(f"nothing has been committed to {self.path}")
-            return self.spark.createDataFrame([], if_empty).limit(0)
-        schema, key = self._layout(commits[-1])
-        base, *updates = self._live(commits)
-        reader = self.spark.read.schema(StructType(list(schema)).add("commit", "integer"))
-        rows = reader.option("basePath", self.path).parquet(*map(self._folder, [base, *updates]))
-        if key and updates:
-            updated = broadcast_if_few(rows.filter(F.col("commit") > base.number))
-            latest = updated.dropna(subset=key).groupBy(*key).agg(F.max("commit").alias("latest_commit"))
-            rows = lookup(rows, latest, key).filter("commit = coalesce(latest_commit, commit)")
-        return rows.selectExpr(*map(quoted, schema.names))
-
-    def compact(self) -> str:
-        """Write the current rows as one folder, which any Parquet reader can use, and return its path."""
-        return self._folder(self._write(self.read(), self._commits(), whole=True, label=""))
+        version = self._readable(if_empty)
+        return self._scan(version, version.folders)
+
+    def read_keys(self, keys: DataFrame, if_empty: StructType | None = None) -> DataFrame:
+        """The current rows whose key is in a stored table, from just the buckets that can hold them."""
+        version = self._readable(if_empty)
+        rows = self._scan(version, _touched_folders(version, keys))
+        return rows.join(broadcast_if_few(keys.select(version.key)), version.key, "left_semi")
 
     def unused_folders(self) -> list[str]:
         """The folders that reads no longer touch, which the table's owner can remove while no job writes."""
-        live = {self._folder(commit) for commit in self._live(self._commits())}
-        folders = (f"{self.path}/commit={number}" for number in self._folder_numbers())
-        return [folder for folder in folders if folder not in live]
-
-    def _write(self, rows: DataFrame, earlier: list[_Commit], whole: bool, label: str) -> _Commit:
-        schema, key = self._layout(earlier[-1]) if earlier else (StructType(), self.key)
-        fields = {field.name: field for field in schema}
-        for field in rows.schema:
-            stored, given = fields.setdefault(field.name, field).dataType, field.dataType
-            if stored.simpleString() != given.simpleString():
-                raise LayoutError(f"{field.name} is stored as {stored.simpleString()}, not {given.simpleString()}")
-        commit = _Commit(max(self._folder_numbers(), default=0) + 1, whole, label)
-        rows.write.parquet(self._folder(commit), partitionBy=self.partition_by, compression="snappy")
-        layout = {"schema": StructType(list(fields.values())).jsonValue(), "key": key}
-        self._markers.publish_text(self._marker(commit), json.dumps(layout))
-        return commit
-
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split("-", 2) for name in self._markers.names() if name[0].isdigit())
-        return [_Commit(int(number), kind == "whole", unquote(label)) for number, kind, label in markers]
-
-    @staticmethod
-    def _marker(commit: _Commit) -> str:
-        return f"{commit.number:010d}-{'whole' if commit.whole else 'update'}-{quote(commit.label, safe='')}"
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        start = max((commit.number for commit in commits if commit.whole), default=0)
-        return [commit for commit in commits if commit.number >= start]
-
-    def _layout(self, commit: _Commit) -> tuple[StructType, list[str]]:
-        layout = json.loads(self._markers.read_text(self._marker(commit)))
-        return StructType.fromJson(layout["schema"]), layout["key"]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/commit={commit.number}"
-
-    def _folder_numbers(self) -> list[int]:
-        names = Folder(self.spark, self.path).names()
-        return sorted(int(name.removeprefix("commit=")) for name in names if name.startswith("commit="))
-
-    def _size(self, commit: _Commit) -> int:
-        return Folder(self.spark, self._folder(commit)).size()
+        live = self._latest().folders
+        in_use = {folder.partition("/")[0] for folder in live}
+        commits = [name for name in Folder(self.spark, self.path).names() if name.startswith("commit=")]
+        buckets = (folder for name in in_use for folder in self._bucket_folders(name))
+        return sorted(f"{self.path}/{folder}" for folder in {*commits, *buckets} - in_use - live.keys())
+
+    def _latest(self) -> _Version:
+        """Markers are numbered without gaps, so the last is found by doubling a step and then halving it."""
+
+        def is_absent(step: int) -> bool:
+            return not self._markers.has(_marker_file(self._seen.number + step))
+
+        beyond = next(step for step in (1 << power for power in count()) if is_absent(step))
+        if newer := bisect_left(range(1, beyond), True, key=is_absent):
+            self._seen = _Version(**json.loads(self._markers.read_text(_marker_file(self._seen.number + newer))))
+        return self._seen
+
+    def _readable(self, if_empty: StructType | None) -> _Version:
+        if (version := self._latest()).number:
+            return version
+        if if_empty is None:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        return replace(version, schema=if_empty.jsonValue())
+
+    def _scan(self, version: _Version, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if not (paths := [f"{self.path}/{folder}" for folder in folders]):
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*map(named, schema.names))
+
+    def _append(self, rows: DataFrame, draft: _Version) -> _Version:
+        tiers = list(draft.folders.values())
+        tier = next(tier for tier in count() if tiers.count(tier) < _FOLDERS_PER_TIER - 1)
+        kept = {folder: own for folder, own in draft.folders.items() if own >= tier}
+        if merged := draft.folders.keys() - kept.keys():
+            rows = union_all([self._scan(draft, merged), rows]).hint("rebalance", *self.partition_by)
+        return replace(draft, folders=kept | {self._write(rows, draft, self.partition_by): tier})
+
+    def _upsert(self, rows: DataFrame, draft: _Version) -> _Version:
+        kept = {}
+        with closing(WorkingTable("commit")) as staged:
+            if draft.folders:
+                rows = staged.replace(rows)
+                touched = _touched_folders(draft, rows)
+                kept = {folder: bucket for folder, bucket in draft.folders.items() if folder not in touched}
+                new_keys = broadcast_if_few(rows.select(draft.key))
+                rows = union_all([self._scan(draft, touched).join(new_keys, draft.key, "left_anti"), rows])
+                if not kept:
+                    # All rows are written anyway, so the number of buckets can follow the table's size for free.
+                    size = sum(Folder(self.spark, f"{self.path}/{folder}").size() for folder in touched)
+                    draft = replace(draft, buckets=min(math.ceil(size / BUCKET_BYTES), _MAX_BUCKETS))
+            placed = rows.withColumn(_BUCKET, _bucket(draft))
+            gathered = placed.hint("rebalance", _BUCKET) if draft.buckets > 1 else placed
+            written = self._write(gathered, draft, [_BUCKET, *self.partition_by])
+        return replace(draft, folders=kept | self._bucket_folders(written))
+
+    def _write(self, rows: DataFrame, draft: _Version, partition_by: list[str]) -> str:
+        folder = f"commit={draft.last_folder}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by, compression="snappy")
+        return folder
+
+    def _bucket_folders(self, folder: str) -> dict[str, int]:
+        names = (name for name in Folder(self.spark, f"{self.path}/{folder}").names() if name.startswith(_BUCKET))
+        return {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
+
+
+def _marker_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _label_file(label: str) -> str:
+    return f"label-{quote(label, safe='')}"
+
+
+def _bucket(version: _Version) -> Column:
+    return F.pmod(F.hash(*version.key), F.lit(version.buckets))
+
+
+def _touched_folders(version: _Version, keys: DataFrame) -> set[str]:
+    buckets = set(keys.agg(F.collect_set(_bucket(version))).first()[0]) if version.folders else ()
+    return {folder for folder, bucket in version.folders.items() if bucket in buckets}
+
+
+def _widened(stored: StructType, given: StructType) -> StructType:
+    fields = {column.name: column for column in stored}
+    for column in given:
+        old, new = fields.setdefault(column.name, column).dataType.simpleString(), column.dataType.simpleString()
+        if old != new:
+            raise LayoutError(f"{column.name} is stored as {old}, not {new}")
+    return StructType(list(fields.values()))

@@ -1,47 +1,59 @@
-"""XLSX files as the rows of a table: ``path``, ``modified_at``, ``content`` and, where it is known, ``size``."""
+"""XLSX files as the rows of a table: ``path``, ``modified_at`` and ``content``."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.functions.dates import from_epoch_micros
 from wagelens.operators.columns import union_all
-from wagelens.session import spread
 from wagelens.sources.files import Folder
 
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+_HIDDEN = "Spark passes over files and folders whose names start with _ or a dot; rename it to have it loaded"
 
-def _relative_path(spark: SparkSession, folder: str, address: str) -> Column:
-    """The part of a percent-encoded file address that lies below the folder, and at least the file's name."""
-    depth = Folder(spark, folder).depth()
-    below = F.regexp_replace(address, rf"^[^:]+:(//[^/]*)?/([^/]+/){{0,{depth}}}", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("path")
+
+def _below(spark: SparkSession, folder: str, address: str) -> Column:
+    """The part of a file address that lies below the folder, and at least the file's name."""
+    return F.regexp_replace(address, rf"^[^:]+:(//[^/]*)?/([^/]+/){{0,{Folder(spark, folder).depth()}}}", "")
 
 
 def _as_files(found: DataFrame, folder: str) -> DataFrame:
-    in_utc = from_epoch_micros(F.unix_micros("modificationTime"))
-    path = _relative_path(found.sparkSession, folder, "_metadata.file_path")
-    return found.select(path, in_utc.alias("modified_at"), F.col("length").alias("size"), "content")
+    encoded = _below(found.sparkSession, folder, "_metadata.file_path")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("path")
+    return found.select(path, from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"), "content")
+
+
+def _scanned_and_skipped(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    # The full listing comes first, so that a file which lands between the two is not taken for a skipped one.
+    listed = Folder(spark, folder).tree().select(_below(spark, folder, "address").alias("path"))
+    scanned = _as_files(spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS), folder)
+    subfolders = listed.select(F.regexp_extract("path", "(?s)(.*)/", 1).alias("path"))
+    skipped = listed.filter(F.lower("path").endswith(".xlsx")).subtract(subfolders.union(scanned.select("path")))
+    return scanned, skipped.select(
+        "path",
+        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
+        F.lit(b"").alias("content"),
+        F.when(F.col("path").rlike("(^|/)[_.]"), _HIDDEN).otherwise("the file is empty").alias("problem"),
+    )
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files below a folder, by relative path. A filter on ``path`` keeps other files unopened."""
-    found = spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
-    files = _as_files(found, folder)
-    # Spark lists files of no bytes but does not scan them. They are added, so as to be reported as rejected.
-    listed = spark.createDataFrame(pa.table({"address": pa.array(found.inputFiles(), pa.string())}))
-    empty = listed.select(_relative_path(spark, folder, "address")).join(files, "path", "left_anti")
-    return union_all([files, empty.withColumns({"size": F.lit(0), "content": F.lit(b"")})])
+    """All XLSX files below a folder, by relative path. A filter on ``path`` keeps other files unopened."""
+    return union_all(_scanned_and_skipped(spark, folder))
+
+
+def skipped_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty and the hidden XLSX files, which Spark's scans pass over, with that ``problem`` and no content."""
+    return _scanned_and_skipped(spark, folder)[1]
 
 
 def workbook_table(spark: SparkSession, path: str) -> DataFrame:
     """Files that are kept as the rows of a Parquet table, as is usual for very many small ones."""
-    return spread(spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 def arriving_workbook_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The XLSX files below a folder as a stream. Files must arrive whole; those of no bytes are passed over."""
+    """The XLSX files below a folder, but for the skipped ones, as a stream. Files must arrive whole."""
     options = _FOLDER_OPTIONS | {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options), folder)

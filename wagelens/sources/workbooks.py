@@ -4,7 +4,7 @@ Executors decode the files of ``workbook_files`` into the records of ``sheet_rec
 and give both the data rows and the verdict on each file.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,65 +12,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wagelens.layout import STANDARD_COLUMNS
-from wagelens.operators.columns import LayoutError
-from wagelens.sources.scratch import materialize
+from wagelens.operators.joins import broadcast_if_few
+from wagelens.session import task_count
+from wagelens.sources.scratch import WorkingTable
 from wagelens.sources.sheet_records import HEADER_ROW, RECORD, STANDARD_HEADERS, decode_files
 
-# As many as one sheet can have. More distinct headers than this mean that the files are no one table.
-MAX_FURTHER_COLUMNS = 16_384
+# This many further headers become columns. The cells under any rarer ones are kept in the map ``other_cells``.
+FURTHER_COLUMNS = 1000
 
 # Names that the loading jobs use for their own columns.
-_RESERVED_NAMES = ("path", "sheet_row", "modified_at", "commit", "is_header")
+_RESERVED_NAMES = ("path", "sheet_row", "modified_at", "commit", "is_header", "other_cells")
 
 # Every piece of a file unpacks the sheet and reads all its shared strings, so more or smaller pieces gain nothing.
-MIN_PIECE_BYTES, _MAX_PIECES = 1 << 20, 16
+PIECE_BYTES, _MAX_PIECES = 4 << 20, 16
 
 
-def decode_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
+def decode_workbooks(files: DataFrame, with_rows: bool = True, verbatim: bool = False) -> DataFrame:
     """Decode files into records, lazily. A rejected file gives only its header record, and stops nothing.
 
-    Without rows, files are still read to their end, so the verdicts are the same.
+    Without rows, files are still read to their end, so the verdicts are the same. With ``verbatim``, empty
+    texts and markers such as ``N/A`` stay text.
     """
     schema = from_arrow_schema(RECORD, prefer_timestamp_ntz=True)
     files = files.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
-    return files.mapInArrow(partial(decode_files, with_rows), schema)
+    return files.mapInArrow(partial(decode_files, with_rows, verbatim), schema)
 
 
-def _cut_large_files(files: DataFrame) -> DataFrame:
-    """Give a file that is more than one core's share of all bytes to several tasks, a ``piece`` to each.
+def _deal_out(files: DataFrame) -> DataFrame:
+    """Cut large files into pieces, and deal all pieces out in turn, however the files happen to be stored.
 
-    Fewer files than there are cores can be that large, and only those are shuffled.
+    Decoding costs far more than this one shuffle of the compressed bytes.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    size = F.col("size") if "size" in files.columns else F.length("content")
-    total, largest = files.agg(F.sum(size), F.max(size)).first()
-    share = max((total or 0) / cores, MIN_PIECE_BYTES)
-    if not largest or largest <= share:
-        return files
-    large = (
-        files.filter(size > share)
-        .withColumn("pieces", F.least(F.ceil(size / share), F.lit(_MAX_PIECES)))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .repartitionById(2 * cores, F.pmod(F.hash("path") + F.col("piece"), F.lit(2 * cores)).cast("int"))
-    )
-    return large.unionByName(files.filter(size <= share).withColumns({"pieces": F.lit(1), "piece": F.lit(0)}))
+    pieces = F.least(F.floor(F.length("content") / PIECE_BYTES) + 1, F.lit(_MAX_PIECES))
+    cut = files.withColumn("pieces", pieces).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    return cut.repartition(task_count(files.sparkSession))
 
 
 def _reject_whole_files(records: DataFrame) -> DataFrame:
     """Leave only one verdict, and no rows, of a file in which some piece has met damage."""
-    damaged = records.filter("pieces > 1 AND verdict = 'unreadable'").dropDuplicates(["path"])
-    paths = [row.path for row in damaged.select("path").collect()]
-    return records.filter(~F.col("path").isin(paths)).union(damaged) if paths else records
+    damaged = records.filter("pieces > 1 AND verdict = 'unreadable'")
+    if not (found := damaged.count()):
+        return records
+    sound = records.join(broadcast_if_few(damaged.select("path"), found), "path", "left_anti")
+    return sound.unionByName(damaged.dropDuplicates(["path"]))
 
 
 def decode_once(
-    files: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None, with_rows: bool = True
+    files: DataFrame, stored: WorkingTable | None = None, with_rows: bool = True, verbatim: bool = False
 ) -> DataFrame:
-    """Decode files, the large ones on several cores, and store the records, or ``keep`` them in another way."""
-    pieces = _cut_large_files(files)
-    decoded = decode_workbooks(pieces, with_rows)
-    records = keep(decoded) if keep else materialize(decoded, "workbook-records")
-    return records if pieces is files else _reject_whole_files(records)
+    """Read files once, decode them on all cores, and keep the records in a working table."""
+    records = decode_workbooks(_deal_out(files), with_rows, verbatim)
+    return _reject_whole_files((stored or WorkingTable("workbook-records")).replace(records))
 
 
 def file_verdicts(records: DataFrame) -> DataFrame:
@@ -85,12 +77,9 @@ def rejected_files(records: DataFrame) -> DataFrame:
 
 
 def further_headers(records: DataFrame) -> list[str]:
-    """The headers of accepted files beyond the standard ones. They become columns, so this runs a job."""
-    headers = records.select(F.explode("further_headers").alias("header")).distinct()
-    found = headers.orderBy("header").take(MAX_FURTHER_COLUMNS + 1)
-    if len(found) > MAX_FURTHER_COLUMNS:
-        raise LayoutError(f"the workbooks have more than {MAX_FURTHER_COLUMNS} further columns")
-    return [row.header for row in found]
+    """The commonest headers of accepted files beyond the standard ones. They become columns, so this runs a job."""
+    headers = records.select(F.explode("further_headers").alias("header")).groupBy("header").count()
+    return sorted(row.header for row in headers.orderBy(F.desc("count"), "header").take(FURTHER_COLUMNS))
 
 
 def sheet_rows(records: DataFrame, further: Sequence[str] = ()) -> DataFrame:
@@ -101,14 +90,16 @@ def sheet_rows(records: DataFrame, further: Sequence[str] = ()) -> DataFrame:
         while name in _RESERVED_NAMES or name in STANDARD_COLUMNS or name in headers:
             name += "_in_sheet"
         headers[name] = header
-    cells = (F.col("further_cells")[header].alias(name) for name, header in headers.items())
+    cells = [F.col("further_cells")[header].alias(name) for name, header in headers.items()]
+    if len(further) >= FURTHER_COLUMNS:
+        cells.append(F.map_filter("further_cells", lambda header, _: ~header.isin(*further)).alias("other_cells"))
     rows = records.filter(F.col("sheet_row") > HEADER_ROW)
     return rows.select("path", "sheet_row", "modified_at", *STANDARD_COLUMNS, *cells)
 
 
-def read_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_workbooks(files: DataFrame, verbatim: bool = False) -> tuple[DataFrame, DataFrame]:
     """Decode files once, and return their rows, with all cells as text, and their records."""
-    records = decode_once(files)
+    records = decode_once(files, verbatim=verbatim)
     return sheet_rows(records, further_headers(records)), records
 
 

@@ -31,7 +31,8 @@ _DAY_SECONDS = 86_400
 class FirstSheet:
     """The first listed sheet of a workbook. Damaged content raises, either at once or while rows are read."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, keep_empty_texts: bool = False):
+        self._kept_if_empty = ("s", "inlineStr") if keep_empty_texts else ()
         self._package = ZipFile(io.BytesIO(content))
         book_part = self._links("")["officeDocument"]
         book, links = fromstring(self._package.read(book_part)), self._links(book_part)
@@ -118,7 +119,7 @@ class FirstSheet:
         for cell in row.findall(self._ns + "c"):
             letters = cell.get("r", "").rstrip(digits)
             column = self._column_index(letters) if letters else column + 1
-            if (text := self._text(cell)) != "":
+            if (text := self._text(cell)) != "" or cell.get("t") in self._kept_if_empty:
                 cells[column] = text
         return cells
 

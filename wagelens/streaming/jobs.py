@@ -5,11 +5,12 @@ published again years on, so no job sets a watermark: nothing is dropped for its
 that of the batch job over the same rows.
 """
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+import uuid
+from collections.abc import Callable
+from contextlib import closing
+from functools import partial
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,50 +22,64 @@ from wagelens.operators.columns import coerce_dates, lowercase_columns, select_c
 from wagelens.operators.contacts import matching_filings
 from wagelens.operators.employers import WAVE_GAP_DAYS, daily_spans, join_into_waves
 from wagelens.operators.filters import unreadable_transfers
-from wagelens.operators.joins import broadcast_if_few
 from wagelens.plans.sections import prepare
-from wagelens.session import spread
 from wagelens.settings import DEFAULTS, Settings
+from wagelens.sources.scratch import WorkingTable
 from wagelens.sources.store import StoredTable
+from wagelens.sources.workbook_files import arriving_workbook_files, skipped_workbook_files
 from wagelens.sources.workbooks import decode_once, decode_workbooks, further_headers, rejected_files, sheet_rows
 from wagelens.streaming.sinks import appending, committing, for_each_batch, run
 from wagelens.streaming.state import first_arrivals
 
 
-@contextmanager
-def _cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table on the executors' disks for a while. What an executor takes with it is computed again."""
-    try:
-        yield df.persist(StorageLevel.DISK_ONLY)
-    finally:
-        df.unpersist()
-
+def ingest_arriving_workbooks(
+    files: DataFrame, output: str, *, skipped: Callable[[], DataFrame] | None = None, every: str | None = None
+) -> DataFrame:
+    """Append the rows of arriving workbooks to ``filings``, and list the others in ``rejected``.
 
-def ingest_arriving_workbooks(files: DataFrame, output: str, *, every: str | None = None) -> DataFrame:
-    """Append the rows of arriving workbooks to ``filings``, and list the others in ``rejected``."""
+    ``skipped`` lists the files that the stream passes over. They are rejected with the next batch or at the end.
+    """
     filings = StoredTable(files.sparkSession, f"{output}/filings")
     rejected = StoredTable(files.sparkSession, f"{output}/rejected")
 
     def typed_rows(records: DataFrame, further: list[str]) -> DataFrame:
         return standardize_columns(coerce_dates(sheet_rows(records, further).drop("modified_at")))
 
+    def reject_skipped() -> None:
+        if skipped:
+            verdicts = rejected_files(decode_workbooks(skipped()))
+            with closing(WorkingTable("skipped-files")) as stored:
+                unlisted = stored.replace(verdicts.subtract(rejected.read(if_empty=verdicts.schema)))
+                if not unlisted.isEmpty():
+                    rejected.commit(unlisted, f"skipped-{uuid.uuid4().hex}")
+
     def load(batch: DataFrame, label: str) -> None:
-        with ExitStack() as batch_end:
-            records = decode_once(spread(batch), lambda decoded: batch_end.enter_context(_cached(decoded)))
+        with closing(WorkingTable("workbook-records")) as stored:
+            records = decode_once(batch, stored)
             rejected.commit(rejected_files(records), label)
             filings.commit(typed_rows(records, further_headers(records)), label)
+        if every:
+            reject_skipped()
 
-    run(for_each_batch(files, filings, load), every=every)
+    run(files.sparkSession, for_each_batch(files, filings, load), every=every)
+    reject_skipped()
     return lowercase_columns(filings.read(if_empty=typed_rows(decode_workbooks(files), []).schema))
 
 
+def ingest_landing_folder(spark: SparkSession, folder: str, output: str, *, every: str | None = None) -> DataFrame:
+    """``ingest_arriving_workbooks`` for the XLSX files below a folder, each of which is loaded or rejected."""
+    skipped = partial(skipped_workbook_files, spark, folder)
+    return ingest_arriving_workbooks(arriving_workbook_files(spark, folder), output, skipped=skipped, every=every)
+
+
 def clean_arriving_filings(
     filings: DataFrame, output: str, settings: Settings = DEFAULTS, *, every: str | None = None
 ) -> DataFrame:
     """Append filings with their annual wage to ``clean``, and the pay outliers to ``quarantine``."""
     kept = clean(filings, settings.cleaning)
     outliers = mark_outliers(filings, settings.cleaning).filter("is_outlier").drop("is_outlier")
-    run(appending(kept, f"{output}/clean"), appending(outliers, f"{output}/quarantine"), every=every)
+    writers = appending(kept, f"{output}/clean"), appending(outliers, f"{output}/quarantine")
+    run(filings.sparkSession, *writers, every=every)
     return filings.sparkSession.read.schema(kept.schema).parquet(f"{output}/clean")
 
 
@@ -79,7 +94,7 @@ def list_arriving_contacts(
     writers = [committing(contacts, table)]
     if settings.contacts.transfers_only:
         writers.append(appending(unreadable_transfers(filings, settings.titles), f"{output}/quarantine"))
-    run(*writers, every=every)
+    run(filings.sparkSession, *writers, every=every)
     return table.read(if_empty=contacts.schema)
 
 
@@ -101,15 +116,15 @@ def count_arriving_cases(
         counts = table.read(if_empty=schema).union(added)
         return counts.groupBy("cohort", "decision_month").agg(F.sum("case_count").alias("case_count"))
 
-    run(committing(cases, table, new_counts), every=every)
+    run(filings.sparkSession, committing(cases, table, new_counts), every=every)
     return table.read(if_empty=schema)
 
 
 def track_case_status(filings: DataFrame, output: str, *, every: str | None = None) -> DataFrame:
-    """Keep ``case_status``, every case's latest decision. A batch writes only the cases that it has rows of."""
+    """Keep ``case_status``, every case's latest decision. A batch replaces only the cases that it has rows of."""
     cases = current_status(filings)
     table = StoredTable(filings.sparkSession, f"{output}/case_status", key=["case_number"])
-    run(committing(cases, table), every=every)
+    run(filings.sparkSession, committing(cases, table), every=every)
     return table.read(if_empty=cases.schema)
 
 
@@ -122,13 +137,13 @@ def track_filing_waves(
     the stored waves of just those employers; so a late row can bridge two waves of any age.
     """
     table = StoredTable(filings.sparkSession, f"{output}/waves", key=["employer"])
-    schema = daily_spans(filings).schema
+    schema, batch_spans = daily_spans(filings).schema, WorkingTable("spans")
 
     def new_waves(batch: DataFrame) -> DataFrame:
-        spans = daily_spans(batch)
-        employers = broadcast_if_few(spans.select("employer").distinct())
-        touched = table.read(if_empty=schema).join(employers, "employer", "left_semi")
-        return join_into_waves(spans.unionByName(touched), gap_days)
+        spans = batch_spans.replace(daily_spans(batch))
+        return join_into_waves(spans.unionByName(table.read_keys(spans, if_empty=schema)), gap_days)
 
-    run(committing(filings.select("employer_name", "received_date"), table, new_waves), every=every)
+    with closing(batch_spans):
+        writer = committing(filings.select("employer_name", "received_date"), table, new_waves)
+        run(filings.sparkSession, writer, every=every)
     return table.read(if_empty=schema)

@@ -1,13 +1,24 @@
 """Where streams end. Every sink takes each batch exactly once, whatever the restarts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wagelens.sources.files import Folder
 from wagelens.sources.store import StoredTable
 
+# These streams never forget a case, however old, so their state belongs on disk and not on the heap.
+_STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = Lock()
+
 
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append to a Parquet table. Spark's log in it hides the files of a batch that did not finish."""
@@ -37,13 +48,28 @@ def committing(
     return for_each_batch(rows, table, commit)
 
 
-def run(*writers: DataStreamWriter, every: str | None = None) -> None:
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Set the state options that the session leaves open, for as long as streams take to copy them at their start."""
+    with _STARTING:
+        added = [name for name in _STATE_OPTIONS if spark.conf.get(name, None) is None]
+        try:
+            for name in added:
+                spark.conf.set(name, _STATE_OPTIONS[name])
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
+
+
+def run(spark: SparkSession, *writers: DataStreamWriter, every: str | None = None) -> None:
     """Process all that has arrived and return; or, with an interval such as ``"1 minute"``, keep running."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(**trigger).start())
+        with _state_on_disk(spark):
+            for writer in writers:
+                queries.append(writer.trigger(**trigger).start())
         while not all([query.awaitTermination(1) for query in queries]):
             pass
     finally:
