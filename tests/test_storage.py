@@ -2,7 +2,8 @@
 
 import csv
 from datetime import datetime
-from types import SimpleNamespace
+from pathlib import Path
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
@@ -10,10 +11,11 @@ import pytest
 from tests.builders import column, frame
 from tests.support import assert_rows, stop_before_commit, stored_files
 from wagelens.operators.columns import LayoutError
-from wagelens.sources import exports, xlsx_export
+from wagelens.sources import exports, store, xlsx_export
 from wagelens.sources.exports import export_csv, export_csv_per_key, read_csv_export
+from wagelens.sources.files import Folder
 from wagelens.sources.parquet import read_releases, scan_parquet, write_parquet
-from wagelens.sources.scratch import materialize, scratch_folder
+from wagelens.sources.scratch import WorkingTable, materialize, scratch_folder, scratch_scope
 from wagelens.sources.store import StoredTable
 from wagelens.sources.xlsx import FirstSheet
 from wagelens.sources.xlsx_export import export_xlsx
@@ -58,6 +60,7 @@ def test_every_file_of_a_keyed_export_starts_with_its_own_header(spark, tmp_path
 def test_an_xlsx_export_reads_back_unchanged(spark, tmp_path):
     moments = [datetime(2025, 3, 9, 2, 30, 7), datetime(1700, 1, 1)]
     rows = [(None, text, moment) for text in HARD_TEXTS for moment in moments]
+    rows.append((None, "\x02a\x03_x0041__", datetime(2025, 3, 9, 2, 30, 7, 1)))
     table = frame(spark, rows, "nothing string, text string, at timestamp_ntz").repartition(2)
     assert export_xlsx(table, str(tmp_path / "out put"), rows_per_file=10) == len(rows)
     sheets = [[cells for _, cells in FirstSheet(part.read_bytes()).rows()] for part in tmp_path.glob("out put/*.xlsx")]
@@ -67,6 +70,11 @@ def test_an_xlsx_export_reads_back_unchanged(spark, tmp_path):
     )
 
 
+def test_an_xlsx_export_of_no_rows_is_a_workbook_with_the_header(spark, tmp_path):
+    assert export_xlsx(column(spark, []), str(tmp_path)) == 0
+    assert [list(FirstSheet(part.read_bytes()).rows()) for part in tmp_path.glob("part-*")] == [[(1, {0: "X"})]]
+
+
 def test_rows_that_would_overfill_a_sheet_go_into_the_next_workbook(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(xlsx_export, "_MAX_SHEET_BYTES", 500)
     assert export_xlsx(spark.range(40, numPartitions=1).selectExpr("id", "id / 2 AS half"), str(tmp_path)) == 40
@@ -103,13 +111,18 @@ def test_releases_that_pandas_wrote_can_be_read_and_appended(spark, tmp_path):
     )
 
 
+def test_plain_integers_in_a_date_column_are_no_dates(spark, tmp_path):
+    pd.DataFrame({"END_DATE": [45672]}).to_parquet(tmp_path / "q3")
+    assert_rows(read_releases(spark, [f"{tmp_path}/q3"]), [(None,)])
+
+
 def test_commits_append_once_per_label_and_can_add_columns(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     assert table.commit(frame(spark, [("a", 1)], PAIRS), "Q3 2025/a-b")
     assert not table.commit(frame(spark, [("a", 1)], PAIRS), "Q3 2025/a-b")
     assert table.commit(frame(spark, [("new", "a")], "w string, k string"), "next")
     assert_rows(table.read(), [("a", 1, None), ("a", None, "new")])
-    assert table.labels() == ["Q3 2025/a-b", "next"]
+    assert [table.has_label(label) for label in ("Q3 2025/a-b", "next", "Q3")] == [True, True, False]
     with pytest.raises(LayoutError, match="v is stored as bigint"):
         table.commit(column(spark, ["1"], "v string"), "retyped")
 
@@ -123,20 +136,38 @@ def test_a_commit_replaces_all_rows_of_its_keys_but_never_null_ones(spark, tmp_p
     expected = [("a", 4), ("a", 5), ("b", 1), (None, 1), (None, 2)]
     assert_rows(table.read(), expected)
 
-    before = stored_files(tmp_path)
-    assert_rows(spark.read.parquet(table.compact()), expected)
-    assert_rows(table.read(), expected)
-    assert table.labels() == ["0", "1", "2", "3"]
-    assert before < stored_files(tmp_path)
-    assert table.unused_folders() == [f"{tmp_path}/commit={number}" for number in (1, 2, 3, 4)]
+    reopened = StoredTable(spark, str(tmp_path)).read()
+    assert_rows(reopened, expected)
+    assert "Join" not in reopened._jdf.queryExecution().analyzed().toString()
+    assert all(map(table.has_label, "0123"))
+    assert table.unused_folders() == [f"{tmp_path}/commit={number}" for number in (1, 2, 3)]
 
 
-def test_updates_that_outgrow_the_table_are_compacted(spark, tmp_path):
+def test_a_commit_rewrites_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 1000)
     table = StoredTable(spark, str(tmp_path), key=["k"])
-    for number in range(18):
-        table.commit(frame(spark, [("a", number)], PAIRS), str(number))
-    assert_rows(table.read(), [("a", 17)])
-    assert len(table.unused_folders()) == 17
+    table.commit(spark.range(1000).selectExpr("string(id) AS k", "0L AS v"), "all")
+    table.commit(frame(spark, [("1", 1)], PAIRS), "outgrown")
+    files, before = set(table.read().inputFiles()), stored_files(tmp_path)
+    table.commit(frame(spark, [("2", 2)], PAIRS), "one key")
+    assert len(files) > 5 and len(files - set(table.read().inputFiles())) == 1
+    assert before < stored_files(tmp_path)
+    assert_rows(table.read(), [(str(number), number if number < 3 else 0) for number in range(1000)])
+    one_key = table.read_keys(column(spark, ["2"], "k string"))
+    assert_rows(one_key, [("2", 2)])
+    assert len(one_key.inputFiles()) == 1
+
+
+def test_neither_commits_nor_reads_grow_with_the_commits_before(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_FOLDERS_PER_TIER", 3)
+    with patch.object(Folder, "names", side_effect=AssertionError("a folder was listed")):
+        for number in range(11):
+            assert StoredTable(spark, str(tmp_path)).commit(frame(spark, [("a", number)], PAIRS), str(number))
+        table = StoredTable(spark, str(tmp_path))
+        assert not table.commit(frame(spark, [("a", 0)], PAIRS), "0")
+        assert_rows(table.read(), [("a", number) for number in range(11)])
+    assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) == 3
+    assert len(table.unused_folders()) == 8
 
 
 def test_a_stopped_commit_is_never_seen(spark, tmp_path):
@@ -149,15 +180,33 @@ def test_a_stopped_commit_is_never_seen(spark, tmp_path):
     assert_rows(table.read(), [("kept", 1)])
 
 
-def test_working_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext)
-    first, second = scratch_folder(cluster, "work"), scratch_folder(cluster, "work")
-    assert sorted([first, second]) == sorted(map(str, tmp_path.iterdir()))
-    assert materialize(column(spark, ["a"]), "work").inputFiles()
+def test_working_tables_go_to_the_folder_that_the_session_names(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
+    assert first != second and first.startswith(f"file:{shared}/work-")
+    assert all(name.startswith(f"file://{shared}/") for name in materialize(column(spark, ["a"]), "work").inputFiles())
+
+
+def test_loops_and_scopes_free_their_working_tables(spark):
+    def tables():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("freed-*")))
+
+    stored, rows = WorkingTable("freed"), spark.range(2)
+    for _ in range(3):
+        with scratch_scope():
+            rows = stored.replace(materialize(rows.selectExpr("id + 1 AS id"), "freed"))
+            assert tables() == 2
+        assert tables() == 1
+    assert_rows(rows, [(3,), (4,)])
+    stored.close()
+    assert tables() == 0
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_without_a_shared_folder_is_an_error(master):
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+def test_a_cluster_without_a_shared_folder_is_an_error(spark, tmp_path, monkeypatch, master):
+    monkeypatch.setitem(vars(spark), "conf", {"spark.sql.warehouse.dir": str(tmp_path)})
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch_folder(spark, "work").startswith(f"file:{tmp_path}/")
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "work")
+        scratch_folder(spark, "work")

@@ -1,23 +1,21 @@
-"""A table as XLSX workbooks, for people who work in a spreadsheet. Every task writes its own rows."""
+"""A table as XLSX workbooks, for people who work in a spreadsheet.
 
-import math
-import re
-from collections.abc import Iterable, Iterator, Sequence
-from datetime import datetime, timedelta
+Column expressions turn each row into XML, a task zips its rows into workbooks, and Spark's own writer stores them.
+"""
+
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, count, islice
-from typing import BinaryIO
-from urllib.parse import quote
-from xml.sax.saxutils import escape
+from io import BytesIO
+from itertools import chain, islice
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, TimestampNTZType, TimestampType
 
-from wagelens.operators.columns import standardize_columns
+from wagelens.operators.columns import named, standardize_columns
 from wagelens.session import ship_with_tasks
 from wagelens.sources.files import Folder
 from wagelens.sources.xlsx import MAX_SHEET_ROWS
@@ -49,72 +47,83 @@ _FIXED_PARTS = {
 }
 
 # Characters that XML cannot carry, and an underscore that would read as the start of such an escape.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = r"[\x00-\x08\x0b-\x1f\x{fffe}\x{ffff}]|_(?=x[0-9A-Fa-f]{4})"
 
-# A sheet is closed at this size, well below the 2 GiB that a plain ZIP entry can hold.
-_MAX_SHEET_BYTES = 1 << 30
+# A sheet is closed at this much XML. Zipped, which is how a task holds it, that is about a tenth as large.
+_MAX_SHEET_BYTES = 256 << 20
 
 # Spreadsheets count days from the first of these, and count them right from the second.
-_DAY_ZERO, _FIRST_DAY = datetime(1899, 12, 30), datetime(1900, 3, 1)
+_DAY_ZERO, _FIRST_DAY = "TIMESTAMP_NTZ '1899-12-30'", "TIMESTAMP_NTZ '1900-03-01'"
+_DAY_SECONDS = 86_400
 
 
 def export_xlsx(df: DataFrame, path: str, rows_per_file: int = MAX_SHEET_ROWS - 1) -> int:
-    """Write a table into a new folder, under an upper-case header, and return the number of rows.
+    """Write a table under an upper-case header, in place of an earlier export, and return the number of rows.
 
-    Timestamps and numbers become cells of their kind, and all else text. Tasks write through Arrow's file systems.
+    Numbers, and timestamps that a spreadsheet can hold exactly, become cells of their kind, and all else text.
     """
-    folder = Folder(df.sparkSession, path)
-    if folder.names():
-        raise FileExistsError(f"{path} is not empty")
-    write = partial(_write_partition, quote(folder.address(), safe="/:@"), rows_per_file)
-    written = standardize_columns(df).mapInArrow(write, "rows long")
-    rows = written.agg(F.sum("rows")).first()[0] or 0
-    folder.publish_text("_SUCCESS", "")
-    return rows
-
-
-def _write_partition(address: str, rows_per_file: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A file gets its name only when it is whole, and a second attempt of the task takes the same names."""
-    system, folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
-    system.create_dir(folder)
-    task = TaskContext.get()
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for number, first in zip(count(), rows):
-        name = f"part-{task.partitionId():05d}-{number:03d}"
-        draft = f"{folder}/_{name}.{task.taskAttemptId()}"
-        values = (row.values() for row in chain([first], islice(rows, rows_per_file - 1)))
-        with system.open_output_stream(draft) as file:
-            written = _write_workbook(file, list(first), values)
-        system.move(draft, f"{folder}/{name}.xlsx")
-        yield pa.record_batch({"rows": [written]})
-
-
-def _write_workbook(file: BinaryIO, header: Sequence[str], rows: Iterable[Iterable]) -> int:
-    """Write at least one of the rows, and return how many. Those that do not fit stay in the iterator."""
-    with ZipFile(file, "w", ZIP_DEFLATED) as package:
+    folder, table, written = Folder(df.sparkSession, path), standardize_columns(df), Observation()
+    folder.require_replaceable()
+    one_row = df.sparkSession.range(1, numPartitions=1)
+    header = one_row.select(F.concat(*(_text_cell(F.lit(name)) for name in table.columns))).first()[0]
+    # The added null is no row, but gives even a table without partitions a task that writes its header.
+    rows = table.select(F.concat(*map(_cell, table.schema)).cast("binary").alias("cells"))
+    rows = rows.union(one_row.select(F.lit(None)))
+    workbooks = rows.mapInArrow(partial(_zip_rows, header.encode(), rows_per_file), "content binary, rows long")
+    contents = workbooks.observe(written, F.sum("rows").alias("rows")).select(F.col("content").cast("string"))
+    # The text writer copies the bytes unchanged, a workbook to a file, and adds the line break that ends each.
+    contents.write.mode("overwrite").options(maxRecordsPerFile=1, compression="none", lineSep="\n").text(path)
+    folder.change_endings(".txt", ".xlsx")
+    return written.get["rows"] or 0
+
+
+def _text_cell(text: Column) -> Column:
+    def coded(piece: Column) -> Column:
+        first = F.format_string("_x%04X_", F.ascii(piece))
+        return F.when(piece.rlike(f"^({_NEEDS_ESCAPE})"), F.concat(first, F.substr(piece, F.lit(2)))).otherwise(piece)
+
+    text = F.array_join(F.transform(F.split(text, f"(?={_NEEDS_ESCAPE})"), coded), "")
+    for sign, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        text = F.replace(text, F.lit(sign), F.lit(entity))
+    return F.concat(F.lit('<c t="inlineStr"><is><t xml:space="preserve">'), text, F.lit("</t></is></c>"))
+
+
+def _cell(field: StructField) -> Column:
+    value, typed = named(field.name), F.lit(None)
+    if isinstance(field.dataType, NumericType):
+        typed = F.when(F.abs(value.cast("double")) < float("inf"), F.format_string("<c><v>%s</v></c>", value))
+    elif isinstance(field.dataType, (TimestampNTZType, TimestampType)):
+        value = value.cast("timestamp_ntz")
+        days = (value - F.expr(_DAY_ZERO)).cast("long") / _DAY_SECONDS
+        exact = (value >= F.expr(_FIRST_DAY)) & ~value.cast("string").contains(".")
+        typed = F.when(exact, F.format_string('<c s="1"><v>%s</v></c>', days))
+    return F.coalesce(typed, _text_cell(value.cast("string")), F.lit("<c/>"))
+
+
+def _zip_rows(header: bytes, rows_per_file: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows as workbooks. Spark makes a file for the first task in any case, so that one always has one."""
+    rows = chain.from_iterable(batch["cells"].drop_null().to_pylist() for batch in batches)
+    owes_a_file = TaskContext.get().partitionId() == 0
+    for first in rows:
+        yield _workbook(chain([header, first], islice(rows, rows_per_file - 1)))
+        owes_a_file = False
+    if owes_a_file:
+        yield _workbook([header])
+
+
+def _workbook(rows: Iterable[bytes]) -> pa.RecordBatch:
+    """A workbook without its last byte, a line break that is the archive's comment. Rows that do not fit are left."""
+    content, size = BytesIO(), 0
+    with ZipFile(content, "w", ZIP_DEFLATED) as package:
+        package.comment = b"\n"
         for name, xml in _FIXED_PARTS.items():
             package.writestr(name, xml)
         with package.open("xl/worksheets/sheet1.xml", "w") as sheet:
-            widths = f'<cols><col min="1" max="{len(header)}" width="24" customWidth="1"/></cols>'
-            size = sheet.write(f"<worksheet {_SHEET_XML}>{widths}<sheetData>{_row(1, header)}".encode())
-            for number, row in enumerate(rows, start=2):
-                size += sheet.write(_row(number, row).encode())
-                if size > _MAX_SHEET_BYTES:
+            widths = '<sheetFormatPr defaultColWidth="24" defaultRowHeight="15"/>'
+            sheet.write(f"<worksheet {_SHEET_XML}>{widths}<sheetData>".encode())
+            for number, cells in enumerate(rows, start=1):
+                size += sheet.write(b'<row r="%d">%b</row>' % (number, cells))
+                if number > 1 and size > _MAX_SHEET_BYTES:
                     break
             sheet.write(b"</sheetData></worksheet>")
-    return number - 1
-
-
-def _row(number: int, values: Iterable) -> str:
-    return f'<row r="{number}">{"".join(map(_cell, values))}</row>'
-
-
-def _cell(value: object) -> str:
-    if value is None:
-        return "<c/>"
-    if isinstance(value, datetime) and (moment := value.replace(tzinfo=None)) >= _FIRST_DAY:
-        return f'<c s="1"><v>{(moment - _DAY_ZERO) / timedelta(days=1)}</v></c>'
-    if type(value) in (int, float) and math.isfinite(value):
-        return f"<c><v>{value}</v></c>"
-    text = _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(str(value)))
-    return f'<c t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+    return pa.record_batch({"content": [content.getvalue()[:-1]], "rows": [number - 1]})
