@@ -6,11 +6,15 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.builders import column, frame
+from tests.builders import column, filings, frame
 from tests.support import assert_rows
 from wagelens.operators import counts
-from wagelens.operators.ranking import MAX_TOP_K, order_results, preview
+from wagelens.operators.ranking import order_results, preview
+from wagelens.operators.running import running_max, running_sum
+from wagelens.plans import sections
+from wagelens.settings import ReportRules, Settings
 
 DATED = "g string, case_number string, decision_date timestamp_ntz, received_date timestamp_ntz"
 DECEMBER, JANUARY = datetime(2024, 12, 1), datetime(2025, 1, 5)
@@ -73,11 +77,36 @@ def test_top_labels_agree_with_plain_counting(spark, texts, top_n):
     )
 
 
-def test_a_list_can_be_longer_than_a_top_k(spark):
-    names = [f"name {number:05d}" for number in range(MAX_TOP_K + 50)]
-    listed = counts.top_n_other(column(spark, names), "x", MAX_TOP_K + 1).orderBy("rank").collect()
-    assert [row.label for row in listed] == [*names[: MAX_TOP_K + 1], "Other"]
+def test_a_list_can_have_any_length(spark):
+    names = [f"name {number:05d}" for number in range(1050)]
+    listed = counts.top_n_other(column(spark, names), "x", 1001).orderBy("rank").collect()
+    assert [row.label for row in listed] == [*names[:1001], "Other"]
     assert listed[-1].row_count == 49
+    flagged = filings(spark, *({"employer_name": name, "support_h1b": "Yes"} for name in names))
+    summary = sections.flagged_employer_summary(flagged, Settings(report=ReportRules(preview_size=1001)))
+    assert_rows(summary.select("rank", "employer_name"), enumerate(names[:1001], start=1))
+
+
+def test_all_employers_together_hold_everything(spark):
+    prepared = sections.prepare([filings(spark, {}, {"employer_name": "Birch"})])
+    tallies = sections.tally_cohorts(prepared, ["employer_name"])
+    held = sections.employer_concentration(tallies, Settings(report=ReportRules(top_employers=0)))
+    assert_rows(held.select("top_rows", "top_pct"), [(2, 100.0)] * 3)
+
+
+def test_running_figures_carry_over_from_range_to_range(spark, spark_options):
+    rows = [(group, place, None if place % 50 else place % 170) for group in ("a", None) for place in range(1, 400)]
+    table = frame(spark, rows, "g string, place long, x long")
+    many_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "30"}
+    with spark_options(many_ranges):
+        summed = running_sum(table, "total", F.col("x"), ["g"], ["place"])
+        found = running_max(summed, "most", F.col("x"), ["g"], ["place"])
+
+    def by_hand(group, place, _):
+        so_far = [x for g, at, x in rows if g == group and at <= place and x is not None]
+        return (sum(so_far), max(so_far)) if so_far else (None, None)
+
+    assert_rows(found, [(*row, *by_hand(*row)) for row in rows])
 
 
 @pytest.mark.parametrize(
@@ -97,5 +126,5 @@ def test_a_null_name_is_one_flagged_employer(spark):
 
 def test_results_are_ordered_and_previewed_repeatably(spark):
     table = frame(spark, [("b", 1), (None, 1), ("c", 2), ("a", 1)], "name string, n long")
-    assert [row.name for row in order_results(table, "n", "name").collect()] == ["c", "a", "b", None]
+    assert [row.name for row in order_results(table, ["n", "name"], {"n": [2, 1]}).collect()] == ["c", None, "a", "b"]
     assert [row.name for row in preview(table, 2, ["n", "name"]).collect()] == [None, "a"]

@@ -1,17 +1,18 @@
 """What must hold of the plans for queries to scale: few passes, narrow reads, and no task with a hot key's rows."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from wagelens.cli import query_catalog
+from wagelens.operators import running
 from wagelens.operators.cases import refiled_cases, status_history
 from wagelens.operators.contacts import contact_directory
 from wagelens.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, lookup
 from wagelens.operators.quantiles import place_values
-from wagelens.operators.ranking import rank_by_count
-from wagelens.session import spread
+from wagelens.operators.ranking import most_frequent_first, rank_rows
 
 QUERIES = query_catalog()
 
@@ -23,9 +24,7 @@ READS = {
     "approx_wage_deciles": (1, 5),
     "best_worst_paid_occupations": (1, 3),
     "case_status_history": (1, 3),
-    "category_shares": (1, 11),
     "cohort_totals": (1, 7),
-    "compare_cohorts": (1, 8),
     "contact_list_funnel": (1, 6),
     "decision_times": (1, 4),
     "employer_concentration": (1, 6),
@@ -75,12 +74,17 @@ def run_plan(df):
     return [(step.nodeName(), step) for step in steps(plan)]
 
 
+def main_reads(plan):
+    """The passes over the main release, and the most columns that one reads."""
+    scans = [step for kind, step in plan if kind.startswith("Scan parquet")]
+    of_main = [scan for scan in scans if scan.relation().inputFiles()[0].endswith("/filings.parquet")]
+    return len(of_main), max(scan.requiredSchema().size() for scan in of_main)
+
+
 @pytest.mark.parametrize("name", READS)
 def test_a_query_reads_little_and_stays_in_the_jvm(spark, sample_dir, name):
     plan = run_plan(QUERIES[name](spark, sample_dir))
-    scans = [step for kind, step in plan if kind.startswith("Scan parquet")]
-    of_main = [scan for scan in scans if scan.relation().inputFiles()[0].endswith("/filings.parquet")]
-    assert (len(of_main), max(scan.requiredSchema().size() for scan in of_main)) == READS[name]
+    assert main_reads(plan) == READS[name]
     assert not [kind for kind, _ in plan if re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", kind)]
 
 
@@ -110,7 +114,7 @@ def test_a_lookup_splits_a_hot_key_over_several_tasks(spark, spark_options):
     assert any(step.hasSkewedPartition() for kind, step in plan if kind == "AQEShuffleRead")
 
 
-@pytest.mark.parametrize("operator", [place_values, rank_by_count, status_history, refiled_cases, contact_directory])
+@pytest.mark.parametrize("operator", [place_values, status_history, refiled_cases, contact_directory])
 def test_no_shuffle_gathers_a_group_that_has_all_the_rows(spark, spark_options, operator):
     # A made-up employer and contact.
     moment = "timestampadd(MINUTE, id * 7, TIMESTAMP_NTZ '2024-10-01')"
@@ -127,7 +131,7 @@ def test_no_shuffle_gathers_a_group_that_has_all_the_rows(spark, spark_options,
         "50000D + id AS value",
         "1L AS weight",
     )
-    arguments = {place_values: [["employer_name"]], rank_by_count: ["weight", "case_number", ["employer_name"]]}
+    arguments = {place_values: [["employer_name"]]}
     with spark_options(AT_SCALE):
         plan = run_plan(operator(one_group, *arguments.get(operator, [])))
     for shuffle in (step for kind, step in plan if kind == "ShuffleQueryStage"):
@@ -136,8 +140,18 @@ def test_no_shuffle_gathers_a_group_that_has_all_the_rows(spark, spark_options,
         assert rows * max(sizes) / sum(sizes) < 6_000
 
 
-def test_only_a_table_of_too_few_splits_is_dealt_out(spark):
-    cores = spark.sparkContext.defaultParallelism
-    large = spark.range(100, numPartitions=cores)
-    assert spread(large) is large
-    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+def test_labels_with_one_prefix_and_one_count_are_ranked_by_many_tasks(spark, spark_options):
+    counts = spark.range(60_000, numPartitions=8).selectExpr("format_string('THE FIRM %05d', id) AS label", "1 AS n")
+    with spark_options(AT_SCALE):
+        ranked = rank_rows(counts, most_frequent_first("n", "label")).withColumn("task", F.spark_partition_id())
+        ranked = ranked.toPandas().sort_values("label")
+    assert list(ranked["rank"]) == list(range(1, 60_001))
+    assert ranked.groupby("task").size().max() < 12_000
+
+
+@pytest.mark.parametrize(("name", "columns"), [("category_shares", 11), ("compare_cohorts", 8)])
+def test_a_full_ranking_reads_the_release_once_before_it_sorts(spark, sample_dir, name, columns):
+    with patch.object(running, "materialize", wraps=running.materialize) as stored:
+        result = QUERIES[name](spark, sample_dir)
+    assert not [file for file in result.inputFiles() if file.endswith("/filings.parquet")]
+    assert [main_reads(run_plan(call.args[0])) for call in stored.call_args_list] == [(1, columns)]

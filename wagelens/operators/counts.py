@@ -14,8 +14,8 @@ from wagelens.functions.numbers import lenient_number, percent
 from wagelens.functions.text import label, names_where
 from wagelens.layout import STATEMENT_COLUMNS
 from wagelens.operators.columns import as_timestamp, column_or_null, named, present_columns, union_all
-from wagelens.operators.joins import complete, keyed, lookup, with_summary
-from wagelens.operators.ranking import MAX_TOP_K, most_frequent_first, rank_by_count, top_k
+from wagelens.operators.joins import complete, keyed, lookup, shuffled, with_summary
+from wagelens.operators.ranking import most_frequent_first, rank_rows, top_k
 
 OTHER = "Other"
 
@@ -60,14 +60,14 @@ def merge_equal_rows(df: DataFrame) -> DataFrame:
     return df.groupBy([named(name) for name in df.columns if name != "row_count"]).agg(_row_count("row_count"))
 
 
-def tally(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def tally(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The ``row_count`` of each ``value``, as exact text or null, of each column (``variable``), in one pass.
 
     Whatever is then done to the values, such as trimming or parsing, is done once per distinct one.
     """
     cells = F.array(*(F.struct(F.lit(name), named(name).cast("string").alias("value")) for name in columns))
     long_form = F.inline(cells.cast("array<struct<variable string, value string>>"))
-    return df.select(*by, long_form).groupBy(*by, "variable", "value").agg(_row_count())
+    return df.select(*by, *filter(None, [weight]), long_form).groupBy(*by, "variable", "value").agg(_row_count(weight))
 
 
 def value_counts(
@@ -94,18 +94,14 @@ def count_shares(
 ) -> DataFrame:
     """Add to ready counts each one's ``pct`` of its group and its ``rank``. Null counts are dropped."""
     counts = counts.dropna(subset="row_count")
-    ranked = with_summary(rank_by_count(counts, "row_count", key, by), _totals(counts, by), by)
+    ranked = rank_rows(with_summary(counts, _totals(counts, by), by), most_frequent_first("row_count", key), by)
     share = F.coalesce(percent("row_count", "total_rows", decimals), F.lit(0.0))
     return ranked.select(*counts.columns, share.alias("pct"), "rank")
 
 
 def _leaders_and_totals(counts: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
     """Per group, its ``n`` most frequent labels and one more row, without a rank, that has its totals."""
-    if n <= MAX_TOP_K:
-        leaders = top_k(counts, n, most_frequent_first("row_count", "label"), by)
-    else:
-        leaders = rank_by_count(counts, "row_count", "label", by).filter(F.col("rank") <= n)
-    return union_all([leaders, _totals(counts, by)])
+    return union_all([top_k(counts, n, most_frequent_first("row_count", "label"), by), _totals(counts, by)])
 
 
 def top_n_other(
@@ -140,7 +136,10 @@ def top_n_other(
 def top_n_concentration(
     df: DataFrame, column: str, n: int = 40, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """Per group: ``label_count``, ``total_rows``, and the ``top_rows`` and ``top_pct`` of its n leaders."""
+    """Per group: ``label_count``, ``total_rows``, and the ``top_rows`` and ``top_pct`` of its n leaders.
+
+    With an ``n`` of 0 or less, every label is a leader.
+    """
     return (
         _leaders_and_totals(label_counts(df, column, by, weight), n, by)
         .groupBy(*by)
@@ -188,36 +187,15 @@ def flagged_employers(df: DataFrame, statements: Sequence[str] = STATEMENT_COLUM
 def compare_cohorts(counts: DataFrame, pairs: Sequence[tuple[str, str]], top_n: int = 40) -> DataFrame:
     """For each (cohort, baseline) pair and variable, the cohort's leading labels with their figures in both.
 
-    ``counts`` is ``label_counts`` by ``cohort`` and ``variable``.
+    ``counts`` is ``label_counts`` by ``cohort`` and ``variable``. A ``top_n`` of 0 or less keeps every label.
     """
-    by, sides = ["cohort", "variable"], ["cohort", "baseline"]
-    baselines = names_where((baseline, F.col("cohort") == cohort) for cohort, baseline in pairs)
-    leaders = (
-        top_k(counts, top_n, most_frequent_first("row_count", "label"), by)
-        .withColumn("baseline", F.explode(baselines))
-        .selectExpr(*by, "baseline", "label", "row_count AS cohort_rows", "bigint(rank) AS cohort_rank")
-    )
-    compared = _place_in_baseline(leaders, counts)
-    for side in sides:
-        totals = _totals(counts, by).selectExpr(f"cohort AS {side}", "variable", f"total_rows AS {side}_total")
-        compared = lookup(compared, totals, [side, "variable"])
-        compared = compared.withColumn(f"{side}_pct", percent(f"{side}_rows", f"{side}_total"))
-    figures = (f"{side}_{figure}" for side in sides for figure in ("rows", "pct", "rank"))
-    return compared.select(*sides, "variable", "label", *figures)
+    shares = count_shares(counts, ["cohort", "variable"], "label", decimals=None)
 
+    def figures(side: str) -> DataFrame:
+        own = (f"row_count AS {side}_rows", f"pct AS {side}_pct", f"rank AS {side}_rank")
+        return shares.selectExpr(f"cohort AS {side}", "variable", "label", *own)
 
-def _place_in_baseline(leaders: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add each leader's rows and exact rank in its baseline. Nothing is sorted: the labels ahead are counted.
-
-    The leaders can be broadcast, since ``top_k`` gives at most ``MAX_TOP_K`` of them per pair and variable.
-    """
-    others = counts.selectExpr("cohort AS of_cohort", "variable AS of_variable", "label AS other", "row_count AS rows")
-    in_baseline = F.expr("of_cohort <=> baseline AND of_variable <=> variable")
-    found = others.join(F.broadcast(leaders), in_baseline & F.expr("other <=> label"))
-    counted = found.selectExpr(*leaders.columns, "rows AS baseline_rows")
-    not_behind = F.expr("rows > baseline_rows OR (rows = baseline_rows AND other <= label)")
-    return (
-        others.join(F.broadcast(counted), in_baseline & not_behind)
-        .groupBy(*counted.columns)
-        .agg(F.count("*").alias("baseline_rank"))
-    )
+    baselines = names_where((baseline, F.col("cohort") == cohort) for cohort, baseline in pairs)
+    leaders = figures("cohort").filter((F.col("cohort_rank") <= top_n) | F.lit(top_n <= 0))
+    paired = leaders.select("cohort", F.explode(baselines).alias("baseline"), *leaders.columns[1:])
+    return lookup(paired, shuffled(figures("baseline")), ["baseline", "variable", "label"], "inner")

@@ -1,21 +1,27 @@
 """Top-k lists, ranks and running totals that never sort a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this k, Spark cuts each task's rows down to k per group before it shuffles them.
-MAX_TOP_K = 1000
+from wagelens.operators.running import running_sum
 
-# Equally frequent labels are spread over slices by this many leading characters.
-_SLICE_CHARACTERS = 3
 
+def rank_rows(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank``, from 1, to every row of every group, however many rows a group has."""
+    return running_sum(df, "rank", F.lit(1), by, order)
 
-def top_k(df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows of each group, with ``rank`` from 1. A hot group is cut down where it is read."""
-    if k > MAX_TOP_K:
-        raise ValueError(f"a top-k list holds at most {MAX_TOP_K} rows, not {k}")
+
+def top_k(df: DataFrame, k: int | None, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+    """The first ``k`` rows of each group, with ``rank`` from 1. A ``k`` of None, 0 or less keeps all.
+
+    For a short list, Spark cuts a hot group down where it is read. Longer lists come from a distributed sort.
+    """
+    if k is None or k <= 0:
+        return rank_rows(df, order, by)
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return rank_rows(df, order, by).filter(F.col("rank") <= k)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn("rank", place).filter(F.col("rank") <= k)
 
@@ -68,17 +74,11 @@ def most_frequent_first(count: str, label: str) -> list[Column]:
     return [F.desc(count), F.asc_nulls_last(label)]
 
 
-def rank_by_count(counts: DataFrame, count: str, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank``, from 1, to every label of every group, however many labels a group has."""
-    name = F.col(label)
-    slice_key = F.struct(-F.col(count), name.isNull(), F.left(name, F.lit(_SLICE_CHARACTERS)))
-    placed = running_totals(counts, by, most_frequent_first(count, label), slice_key, F.lit(1))
-    return placed.withColumn("rank", F.col("before") + 1).drop("before", "total")
-
-
-def order_results(df: DataFrame, count: str, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Sort a table of counts for reading: group by group, the most frequent label first."""
-    return df.orderBy(*by, *most_frequent_first(count, label))
+def order_results(df: DataFrame, keys: Sequence[str], fixed: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """Sort a table for reading: ascending by ``keys``, or as listed for those whose values have a ``fixed`` order."""
+    listed = fixed or {}
+    order = [F.array_position(F.lit(list(listed[key])), F.col(key)) if key in listed else F.col(key) for key in keys]
+    return df.orderBy(*order) if order else df
 
 
 def preview(df: DataFrame, rows: int = 5, order: Sequence[Column | str] = ()) -> DataFrame:
