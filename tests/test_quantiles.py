@@ -107,8 +107,7 @@ def trim_by_hand(values):
         kept, rounds = inside, rounds + 1
 
 
-@pytest.mark.parametrize("max_values_in_task", [0, 10, 1000])
-def test_trimming_is_the_same_in_one_task_and_across_tasks(spark, max_values_in_task):
+def test_trimming_agrees_with_doing_it_by_hand(spark):
     groups = {
         "long tails": np.random.default_rng(1).standard_t(1, 400).round(1).tolist(),
         "doubling": [2.0**power for power in range(16)],
@@ -120,4 +119,4 @@ def test_trimming_is_the_same_in_one_task_and_across_tasks(spark, max_values_in_
     )
     expected = [(key, *trim_by_hand(values)) for key, values in groups.items()]
     assert max(row[1] for row in expected) > 3
-    assert_rows(trim_outliers(rows, "x", "g", max_values_in_task), expected)
+    assert_rows(trim_outliers(rows, "x", "g"), expected)

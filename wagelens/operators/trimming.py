@@ -1,93 +1,50 @@
 """Removing box-plot outliers again and again, until a group has none left."""
 
-from collections.abc import Iterator
+from contextlib import closing
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.operators.joins import lookup
-from wagelens.operators.quantiles import FENCE_FACTOR, QUARTILES, fences, interpolate, place_values, value_weights
-from wagelens.session import ship_with_tasks
-from wagelens.sources.scratch import materialize
+from wagelens.operators.columns import union_all
+from wagelens.operators.joins import broadcast_if_few, lookup
+from wagelens.operators.quantiles import QUARTILES, fences, interpolate, place_values, value_weights
+from wagelens.sources.scratch import WorkingTable
 
-ship_with_tasks(__name__)
 
-# A group with at most this many distinct values, 16 bytes each, is trimmed by a single task.
-MAX_VALUES_IN_TASK = 100_000
-
-_RESULT = "rounds int, n_start long, n_kept long, minimum double, median double, maximum double"
-
-
-def trim_outliers(df: DataFrame, column: str, group: str, max_values_in_task: int = MAX_VALUES_IN_TASK) -> DataFrame:
+def trim_outliers(df: DataFrame, column: str, group: str) -> DataFrame:
     """Per group: the ``rounds`` that removed something, ``n_start``, ``n_kept``, and the range that is left.
 
-    Groups whose distinct values are counted as few enough go through all their rounds in one task.
-    Larger ones are never gathered: each of their rounds is a Spark job.
+    The values are counted and sorted once, and no group is ever gathered. What is kept is always a range of
+    positions, so a pass only moves the ``start`` and ``n_kept`` of the groups that are still shrinking.
     """
-    weights = materialize(value_weights(df, column, [group]), "trimming-values")
-    sizes = weights.groupBy(group).agg((F.count("*") > max_values_in_task).alias("large"))
-    sized = lookup(weights, sizes, [group])
-    trimmed = _trim_in_tasks(sized.filter("NOT large"), group)
-    if sizes.filter("large").isEmpty():
-        return trimmed
-    return trimmed.unionByName(_trim_across_tasks(sized.filter("large").drop("large"), group))
-
-
-def _trim_group(values: np.ndarray, weights: np.ndarray) -> tuple:
-    """Trim sorted, distinct values. What is kept is always a range of positions, from ``start`` to ``stop``."""
-    before = np.concatenate([[0], np.cumsum(weights)])
-    start, stop, rounds = 0, before[-1], 0
-    while True:
-        positions = start + np.linspace(0, 1, 5) * (stop - start - 1)
-        below, above = values[np.searchsorted(before, [np.floor(positions), np.ceil(positions)], "right") - 1]
-        minimum, q1, median, q3, maximum = below + (above - below) * (positions % 1)
-        low, high = q1 - (q3 - q1) * FENCE_FACTOR, q3 + (q3 - q1) * FENCE_FACTOR
-        if not (minimum < low or maximum > high):
-            return rounds, before[-1], stop - start, minimum, median, maximum
-        start = max(start, before[np.searchsorted(values, low, "left")])
-        stop = min(stop, before[np.searchsorted(values, high, "right")])
-        rounds += 1
-
-
-def _trim_in_tasks(weights: DataFrame, group: str) -> DataFrame:
-    @F.pandas_udf(_RESULT)
-    def trim(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for values, counts in batches:
-            yield pd.DataFrame(map(_trim_group, values, counts))
-
-    ordered = F.sort_array(F.collect_list(F.struct("value", "weight")))
-    gathered = weights.groupBy(group).agg(ordered.alias("ordered"))
-    return gathered.select(group, trim("ordered.value", "ordered.weight").alias("result")).select(group, "result.*")
-
-
-def _trim_across_tasks(weights: DataFrame, group: str) -> DataFrame:
-    """The values are sorted once. A round only moves each group's ``start`` position and ``n_kept``."""
-    placed = materialize(place_values(weights, [group]), "trimming-positions")
-    state = placed.groupBy(group).agg(F.max("total").alias("n_start"))
-    state = state.withColumns({"rounds": F.lit(0), "start": F.lit(0), "n_kept": F.col("n_start")})
-    while True:
-        kept = (
-            lookup(placed, state.select(group, "rounds", "n_start", "start", "n_kept"), [group])
-            .withColumns({"before": F.col("before") - F.col("start"), "total": F.col("n_kept")})
-            .filter("before >= 0 AND before < total")
-        )
-        box = kept.groupBy(group).agg(*(interpolate(p).alias(name) for name, p in QUARTILES.items()))
-        shrunk = F.sum("weight") < F.max("total")
-        narrowed = (
-            lookup(kept, box, [group])
-            .filter(F.col("value").between(*fences()))
-            .groupBy(group, "n_start", "median")
-            .agg(
-                shrunk.alias("shrunk"),
-                (F.max("rounds") + shrunk.cast("int")).alias("rounds"),
-                F.min(F.col("start") + F.col("before")).alias("start"),
-                F.sum("weight").alias("n_kept"),
-                F.min("value").alias("minimum"),
-                F.max("value").alias("maximum"),
-            )
+    with closing(WorkingTable("trimming-positions")) as positions:
+        placed = positions.replace(place_values(value_weights(df, column, [group]), [group]))
+        whole = placed.selectExpr("*", "0 AS rounds", "0L AS start", "total AS n_start", "total AS n_kept")
+        stored = WorkingTable("trimming-state")
+        state = stored.replace(_narrow(whole, group))
+        while shrinking := state.filter("shrunk").count():
+            ranges = state.filter("shrunk").select(group, "rounds", "start", "n_start", "n_kept")
+            active = lookup(placed, broadcast_if_few(ranges, shrinking), [group], "inner")
+            state = stored.replace(union_all([state.filter("NOT shrunk"), _narrow(active, group)]))
+    return state.select(group, "rounds", "n_start", "n_kept", "minimum", "median", "maximum")
+
+
+def _narrow(placed: DataFrame, group: str) -> DataFrame:
+    """Each group's range once the values beyond the fences of its present range are gone."""
+    within = placed.withColumns({"before": F.col("before") - F.col("start"), "total": F.col("n_kept")})
+    kept = within.filter("before >= 0 AND before < total")
+    box = kept.groupBy(group).agg(*(interpolate(percentile).alias(name) for name, percentile in QUARTILES.items()))
+    shrunk = F.sum("weight") < F.max("total")
+    return (
+        lookup(kept, box, [group])
+        .filter(F.col("value").between(*fences()))
+        .groupBy(group, "n_start", "median")
+        .agg(
+            shrunk.alias("shrunk"),
+            (F.max("rounds") + shrunk.cast("int")).alias("rounds"),
+            F.min(F.col("start") + F.col("before")).alias("start"),
+            F.sum("weight").alias("n_kept"),
+            F.min("value").alias("minimum"),
+            F.max("value").alias("maximum"),
         )
-        state = materialize(narrowed, "trimming-state")
-        if state.filter("shrunk").isEmpty():
-            return state.select(group, "rounds", "n_start", "n_kept", "minimum", "median", "maximum")
+    )
