@@ -1,6 +1,7 @@
 """Estimates stay within their stated error of the exact figures."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.support import assert_rows, rows_of, run_sql
+from wagelens.operators import neighbors
 from wagelens.operators.neighbors import nearest_neighbors
 from wagelens.operators.sketches import approx_frequent
 from wagelens.queries import employers, estimates, sql
@@ -108,6 +110,16 @@ def test_the_search_goes_on_when_its_first_pass_misses_many_neighbors(spark):
     assert_near_best(nearest_neighbors(hires, "employer", "occupation", block_size=24).toPandas(), rows, 1)
 
 
+def test_the_search_ends_with_exact_neighbors_even_if_no_pass_satisfies_the_panel(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "REQUIRED_SHARE", 2)
+    chance = np.random.default_rng(7)
+    rows = pd.DataFrame({"employer": np.arange(3000) // 10, "occupation": chance.integers(200, size=3000)}).astype(str)
+    hires = frame(spark, rows.to_numpy(), "employer string, occupation string")
+    with patch.object(neighbors, "_compare_blocks", wraps=neighbors._compare_blocks) as passes:
+        assert_near_best(nearest_neighbors(hires, "employer", "occupation", block_size=12).toPandas(), rows, 1)
+    assert [call.args[3] for call in passes.call_args_list] == [0, 1, 25]
+
+
 def test_few_employers_get_all_the_others_however_unlike(spark):
     rows = frame(spark, [("a", "x"), ("b", "y"), ("c", "x"), ("c", "x")], "employer string, occupation string")
     assert_rows(

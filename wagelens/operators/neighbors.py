@@ -1,24 +1,24 @@
 """Nearest neighbors by the cosine of sparse count profiles, without comparing all pairs.
 
 Profiles are sorted by random-hyperplane signatures (Charikar, "Similarity Estimation Techniques from
-Rounding Algorithms", 2002), which brings similar ones close together, and each is compared with the block
-around it. Blocks have a fixed size, so many equal profiles make no hot task. Further orders are tried until
-the result holds up against the exact neighbors of a random panel, so accuracy does not fade with scale.
+Rounding Algorithms", 2002), which brings similar ones close together, and cut into blocks of a fixed size, so
+many equal profiles make no hot task. Each block is compared with those within reach of it. The reach doubles
+until the result holds up against the exact neighbors of a random panel. Once it spans all blocks the result
+is exact, so the search ends after a number of passes that grows only with the logarithm of the profiles.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.operators.ranking import most_frequent_first, top_k
+from wagelens.operators.ranking import most_frequent_first, rank_rows, top_k
 from wagelens.session import ship_with_tasks
-from wagelens.sources.scratch import materialize
+from wagelens.sources.scratch import WorkingTable, materialize, scratch_scope
 
 ship_with_tasks(__name__)
 
@@ -30,7 +30,6 @@ REQUIRED_SHARE, TOLERANCE = 0.97, 0.02
 _PANEL_SIZE = 200
 _ORDERS_PER_PASS = 8
 _SIGNATURE_BITS = 63
-_BLOCKS_PER_TASK = 8
 
 _PAIRS = "item string, neighbor string, similarity double"
 
@@ -42,26 +41,49 @@ def nearest_neighbors(
 
     Returns the item, ``rank``, ``neighbor`` and the pair's true ``similarity``.
     """
-    if block_size <= 2 * k:
-        raise ValueError("a block must be more than twice as large as the number of neighbors")
     profiles = materialize(_profiles(df, item, feature, min_rows), "profiles")
     items = profiles.count()
+    blocks = math.ceil(items / block_size)
+    best = _search_nearby(profiles, items, k, block_size) if blocks > _ORDERS_PER_PASS else None
+    if best is None:
+        in_any_order = rank_rows(profiles.withColumn("ordering", F.lit(0)), ["item"], ["ordering"])
+        best = _best(_compare_blocks(in_any_order, block_size, blocks, blocks, k), k)
+    return best.select(F.col("item").alias(item), "rank", "neighbor", "similarity")
+
+
+def _search_nearby(profiles: DataFrame, items: int, k: int, block_size: int) -> DataFrame | None:
+    """Neighbors that pass the panel, or None once a further pass would cost more than comparing all blocks."""
     panel = pd.DataFrame(profiles.orderBy(F.xxhash64("item")).take(_PANEL_SIZE), columns=profiles.columns)
     exact = materialize(_best(profiles.mapInPandas(partial(_against_panel, panel, k), _PAIRS), k), "panel")
-    tasks = max(1, math.ceil(items * _ORDERS_PER_PASS / (block_size * _BLOCKS_PER_TASK)))
-    signed = f"{profiles.schema.toDDL()}, ordering int, signature long"
+    signed, blocks = f"{profiles.schema.toDDL()}, ordering int, signature long", math.ceil(items / block_size)
     # The panel's exact neighbors stay out of the search, or they would only be compared with themselves.
-    best = exact.limit(0)
-    for seed in count():
-        candidates = (
-            profiles.mapInPandas(partial(_sign, seed), signed)
-            .repartitionByRange(tasks, "ordering", "signature", F.xxhash64("item", "ordering", F.lit(seed)))
-            .sortWithinPartitions("ordering", "signature", "item")
-            .mapInPandas(partial(_within_blocks, block_size, k), _PAIRS)
-        )
-        best = materialize(_best(candidates.union(best.drop("rank")), k), "neighbors")
+    best, stored, reach = exact.limit(0), WorkingTable("neighbors"), 0
+    while _ORDERS_PER_PASS * (2 * reach + 1) < blocks:
+        with scratch_scope():
+            order = ["signature", F.xxhash64("item", "ordering", F.lit(reach))]
+            ordered = rank_rows(profiles.mapInPandas(partial(_sign, reach), signed), order, ["ordering"])
+            candidates = _compare_blocks(ordered, block_size, blocks, reach, k)
+            best = stored.replace(_best(candidates.union(best.drop("rank")), k))
         if best.count() == items * min(k, items - 1) and _panel_share(best, exact) >= REQUIRED_SHARE:
-            return best.select(F.col("item").alias(item), "rank", "neighbor", "similarity")
+            return best
+        reach = 2 * reach + 1
+    stored.close()
+    return None
+
+
+def _compare_blocks(ordered: DataFrame, block_size: int, blocks: int, reach: int, k: int) -> DataFrame:
+    """Each profile's ``k`` closest in every block at most ``reach`` from its own. A task holds two blocks."""
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        sides = [side for _, side in tile.groupby("block")]
+        return pd.concat(_closest(seekers, others, k) for seekers, others in zip(sides, reversed(sides), strict=True))
+
+    block = F.col("block")
+    partners = F.sequence(F.greatest(block - reach, F.lit(0)), F.least(block + reach, F.lit(blocks - 1)))
+    placed = ordered.withColumn("block", F.floor((F.col("rank") - 1) / block_size))
+    tiled = placed.withColumn("partner", F.explode(partners))
+    tiled = tiled.withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
+    return tiled.groupBy("ordering", "low", "high").applyInPandas(compare, _PAIRS)
 
 
 def _profiles(df: DataFrame, item: str, feature: str, min_rows: int) -> DataFrame:
@@ -130,12 +152,6 @@ def _against_panel(panel: pd.DataFrame, k: int, batches: Iterable[pd.DataFrame])
     return (_closest(panel, batch, k) for batch in batches)
 
 
-def _within_blocks(size: int, k: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for _, ordered in batch.groupby("ordering"):
-            yield from (_closest(block, block, k) for block in _blocks(ordered, size))
-
-
 def _sign(seed: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each profile once per order, with its signature. A feature's code seeds its part of the hyperplanes."""
     for batch in batches:
