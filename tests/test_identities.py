@@ -1,6 +1,7 @@
 """Typing slips, connected components and employer identities, against brute force. All people are made up."""
 
 import random
+from datetime import datetime
 from itertools import combinations, product
 
 import pytest
@@ -9,10 +10,10 @@ from tests.builders import column, filings, frame
 from tests.support import assert_matches_sql, assert_rows, run_sql
 from wagelens.operators import components
 from wagelens.operators.components import connected_components, link_by_shared
+from wagelens.operators.contacts import outreach_shortlist
 from wagelens.operators.identities import resolve_employers, with_canonical_names
 from wagelens.operators.spellings import one_edit_pairs
 from wagelens.queries import employers, outreach, sql, volumes
-from wagelens.queries.tables import appended
 
 
 def one_edit_apart(a, b):
@@ -120,19 +121,56 @@ def test_a_name_without_an_identity_stays(spark):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_rankings_and_shortlists_count_all_spellings_of_an_employer_together(spark, request, tmp_path, tables):
+def test_rankings_count_all_spellings_of_an_employer_together(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
-    resolve_employers(appended(spark, data_dir)).write.parquet(f"{tmp_path}/identities")
+    employers.resolve_employers(spark, data_dir).write.parquet(f"{tmp_path}/identities")
     renamed = f"""
         SELECT * REPLACE (canonical_name AS employer_name) FROM ({sql.BOTH_RELEASES})
         JOIN read_parquet('{tmp_path}/identities/*.parquet') ON spelling = {sql.label("employer_name")}"""
     ranking = volumes.TOP_EMPLOYERS_SQL.replace(sql.BOTH_RELEASES, renamed)
     assert_matches_sql(employers.top_resolved_employers(spark, data_dir), ranking, data_dir)
+    shortlist = outreach.resolved_outreach_shortlist(spark, data_dir).select("employer", "case_count")
+    all_matches = f"""
+        SELECT employer_name AS employer, count(DISTINCT case_number) AS case_count
+        FROM ({renamed}) WHERE {sql.DATA_JOB} AND {sql.TRANSFER} AND {sql.TARGET_STATE} GROUP BY employer"""
+    assert_matches_sql(shortlist, all_matches, data_dir)
+
+
+def test_the_shortlist_counts_all_cases_and_keeps_employers_without_an_email(spark):
+    march = datetime(2025, 3, 1)
+    matches = filings(
+        spark,
+        {"employer_poc_email": "old@alder.example"},
+        {"case_number": "C-2", "employer_poc_email": " HR@alder.example", "received_date": datetime(2025, 2, 1)},
+        {"case_number": "C-3", "employer_poc_email": "none", "received_date": march},
+        {"employer_name": "Birch", "employer_poc_address1": "1 Old Road"},
+        {"employer_name": "Birch", "employer_poc_address1": "2 New Road", "received_date": march},
+    )
+    assert_rows(
+        outreach_shortlist(matches).select("employer", "case_count", "email", "employer_poc_address1"),
+        [("Alder Labs", 3, "hr@alder.example", None), ("Birch", 1, None, "2 New Road")],
+    )
+
+
+def test_ids_survive_a_new_release(spark):
+    def release(year, *names):
+        common = {"employer_address1": "1 Elm St", "decision_date": datetime(year, 1, 1)}
+        return filings(spark, *(common | {"employer_name": name} for name in names))
+
+    def ids(identities):
+        return dict(identities.select("spelling", "employer_id").collect())
+
+    first = release(2024, "Alder Labs", "Birch Works")
+    known = resolve_employers(first)
+    alder = ids(known)["Alder Labs"]
+    # The new spelling is used more, and sorts first.
+    assert ids(resolve_employers(first.union(release(2025, *["Adler Labs"] * 3)))) == ids(known) | {"Adler Labs": alder}
+    # With the known identities, that holds even for older filings and without the first release.
+    older = release(2020, "Adler Labs", "Alder Labs")
+    assert ids(resolve_employers(older, known)) == ids(known) | {"Adler Labs": alder}
+
 
-    person = "employer_poc_last_name, employer_poc_first_name, employer_poc_job_title"
-    shortlist = f"""
-        SELECT employer_name AS employer, count(DISTINCT case_number) OVER (PARTITION BY employer) AS case_count,
-            received_date, lower({sql.trim("employer_poc_email")}) AS email, {person}
-        FROM ({renamed}) WHERE {sql.DATA_JOB} AND {sql.TRANSFER} AND {sql.TARGET_STATE} AND contains(email, '@')
-        QUALIFY row_number() OVER (PARTITION BY employer ORDER BY received_date DESC, email, {person}) = 1"""
-    assert_matches_sql(outreach.resolved_outreach_shortlist(spark, data_dir), shortlist, data_dir)
+def test_slips_are_paired_only_within_their_evidence(spark):
+    rows = [("alder", 1), ("adler", 1), ("alder", 2), ("elder", 2), ("older", 3)]
+    names = frame(spark, rows, "name string, clue int")
+    assert_rows(one_edit_pairs(names, "name", ["clue"]), [("adler", "alder", 1), ("alder", "elder", 2)])

@@ -14,6 +14,7 @@ from wagelens.operators.joins import complete, keyed, lookup, shuffled
 from wagelens.settings import CONTACT_COLUMNS, DEFAULTS, ContactRules, Settings
 
 _PERSON_COLUMNS = ("employer_poc_last_name", "employer_poc_first_name", "employer_poc_job_title")
+_POSTAL_COLUMNS = tuple(f"employer_poc_{part}" for part in ("address1", "address2", "city", "state", "postal_code"))
 
 
 def _require_list_columns(df: DataFrame, rules: ContactRules) -> None:
@@ -36,7 +37,7 @@ def matching_filings(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     rules = settings.contacts
     _require_list_columns(df, rules)
     if rules.transfers_only:
-        jobs = filter_change_employer(df, settings.titles, settings.strict)
+        jobs = filter_change_employer(df, settings.titles, settings.strict, as_integer=True)
     else:
         jobs = filter_positions(df, settings.titles)
     return filter_states(jobs, rules.states)
@@ -82,14 +83,15 @@ def contact_funnel(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return complete(left, step=range(len(tests) + 1)).fillna(0).select("step", test_name, "row_count", "employer_count")
 
 
-def _latest_filing(*columns: str) -> Column:
+def _latest_filing(*columns: str, preferring: Sequence[str] = ()) -> Column:
     """Aggregate: ``received_date`` and these columns of the latest filing. Ties go by the columns, nulls last.
 
-    An aggregate, unlike a sort, reduces a busy employer's rows where they are read.
+    Filings that fill the columns ``preferring`` come before all others. An aggregate, unlike a sort, reduces a
+    busy employer's rows where they are read.
     """
     age = F.expr("TIMESTAMP_NTZ '1970-01-01' - received_date")
     order = [key for column in (age, *columns) for key in (F.isnull(column), column)]
-    return F.min(F.struct(*order, "received_date"))
+    return F.min(F.struct(*map(F.isnull, preferring), *order, "received_date"))
 
 
 def contact_directory(df: DataFrame) -> DataFrame:
@@ -103,11 +105,14 @@ def contact_directory(df: DataFrame) -> DataFrame:
 
 
 def outreach_shortlist(matches: DataFrame) -> DataFrame:
-    """One row per employer that gave an email address: its cases, and whom its latest filing says to write to."""
-    contact = ("email", *_PERSON_COLUMNS)
+    """One row per employer: all its cases, and whom to write to.
+
+    The contact is that of its latest filing with an email address or, if it never gave one, of its latest filing.
+    """
+    contact = ("email", *_PERSON_COLUMNS, *_POSTAL_COLUMNS)
     return (
-        keyed(matches, "*", employer=label("employer_name"), email=email_address("employer_poc_email"))
+        keyed(matches, "*", email_address("employer_poc_email").alias("email"), employer=label("employer_name"))
         .groupBy("employer")
-        .agg(count_cases().alias("case_count"), _latest_filing(*contact).alias("latest"))
+        .agg(count_cases().alias("case_count"), _latest_filing(*contact, preferring=["email"]).alias("latest"))
         .select("employer", "case_count", *(f"latest.{name}" for name in ("received_date", *contact)))
     )

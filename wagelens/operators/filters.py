@@ -1,4 +1,4 @@
-"""Filters on filings. Each leaves the rows that it keeps unchanged."""
+"""Filters on filings. Unless asked otherwise, each leaves the rows that it keeps unchanged."""
 
 from collections.abc import Iterable
 
@@ -35,14 +35,18 @@ def filter_positions(df: DataFrame, titles: TitleRules = DEFAULTS.titles) -> Dat
     return df.filter(is_wanted_job(titles))
 
 
-def filter_change_employer(df: DataFrame, titles: TitleRules | None = None, strict: bool = False) -> DataFrame:
+def filter_change_employer(
+    df: DataFrame, titles: TitleRules | None = None, strict: bool = False, as_integer: bool = False
+) -> DataFrame:
     """Keep filings with a change of employer; with ``titles``, only those for the wanted jobs.
 
+    With ``as_integer`` the count is kept as the number that was tested, so that ``1``, ``01`` and ``+1`` are equal.
     Spark may reorder separate filters, so the title test is nested here: with ``strict``, only a wanted
     job's bad count can stop the job.
     """
     transfer = is_transfer(strict)
-    return df.filter(transfer if titles is None else F.when(is_wanted_job(titles), transfer))
+    kept = df.filter(transfer if titles is None else F.when(is_wanted_job(titles), transfer))
+    return kept.withColumn("change_employer", lenient_int("change_employer")) if as_integer else kept
 
 
 def filter_states(df: DataFrame, states: Iterable[str] = DEFAULTS.contacts.states) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import email_address, label
-from wagelens.operators.columns import union_all
+from wagelens.operators.columns import as_timestamp, union_all
 from wagelens.operators.components import connected_components, link_by_shared
 from wagelens.operators.joins import broadcast_if_few, keyed, lookup, shuffled
 from wagelens.operators.spellings import one_edit_pairs
@@ -15,11 +15,10 @@ LEGAL_FORMS = (
     "CO", "COMPANY", "CORP", "CORPORATION", "INC", "INCORPORATED", "LIMITED", "LLC", "LLP", "LP", "LTD", "PC"
 )
 
-# Points for two names being one employer. Names alone are never enough, since strangers can be namesakes,
-# and neither is the rest, since sister companies share offices and an agent's clients share its mailbox.
-NAME_POINTS = {"same": 3, "one_slip": 2}
-EVIDENCE_POINTS = {"address": 2, "mailbox": 1, "person": 1}
-POINTS_TO_MATCH = 4
+# Names alone never make two spellings one employer, since strangers can be namesakes, and neither does the rest,
+# since sister companies share offices and an agent's clients share its mailbox. Names of the same form need any
+# shared evidence. Names that are a typing slip apart need one of these: the address, or mailbox and person together.
+STRONG_EVIDENCE = ("address", "contact")
 
 # The columns of one piece of evidence.
 _CLUE = ("kind", "value")
@@ -64,70 +63,72 @@ def _name_forms(name: str) -> Column:
     return F.array_distinct(F.array_compact(F.array(_squeezed(name), _squeezed(without_form))))
 
 
-def _candidate_links(evidence: DataFrame) -> DataFrame:
-    """The pairs of names, each a ``node`` with an ``other``, that could match, and the ``points`` of their likeness.
+def _links(evidence: DataFrame) -> DataFrame:
+    """Links between names, each a ``node`` with an ``other``, that have a like form and share enough evidence.
 
-    A match needs a like form and some shared evidence. Names are therefore linked only to an anchor, the
-    smallest name with the same form and piece of evidence, and anchors to each other across a slip in the form.
+    The evidence is part of every join key, so a pair arises only where it is shared. Names are linked to an anchor,
+    the smallest name with the same form and piece of evidence, and anchors to each other across a slip in the form.
     """
     claims = evidence.withColumn("form", F.explode(_name_forms("name")))
     anchors = materialize(claims.groupBy("form", *_CLUE).agg(F.min("name").alias("other")), "name-anchors")
     same_form = lookup(claims.withColumnRenamed("name", "node"), shuffled(anchors), ["form", *_CLUE])
     across_slips = (
-        one_edit_pairs(anchors.select("form").distinct(), "form")
-        .join(shuffled(anchors.toDF("name_a", *_CLUE, "node")), "name_a")
+        one_edit_pairs(anchors.filter(F.col("kind").isin(*STRONG_EVIDENCE)), "form", within=_CLUE)
+        .join(shuffled(anchors.toDF("name_a", *_CLUE, "node")), ["name_a", *_CLUE])
         .join(shuffled(anchors.toDF("name_b", *_CLUE, "other")), ["name_b", *_CLUE])
     )
-    links = union_all(
-        pairs.select("node", "other", F.lit(NAME_POINTS[likeness]).alias("points"))
-        for likeness, pairs in (("same", same_form), ("one_slip", across_slips))
-    )
-    return links.filter("node != other").groupBy("node", "other").agg(F.max("points").alias("points"))
-
+    return union_all(pairs.select("node", "other") for pairs in (same_form, across_slips))
 
-def _scored_links(evidence: DataFrame) -> DataFrame:
-    """The candidate links that have enough points, with all the evidence that their two names share."""
-    shared = (
-        _candidate_links(evidence)
-        .join(shuffled(evidence.withColumnRenamed("name", "node")), "node")
-        .join(shuffled(evidence.withColumnRenamed("name", "other")), ["other", *_CLUE])
-    )
-    support = (F.max(F.when(F.col("kind") == kind, points).otherwise(0)) for kind, points in EVIDENCE_POINTS.items())
-    scored = shared.groupBy("node", "other").agg(sum(support, F.max("points")).alias("points"))
-    return scored.filter(F.col("points") >= POINTS_TO_MATCH)
 
-
-def resolve_employers(df: DataFrame) -> DataFrame:
+def resolve_employers(df: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Give each ``spelling`` (a trimmed employer name) its ``employer_id`` and ``canonical_name``.
 
-    Spellings that differ only in case are one employer. Others are joined, directly or through a chain,
-    when their likeness and what they share reach ``POINTS_TO_MATCH``. The canonical name is the most used
-    spelling, and the id is a digest of it. ``spelling_rows``, ``spellings`` and ``employer_rows`` give sizes.
+    Spellings that differ only in case are one employer. Others are joined, directly or through a chain, by their
+    likeness and what they share. The canonical name is the most used spelling. ``spelling_rows``, ``spellings``
+    and ``employer_rows`` give sizes.
+
+    The id is a digest of the name under which the employer was first decided on, so later releases leave it alone.
+    An earlier result, passed as ``known``, makes that certain: its spellings stay together and keep their id, even
+    without any rows now. If new evidence joins two known employers, the larger one's id lives on.
     """
     facts = {
         "address": _squeezed("employer_address1"),
         "mailbox": email_address("employer_poc_email"),
         "person": _squeezed(F.concat("employer_poc_first_name", "employer_poc_last_name")),
     }
-    named = keyed(df, *(fact.alias(kind) for kind, fact in facts.items()), spelling=label("employer_name"))
-    seen = materialize(named.groupBy("spelling", *facts).count(), "spellings").withColumn("name", F.upper("spelling"))
-    evidence = materialize(seen.unpivot("name", list(facts), *_CLUE).dropna().distinct(), "name-evidence")
-    spellings = seen.groupBy("name", "spelling").agg(F.sum("count").alias("spelling_rows"))
-    grouped = _with_group(spellings, "name", _scored_links(evidence))
+    decided = as_timestamp(df, "decision_date").alias("decided")
+    named = keyed(df, decided, *(fact.alias(kind) for kind, fact in facts.items()), spelling=label("employer_name"))
+    seen = named.groupBy("spelling", *facts).agg(F.count("*").alias("count"), F.min("decided").alias("decided"))
+    seen = materialize(seen, "spellings").withColumn("name", F.upper("spelling"))
+    clues = seen.withColumn("contact", F.concat("mailbox", F.lit(" "), "person"))
+    links = _links(clues.unpivot("name", [*facts, "contact"], *_CLUE).dropna().distinct())
+
+    # Of all claims to an employer's id the smallest wins: a known id, and else the earliest name.
+    first_seen = F.coalesce("decided", F.expr("TIMESTAMP_NTZ '9999-12-31'"))
+    claims = seen.select("name", "spelling", "count", _claim(F.lit(-1), first_seen, F.md5("name")))
+    if known is not None:
+        known = known.withColumn("name", F.upper("spelling"))
+        links = links.union(link_by_shared(known, "name", ["employer_id"]))
+        carried = _claim(F.col("employer_rows"), F.lit(None), F.col("employer_id"))
+        claims = claims.union(known.select("name", "spelling", F.lit(0), carried))
+    spellings = claims.groupBy("name", "spelling").agg(
+        F.sum("count").alias("spelling_rows"), F.min("claim").alias("claim")
+    )
+    grouped = _with_group(spellings, "name", links)
     employers = grouped.groupBy("group_name").agg(
+        F.min("claim").employer_id.alias("employer_id"),
         F.min(F.struct(-F.col("spelling_rows"), "spelling")).spelling.alias("canonical_name"),
         F.count("*").alias("spellings"),
         F.sum("spelling_rows").alias("employer_rows"),
     )
-    identities = lookup(grouped, shuffled(employers), ["group_name"]).select(
-        "spelling",
-        F.md5("canonical_name").alias("employer_id"),
-        "canonical_name",
-        "spelling_rows",
-        "spellings",
-        "employer_rows",
-    )
-    return materialize(identities, "identities")
+    identities = lookup(grouped, shuffled(employers), ["group_name"])
+    columns = ("spelling", "employer_id", "canonical_name", "spelling_rows", "spellings", "employer_rows")
+    return materialize(identities.select(*columns), "identities")
+
+
+def _claim(known_rows: Column, first_seen: Column, employer_id: Column) -> Column:
+    fields = (-known_rows.cast("long")).alias("rank"), first_seen.cast("timestamp_ntz").alias("first_seen")
+    return F.struct(*fields, employer_id.alias("employer_id")).alias("claim")
 
 
 def with_canonical_names(df: DataFrame, identities: DataFrame, column: str = "employer_name") -> DataFrame:

@@ -1,5 +1,7 @@
 """Names that are one typing slip apart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from wagelens.operators.joins import shuffled
 from wagelens.sources.scratch import materialize
 
 
-def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
+def one_edit_pairs(names: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
     """Every pair ``name_a`` < ``name_b`` of distinct names that one insertion, replacement or swap separates.
 
     Each name is listed once whole and once without each of its characters. Two names are one edit apart
@@ -18,16 +20,18 @@ def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
     - one of them a character and the other none: an insertion.
 
     All three are equalities, so the join meets only pairs that belong to the result. Only hashes are
-    shuffled, whatever a name's length, and the pairs are then confirmed on the whole names.
+    shuffled, whatever a name's length, and the pairs are then confirmed on the whole names. The columns
+    ``within`` are part of every hash: only names that agree on them are paired, and the pairs carry them.
     """
-    names = names.select(F.col(column).alias("name"), F.xxhash64(column).alias("id"))
+    scope = F.struct(F.lit(0), *within).alias("scope")
+    names = names.select(F.col(column).alias("name"), scope).withColumn("id", F.xxhash64("scope", "name"))
     rests = (
         names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("name"))))
         .selectExpr(
             "id",
             "position",
             "if(position = 0, -1, ascii(substring(name, position, 1))) AS lost",
-            "if(position = 0, id, xxhash64(overlay(name, '', position, 1))) AS rest",
+            "if(position = 0, id, xxhash64(scope, overlay(name, '', position, 1))) AS rest",
         )
         .withColumn("sharers", F.count("*").over(Window.partitionBy("rest")))
         .filter("sharers > 1")
@@ -51,10 +55,10 @@ def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
     return (
         sought.join(shuffled(offered), ["rest", "at", "character"])
         .filter(each_once)
-        .join(shuffled(names.toDF("a", "id_a")), "id_a")
-        .join(shuffled(names.toDF("b", "id_b")), "id_b")
-        .filter("a != b")
+        .join(shuffled(names.toDF("a", "scope", "id_a")), "id_a")
+        .join(shuffled(names.toDF("b", "scope_b", "id_b")), "id_b")
+        .filter("a != b AND scope = scope_b")
         .filter((F.levenshtein("a", "b", 1) == 1) | ((F.col("character") >= 0) & (swapped == F.col("b"))))
-        .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b")
+        .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b", *(f"scope.{name}" for name in within))
         .distinct()
     )

@@ -8,7 +8,7 @@ from wagelens.operators.joins import keyed
 from wagelens.operators.neighbors import nearest_neighbors
 from wagelens.plans import sections
 from wagelens.queries import sql
-from wagelens.queries.tables import ALL_RELEASES, appended, prepared
+from wagelens.queries.tables import ALL_RELEASES, appended, employer_identities, prepared
 
 
 def year_over_year_employers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +127,12 @@ JOIN (SELECT employer, sum(n) AS n FROM contacts GROUP BY employer) USING (emplo
 
 def resolve_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every spelling of an employer one identity, by weighing names, addresses and contacts."""
-    return identities.resolve_employers(appended(spark, data_dir, ALL_RELEASES))
+    return employer_identities(spark, data_dir)
 
 
 def top_resolved_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each cohort's 40 employers with the most filings once all spellings of each are counted together."""
-    resolved = identities.resolve_employers(appended(spark, data_dir))
+    resolved = employer_identities(spark, data_dir)
     spellings = sections.tally_cohorts(prepared(spark, data_dir), ["employer_name"])
     return sections.top_employers(identities.with_canonical_names(spellings, resolved, "value"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.operators.columns import union_releases
+from wagelens.operators.identities import resolve_employers
 from wagelens.plans.sections import prepare
 from wagelens.sources.parquet import scan_parquet
 from wagelens.sources.workbook_files import workbook_table
@@ -40,3 +41,8 @@ def appended(spark: SparkSession, data_dir: str, names: tuple[str, ...] = FISCAL
 def prepared(spark: SparkSession, data_dir: str, names: tuple[str, ...] = FISCAL_YEAR) -> DataFrame:
     """Releases appended, cleaned and tagged with their cohorts."""
     return prepare(table(spark, data_dir, name) for name in names)
+
+
+def employer_identities(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ALL_RELEASES) -> DataFrame:
+    """The identity of every employer spelling. All queries take it from all releases, so that they agree."""
+    return resolve_employers(appended(spark, data_dir, names))
