@@ -1,13 +1,17 @@
 """The steps of the report job. Its figures are compared with SQL in ``test_sql_definitions``."""
 
+from unittest.mock import patch
+
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.builders import filings
-from tests.support import assert_rows
+from tests.support import assert_rows, counting_reads
 from wagelens.operators.columns import LayoutError
 from wagelens.plans import sections
-from wagelens.plans.report import SECTION_KEYS, write_report
+from wagelens.plans.report import SECTION_KEYS, export_report, write_report
+from wagelens.queries.tables import table
 from wagelens.settings import CleaningRules, ReportRules, Settings
 
 
@@ -49,6 +53,31 @@ def test_every_section_is_written_and_a_second_run_replaces_the_first(spark, tmp
     )
 
 
+def test_a_release_is_read_twice_and_the_box_is_computed_once(tmp_path, release):
+    counted, rows_read = counting_reads(release)
+    with patch.object(sections, "wage_box_stats", wraps=sections.wage_box_stats) as box:
+        write_report({"q3": counted}, str(tmp_path))
+    assert (rows_read.value, box.call_count) == (2 * release.count(), 1)
+
+
+def test_exported_sections_are_in_reading_order(spark, tmp_path, sample_dir):
+    export_report({"q3": table(spark, sample_dir, "filings")}, str(tmp_path))
+
+    def lines(section, *columns):
+        parts = sorted((tmp_path / section).glob("*.csv"))
+        return pd.concat(pd.read_csv(part, usecols=columns)[list(columns)] for part in parts).to_numpy().tolist()
+
+    for section, columns in {
+        "monthly_cases": ("COHORT", "DECISION_MONTH"),
+        "category_shares": ("COHORT", "VARIABLE", "RANK"),
+        "top_employers": ("COHORT", "RANK"),
+        "wage_deciles": ("PERCENTILE",),
+    }.items():
+        assert len(rows := lines(section, *columns)) > 10 and rows == sorted(rows)
+    assert lines("best_worst_paid_occupations", "SIDE", "RANK")[9:11] == [["top", 10], ["bottom", 1]]
+    assert lines("role_wage_box_stats", "ROLE")[:3] == [["Data Analyst"], ["Data Scientist"], ["Business Analyst"]]
+
+
 def test_an_absent_column_stops_the_report_before_it_writes(tmp_path, release):
     with pytest.raises(LayoutError, match="absent: soc_title, visa_class"):
         write_report({"q3": release.drop("visa_class", "soc_title")}, str(tmp_path))

@@ -2,24 +2,29 @@
 
 from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wagelens.functions.numbers import lenient_int
 from wagelens.functions.text import any_of, names_where
-from wagelens.layout import PETITION_COLUMNS, STATE_COLUMNS
-from wagelens.operators.cohorts import ALL, DATA, in_cohort
+from wagelens.layout import PETITION_COLUMNS, STATE_COLUMNS, WAGE
+from wagelens.operators.cohorts import ALL, COHORT_DEPTH, DATA, in_cohort
 from wagelens.operators.columns import present_columns, quoted, require_columns, union_all, union_releases
-from wagelens.operators.counts import merge_equal_rows
+from wagelens.operators.counts import merge_equal_rows, tally
 from wagelens.operators.quality import profile_releases
+from wagelens.operators.ranking import order_results, rank_rows
+from wagelens.operators.roles import role_names
 from wagelens.plans import sections
 from wagelens.session import run_together
 from wagelens.settings import DEFAULTS, Settings
+from wagelens.sources.exports import export_csv
 from wagelens.sources.parquet import write_parquet
-from wagelens.sources.scratch import materialize
+from wagelens.sources.scratch import WorkingTable, materialize, scratch_scope
 
 # The report's sections, each with the columns that tell its rows apart.
 SECTION_KEYS = {
@@ -39,8 +44,19 @@ SECTION_KEYS = {
     "role_wage_box_stats": ("cohort", "role"),
 }
 
-_TALLIED = ("soc_title", "employer_name", *STATE_COLUMNS, *sections.CATEGORIES[ALL])
-_NEEDED = ("case_number", "job_title", "change_employer", *_TALLIED)
+# Sections that are read by rank, in place of their last key column.
+_READ_BY_RANK = ("category_shares", "petition_flag_shares")
+
+# Columns with many values, and those with so few that even their combinations are few.
+_NAMES, _CODES = ("soc_title", "employer_name", *STATE_COLUMNS), sections.CATEGORIES[ALL]
+_NEEDED = ("case_number", "job_title", "change_employer", *_NAMES, *_CODES)
+
+
+def in_reading_order(section: str, table: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sort a section: months and percentiles upward, counts and shares downward, the best paid before the worst."""
+    keys = SECTION_KEYS[section]
+    fixed = {"side": ("top", "bottom"), "role": [role.name for role in settings.roles]}
+    return order_results(table, [*keys[:-1], "rank"] if section in _READ_BY_RANK else keys, fixed)
 
 
 def bad_count_rows(filings: DataFrame) -> DataFrame:
@@ -57,34 +73,57 @@ def bad_count_rows(filings: DataFrame) -> DataFrame:
 def write_report(releases: Mapping[str, DataFrame], output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the report on the named releases into ``output``, replacing an earlier one, and return its cells.
 
-    Every section becomes a table of its own, as do the column profile, the wage outliers and the rows with
-    bad counts. With ``strict``, such a row stops the job before anything is written.
+    Every section becomes a Parquet table in reading order. So do the column profile, the wage outliers and the
+    rows with bad counts, unsorted. With ``strict``, such a row stops the job before anything is written.
     """
+    stored = _store_sections(releases, output, settings, write_parquet)
+    return union_all(_cells(name, key, stored[name]) for name, key in SECTION_KEYS.items())
+
+
+def export_report(releases: Mapping[str, DataFrame], output: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """``write_report`` with the sections as CSV. Returns the ``line`` on which each ``item`` reads back."""
+    stored = _store_sections(releases, output, settings, export_csv)
+    # A CSV file whose values may hold line breaks is read whole by one task, which numbers its rows in order.
+    place = ("input_file_name() AS file", "monotonically_increasing_id() AS place")
+    rows = union_all(stored[name].selectExpr(*_names(name, key), *place) for name, key in SECTION_KEYS.items())
+    numbered = rank_rows(materialize(rows, "exported-lines"), ["file", "place"], ["section"])
+    return numbered.select("section", F.col("rank").alias("line"), "item")
+
+
+def _store_sections(
+    releases: Mapping[str, DataFrame], output: str, settings: Settings, store: Callable[[DataFrame, str], DataFrame]
+) -> Mapping[str, DataFrame]:
+    """The releases are read twice: for the column profile, and to be cleaned into one narrow table for all else."""
     appended = union_releases(releases.values())
     spark, petitions = appended.sparkSession, present_columns(appended, PETITION_COLUMNS)
     require_columns(appended, [*_NEEDED, "decision_date" if "decision_date" in appended.columns else "received_date"])
-    filings = sections.prepare([appended], replace(settings, strict=False))
-    if settings.strict and (example := bad_count_rows(filings).first()):
-        raise ValueError(f"a count is no integer: {example.asDict()}")
+    cleaned = sections.prepare([appended], replace(settings, strict=False))
+    kept = ["case_number", *present_columns(cleaned, ["decision_date", "received_date"]), *_NAMES, *_CODES, *petitions]
+    narrow = cleaned.select(*kept, WAGE, COHORT_DEPTH, role_names(cleaned, settings.roles).alias("roles"))
 
-    def write(**tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-        jobs = (partial(_write_table, build, f"{output}/{name}") for name, build in tables.items())
-        return dict(zip(tables, run_together(spark, jobs), strict=True))
+    def write_one(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name in SECTION_KEYS:
+            return store(in_reading_order(name, build(), settings), f"{output}/{name}")
+        return write_parquet(build(), f"{output}/{name}")
 
-    def from_offers() -> dict[str, DataFrame]:
-        offers = materialize(merge_equal_rows(sections.offers_of(filings, settings)), "report-offers")
-        return write(
-            wage_box_outliers=lambda: sections.wage_box_outliers(filings, sections.wage_box_stats(offers)),
-            wage_box_stats=lambda: sections.wage_box_stats(offers),
-            wage_deciles=lambda: sections.wage_deciles(offers, settings),
-            wage_summary=lambda: sections.wage_summary(offers),
-            best_worst_paid_occupations=lambda: sections.best_worst_paid_occupations(offers, settings),
-            role_wage_deciles=lambda: sections.role_wage_deciles(offers, settings),
-            role_wage_box_stats=lambda: sections.role_wage_box_stats(offers),
+    def write(**tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        return dict(zip(tables, run_together(spark, (partial(write_one, *job) for job in tables.items())), strict=True))
+
+    @scratch_scope()
+    def from_wages() -> dict[str, DataFrame]:
+        wages = materialize(merge_equal_rows(offers.select("wage", "row_count")), "report-wages")
+        stored = write(
+            wage_box_stats=lambda: sections.wage_box_stats(wages),
+            wage_deciles=lambda: sections.wage_deciles(wages, settings),
+            wage_summary=lambda: sections.wage_summary(wages),
         )
+        return stored | write(wage_box_outliers=lambda: sections.wage_box_outliers(filings, stored["wage_box_stats"]))
 
+    @scratch_scope()
     def from_tallies() -> dict[str, DataFrame]:
-        tallies = materialize(sections.tally_cohorts(filings, [*_TALLIED, *petitions]), "report-tallies")
+        codes = merge_equal_rows(filings.select(COHORT_DEPTH, *_CODES, *petitions, F.lit(1).alias("row_count")))
+        of_codes = tally(codes, [*_CODES, *petitions], [COHORT_DEPTH], "row_count")
+        tallies = materialize(sections.tally_cohorts(filings, _NAMES).union(of_codes), "report-tallies")
         return write(
             category_shares=lambda: sections.category_shares(tallies),
             top_occupations=lambda: sections.top_occupations(tallies, settings),
@@ -95,24 +134,32 @@ def write_report(releases: Mapping[str, DataFrame], output: str, settings: Setti
 
     def from_filings() -> dict[str, DataFrame]:
         return write(
+            column_profile=lambda: profile_releases(releases, settings.cleaning),
             cohort_totals=lambda: sections.cohort_totals(filings),
             monthly_cases=lambda: sections.monthly_cases(filings),
             flagged_employer_summary=lambda: sections.flagged_employer_summary(filings, settings),
+            best_worst_paid_occupations=lambda: sections.best_worst_paid_occupations(offers, settings),
+            role_wage_deciles=lambda: sections.role_wage_deciles(offers, settings),
+            role_wage_box_stats=lambda: sections.role_wage_box_stats(offers),
             bad_count_rows=lambda: bad_count_rows(filings),
-            column_profile=lambda: profile_releases(releases, settings.cleaning),
         )
 
-    stored = ChainMap(*run_together(spark, [from_offers, from_tallies, from_filings]))
-    return union_all(_cells(name, key, stored[name]) for name, key in SECTION_KEYS.items())
+    with closing(WorkingTable("report-filings")) as shared:
+        filings = shared.replace(narrow)
+        offers = filings.selectExpr(f"{WAGE} AS wage", "soc_title", "roles", COHORT_DEPTH, "1 AS row_count")
+        if settings.strict and (example := bad_count_rows(filings).first()):
+            raise ValueError(f"a count is no integer: {example.asDict()}")
+        return ChainMap(*run_together(spark, [from_wages, from_tallies, from_filings]))
 
 
-def _write_table(build: Callable[[], DataFrame], path: str) -> DataFrame:
-    return write_parquet(build(), path)
+def _names(section: str, key: Sequence[str]) -> list[str]:
+    """SQL for the ``section`` and the ``item``, a row's key values joined by bars."""
+    item = ", ".join(f"coalesce(string({name}), 'null')" for name in key)
+    return [f"'{section}' AS section", f"array_join(array({item}), '|') AS item"]
 
 
 def _cells(section: str, key: Sequence[str], table: DataFrame) -> DataFrame:
     """A section in long form: one row for each cell outside its key."""
-    item = ", ".join(f"coalesce(string({name}), 'null')" for name in key)
     cells = [
         f"'{field.name}', double({quoted(field.name)}), string(NULL)"
         if isinstance(field.dataType, NumericType)
@@ -120,8 +167,5 @@ def _cells(section: str, key: Sequence[str], table: DataFrame) -> DataFrame:
         for field in table.schema
         if field.name not in key
     ]
-    return table.selectExpr(
-        f"'{section}' AS section",
-        f"array_join(array({item}), '|') AS item",
-        f"stack({len(cells)}, {', '.join(cells)}) AS (measure, number_value, text_value)",
-    )
+    long_form = f"stack({len(cells)}, {', '.join(cells)}) AS (measure, number_value, text_value)"
+    return table.selectExpr(*_names(section, key), long_form)

@@ -4,7 +4,7 @@
 - *tallies*, from ``tally_cohorts``: how often each value of some columns occurs;
 - *offers*, from ``offers_of``: the wages, with the little that they are compared by.
 
-Tallies and offers are far smaller than the filings, so the full report computes each once for all its tables.
+The full report cleans the filings once, and shares one tally and one table of counted wages among its tables.
 """
 
 from collections.abc import Iterable, Sequence

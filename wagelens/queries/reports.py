@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.plans.report import write_report
+from wagelens.plans.report import export_report, write_report
 from wagelens.plans.running_figures import MonthlyFigures
 from wagelens.queries import sql, volumes, wages
 from wagelens.queries.tables import FISCAL_YEAR, MAIN, NEXT, table
@@ -15,33 +15,58 @@ def combined_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report({name: table(spark, data_dir, name) for name in FISCAL_YEAR}, scratch_folder(spark, "report"))
 
 
-def _cells_sql(section: str, definition: str, *key: str) -> str:
-    item = " || '|' || ".join(f"coalesce({name}::VARCHAR, 'null')" for name in key) or "''"
+# Each section's definition, its key, and its reading order where that is not the order of its key.
+_SECTIONS = {
+    "cohort_totals": (volumes.COHORT_TOTALS_SQL, ["cohort"]),
+    "monthly_cases": (volumes.MONTHLY_CASES_SQL, ["cohort", "decision_month"]),
+    "category_shares": (volumes.CATEGORY_SHARES_SQL, ["cohort", "variable", "value"]),
+    "top_occupations": (volumes.TOP_OCCUPATIONS_SQL, ["top_n", "rank"]),
+    "top_employers": (volumes.TOP_EMPLOYERS_SQL, ["cohort", "rank"]),
+    "top_states": (volumes.TOP_STATES_SQL, ["cohort", "variable", "rank"]),
+    "petition_flag_shares": (volumes.PETITION_FLAG_SHARES_SQL, ["cohort", "variable"]),
+    "flagged_employer_summary": (volumes.FLAGGED_EMPLOYER_SUMMARY_SQL, ["flag", "rank"]),
+    "wage_deciles": (wages.WAGE_DECILES_SQL, ["percentile"]),
+    "wage_summary": (wages.WAGE_SUMMARY_SQL, []),
+    "wage_box_stats": (wages.WAGE_BOX_STATS_SQL, []),
+    "best_worst_paid_occupations": (wages.BEST_WORST_PAID_OCCUPATIONS_SQL, ["min_count", "side", "rank"]),
+    "role_wage_deciles": (wages.ROLE_WAGE_DECILES_SQL, ["cohort", "percentile"]),
+    "role_wage_box_stats": (wages.ROLE_WAGE_BOX_STATS_SQL, ["cohort", "role"]),
+}
+_READING_ORDERS = {
+    "category_shares": "cohort, variable, rank",
+    "petition_flag_shares": "cohort, rank",
+    "best_worst_paid_occupations": "min_count, side = 'bottom', rank",
+    "role_wage_box_stats": "cohort, role = 'Business Analyst', role",
+}
+
+
+def _item_sql(key: list[str]) -> str:
+    return " || '|' || ".join(f"coalesce({name}::VARCHAR, 'null')" for name in key) or "''"
+
+
+def _cells_sql(section: str, definition: str, key: list[str]) -> str:
     is_text = "measure IN ('label', 'is_other', 'employer_name', 'value_fmt', 'soc_title')"
     return f"""
 SELECT '{section}' AS section, item, measure,
     if({is_text}, NULL, cell)::DOUBLE AS number_value, if({is_text}, cell, NULL) AS text_value
-FROM (SELECT {item} AS item, COLUMNS(lambda name: name NOT IN {list(key)})::VARCHAR FROM ({definition}))
+FROM (SELECT {_item_sql(key)} AS item, COLUMNS(lambda name: name NOT IN {key})::VARCHAR FROM ({definition}))
 UNPIVOT INCLUDE NULLS (cell FOR measure IN (COLUMNS(* EXCLUDE (item))))"""
 
 
-COMBINED_REPORT_SQL = " UNION ALL ".join(
-    [
-        _cells_sql("cohort_totals", volumes.COHORT_TOTALS_SQL, "cohort"),
-        _cells_sql("monthly_cases", volumes.MONTHLY_CASES_SQL, "cohort", "decision_month"),
-        _cells_sql("category_shares", volumes.CATEGORY_SHARES_SQL, "cohort", "variable", "value"),
-        _cells_sql("top_occupations", volumes.TOP_OCCUPATIONS_SQL, "top_n", "rank"),
-        _cells_sql("top_employers", volumes.TOP_EMPLOYERS_SQL, "cohort", "rank"),
-        _cells_sql("top_states", volumes.TOP_STATES_SQL, "cohort", "variable", "rank"),
-        _cells_sql("petition_flag_shares", volumes.PETITION_FLAG_SHARES_SQL, "cohort", "variable"),
-        _cells_sql("flagged_employer_summary", volumes.FLAGGED_EMPLOYER_SUMMARY_SQL, "flag", "rank"),
-        _cells_sql("wage_deciles", wages.WAGE_DECILES_SQL, "percentile"),
-        _cells_sql("wage_summary", wages.WAGE_SUMMARY_SQL),
-        _cells_sql("wage_box_stats", wages.WAGE_BOX_STATS_SQL),
-        _cells_sql("best_worst_paid_occupations", wages.BEST_WORST_PAID_OCCUPATIONS_SQL, "min_count", "side", "rank"),
-        _cells_sql("role_wage_deciles", wages.ROLE_WAGE_DECILES_SQL, "cohort", "percentile"),
-        _cells_sql("role_wage_box_stats", wages.ROLE_WAGE_BOX_STATS_SQL, "cohort", "role"),
-    ]
+COMBINED_REPORT_SQL = " UNION ALL ".join(_cells_sql(name, *section) for name, section in _SECTIONS.items())
+
+
+def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the fiscal year's report as CSV tables in reading order, and tell on which line each row stands."""
+    return export_report({name: table(spark, data_dir, name) for name in FISCAL_YEAR}, scratch_folder(spark, "report"))
+
+
+REPORT_EXPORT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS section, row_number() OVER (ORDER BY {_READING_ORDERS.get(name, ", ".join(key) or "n")}) AS line,
+    {_item_sql(key)} AS item
+FROM ({definition})"""
+    for name, (definition, key) in _SECTIONS.items()
 )
 
 

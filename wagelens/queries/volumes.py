@@ -7,6 +7,7 @@ from wagelens.operators import counts, geography
 from wagelens.operators.cohorts import ALL, by_cohort
 from wagelens.operators.columns import present_columns
 from wagelens.plans import sections
+from wagelens.plans.report import in_reading_order
 from wagelens.queries import sql
 from wagelens.queries.tables import appended, prepared
 
@@ -34,7 +35,7 @@ GROUP BY cohort"""
 
 def monthly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each cohort's distinct cases per calendar month."""
-    return sections.monthly_cases(prepared(spark, data_dir))
+    return in_reading_order("monthly_cases", sections.monthly_cases(prepared(spark, data_dir)))
 
 
 MONTHLY_CASES_SQL = f"""{sql.CLEANING}
