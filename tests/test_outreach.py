@@ -8,12 +8,16 @@ from tests.builders import FILES_SCHEMA, filings, frame, workbook
 from tests.support import assert_rows, stored_files
 from wagelens.operators.columns import LayoutError
 from wagelens.operators.contacts import contact_list, distinct_contacts
-from wagelens.plans.outreach import export_contact_list, export_from_workbooks, export_saved_searches
+from wagelens.plans.outreach import (
+    export_contact_list,
+    export_from_workbooks,
+    export_saved_searches,
+    export_transfer_workers,
+)
 from wagelens.queries import loading, outreach
 from wagelens.queries.tables import table
 from wagelens.settings import CONTACT_COLUMNS, ContactRules, Settings, TitleRules
 from wagelens.sources.exports import read_csv_export
-from wagelens.sources.sheet_records import MISSING_MARKERS
 
 
 @pytest.fixture
@@ -102,6 +106,21 @@ def test_the_list_from_the_sample_workbooks_is_that_of_their_rows(spark, sample_
     )
 
 
-def test_the_list_survives_the_way_through_workbooks(spark, sample_dir):
-    listed = outreach.contact_list_transfer(spark, sample_dir)
-    assert_rows(outreach.contact_list_workbooks(spark, sample_dir), listed.replace(list(MISSING_MARKERS), None))
+def test_the_list_survives_the_way_through_workbooks(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    assert_rows(outreach.contact_list_workbooks(spark, data_dir), outreach.contact_list_transfer(spark, data_dir))
+
+
+def test_an_exported_transfer_count_is_the_integer_that_was_tested(spark):
+    spelt = filings(spark, *({"change_employer": text} for text in ("1", "01", "+1", " 2")))
+    assert_rows(contact_list(spelt, Settings(contacts=ContactRules(columns=["CHANGE_EMPLOYER"]))), [(1,), (2,)])
+
+
+def test_workers_are_counted_per_case_size_and_bad_counts_are_reported(spark, tmp_path):
+    counts = [("A", "2"), ("A", "02"), ("B", "+2"), ("C", "1.0"), ("D", str(2**62)), ("E", str(2**62))]
+    release = filings(spark, *({"case_number": case, "change_employer": text} for case, text in counts))
+    exported = export_transfer_workers(release, str(tmp_path))
+    assert_rows(exported, [("Alder Labs", 2, 2, 4), ("Alder Labs", 2**62, 2, None)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/transfer_workers_quarantine").select("case_number"), [("C",)])
+    with pytest.raises(ValueError, match="no integer: '1.0'"):
+        export_transfer_workers(release, str(tmp_path), Settings(strict=True))

@@ -141,3 +141,10 @@ def join_into_waves(spans: DataFrame, gap_days: int = WAVE_GAP_DAYS) -> DataFram
         )
         .drop("wave")
     )
+
+
+def transfer_workers(transfers: DataFrame) -> DataFrame:
+    """Per employer and integer ``change_employer``: its cases, and their ``workers``, null if beyond 64 bits."""
+    named_cases = by_employer(transfers.dropna(subset="case_number"))
+    sizes = named_cases.groupBy("employer", "change_employer").agg(count_cases().alias("case_count"))
+    return sizes.withColumn("workers", F.try_multiply("change_employer", "case_count"))

@@ -6,8 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.operators.cleaning import clean
 from wagelens.operators.contacts import contact_list, outreach_candidates
-from wagelens.operators.filters import unreadable_transfers
+from wagelens.operators.employers import transfer_workers
+from wagelens.operators.filters import filter_change_employer, filter_positions, unreadable_transfers
 from wagelens.operators.searches import check_searches, search_lists
 from wagelens.plans.ingest import ingest_once
 from wagelens.session import run_together
@@ -38,16 +40,36 @@ def export_contact_list(filings: DataFrame, output: str, settings: Settings = DE
         filings = materialize(outreach_candidates(filings, lenient), "outreach-candidates")
     jobs = [partial(export_csv, contact_list(filings, lenient), path)]
     if rules.transfers_only:
-        unreadable = unreadable_transfers(filings, settings.titles)
-        if settings.strict and (example := unreadable.select("change_employer").first()):
-            raise ValueError(f"change_employer is no integer: {example[0]!r}")
-        jobs.append(partial(write_release, unreadable, f"{path}_quarantine"))
+        jobs.append(partial(write_release, _to_quarantine(filings, settings), f"{path}_quarantine"))
     exported = run_together(filings.sparkSession, jobs)[0]
     if rules.xlsx:
         export_xlsx(exported, f"{path}/{XLSX_FOLDER}")
     return exported
 
 
+def _to_quarantine(filings: DataFrame, settings: Settings) -> DataFrame:
+    """The wanted jobs whose transfer count is no integer. With ``strict``, the first one stops the job."""
+    unreadable = unreadable_transfers(filings, settings.titles)
+    if settings.strict and (example := unreadable.select("change_employer").first()):
+        raise ValueError(f"change_employer is no integer: {example[0]!r}")
+    return unreadable
+
+
+def export_transfer_workers(filings: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Export as CSV how many workers each employer takes over in wanted jobs, and return the exported rows.
+
+    Pay outliers are left out. Counts that are no integer go to a quarantine, or with ``strict`` stop the job.
+    """
+    path, needed = f"{output}/transfer_workers", ("case_number", "employer_name", "job_title", "soc_title")
+    wanted = filter_positions(clean(filings, settings.cleaning), settings.titles)
+    wanted = materialize(wanted.select(*needed, "change_employer"), "wanted-jobs")
+    jobs = [
+        partial(export_csv, transfer_workers(filter_change_employer(wanted, as_integer=True)), path),
+        partial(write_release, _to_quarantine(wanted, settings), f"{path}_quarantine"),
+    ]
+    return run_together(filings.sparkSession, jobs)[0]
+
+
 def export_from_workbooks(files: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Convert workbooks to ``output/filings`` and export the list from it. A restart skips the conversion."""
     return export_contact_list(ingest_once(files, f"{output}/filings"), output, settings)

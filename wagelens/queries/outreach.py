@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.operators.columns import coerce_dates
 from wagelens.operators.contacts import contact_directory, contact_funnel, matching_filings, outreach_shortlist
-from wagelens.operators.identities import resolve_employers, with_canonical_names
+from wagelens.operators.identities import with_canonical_names
 from wagelens.operators.keywords import suggest_keywords
 from wagelens.operators.searches import newly_matching_employers
 from wagelens.plans.outreach import (
@@ -13,9 +12,10 @@ from wagelens.plans.outreach import (
     export_from_workbooks,
     export_path,
     export_saved_searches,
+    export_transfer_workers,
 )
 from wagelens.queries import sql
-from wagelens.queries.tables import MAIN, NEXT, SAVED_SEARCHES, appended, table, workbooks
+from wagelens.queries.tables import MAIN, NEXT, SAVED_SEARCHES, appended, employer_identities, table, workbooks
 from wagelens.settings import ContactRules, Settings
 from wagelens.sources.scratch import scratch_folder
 from wagelens.sources.workbook_files import workbook_files
@@ -64,9 +64,12 @@ SELECT DISTINCT {_CONTACT_COLUMNS_SQL}, coalesce(array_to_string(list_sort(list_
 def contact_list_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the default outreach list as XLSX workbooks, and return it as loading them again gives it."""
     output, settings = scratch_folder(spark, "outreach"), Settings(contacts=ContactRules(xlsx=True))
-    export_contact_list(table(spark, data_dir, MAIN), output, settings)
-    rows, _ = read_workbooks(workbook_files(spark, f"{export_path(output, settings)}/{XLSX_FOLDER}"))
-    return coerce_dates(rows.select(*settings.contacts.columns))
+    listed = export_contact_list(table(spark, data_dir, MAIN), output, settings)
+    rows, _ = read_workbooks(workbook_files(spark, f"{export_path(output, settings)}/{XLSX_FOLDER}"), verbatim=True)
+    return rows.select(*(rows[field.name].cast(field.dataType) for field in listed.schema))
+
+
+CONTACT_LIST_WORKBOOKS_SQL = CONTACT_LIST_TRANSFER_SQL
 
 
 def contact_list_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +91,8 @@ CONTACT_LIST_FUNNEL_SQL = " UNION ALL ".join(
 
 def resolved_outreach_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the year's outreach list down to one contact per employer, however its name was spelt."""
-    filings = appended(spark, data_dir)
-    return outreach_shortlist(with_canonical_names(matching_filings(filings), resolve_employers(filings)))
+    matches = matching_filings(appended(spark, data_dir))
+    return outreach_shortlist(with_canonical_names(matches, employer_identities(spark, data_dir)))
 
 
 def workbooks_to_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +174,17 @@ phrases AS (
 SELECT phrase, count(*) AS row_count, count(*) FILTER (target) AS target_rows,
     target_rows / row_count AS target_share, count(*) FILTER (NOT found) AS missed_rows
 FROM phrases GROUP BY phrase HAVING target_rows >= 5 AND target_share >= 0.5"""
+
+
+def transfer_workers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export how many workers each employer takes over in data jobs, to tell single hires from bulk filings."""
+    return export_transfer_workers(appended(spark, data_dir), scratch_folder(spark, "outreach"))
+
+
+TRANSFER_WORKERS_SQL = f"""{sql.CLEANING}
+SELECT employer, per_case AS change_employer, count(DISTINCT case_number) AS case_count,
+    try_cast(per_case::HUGEINT * count(DISTINCT case_number) AS BIGINT) AS workers
+FROM (
+    SELECT {sql.label("employer_name")} AS employer, {sql.integer("change_employer")} AS per_case, case_number
+    FROM cohort_rows WHERE cohort = 'data_transfer')
+WHERE employer IS NOT NULL AND case_number IS NOT NULL GROUP BY employer, per_case"""
