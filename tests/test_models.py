@@ -10,12 +10,13 @@ from tests.builders import filings, frame
 from tests.support import assert_rows, run_sql
 from wagelens.functions.pay import PERIODS_PER_YEAR
 from wagelens.models import denial, going_wage, occupation, pay_unit
-from wagelens.models.forecast import backtest, forecast_cases
+from wagelens.models.forecast import backtest, forecast_cases, month_coverage
+from wagelens.models.outlook import sponsor_outlook
 from wagelens.models.segments import SHARES, segment_employers
 from wagelens.plans.modelling import train_and_score
 from wagelens.plans.sections import prepare
 from wagelens.queries import predictions, sql
-from wagelens.queries.tables import prepared, table
+from wagelens.queries.tables import appended, prepared, table
 
 TRAINING = sql.with_cleaning("SELECT * FROM filings")
 HELD_OUT = sql.with_cleaning("SELECT * FROM filings_next")
@@ -153,13 +154,66 @@ def test_the_forecast_repeats_the_season_at_the_latest_level(spark):
     history = [cases(year, month, level) for year, level in ((2024, 1000), (2025, 2000)) for month in range(1, 13)]
     stray = [("all", "NY", date(2090, 1, 1), 1), ("all", "ZZ", date(1990, 1, 1), 1)]
     table = frame(spark, history + stray, "cohort string, state string, month date, cases long")
-    forecast = forecast_cases(table).orderBy("months_ahead").collect()
+    forecast = forecast_cases(table).filter("state = 'NY'").orderBy("months_ahead").collect()
     assert (forecast[0].month, forecast[-1].month) == ("2025-10", "2026-09")
     assert [row.forecast_cases for row in forecast] == pytest.approx([2000] * 7 + [6000] + [2000] * 4, rel=0.001)
     assert all(row.low_cases < row.forecast_cases < row.high_cases for row in forecast)
     assert backtest(table, held_out=5).first().forecast_error < 0.001
 
 
+def flat_history(spark, *added):
+    """24 months of 1,000 cases that end in September 2025, and some more rows."""
+    months = [date(2023 + month // 12, month % 12 + 1, 1) for month in range(9, 33)]
+    rows = [("all", "NY", month, 1000) for month in months] + [("all", *row) for row in added]
+    return frame(spark, rows, "cohort string, state string, month date, cases long")
+
+
+@pytest.mark.parametrize(
+    ("month", "cases", "status"),
+    [
+        (date(2027, 1, 1), 49, "stray"),
+        (date(2027, 1, 1), 50, "stray"),
+        (date(2027, 1, 1), 900, "stray"),
+        (date(2025, 10, 1), 100, "partial"),
+        (date(2025, 10, 1), 600, "used"),
+    ],
+)
+def test_misdated_cases_and_begun_months_do_not_move_the_forecast(spark, month, cases, status):
+    history = flat_history(spark, ("NY", month, cases))
+    first = forecast_cases(history).orderBy("months_ahead").first()
+    assert (first.month, first.cases_left_out) == (("2025-11", 0) if status == "used" else ("2025-10", cases))
+    assert first.forecast_cases == pytest.approx(1000) and first.low_cases < 1000 < first.high_cases
+    assert_rows(month_coverage(history).filter("cases != 1000"), [(month, cases, status)])
+
+
+def test_a_forecast_can_start_earlier_and_loses_no_series(spark):
+    history = flat_history(spark, ("ZZ", date(1990, 1, 1), 2))
+    forecast = forecast_cases(history, horizon=1, as_of=date(2025, 6, 1))
+    assert_rows(
+        forecast.select("state", "month", "forecast_cases", "cases_left_out"),
+        [("NY", "2025-07", 1000.0, 3000), ("ZZ", "2025-07", 0.0, 2)],
+    )
+
+
+def test_the_sponsor_outlook_orders_employers_better_than_their_past_transfers(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.1")
+    history, later = appended(spark, data_dir, ("filings_prior", "filings")), table(spark, data_dir, "filings_next")
+    scores = sponsor_outlook(history, later, str(tmp_path))
+    rows = f"""
+        SELECT {sql.code("employer_name")} AS employer, case_number, {sql.DATA_JOB} AND {sql.TRANSFER} AS moved
+        FROM @ WHERE employer IS NOT NULL AND case_number IS NOT NULL"""
+    facts = f"""
+        WITH past AS ({rows.replace("@", "filings_prior")} UNION ALL {rows.replace("@", "filings")})
+        SELECT employer, count(DISTINCT case_number) FILTER (moved), employer IN (
+            SELECT employer FROM ({rows.replace("@", "filings_next")}) ANTI JOIN past USING (case_number) WHERE moved)
+        FROM past GROUP BY employer"""
+    assert_rows(scores.drop("chance"), run_sql(facts, data_dir))
+    shares = dict(spark.read.parquet(f"{tmp_path}/evaluation").select("ordered_by", "ordered_pair_share").collect())
+    assert shares["chance"] > max(shares["past_cases"], 0.8)
+    blind = sponsor_outlook(history, later.limit(0), f"{tmp_path}/blind")
+    assert_rows(*(found.select("employer", F.round("chance", 6)) for found in (blind, scores)))
+
+
 def test_the_forecast_beats_repeating_the_latest_month(spark, data_root):
     cohorts = predictions.volume_forecast_backtest(spark, str(data_root / "sf0.1")).collect()
     assert len(cohorts) == 3

@@ -1,4 +1,4 @@
-"""What the models share: the usual wage of an occupation, and storing a fitted pipeline."""
+"""What the models share: the usual wage of an occupation, storing a fitted pipeline, and rating scores."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.operators.columns import union_all
-from wagelens.operators.joins import lookup, with_summary
-from wagelens.operators.quantiles import quantiles
+from wagelens.operators.joins import lookup, shuffled, with_summary
+from wagelens.operators.quantiles import place_values, quantiles
 from wagelens.sources.files import Folder
 
 # The annual wage, in dollars, that is assumed where there is nothing to learn from.
@@ -45,3 +45,17 @@ def save_fitted(spark: SparkSession, model: Model, model_path: str) -> None:
 def load_fitted[M: Model](spark: SparkSession, kind: type[M], model_path: str) -> M:
     """Read what ``save_fitted`` has stored."""
     return kind.read().session(spark).load(f"{model_path}/fitted")
+
+
+def ordered_pair_share(scored: DataFrame, outcome: str, score: str) -> DataFrame:
+    """The ``positives``, and the share of pairs of one and another row in which the positive one scores higher.
+
+    Ties count half. The pairs are counted from a running total over the distinct scores, and never formed.
+    """
+    scores = scored.groupBy(F.col(score).alias("value")).agg(
+        F.count_if(~F.col(outcome)).alias("weight"), F.count_if(outcome).alias("positives")
+    )
+    return place_values(shuffled(scores)).selectExpr(
+        "coalesce(sum(positives), 0) AS positives",
+        "try_divide(sum(positives * try_divide(before + weight / 2, total)), sum(positives)) AS ordered_pair_share",
+    )

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.pay import annualize
 from wagelens.functions.text import label
-from wagelens.models.common import load_fitted, save_fitted, with_prior
+from wagelens.models.common import load_fitted, ordered_pair_share, save_fitted, with_prior
 from wagelens.operators.cleaning import PAY_AMOUNT, PAY_UNIT, with_pay
 from wagelens.operators.columns import coerce_dates
-from wagelens.operators.joins import broadcast_if_few, lookup, shuffled
-from wagelens.operators.quantiles import place_values
+from wagelens.operators.joins import broadcast_if_few, lookup
 from wagelens.sources.parquet import write_parquet
 from wagelens.sources.scratch import materialize
 
@@ -89,14 +88,5 @@ def score(release: DataFrame, model_path: str) -> DataFrame:
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
-    """The share of pairs of a denied and another filing in which the denied one has the higher risk.
-
-    Ties count half. The pairs are counted from a running total over the distinct risks, and never formed.
-    """
-    risks = scored.groupBy(F.col("risk").alias("value")).agg(
-        F.expr("count_if(NOT denied)").alias("weight"), F.count_if("denied").alias("denials")
-    )
-    return place_values(shuffled(risks)).selectExpr(
-        "coalesce(sum(denials), 0) AS denials",
-        "try_divide(sum(denials * try_divide(before + weight / 2, total)), sum(denials)) AS ordered_pair_share",
-    )
+    """The share of pairs of a denied and another filing in which the denied one has the higher risk."""
+    return ordered_pair_share(scored, "denied", "risk").withColumnRenamed("positives", "denials")

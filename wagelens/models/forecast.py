@@ -4,9 +4,15 @@ A series' forecast is its recent level times the season. Most states have too fe
 of their own, so each one's is shrunk towards that of all series together. Seasons are measured within whole
 fiscal years, so that a change in volume from one year's releases to the next is not taken for one.
 Once the cases are counted, a series has no more rows than there are months.
+
+Releases hold a few misdated cases, and can end within a month. Such months are unknown, not empty: they are left
+out of the fit, and ``month_coverage`` and every forecast row tell what was left out.
 """
 
+from bisect import bisect_left
+from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +29,11 @@ SERIES = ["cohort", "state"]
 # The level is taken from this many months.
 _RECENT_MONTHS = 6
 
-# A month with less than this share of the busiest one's cases holds only stray dates.
-_MIN_MONTH_SHARE = 0.05
+# A release covers a quarter at least. Its months have at least this share of the cases of a typical month.
+_MIN_RUN_MONTHS, _COVERED_SHARE = 3, 0.1
+
+# The first or last month of a run is only begun if it has less than this share of each month next to it.
+_WHOLE_SHARE = 0.5
 
 # A series' own season counts as much as the common one once a calendar month has this many cases.
 _SEASON_PRIOR_CASES = 300
@@ -40,20 +49,49 @@ def monthly_history(tagged: DataFrame) -> DataFrame:
     return materialize(rows.groupBy(*SERIES, "month").agg(count_cases().alias("cases")), "monthly-history")
 
 
-def _covered_months(history: DataFrame) -> tuple[date | None, date | None]:
-    """The first and the last month that the releases really cover."""
-    months = history.groupBy("month").agg(F.sum("cases").alias("cases"))
-    compared = with_summary(months, months.agg(F.max("cases").alias("busiest")), [])
-    covered = compared.filter(F.col("cases") >= F.col("busiest") * _MIN_MONTH_SHARE)
-    return tuple(covered.agg(F.min("month"), F.max("month")).first())
+def _month_statuses(totals: Mapping[date, int], as_of: date | None) -> dict[date, str]:
+    """Each month is ``used``, ``stray``, ``partial`` or, if it lies after a given ``as_of``, ``later``."""
+    statuses = {month: "later" if as_of and month > as_of else "stray" for month in totals}
+    eligible = sorted(month for month, status in statuses.items() if status != "later")
+    sizes = sorted(map(totals.get, eligible))
+    # The month of the middle case is typical, however many months hold only a stray one.
+    typical = sizes[bisect_left(list(accumulate(sizes)), sum(sizes) / 2)] if sizes else 0
+    covered = [month for month in eligible if totals[month] >= max(_COVERED_SHARE * typical, 1)]
+    unbroken = groupby(enumerate(covered), lambda entry: 12 * entry[1].year + entry[1].month - entry[0])
+    runs = [[month for _, month in run] for _, run in unbroken]
+    for run in runs:
+        if len(run) >= min(_MIN_RUN_MONTHS, max(map(len, runs))):
+            statuses |= dict.fromkeys(run, "used")
+            for end, inner in ((run[0], run[1:4]), (run[-1], run[-4:-1])):
+                if end != as_of and totals[end] < _WHOLE_SHARE * min(map(totals.get, inner), default=0):
+                    statuses[end] = "partial"
+    return statuses
+
+
+def _month_totals(history: DataFrame) -> dict[date, int]:
+    return dict(history.groupBy("month").agg(F.sum("cases")).collect())
+
+
+def _used_months(history: DataFrame, as_of: date | None) -> list[date]:
+    return sorted(month for month, status in _month_statuses(_month_totals(history), as_of).items() if status == "used")
 
 
-def _calendar(history: DataFrame, first: Column, last: Column, horizon: int) -> DataFrame:
-    """Each series with every month from ``first`` to the horizon, its ``cases``, and how far it is ``ahead``."""
-    months = F.sequence(F.least(first, last), F.add_months(last, horizon), F.expr("INTERVAL 1 MONTH"))
-    series = history.filter(F.col("month").between(first, last)).select(*SERIES).distinct()
+def month_coverage(history: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Every ``month`` that has ``cases``, with its ``status``: used, stray, partial, or later than ``as_of``."""
+    totals = _month_totals(history)
+    rows = [(month, totals[month], status) for month, status in sorted(_month_statuses(totals, as_of).items())]
+    return history.sparkSession.createDataFrame(rows, "month date, cases long, status string")
+
+
+def _calendar(history: DataFrame, used: list[date], last: Column, horizon: int) -> DataFrame:
+    """Each series with the used and the coming months, their ``cases``, and how far each is ``ahead``."""
+    known = F.lit(used).cast("array<date>")
+    coming = F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda ahead: F.add_months(last, ahead))
+    left_out = F.sum(F.when(F.array_contains(known, F.col("month")), 0).otherwise(F.col("cases")))
     return (
-        series.withColumn("month", F.explode(months))
+        history.groupBy(*SERIES)
+        .agg(left_out.alias("cases_left_out"))
+        .withColumn("month", F.explode(F.array_union(known, coming)))
         .join(history, [*SERIES, "month"], "left")
         .fillna(0, "cases")
         .withColumn("ahead", F.months_between("month", last).cast("int"))
@@ -79,15 +117,21 @@ def _with_season(calendar: DataFrame) -> DataFrame:
     return measured.join(common, "of_year").withColumn("season", observed / average)
 
 
-def _project(history: DataFrame, first: Column, last: Column, horizon: int) -> DataFrame:
-    """The ``forecast`` from the months ``first`` to ``last``. Later months of the history only fill ``cases``."""
+def _project(history: DataFrame, used: list[date], as_of: date | None, horizon: int) -> DataFrame:
+    """The ``forecast`` from the ``used`` months. Later months of the history only fill ``cases``."""
 
     def recent_sum(column: str, months: int = _RECENT_MONTHS) -> Column:
-        return F.sum(F.when(F.col("ahead").between(1 - months, 0), F.col(column))).over(Window.partitionBy(*SERIES))
-
-    level = recent_sum("cases") / recent_sum("season")
+        return F.sum(F.when(F.col("month").isin(used[-months:]), F.col(column))).over(Window.partitionBy(*SERIES))
+
+    last = F.lit(as_of or max(used, default=None)).cast("date")
+    calendar = materialize(_with_season(_calendar(history, used, last, horizon)), "calendar")
+    # All levels are scaled from the mean of the recent months to their median, so one odd month moves none of them.
+    recent = calendar.filter(F.col("month").isin(used[-_RECENT_MONTHS:]))
+    months = recent.groupBy("month", "common").agg(F.sum("cases").alias("cases"))
+    steadying = months.selectExpr("median(cases / common) * sum(common) / sum(cases) AS steadying")
+    level = F.col("steadying") * recent_sum("cases") / recent_sum("season")
     return (
-        _with_season(_calendar(history, first, last, horizon))
+        with_summary(calendar, steadying, [])
         .withColumns({"forecast": level * F.col("season"), "latest": recent_sum("cases", 1)})
         .filter("ahead > 0")
     )
@@ -99,11 +143,14 @@ def _bounds() -> tuple[Column, Column]:
     return F.greatest(F.floor(expected - reach), F.lit(0)), F.ceil(expected + reach)
 
 
-def forecast_cases(history: DataFrame, horizon: int = 12) -> DataFrame:
-    """Per series and coming month: ``forecast_cases``, a 90% range, and the ``season`` against an average month."""
-    first, last = (F.lit(month).cast("date") for month in _covered_months(history))
+def forecast_cases(history: DataFrame, horizon: int = 12, as_of: date | None = None) -> DataFrame:
+    """Per series and coming month: ``forecast_cases``, a 90% range, and the ``season`` against an average month.
+
+    ``as_of`` is the first day of the last month to learn from; by default that is the last complete one. Every
+    series gets a forecast, and ``cases_left_out`` counts its cases in the months that were not used.
+    """
     low, high = _bounds()
-    return _project(history, first, last, horizon).select(
+    return _project(history, _used_months(history, as_of), as_of, horizon).select(
         *SERIES,
         month_key("month").alias("month"),
         F.col("ahead").alias("months_ahead"),
@@ -111,17 +158,19 @@ def forecast_cases(history: DataFrame, horizon: int = 12) -> DataFrame:
         low.alias("low_cases"),
         high.alias("high_cases"),
         "season",
+        "cases_left_out",
     )
 
 
-def backtest(history: DataFrame, held_out: int = 3) -> DataFrame:
+def backtest(history: DataFrame, held_out: int = 3, as_of: date | None = None) -> DataFrame:
     """Forecast the last months from the ones before, and compare with repeating the latest known month.
 
     Per cohort, an error is the sum of the absolute misses as a share of the true cases.
     """
-    first, last = (F.lit(month).cast("date") for month in _covered_months(history))
+    used = _used_months(history, as_of)
     return (
-        _project(history, first, F.add_months(last, -held_out), held_out)
+        _project(history, used[:-held_out], None, held_out)
+        .filter(F.col("month").isin(used))
         .groupBy("cohort")
         .agg(
             F.sum("cases").alias("true_cases"),

@@ -12,7 +12,7 @@ from wagelens.functions.text import label, word_pairs, words
 from wagelens.operators.joins import lookup, shuffled
 from wagelens.sources.parquet import write_parquet
 
-# Every title has this clue. It stands for the commonest occupation, which wins where no other clue is known.
+# In training every title has this clue. It gives the commonest occupation, for titles without any known clue.
 _ANY_TITLE = "*"
 
 
@@ -25,9 +25,9 @@ def _titled(release: DataFrame) -> DataFrame:
     )
 
 
-def _with_clues(titles: DataFrame) -> DataFrame:
+def _with_clues(titles: DataFrame, *further: str) -> DataFrame:
     word_set = F.concat(F.lit("="), F.array_join(F.sort_array(F.array_distinct("words")), " "))
-    clues = F.array_distinct(F.concat("words", word_pairs("words"), F.array(word_set, F.lit(_ANY_TITLE))))
+    clues = F.array_distinct(F.concat("words", word_pairs("words"), F.array(word_set, *map(F.lit, further))))
     return titles.withColumn("words", F.coalesce(words("title"), F.array())).withColumn("clue", F.explode(clues))
 
 
@@ -39,7 +39,7 @@ def _winner(figure: str) -> Column:
 def train(release: DataFrame, model_path: str) -> None:
     """Learn from the filings of a release that name an occupation, and store the model."""
     titles = _titled(release).dropna(subset="occupation").groupBy("title", "occupation").count()
-    together = _with_clues(titles).groupBy("clue", "occupation").agg(F.sum("count").alias("rows"))
+    together = _with_clues(titles, _ANY_TITLE).groupBy("clue", "occupation").agg(F.sum("count").alias("rows"))
     # The odds of being right, with one miss assumed, so that a clue seen once does not count as certain.
     odds = F.max("rows") / (F.sum("rows") - F.max("rows") + 1)
     clues = together.groupBy("clue").agg(_winner("rows").alias("occupation"), odds.alias("vote"))
@@ -57,7 +57,9 @@ def score(release: DataFrame, model_path: str) -> DataFrame:
         .groupBy("title")
         .agg(_winner("votes").alias("predicted_occupation"))
     )
-    return lookup(filings, shuffled(predictions), ["title"]).drop("title")
+    commonest = clues.filter(F.col("clue") == _ANY_TITLE).select("occupation").scalar()
+    scored = lookup(filings, shuffled(predictions), ["title"]).drop("title")
+    return scored.withColumn("predicted_occupation", F.coalesce("predicted_occupation", commonest))
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

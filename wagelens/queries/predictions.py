@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.models import denial, going_wage, occupation, pay_unit
 from wagelens.models.forecast import backtest, forecast_cases, monthly_history
+from wagelens.models.outlook import sponsor_outlook
 from wagelens.models.segments import segment_employers
 from wagelens.plans.modelling import ReleaseModel, train_and_score
-from wagelens.queries.tables import ALL_RELEASES, MAIN, NEXT, prepared, table
+from wagelens.queries.tables import ALL_RELEASES, MAIN, NEXT, PRIOR, appended, prepared, table
 from wagelens.sources.scratch import scratch_folder
 
 
@@ -48,3 +49,9 @@ def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far to trust the forecast: its error on the last three known months, against a naive guess."""
     return backtest(monthly_history(prepared(spark, data_dir, ALL_RELEASES)))
+
+
+def transfer_sponsor_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the earlier releases which employers will next sponsor a data-job transfer, to contact them first."""
+    history, later = appended(spark, data_dir, (PRIOR, MAIN)), table(spark, data_dir, NEXT)
+    return sponsor_outlook(history, later, scratch_folder(spark, "outlook"))
