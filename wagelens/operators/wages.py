@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.functions.dates import fiscal_year
 from wagelens.functions.numbers import percent
 from wagelens.functions.text import label
 from wagelens.layout import WAGE
@@ -95,12 +96,40 @@ def employer_pay_index(df: DataFrame) -> DataFrame:
         occupation=label("soc_title"),
         state=label("worksite_state", "upper"),
     )
-    going_rates = materialize(quantiles(offers, WAGE, {"going_rate": 50}, market).drop("n"), "going-rates")
-    ratios = (
-        lookup(offers, broadcast_if_few(going_rates), market)
-        .groupBy("employer", *market, F.try_divide(WAGE, "going_rate").alias("value"))
-        .agg(F.count("*").alias("weight"))
-    )
+    offers = materialize(value_weights(offers, WAGE, ["employer", *market]), "offers")
+    going_rates = materialize(quantiles(offers, "value", {"going_rate": 50}, market, "weight").drop("n"), "going-rates")
+    ratios = lookup(offers, broadcast_if_few(going_rates), market).withColumn("value", F.expr("value / going_rate"))
     index = quantiles_of_weights(shuffled(ratios), {"pay_index": 50}, ["employer"]).drop("n")
     reach = ratios.groupBy("employer").agg(F.sum("weight").alias("n"), F.count_distinct(*market).alias("market_count"))
     return reach.join(shuffled(index), "employer")
+
+
+def wage_growth(df: DataFrame) -> DataFrame:
+    """Per occupation and fiscal year of decision: the median wage above 0, and its growth over the year before.
+
+    ``raw_ratio`` compares the two medians, and so also moves when other employers hire. ``matched_ratio`` compares
+    only the ``matched_pairs`` of employer and state that hire in both years: it is the geometric mean of the ratios
+    of their own medians, weighted by their earlier rows.
+    """
+    year, hirer = ["occupation", "fiscal_year"], ["employer", "state"]
+    offers = keyed(
+        df.filter(F.col(WAGE) > 0),
+        WAGE,
+        occupation=label("soc_title", "upper"),
+        fiscal_year=fiscal_year("decision_date"),
+        employer=label("employer_name", "upper"),
+        state=label("worksite_state", "upper"),
+    )
+    weights = materialize(value_weights(offers, WAGE, [*year, *hirer]), "yearly-offers")
+
+    def year_before(column: str, *keys: str) -> Column:
+        return F.max(column).over(Window.partitionBy("occupation", *keys).orderBy("fiscal_year").rangeBetween(-1, -1))
+
+    overall = quantiles(weights, "value", {"median_wage": 50}, year, "weight")
+    own = quantiles_of_weights(shuffled(weights), {"wage": 50}, [*year, *hirer])
+    ratios = own.withColumns({"ratio": F.col("wage") / year_before("wage", *hirer), "rows": year_before("n", *hirer)})
+    matched = ratios.groupBy(*year).agg(
+        F.count("ratio").alias("matched_pairs"), F.expr("exp(sum(rows * ln(ratio)) / sum(rows))").alias("matched_ratio")
+    )
+    raw_ratio = F.col("median_wage") / year_before("median_wage")
+    return overall.withColumn("raw_ratio", raw_ratio).join(shuffled(matched), year)

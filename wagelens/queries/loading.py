@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.layout import STANDARD_COLUMNS
+from wagelens.operators import drift
+from wagelens.operators.cleaning import clean
 from wagelens.operators.quality import profile_releases
 from wagelens.plans.ingest import convert_release, ingest
 from wagelens.plans.releases import MergedFilings, archive_release, read_archive, validate_release
@@ -106,3 +108,40 @@ FROM (SELECT count(COLUMNS(*)) FROM {stage}) UNPIVOT (non_null_count FOR name IN
 
 
 COLUMN_PROFILE_SQL = sql.CLEANING + " UNION ALL ".join(map(_profile_sql, (*FISCAL_YEAR, "appended", "clean")))
+
+
+def release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each release's statuses, visas, jobs, employers, states and wages shift from the one before."""
+    return drift.release_drift({name: clean(table(spark, data_dir, name)) for name in ALL_RELEASES})
+
+
+_NUMBERED_RELEASES_SQL = f"""
+SELECT 0 AS place, * FROM ({sql.TYPED_PRIOR})
+UNION ALL BY NAME SELECT 1 AS place, * FROM filings UNION ALL BY NAME SELECT 2 AS place, * FROM filings_next"""
+_DRIFT_LABELS = ["case_status", "visa_class", "soc_title", "employer_name", "employer_state", "worksite_state"]
+
+RELEASE_DRIFT_SQL = f"""{sql.with_cleaning(_NUMBERED_RELEASES_SQL)},
+cells AS (
+    SELECT place, 'wage' AS variable, NULL::VARCHAR AS label, wage FROM clean
+    UNION ALL SELECT place, unnest({_DRIFT_LABELS}),
+        unnest([{", ".join(map(sql.code, _DRIFT_LABELS))}]), NULL FROM clean),
+comparisons AS (
+    SELECT release, later, unnest({[*_DRIFT_LABELS, "wage"]}) AS variable
+    FROM (VALUES ('filings', 1), ('filings_next', 2)) AS releases (release, later)),
+counts AS (
+    SELECT release, variable, wage, label IS NULL AND wage IS NULL AS missing,
+        count(*) FILTER (place < later) AS a, count(*) FILTER (place = later) AS b
+    FROM comparisons JOIN cells USING (variable) WHERE later - place IN (0, 1) GROUP BY release, variable, label, wage),
+gaps AS (
+    SELECT release, variable, abs(
+        if(variable = 'wage', sum(a) OVER (own ORDER BY wage), a) / nullif(sum(a) OVER own, 0)
+        - if(variable = 'wage', sum(b) OVER (own ORDER BY wage), b) / nullif(sum(b) OVER own, 0)) AS gap
+    FROM counts WHERE NOT missing WINDOW own AS (PARTITION BY release, variable))
+SELECT release, variable, old_missing, new_missing, distance FROM comparisons
+LEFT JOIN (
+    SELECT release, variable, sum(if(missing, a, 0)) / nullif(sum(a), 0) AS old_missing,
+        sum(if(missing, b, 0)) / nullif(sum(b), 0) AS new_missing
+    FROM counts GROUP BY ALL) USING (release, variable)
+LEFT JOIN (
+    SELECT release, variable, if(variable = 'wage', max(gap), sum(gap) / 2) AS distance
+    FROM gaps GROUP BY release, variable) USING (release, variable)"""

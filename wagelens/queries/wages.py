@@ -7,10 +7,11 @@ from wagelens.layout import WAGE
 from wagelens.operators import wages
 from wagelens.operators.cohorts import by_cohort
 from wagelens.operators.joins import keyed
+from wagelens.operators.titles import pay_ladders
 from wagelens.operators.trimming import trim_outliers
 from wagelens.plans import sections
 from wagelens.queries import sql
-from wagelens.queries.tables import prepared
+from wagelens.queries.tables import ALL_RELEASES, prepared
 
 _QUARTILES_SQL = "quantile_cont(wage, 0.25) AS q1, quantile_cont(wage, 0.5) AS median, quantile_cont(wage, 0.75) AS q3"
 _DECILES_SQL = "quantile_cont(wage, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1])"
@@ -205,3 +206,33 @@ trimmed AS (
 SELECT occupation, rounds, n_start, len(wages) AS n_kept,
     list_min(wages) AS min_wage, list_median(wages) AS median_wage, list_max(wages) AS max_wage
 FROM trimmed QUALIFY rounds = max(rounds) OVER (PARTITION BY occupation)"""
+
+
+def like_for_like_wage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each occupation's yearly pay growth, overall and at the same employers in the same states."""
+    return wages.wage_growth(prepared(spark, data_dir, ALL_RELEASES))
+
+
+LIKE_FOR_LIKE_WAGE_GROWTH_SQL = f"""{sql.with_cleaning(sql.EVERY_RELEASE)},
+offers AS (
+    SELECT {sql.code("soc_title")} AS occupation, year(decision_date + INTERVAL 3 MONTH)::INT AS fiscal_year,
+        {sql.code("employer_name")} AS employer, {sql.code("worksite_state")} AS state, wage
+    FROM clean WHERE wage > 0 AND occupation || employer || state || fiscal_year IS NOT NULL),
+years AS (SELECT occupation, fiscal_year, count(*) AS n, median(wage) AS median_wage FROM offers GROUP BY ALL),
+pairs AS (SELECT * EXCLUDE (wage), count(*) AS n, median(wage) AS middle FROM offers GROUP BY ALL),
+matched AS (
+    SELECT occupation, fiscal_year, count(*) AS matched_pairs,
+        exp(sum(earlier.n * ln(pairs.middle / earlier.middle)) / sum(earlier.n)) AS matched_ratio
+    FROM pairs JOIN (SELECT * REPLACE (fiscal_year + 1 AS fiscal_year) FROM pairs) AS earlier
+        USING (occupation, fiscal_year, employer, state)
+    GROUP BY ALL)
+SELECT occupation, fiscal_year, n, median_wage, median_wage / earlier_wage AS raw_ratio,
+    coalesce(matched_pairs, 0) AS matched_pairs, matched_ratio
+FROM years LEFT JOIN matched USING (occupation, fiscal_year)
+LEFT JOIN (SELECT occupation, fiscal_year + 1 AS fiscal_year, median_wage AS earlier_wage FROM years)
+    USING (occupation, fiscal_year)"""
+
+
+def job_title_pay_ladders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group job titles into standard titles and levels of seniority, with the cases and median wage of each level."""
+    return pay_ladders(prepared(spark, data_dir))
