@@ -103,7 +103,7 @@ def test_queries_are_listed_shown_and_exported(spark, tmp_path, sample_dir, caps
     printed = capsys.readouterr().out
     assert "wage_deciles" in printed and "data_transfer|" in printed
     main(["query", "cohort_totals", sample_dir, "--output", str(tmp_path), "--format", "csv"])
-    assert read_csv_export(spark, str(tmp_path)).count() == 3
+    assert [row.cohort for row in read_csv_export(spark, str(tmp_path)).collect()] == ["all", "data", "data_transfer"]
 
 
 def test_a_mistake_ends_with_a_message(tmp_path, release, capsys):

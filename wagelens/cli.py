@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from datetime import date
 from importlib import import_module
 from pathlib import PurePosixPath
 
@@ -13,16 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagelens import queries
 from wagelens.models import denial, going_wage, occupation, pay_unit
-from wagelens.models.forecast import backtest, forecast_cases, monthly_history
+from wagelens.models.forecast import backtest, forecast_cases, month_coverage, monthly_history
 from wagelens.operators.cleaning import clean
 from wagelens.operators.columns import union_releases
 from wagelens.operators.identities import resolve_employers, with_canonical_names
-from wagelens.operators.ranking import preview
+from wagelens.operators.ranking import order_results, preview
 from wagelens.plans.ingest import convert_release, ingest
 from wagelens.plans.modelling import score_release
-from wagelens.plans.outreach import export_contact_list, export_from_workbooks, export_saved_searches
+from wagelens.plans.outreach import (
+    export_contact_list,
+    export_from_workbooks,
+    export_saved_searches,
+    export_transfer_workers,
+)
 from wagelens.plans.releases import MergedFilings, archive_release, cut_cohorts, open_release, validate_release
-from wagelens.plans.report import write_report
+from wagelens.plans.report import SECTION_KEYS, export_report, in_reading_order, write_report
 from wagelens.plans.running_figures import CaseSketches, MonthlyFigures
 from wagelens.plans.sections import prepare
 from wagelens.plans.workbook_cache import WorkbookCache
@@ -31,7 +37,7 @@ from wagelens.settings import DEFAULTS, Settings, load_settings
 from wagelens.sources.exports import EXPORT_FORMATS, export_table
 from wagelens.sources.files import Folder
 from wagelens.sources.parquet import scan_parquet, write_parquet, write_release
-from wagelens.sources.workbook_files import arriving_workbook_files, workbook_files
+from wagelens.sources.workbook_files import workbook_files
 from wagelens.sources.workbooks import audit_headers
 from wagelens.streaming import jobs
 from wagelens.streaming.feeds import arriving_parquet
@@ -60,6 +66,11 @@ _ARGUMENTS = {
     "--format": {"choices": EXPORT_FORMATS, "default": "parquet"},
     "--identities": {"help": "a table that `resolve` wrote, to give all spellings of an employer one name"},
     "--months": {"type": int, "default": 12, "help": "how far ahead to forecast"},
+    "--as-of": {
+        "type": lambda month: date.fromisoformat(f"{month}-01"),
+        "metavar": "YYYY-MM",
+        "help": "the last month to learn from; by default the last complete one",
+    },
     "--settings": {"help": "a TOML file of settings"},
     "--strict": _SWITCH | {"help": "stop at a count that is no integer"},
     "--occupations": {"nargs": "*", "help": "wanted occupation names"},
@@ -68,6 +79,7 @@ _ARGUMENTS = {
     "--columns": {"nargs": "+", "help": "the columns to export"},
     "--transfers-only": _SWITCH | {"help": "keep only changes of employer"},
     "--worksite-states": _SWITCH | {"help": "add each employer's worksite states"},
+    "--csv": _SWITCH | {"help": "write the sections as CSV"},
     "--xlsx": _SWITCH | {"help": "export as workbooks too"},
 }
 _INPUTS = ("workbooks", "release", "searches", "landing", "data_dir", "identities")
@@ -194,34 +206,42 @@ def _outreach(args):
     export_from_workbooks(workbook_files(get_session(), args.workbooks), args.output, _settings(args))
 
 
+@_command("releases", "output", "--identities", *_RULES)
+def _transfers(args):
+    """Export how many workers each employer takes over."""
+    export_transfer_workers(_with_identities(_releases(args), args), args.output, _settings(args))
+
+
 @_command("release", "searches", "output")
 def _searches(args):
     """Export the lists of many saved searches."""
     export_saved_searches(_release(args.release), scan_parquet(get_session(), args.searches), args.output)
 
 
-@_command("releases", "output", "--identities", *_RULES)
+@_command("releases", "output", "--identities", "--csv", *_RULES)
 def _report(args):
     """Write the full report."""
     paths = {_release_name(path): path for path in args.releases}
     if len(paths) < len(args.releases):
         raise ValueError("releases must have different names")
     releases = {name: _with_identities(_release(path), args) for name, path in paths.items()}
-    write_report(releases, args.output, _settings(args))
+    (export_report if args.csv else write_report)(releases, args.output, _settings(args))
 
 
-@_command("releases", "output")
+@_command("releases", "output", "--identities")
 def _resolve(args):
-    """Give every spelling of an employer one identity."""
-    write_parquet(resolve_employers(_releases(args)), args.output)
+    """Give every spelling of an employer one identity, keeping the ids of an earlier table of them."""
+    known = scan_parquet(get_session(), args.identities) if args.identities else None
+    write_parquet(resolve_employers(_releases(args), known), args.output)
 
 
-@_command("releases", "output", "--months", *_RULES)
+@_command("releases", "output", "--months", "--as-of", *_RULES)
 def _forecast(args):
     """Forecast each cohort's cases by state, and test the method on the last known months."""
     history = monthly_history(prepare([_releases(args)], _settings(args)))
-    write_parquet(forecast_cases(history, args.months), f"{args.output}/forecast")
-    write_parquet(backtest(history), f"{args.output}/backtest").show()
+    write_parquet(forecast_cases(history, args.months, args.as_of), f"{args.output}/forecast")
+    write_parquet(month_coverage(history, args.as_of), f"{args.output}/months").filter("status != 'used'").show()
+    write_parquet(backtest(history, as_of=args.as_of), f"{args.output}/backtest").show()
 
 
 @_command("release", "output", "--name")
@@ -270,7 +290,7 @@ def _stream(args):
     """Process the files that have landed in a folder since the last run."""
     spark, output, every = get_session(), args.output, args.every
     if args.job == "workbooks":
-        jobs.ingest_arriving_workbooks(arriving_workbook_files(spark, args.landing), output, every=every)
+        jobs.ingest_landing_folder(spark, args.landing, output, every=every)
         return
     schema = spark.read.parquet(args.like or args.landing).schema
     filings = union_releases([arriving_parquet(spark, args.landing, schema)])
@@ -301,10 +321,15 @@ def _query(args):
     if args.query not in catalog:
         raise ValueError(f"there is no query {args.query}")
     result = catalog[args.query](get_session(), args.data_dir)
+    # Queries give their key columns first, so the order of the columns is the order to read the rows in.
+    if args.query in SECTION_KEYS:
+        result = in_reading_order(args.query, result)
+    else:
+        result = order_results(result, result.columns)
     if args.output:
         export_table(result, args.output, args.format)
     else:
-        preview(result, args.rows, result.columns).show(args.rows, truncate=40)
+        preview(result, args.rows).show(args.rows, truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
