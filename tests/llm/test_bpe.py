@@ -16,7 +16,7 @@ from wagelens.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from wagelens.llm.queries import token_digests
 from wagelens.queries.tables import table
 
-PIECES = ["a", "aa", "e", "ing", " the", "'s", "'LL", "0", "00", "=", "-", ".", " ", "\n", "\x1c", "\x85", "\xa0", "é", "研"]
+PIECES = ["a", "aa", "e", "ing", " the", "'s", "'LL", "00", *"0=-. \n\x1c\x85\xa0é研"]
 
 
 @pytest.fixture(scope="module")

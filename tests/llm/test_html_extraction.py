@@ -23,7 +23,8 @@ LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul>"
 LAYOUTS = {
     "furniture inside the article": (
         f"<header><h1>Site</h1></header><article>{BODY}<aside><p>{OTHER}</p></aside><span class=ad>Buy</span>"
-        f"<form><p>{SHORT}</p></form><section id=comments>{f'<article><p>{OTHER}</p></article>' * 5}</section></article>"
+        f"<form><p>{SHORT}</p></form>"
+        f"<section id=comments>{f'<article><p>{OTHER}</p></article>' * 5}</section></article>"
     ),
     "only class names": (
         f"<div class=topMenu>{LINKS}</div><div class=cookie-notice><p>{OTHER}</p></div><div class=content>{BODY}</div>"

@@ -19,7 +19,7 @@ LANGUAGE_OF = {"aa": "first", "bb": "second", "cc": "second"}
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(language, prose(seed, 20 + seed, script)) for script, language in LANGUAGE_OF.items() for seed in range(60)]
+    rows = [(language, prose(n, 20 + n, script)) for script, language in LANGUAGE_OF.items() for n in range(60)]
     useless = [(None, prose(1, language="bb")), ("first", None), ("digits", "123"), *[rows[0]] * 100]
     return fit_language_model(frame(spark, rows + useless, LABELLED), max_rows_per_language=50)
 

@@ -22,9 +22,13 @@ PLANTED = {
 def corpus_dir(spark, tmp_path_factory):
     folder, ids = tmp_path_factory.mktemp("corpus"), range(200, 350)
     spoilt = {0: shouted, 1: lambda text: edited(text, 3, 40, word="idiot")}
-    frame(spark, [(n, spoilt.get(n % 5, str)(prose(n))) for n in ids], DOCS).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [(n, int(n % 5 > 0), int(n % 5 == 1)) for n in ids], LABELS).write.parquet(f"{folder}/labels.parquet")
-    frame(spark, [(1, LEAKED), (2, prose(202))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": ([(n, spoilt.get(n % 5, str)(prose(n))) for n in ids], DOCS),
+        "labels": ([(n, int(n % 5 > 0), int(n % 5 == 1)) for n in ids], LABELS),
+        "benchmark": ([(1, LEAKED), (2, prose(202))], "item_id long, text string"),
+    }
+    for name, (rows, schema) in tables.items():
+        frame(spark, rows, schema).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

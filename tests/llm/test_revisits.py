@@ -25,7 +25,8 @@ def record(kind, name, url, second, block, fields):
 
 def response(name, second, *headers, url=PAGE, status=200, body=None, digest=None):
     head = "\r\n".join([f"HTTP/1.1 {status} Any", *headers, "", ""]).encode()
-    return record("response", name, url, second, head + (name.encode() if body is None else body), {"Payload-Digest": digest})
+    block = head + (name.encode() if body is None else body)
+    return record("response", name, url, second, block, {"Payload-Digest": digest})
 
 
 def revisit(name, second, *headers, url=PAGE, profile="server-not-modified", digest=None):
@@ -73,7 +74,8 @@ def test_validators_must_agree(spark):
     ]
     records = [response("a", 1, monday, digest="sha1:A"), revisit("digest", 2, monday, digest="sha1:B")]
     for number, (stored, new, _) in enumerate(cases):
-        records += [response("a", 1, *stored, url=f"{PAGE}{number}"), revisit(str(number), 2, *new, url=f"{PAGE}{number}")]
+        url = f"{PAGE}{number}"
+        records += [response("a", 1, *stored, url=url), revisit(str(number), 2, *new, url=url)]
     outcomes = [("digest", "validator_mismatch"), *((str(number), case[2]) for number, case in enumerate(cases))]
     assert_rows(
         resolve_revisits(parsed(spark, records)).select("record_id", "resolution", "payload"),
@@ -83,7 +85,7 @@ def test_validators_must_agree(spark):
 
 def test_only_permitted_headers_are_merged(spark):
     stored = response("a", 1, "Content-Length: 1", "Set-Cookie: old", "Server: s", "X-Hop: stored")
-    new = revisit("b", 2, "Content-Length: 0", "set-cookie: 1", "set-cookie: 2", "Connection: close, X-Hop", "X-Hop: new")
+    new = revisit("b", 2, "Content-Length: 0", "set-cookie: 1", "set-cookie: 2", "Connection: te, X-Hop", "X-Hop: new")
     headers = resolve_revisits(parsed(spark, [stored, new])).first().headers
     kept = [("Content-Length", "1"), ("Server", "s"), ("X-Hop", "stored")]
     assert list(map(tuple, headers)) == [*kept, ("set-cookie", "1"), ("set-cookie", "2")]
@@ -117,7 +119,7 @@ def test_a_hot_url_is_spread_over_tasks_and_resolved_as_by_hand(spark, spark_opt
     records += [revisit(name, second, url=url) for name, second, url in unchanged]
     with spark_options({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = resolve_revisits(parsed(spark, records), revisits_per_task=10)
-        found = found.select("record_id", F.col("payload").cast("string"), F.spark_partition_id().alias("task")).toPandas()
+        found = found.selectExpr("record_id", "string(payload)", "spark_partition_id() AS task").toPandas()
 
     def latest(second, url):
         return max(((at, name) for name, at, own in full if own == url and at < second), default=(0, ""))[1]

@@ -92,7 +92,8 @@ def format_conversations(
 
     def format_chunk(conversations: pa.Array) -> dict:
         template = ChatTemplate(shared.value)
-        texts, ids, masks = zip(*(template.format(own, trained_roles) for own in conversations.to_pylist()), strict=True)
+        results = (template.format(conversation, trained_roles) for conversation in conversations.to_pylist())
+        texts, ids, masks = zip(*results, strict=True)
         return {"formatted": list(texts), "token_ids": list_array(ids), "loss_mask": list_array(masks)}
 
     ordered = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text"))).alias("turns")
@@ -136,7 +137,7 @@ def _parts(turns: DataFrame, max_part_bytes: int) -> DataFrame:
 
     # Equal rows can be swapped, so any numbering of them will do to let a long run of them span several tasks.
     long = pick_rows(rows, F.col("conv_id"), oversize, "left_semi").withColumn("copy", F.monotonically_increasing_id())
-    order = [F.col(name) for name in ("unnumbered", "turn", "role", "text", "copy")]
+    order = ["unnumbered", "turn", "role", "text", "copy"]
     long = running_sum(materialize(long, "long-conversations"), "end", F.col("size"), ["conv_id"], order)
     long = long.withColumns({"whole": F.lit(False), "part": F.floor((F.col("end") - F.col("size")) / max_part_bytes)})
     short = pick_rows(rows, F.col("conv_id"), oversize, "left_anti").withColumns(as_whole)

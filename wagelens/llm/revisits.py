@@ -85,7 +85,7 @@ def _with_response_dates(events: DataFrame) -> DataFrame:
     """The as-of join, as a running maximum over each URL's captures. At one instant, revisits come first."""
     is_response = F.isnull("revisit")
     captured = F.when(is_response & F.isnotnull("canonical_url"), F.col("date"))
-    dated = running_max(events, "response_date", captured, ["canonical_url"], [F.col("date"), is_response, F.col("row")])
+    dated = running_max(events, "response_date", captured, ["canonical_url"], ["date", is_response, "row"])
     return materialize(dated.filter(~is_response), "revisits")
 
 
@@ -124,9 +124,8 @@ def _resolution(new: Column, stored: Column) -> Column:
 def _merged_headers(new: Column, stored: Column) -> Column:
     """The stored headers that the revisit does not replace, and then those that it may send."""
 
-    def permitted(per_connection: Column) -> Column:
-        barred = F.concat(F.lit(list(_NOT_UPDATED)), per_connection)
-        return let(barred, lambda names: F.filter(new, lambda header: ~F.array_contains(names, F.lower(header["name"]))))
+    def permitted(barred: Column) -> Column:
+        return F.filter(new, lambda header: ~F.array_contains(barred, F.lower(header["name"])))
 
     def merged(updates: Column) -> Column:
         def stays(header: Column) -> Column:
@@ -134,4 +133,5 @@ def _merged_headers(new: Column, stored: Column) -> Column:
 
         return F.concat(F.filter(stored, stays), updates)
 
-    return let(permitted(F.split(F.lower(F.coalesce(_header(new, "connection"), F.lit(""))), r"\s*,\s*")), merged)
+    per_connection = F.split(F.lower(F.coalesce(_header(new, "connection"), F.lit(""))), r"\s*,\s*")
+    return let(let(F.concat(F.lit(list(_NOT_UPDATED)), per_connection), permitted), merged)

@@ -85,7 +85,8 @@ def canonical_url(url: Column) -> Column:
 def _headers(head: Column) -> Column:
     def header(line: Column) -> Column:
         name = F.substring_index(line, ":", 1)
-        return F.struct(F.trim(name).alias("name"), F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t")).alias("value"))
+        value = F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t"))
+        return F.struct(F.trim(name).alias("name"), value.alias("value"))
 
     unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
     return F.transform(F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)"), 1), header)
