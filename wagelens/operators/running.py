@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from wagelens.operators.joins import lookup
 from wagelens.sources.scratch import materialize
 
+type Order = Sequence[Column | str]
 
-def running_sum(df: DataFrame, name: str, value: Column, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+
+def running_sum(df: DataFrame, name: str, value: Column, by: Sequence[str], order: Order) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows up to this one. Null values are skipped."""
     return _running(df, name, F.sum, lambda a, b: F.coalesce(a + b, a, b), value, by, order)
 
 
-def running_max(df: DataFrame, name: str, value: Column, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def running_max(df: DataFrame, name: str, value: Column, by: Sequence[str], order: Order) -> DataFrame:
     """Add ``name``: the largest ``value`` among the group's rows up to this one. Null values are skipped."""
     return _running(df, name, F.max, F.greatest, value, by, order)
 
@@ -31,7 +33,7 @@ def _running(
     combine: Callable[[Column, Column], Column],
     value: Column,
     by: Sequence[str],
-    order: Sequence[Column],
+    order: Order,
 ) -> DataFrame:
     part, carried = f"{name}_range", f"{name}_carried"
     # The ranges are stored, because a second run of the same plan would sample other boundaries.
