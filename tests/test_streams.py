@@ -68,14 +68,15 @@ def test_a_stream_without_files_gives_an_empty_table(land, output):
 def test_clean_rows_and_outliers_are_each_written_once(spark, land, output):
     jobs.clean_arriving_filings(land({}, {"wage_unit_of_pay": "Hour"}), output)
     assert jobs.clean_arriving_filings(land({}, {"decision_date": None}), output).count() == 3
-    assert_rows(spark.read.parquet(f"{output}/quarantine").select("wage_unit_of_pay"), [("Hour",)])
+    quarantine = spark.read.parquet(f"{output}/rows").filter("outcome = 'quarantined'")
+    assert_rows(quarantine.select("wage_unit_of_pay"), [("Hour",)])
 
 
 def test_a_contact_is_exported_once_however_late_it_comes_again(spark, land, output):
     jobs.list_arriving_contacts(land({}, {"received_date": None}, {"received_date": day(4000)}), output)
     contacts = jobs.list_arriving_contacts(land({}, {"received_date": None}, {"change_employer": "Y"}), output)
     assert contacts.count() == 3
-    assert_rows(spark.read.parquet(f"{output}/quarantine").select("change_employer"), [("Y",)])
+    assert_rows(StoredTable(spark, f"{output}/quarantine").read().select("change_employer"), [("Y",)])
 
 
 @pytest.mark.parametrize("stored", [False, True])

@@ -1,31 +1,29 @@
 """Removing box-plot outliers again and again, until a group has none left."""
 
-from contextlib import closing
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.operators.columns import union_all
 from wagelens.operators.joins import broadcast_if_few, lookup
 from wagelens.operators.quantiles import QUARTILES, fences, interpolate, place_values, value_weights
-from wagelens.sources.scratch import WorkingTable
+from wagelens.sources.scratch import WorkingTable, materialize, scratch_scope
 
 
+@scratch_scope()
 def trim_outliers(df: DataFrame, column: str, group: str) -> DataFrame:
     """Per group: the ``rounds`` that removed something, ``n_start``, ``n_kept``, and the range that is left.
 
     The values are counted and sorted once, and no group is ever gathered. What is kept is always a range of
     positions, so a pass only moves the ``start`` and ``n_kept`` of the groups that are still shrinking.
     """
-    with closing(WorkingTable("trimming-positions")) as positions:
-        placed = positions.replace(place_values(value_weights(df, column, [group]), [group]))
-        whole = placed.selectExpr("*", "0 AS rounds", "0L AS start", "total AS n_start", "total AS n_kept")
-        stored = WorkingTable("trimming-state")
-        state = stored.replace(_narrow(whole, group))
-        while shrinking := state.filter("shrunk").count():
-            ranges = state.filter("shrunk").select(group, "rounds", "start", "n_start", "n_kept")
-            active = lookup(placed, broadcast_if_few(ranges, shrinking), [group], "inner")
-            state = stored.replace(union_all([state.filter("NOT shrunk"), _narrow(active, group)]))
+    placed = materialize(place_values(value_weights(df, column, [group]), [group]), "trimming-positions")
+    whole = placed.selectExpr("*", "0 AS rounds", "0L AS start", "total AS n_start", "total AS n_kept")
+    stored = WorkingTable("trimming-state")
+    state = stored.replace(_narrow(whole, group))
+    while shrinking := state.filter("shrunk").count():
+        ranges = state.filter("shrunk").select(group, "rounds", "start", "n_start", "n_kept")
+        active = lookup(placed, broadcast_if_few(ranges, shrinking), [group], "inner")
+        state = stored.replace(union_all([state.filter("NOT shrunk"), _narrow(active, group)]))
     return state.select(group, "rounds", "n_start", "n_kept", "minimum", "median", "maximum")
 
 

@@ -7,6 +7,7 @@ from wagelens.operators.columns import coerce_dates, lowercase_columns
 from wagelens.session import run_together
 from wagelens.sources.files import Folder
 from wagelens.sources.parquet import scan_parquet, write_parquet, write_release
+from wagelens.sources.scratch import scratch_scope
 from wagelens.sources.workbooks import read_workbooks, rejected_files
 
 
@@ -20,6 +21,7 @@ def rejects_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}_rejected"
 
 
+@scratch_scope()
 def ingest(files: DataFrame, table_path: str) -> DataFrame:
     """Convert workbooks into one table, list the rejected ones beside it, and return the stored rows.
 

@@ -2,7 +2,6 @@
 
 from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import closing
 from dataclasses import replace
 from functools import partial
 
@@ -24,7 +23,7 @@ from wagelens.session import run_together
 from wagelens.settings import DEFAULTS, Settings
 from wagelens.sources.exports import export_csv
 from wagelens.sources.parquet import write_parquet
-from wagelens.sources.scratch import WorkingTable, materialize, scratch_scope
+from wagelens.sources.scratch import materialize, scratch_scope
 
 # The report's sections, each with the columns that tell its rows apart.
 SECTION_KEYS = {
@@ -144,8 +143,8 @@ def _store_sections(
             bad_count_rows=lambda: bad_count_rows(filings),
         )
 
-    with closing(WorkingTable("report-filings")) as shared:
-        filings = shared.replace(narrow)
+    with scratch_scope():
+        filings = materialize(narrow, "report-filings")
         offers = filings.selectExpr(f"{WAGE} AS wage", "soc_title", "roles", COHORT_DEPTH, "1 AS row_count")
         if settings.strict and (example := bad_count_rows(filings).first()):
             raise ValueError(f"a count is no integer: {example.asDict()}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagelens.operators.columns import lowercase_columns, standardize_columns, union_all
 from wagelens.operators.joins import broadcast_if_few
-from wagelens.sources.scratch import materialize
+from wagelens.sources.scratch import materialize, scratch_scope
 from wagelens.sources.store import StoredTable
 from wagelens.sources.workbooks import decode_once, further_headers, rejected_files, sheet_rows
 
@@ -43,6 +43,7 @@ class WorkbookCache:
         """Every file version that a refresh has rejected, with the reason."""
         return self._rejected.read()
 
+    @scratch_scope()
     def refresh(self, files: DataFrame, max_named_files: int = MAX_NAMED_FILES) -> int:
         """Load the files that have no copy or are strictly newer than it, and return how many were loaded."""
         first_load = not self.exists()

@@ -32,6 +32,10 @@ class Folder:
         """Whether the other folder is this one or lies below it."""
         return f"{other.address()}/".startswith(f"{self.address().rstrip('/')}/")
 
+    def create(self) -> bool:
+        """Create the folder if need be, and tell whether it exists now."""
+        return self._system.mkdirs(self._path)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds something of this name."""
         return self._system.exists(self._child(name))
@@ -101,7 +105,7 @@ class TemporaryFolder(Folder):
         super().__init__(spark, path)
         if self._system.exists(self._path):
             raise FileExistsError(path)
-        self._system.mkdirs(self._path)
+        self.create()
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.sources.files import Folder, TemporaryFolder
@@ -18,10 +19,13 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).address()
-    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if context.master.partition("[")[0] == "local":
+        # On one machine Spark's own folder serves as well, should the application run in a read-only one.
+        return warehouse.address() if warehouse.create() else SparkFiles.getRootDirectory()
+    if warehouse.address().startswith("file:"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return warehouse
+    return warehouse.address()
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:

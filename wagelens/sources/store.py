@@ -4,7 +4,6 @@ import json
 import math
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from contextlib import closing
 from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from urllib.parse import quote
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 from wagelens.operators.columns import LayoutError, named, union_all
 from wagelens.operators.joins import broadcast_if_few
 from wagelens.sources.files import Folder
-from wagelens.sources.scratch import WorkingTable
+from wagelens.sources.scratch import materialize, scratch_scope
 
 MARKERS_FOLDER = "_commits"
 
@@ -150,9 +149,9 @@ class StoredTable:
 
     def _upsert(self, rows: DataFrame, draft: _Version) -> _Version:
         kept = {}
-        with closing(WorkingTable("commit")) as staged:
+        with scratch_scope():
             if draft.folders:
-                rows = staged.replace(rows)
+                rows = materialize(rows, "commit")
                 touched = _touched_folders(draft, rows)
                 kept = {folder: bucket for folder, bucket in draft.folders.items() if folder not in touched}
                 new_keys = broadcast_if_few(rows.select(draft.key))

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wagelens.layout import STANDARD_COLUMNS
 from wagelens.operators.joins import broadcast_if_few
 from wagelens.session import task_count
-from wagelens.sources.scratch import WorkingTable
+from wagelens.sources.scratch import materialize
 from wagelens.sources.sheet_records import HEADER_ROW, RECORD, STANDARD_HEADERS, decode_files
 
 # This many further headers become columns. The cells under any rarer ones are kept in the map ``other_cells``.
@@ -57,12 +57,9 @@ def _reject_whole_files(records: DataFrame) -> DataFrame:
     return sound.unionByName(damaged.dropDuplicates(["path"]))
 
 
-def decode_once(
-    files: DataFrame, stored: WorkingTable | None = None, with_rows: bool = True, verbatim: bool = False
-) -> DataFrame:
+def decode_once(files: DataFrame, with_rows: bool = True, verbatim: bool = False) -> DataFrame:
     """Read files once, decode them on all cores, and keep the records in a working table."""
-    records = decode_workbooks(_deal_out(files), with_rows, verbatim)
-    return _reject_whole_files((stored or WorkingTable("workbook-records")).replace(records))
+    return _reject_whole_files(materialize(decode_workbooks(_deal_out(files), with_rows, verbatim), "workbook-records"))
 
 
 def file_verdicts(records: DataFrame) -> DataFrame:

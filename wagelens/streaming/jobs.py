@@ -7,7 +7,6 @@ that of the batch job over the same rows.
 
 import uuid
 from collections.abc import Callable
-from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelens.functions.dates import month_key, month_start
+from wagelens.functions.filings import is_transfer
+from wagelens.functions.numbers import lenient_int
 from wagelens.operators.cases import current_status
-from wagelens.operators.cleaning import clean, mark_outliers
+from wagelens.operators.cleaning import mark_outliers
 from wagelens.operators.cohorts import by_cohort
-from wagelens.operators.columns import coerce_dates, lowercase_columns, select_columns, standardize_columns
-from wagelens.operators.contacts import matching_filings
+from wagelens.operators.columns import (
+    coerce_dates,
+    lowercase_columns,
+    present_columns,
+    select_columns,
+    standardize_columns,
+)
+from wagelens.operators.contacts import outreach_candidates
 from wagelens.operators.employers import WAVE_GAP_DAYS, daily_spans, join_into_waves
-from wagelens.operators.filters import unreadable_transfers
 from wagelens.plans.sections import prepare
 from wagelens.settings import DEFAULTS, Settings
-from wagelens.sources.scratch import WorkingTable
+from wagelens.sources.scratch import materialize, scratch_scope
 from wagelens.sources.store import StoredTable
 from wagelens.sources.workbook_files import arriving_workbook_files, skipped_workbook_files
 from wagelens.sources.workbooks import decode_once, decode_workbooks, further_headers, rejected_files, sheet_rows
@@ -45,19 +51,18 @@ def ingest_arriving_workbooks(
     def typed_rows(records: DataFrame, further: list[str]) -> DataFrame:
         return standardize_columns(coerce_dates(sheet_rows(records, further).drop("modified_at")))
 
+    @scratch_scope()
     def reject_skipped() -> None:
         if skipped:
             verdicts = rejected_files(decode_workbooks(skipped()))
-            with closing(WorkingTable("skipped-files")) as stored:
-                unlisted = stored.replace(verdicts.subtract(rejected.read(if_empty=verdicts.schema)))
-                if not unlisted.isEmpty():
-                    rejected.commit(unlisted, f"skipped-{uuid.uuid4().hex}")
+            unlisted = materialize(verdicts.subtract(rejected.read(if_empty=verdicts.schema)), "skipped-files")
+            if not unlisted.isEmpty():
+                rejected.commit(unlisted, f"skipped-{uuid.uuid4().hex}")
 
     def load(batch: DataFrame, label: str) -> None:
-        with closing(WorkingTable("workbook-records")) as stored:
-            records = decode_once(batch, stored)
-            rejected.commit(rejected_files(records), label)
-            filings.commit(typed_rows(records, further_headers(records)), label)
+        records = decode_once(batch)
+        rejected.commit(rejected_files(records), label)
+        filings.commit(typed_rows(records, further_headers(records)), label)
         if every:
             reject_skipped()
 
@@ -75,12 +80,15 @@ def ingest_landing_folder(spark: SparkSession, folder: str, output: str, *, ever
 def clean_arriving_filings(
     filings: DataFrame, output: str, settings: Settings = DEFAULTS, *, every: str | None = None
 ) -> DataFrame:
-    """Append filings with their annual wage to ``clean``, and the pay outliers to ``quarantine``."""
-    kept = clean(filings, settings.cleaning)
-    outliers = mark_outliers(filings, settings.cleaning).filter("is_outlier").drop("is_outlier")
-    writers = appending(kept, f"{output}/clean"), appending(outliers, f"{output}/quarantine")
-    run(filings.sparkSession, *writers, every=every)
-    return filings.sparkSession.read.schema(kept.schema).parquet(f"{output}/clean")
+    """Append filings with their annual wage to ``rows``, and return the clean ones.
+
+    The table has two partitions by ``outcome``: ``clean``, and ``quarantined`` for the pay outliers.
+    """
+    outcome = F.when(F.col("is_outlier"), "quarantined").otherwise("clean")
+    judged = mark_outliers(filings, settings.cleaning).withColumn("outcome", outcome).drop("is_outlier")
+    run(filings.sparkSession, appending(judged, f"{output}/rows").partitionBy("outcome"), every=every)
+    stored = filings.sparkSession.read.schema(judged.schema).parquet(f"{output}/rows")
+    return stored.filter("outcome = 'clean'").drop("outcome")
 
 
 def list_arriving_contacts(
@@ -89,13 +97,22 @@ def list_arriving_contacts(
     """Append each outreach row to ``contacts`` once, and jobs with a bad transfer count to ``quarantine``."""
     if settings.contacts.worksite_states:
         raise ValueError("an employer's worksite states keep changing, so they cannot go into an appended list")
-    contacts = first_arrivals(select_columns(matching_filings(filings, settings), settings.contacts.columns))
-    table = StoredTable(filings.sparkSession, f"{output}/contacts")
-    writers = [committing(contacts, table)]
+    contacts = StoredTable(filings.sparkSession, f"{output}/contacts")
+    quarantine = StoredTable(filings.sparkSession, f"{output}/quarantine")
+    bad_count = is_transfer(settings.strict).isNull() if settings.contacts.transfers_only else F.lit(False)
+    about = F.struct(*present_columns(filings, ["case_number", "employer_name", "job_title", "change_employer"]))
+    marked = outreach_candidates(filings, settings).withColumn("bad", F.when(bad_count, about))
     if settings.contacts.transfers_only:
-        writers.append(appending(unreadable_transfers(filings, settings.titles), f"{output}/quarantine"))
-    run(filings.sparkSession, *writers, every=every)
-    return table.read(if_empty=contacts.schema)
+        marked = marked.withColumn("change_employer", lenient_int("change_employer"))
+    arrivals = first_arrivals(select_columns(marked, [*settings.contacts.columns, "bad"]))
+
+    def store(batch: DataFrame, label: str) -> None:
+        new = materialize(batch, "new-contacts")
+        quarantine.commit(new.filter("bad IS NOT NULL").select("bad.*"), label)
+        contacts.commit(new.filter("bad IS NULL").drop("bad"), label)
+
+    run(filings.sparkSession, for_each_batch(arrivals, contacts, store), every=every)
+    return contacts.read(if_empty=arrivals.drop("bad").schema)
 
 
 def count_arriving_cases(
@@ -137,13 +154,12 @@ def track_filing_waves(
     the stored waves of just those employers; so a late row can bridge two waves of any age.
     """
     table = StoredTable(filings.sparkSession, f"{output}/waves", key=["employer"])
-    schema, batch_spans = daily_spans(filings).schema, WorkingTable("spans")
+    schema = daily_spans(filings).schema
 
     def new_waves(batch: DataFrame) -> DataFrame:
-        spans = batch_spans.replace(daily_spans(batch))
+        spans = materialize(daily_spans(batch), "spans")
         return join_into_waves(spans.unionByName(table.read_keys(spans, if_empty=schema)), gap_days)
 
-    with closing(batch_spans):
-        writer = committing(filings.select("employer_name", "received_date"), table, new_waves)
-        run(filings.sparkSession, writer, every=every)
+    writer = committing(filings.select("employer_name", "received_date"), table, new_waves)
+    run(filings.sparkSession, writer, every=every)
     return table.read(if_empty=schema)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wagelens.sources.files import Folder
+from wagelens.sources.scratch import scratch_scope
 from wagelens.sources.store import StoredTable
 
 # These streams never forget a case, however old, so their state belongs on disk and not on the heap.
@@ -26,13 +27,16 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
 
 
 def for_each_batch(rows: DataFrame, table: StoredTable, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Hand each batch of updated rows to ``store``, with the label under which to commit it to the table."""
+    """Hand each batch of updated rows to ``store``, with the label under which to commit it to the table.
+
+    The working tables of a batch are freed at its end.
+    """
     checkpoint = f"{table.path}_checkpoint"
     if table.exists() and not Folder(table.spark, checkpoint).has("offsets"):
         # Batches would be numbered from 0 again, and be taken for those that are stored already.
         raise FileNotFoundError(f"{table.path} cannot be continued without {checkpoint}; choose a new output folder")
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
+    return writer.foreachBatch(scratch_scope()(lambda batch, number: store(batch, f"batch-{number}")))
 
 
 def committing(
