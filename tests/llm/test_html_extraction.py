@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.builders import column, frame
+from tests.llm.layouts import random_page
 from tests.llm.texts import LONG_TEXT, prose
 from tests.support import assert_rows
 from wagelens.llm.html_extraction import extract_main_text, fit_content_model, label_by_markup
@@ -61,7 +62,7 @@ def test_message_passing_gives_the_marginals_of_all_labellings():
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<p> a&amp;b &#233;&nbsp;\n<b>c</b>d<br>e &am</p>", ["a&b é cd e &am"]),
+        ("<p> a&amp;b &#233;&nbsp;\n<b>c</b>d<br>e &am</p>", ["a&b é cd", "e &am"]),
         ("<p><b>open<p>next</b></div>rest", ["open", "next", "rest"]),
         ('<script>x="</p>"</script><!-- <p>no --><style>p{}</style><svg><svg></svg>no</svg>yes', ["yes"]),
         ("<![if x]>a<![unknown[ b ]]> 1 < 2 &lt;p&gt;", ["a 1 < 2 <p>"]),
@@ -76,6 +77,12 @@ def test_the_article_is_found_in_other_layouts(spark, model):
     assert dict(pages.select("layout", "text").collect()) == dict.fromkeys(LAYOUTS, TEXT)
 
 
+@pytest.mark.parametrize(("style", "share"), [("semantic", 1.0), ("named", 0.97), ("bare", 0.8)])
+def test_most_random_layouts_give_exactly_their_article(spark, model, style, share):
+    pages = frame(spark, [random_page(seed, style) for seed in range(200)], "html string, article string")
+    assert extract_main_text(pages, model).filter("text = article").count() >= share * 200
+
+
 def test_labelled_pages_decide_what_counts_as_content(spark):
     labelled = [(f"<article><h1>Top {n}</h1><p>{prose(n)}</p></article>", prose(n)) for n in range(100)]
     untitled = fit_content_model(frame(spark, [*labelled, (None, "x"), ("<p>", None)], "html string, main_text string"))

@@ -6,7 +6,6 @@ blocks whose marginal probability of content is high enough make up the result.
 """
 
 from dataclasses import dataclass
-from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,101 +15,28 @@ from pyspark.sql import functions as F
 
 from wagelens.llm.chunks import list_array, map_chunks, map_texts
 from wagelens.llm.frames import add_fields, bounded_sample, lot, text_of
-from wagelens.llm.page_tree import Hint, Kind, PageTree
-from wagelens.llm.tree_model import Forest, fit_weights, marginals
+from wagelens.llm.page_features import Pages
+from wagelens.llm.page_tree import Hint, Kind
+from wagelens.llm.tree_model import fit_weights, marginals
 from wagelens.sources.scratch import materialize
 
 # What is believed before any page is seen, as log-potentials of content, of its beginning, and of its end. It decides
 # where the training pages have no example, such as furniture inside an article.
 _PRIOR = {
-    "bias": (-1.0, -4.0, -6.0),
-    "in_furniture": (-12.0, 0.0, 6.0),
-    "in_declared_article": (4.0, 0.0, 0.0),
+    "bias": (-2.0, -2.0, -4.0),
+    "in_furniture": (-12.0, 0.0, 4.0),
+    "in_declared_article": (5.0, 0.0, 0.0),
     "beside_declared_article": (-8.0, 0.0, 0.0),
-    "in_densest": (3.0, 0.0, 0.0),
+    "in_core": (5.0, 0.0, 0.0),
+    "remote": (-7.0, 0.0, 0.0),
+    "link_share": (-5.0, 0.0, 0.0),
+    "stray_box": (-6.0, 0.0, 0.0),
+    "length": (3.0, 0.0, 0.0),
 }
-_PRIOR_PRECISION = 2.0
-
-
-class _Pages:
-    """The trees of some pages, as arrays with an entry for every node."""
-
-    def __init__(self, nodes: np.ndarray):
-        self.nodes = nodes
-        parents, depths, self.kinds, self.hints, self.chars, self.linked = nodes.T
-        self.roots = np.flatnonzero(depths == 0)
-        self.page = np.cumsum(depths == 0) - 1
-        self.forest = Forest(parents + self.roots[self.page], depths)
-
-    @classmethod
-    def parse(cls, htmls: pa.Array) -> tuple["_Pages", list[list[str]]]:
-        """The pages, and the texts of each one's leaves."""
-        trees = [PageTree(html) for html in htmls.to_pylist()]
-        return cls(np.array([node for tree in trees for node in tree.nodes], np.int32)), [tree.texts for tree in trees]
-
-    def per_page(self, values: np.ndarray) -> list[np.ndarray]:
-        return [values[start:stop] for start, stop in pairwise([*self.roots, len(values)])]
-
-    def at_root(self, values: np.ndarray) -> np.ndarray:
-        return values[self.roots[self.page]]
-
-    def joined(self, texts: list[list[str]], chosen: np.ndarray) -> list[str]:
-        """The text of each page's chosen leaves."""
-        pages = zip(texts, self.per_page(chosen), self.per_page(self.kinds == Kind.TEXT), strict=True)
-        return [" ".join(compress(blocks, wanted[leaves])) for blocks, wanted, leaves in pages]
-
-    def markup(self, hints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which nodes the markup puts inside furniture, and which inside the article."""
-        forest, chars = self.forest, self.forest.sum_below(self.chars)
-        # A layout wrapper may be named after the sidebar that it has room for, and some sites put all in a form.
-        holds_core = forest.sum_below((self.kinds == Kind.TITLE) | (hints == Hint.MAIN)) > 0
-        holds_prose = forest.sum_below(self.kinds == Kind.PARAGRAPH) > 0
-        wrapper = holds_core & holds_prose & (2 * chars > self.at_root(chars))
-        furniture = forest.inherited((hints == Hint.FURNITURE) & ~wrapper)
-        article, main = ((hints == hint) & ~furniture & (chars > 0) for hint in (Hint.ARTICLE, Hint.MAIN))
-        return furniture, forest.inherited(np.where(self.at_root(forest.sum_below(article)) > 0, article, main))
-
-    def features(self, hints: np.ndarray) -> dict[str, np.ndarray]:
-        forest = self.forest
-        furniture, declared = self.markup(hints)
-        chars = forest.sum_below(self.chars)
-        prose = forest.sum_below((self.chars - self.linked) * ~furniture)
-        densest, titled = self._densest(prose), self._titled(prose)
-        return {
-            "bias": np.ones(len(chars)),
-            "in_furniture": furniture,
-            "in_declared_article": declared & ~furniture,
-            "beside_declared_article": ~declared & (self.at_root(forest.sum_below(declared)) > 0),
-            "densest": densest,
-            "in_densest": forest.inherited(densest) & ~furniture,
-            "titled": titled,
-            "in_titled": forest.inherited(titled) & ~furniture,
-            "link_share": forest.sum_below(self.linked) / np.maximum(chars, 1),
-            "prose_share": prose / np.maximum(self.at_root(prose), 1),
-            "length": np.minimum(prose / 400, 1),
-        } | {kind.name.lower(): self.kinds == kind for kind in (Kind.CONTAINER, Kind.PARAGRAPH, Kind.TITLE)}
-
-    def _best_of_page(self, scores: np.ndarray) -> np.ndarray:
-        best = np.zeros(len(self.roots))
-        np.maximum.at(best, self.page, scores)
-        return (scores == best[self.page]) & (scores > 0)
-
-    def _densest(self, prose: np.ndarray) -> np.ndarray:
-        """The container with the most prose in its own blocks. Bare text and inner containers count for less."""
-        # A table or list that has whole paragraphs in it may well be the layout of the page.
-        layout = np.isin(self.kinds, (Kind.LIST, Kind.ITEM)) & (self.forest.sum_below(self.kinds == Kind.PARAGRAPH) > 0)
-        container = (self.kinds == Kind.CONTAINER) | layout
-        scores = np.where(container, 0.0, prose)
-        for level in reversed(self.forest.levels):
-            passed = np.where(container[level] | (self.kinds[level] == Kind.TEXT), 0.5, 1.0) * scores[level]
-            np.add.at(scores, self.forest.parents[level], passed * container[self.forest.parents[level]])
-        return self._best_of_page(scores * container)
-
-    def _titled(self, prose: np.ndarray) -> np.ndarray:
-        """The smallest element that holds a top heading and other prose; of several, the one with the most."""
-        title = self.forest.sum_below(prose * (self.kinds == Kind.TITLE))
-        holds_both = (title > 0) & (prose > title)
-        return self._best_of_page(prose * (holds_both & (self.forest.sum_below(holds_both) == 1)))
+_PRIOR_PRECISION = 5.0
+
+# A page on which no block is this likely to be content has no article.
+_MIN_CHANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -119,12 +45,17 @@ class ContentModel:
 
     weights: dict[str, np.ndarray]
 
-    def content_marginals(self, pages: _Pages) -> np.ndarray:
+    def content_marginals(self, pages: Pages) -> np.ndarray:
         """The probability that each node is content."""
         features = pages.features(pages.hints)
         potentials = np.column_stack(list(features.values())) @ np.array([self.weights[name] for name in features])
         return marginals(pages.forest, potentials)[:, 0]
 
+    def choose_blocks(self, pages: Pages, threshold: float) -> np.ndarray:
+        """The leaves whose marginal reaches a share of the highest one on their page."""
+        chances = self.content_marginals(pages) * (pages.kinds == Kind.TEXT)
+        return chances >= np.maximum(threshold * pages.page_maximum(chances), _MIN_CHANCE)
+
 
 def label_by_markup(pages: DataFrame, max_pages: int = 500, html_column: str = "html") -> DataFrame:
     """Labelled pages (``html``, ``main_text``) for a crawl that no person has labelled.
@@ -134,7 +65,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 500, html_column: str = "
     """
 
     def declared_text(htmls: pa.Array) -> dict:
-        parsed, texts = _Pages.parse(htmls)
+        parsed, texts = Pages.parse(htmls)
         furniture, declared = parsed.markup(parsed.hints)
         return {"main_text": parsed.joined(texts, declared & ~furniture)}
 
@@ -151,7 +82,7 @@ def fit_content_model(labelled: DataFrame, max_pages: int = 500) -> ContentModel
     """
 
     def labelled_nodes(rows: pa.StructArray) -> dict:
-        parsed, texts = _Pages.parse(rows.field("html"))
+        parsed, texts = Pages.parse(rows.field("html"))
         states = _states(parsed, texts, rows.field("main_text").to_pylist())
         cells = np.column_stack([parsed.nodes, states])
         return {"cells": list_array([page.ravel() for page in parsed.per_page(cells)])}
@@ -160,7 +91,7 @@ def fit_content_model(labelled: DataFrame, max_pages: int = 500) -> ContentModel
     nodes = map_chunks(labelled_nodes, "cells: array<int>", F.struct("html", "main_text"), F.octet_length("html"))
     table = add_fields(sample, nodes).select(lot("html", "main_text").alias("lot"), "cells").toArrow().sort_by("lot")
     cells = pc.list_flatten(table["cells"]).to_numpy().reshape(-1, 7)
-    twice = _Pages(np.tile(cells[:, :-1], (2, 1)))
+    twice = Pages(np.tile(cells[:, :-1], (2, 1)))
     features = twice.features(np.where(twice.page < len(table), twice.hints, Hint.NONE))
     prior = np.array([_PRIOR.get(name, (0.0, 0.0, 0.0)) for name in features])
     states = np.tile(cells[:, -1] > 0, 2)
@@ -171,20 +102,23 @@ def fit_content_model(labelled: DataFrame, max_pages: int = 500) -> ContentModel
 def extract_main_text(
     pages: DataFrame, model: ContentModel, threshold: float = 0.5, html_column: str = "html"
 ) -> DataFrame:
-    """Add or replace ``text``: the blocks whose content marginal reaches ``threshold``, joined by one space.
+    """Add or replace ``text``: the blocks that are content, in page order, joined by one space.
+
+    A block's marginal must reach ``threshold`` times that of the page's likeliest block. That is usually 1, and
+    where it is not, a doubtful article is still better than none.
 
     Each row, repeated or not, is parsed whole and on its own, without a shuffle. Character references are decoded
     and white space is squeezed. Null or empty markup gives the empty text. Other columns stay.
     """
 
     def extract(htmls: pa.Array) -> dict:
-        parsed, texts = _Pages.parse(htmls)
-        return {"text": parsed.joined(texts, model.content_marginals(parsed) >= threshold)}
+        parsed, texts = Pages.parse(htmls)
+        return {"text": parsed.joined(texts, model.choose_blocks(parsed, threshold))}
 
     return add_fields(pages, map_texts(extract, "text: string", html_column))
 
 
-def _states(pages: _Pages, texts: list[list[str]], main_texts: list[str]) -> np.ndarray:
+def _states(pages: Pages, texts: list[list[str]], main_texts: list[str]) -> np.ndarray:
     """Content are the leaves that spell the main text, and their ancestors up to the container that has them all."""
     leaves = []
     for blocks, main_text in zip(texts, main_texts, strict=True):

@@ -29,9 +29,11 @@ _TAGS_OF_KIND = {
 }
 _BLOCKS = {tag: kind for kind, tags in _TAGS_OF_KIND.items() for tag in tags.split()}
 
-# Elements whose content no reader sees as text, and elements that have none.
+# Elements whose content no reader sees as text.
 _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
+# Elements that the root stands for, and elements without content.
+_NO_NODE = frozenset("html head body area base col embed img input link meta source track wbr".split())
 
 # The open elements that a start tag ends. Every block also ends an open paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -72,11 +74,11 @@ class PageTree(HTMLParser):
         if self._unseen or tag in _UNSEEN:
             if not self._unseen or tag == self._unseen[0]:
                 self._unseen.append(tag)
-        elif tag in _VOID:
-            self._run.append(" " if tag in ("br", "hr") else "")
+        elif tag in ("br", "hr"):
+            self._end_run()
         elif tag == "a":
             self._link_depth = len(self._open)
-        elif tag not in ("html", "head", "body"):
+        elif tag not in _NO_NODE:
             hint = self._hint(tag, dict(attrs))
             # An inline element is a node only if it is furniture, or is needed to pair the end tags of one that is.
             if tag in _BLOCKS or hint or self._open_tags[tag]:
