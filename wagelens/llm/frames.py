@@ -69,8 +69,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, id_column
     """At most ``max_rows`` distinct rows of ``text`` and the columns of ``labels`` other than the id.
 
     The labels are sampled and broadcast, so no other text moves. Of several texts under one id, the greatest counts.
+    So it does of texts with the same labels and MinHash, so that no large group of near copies outweighs the rest.
     """
     names = [name for name in labels.columns if name != id_column]
     chosen = bounded_sample(labels.dropna(subset=[id_column]).dropna(how="all", subset=names), id_column, max_rows)
     texts = docs.select(id_column, text_of(text_column).alias("text")).join(F.broadcast(chosen), id_column)
-    return texts.groupBy(id_column, *names).agg(F.max("text").alias("text")).drop(id_column).distinct()
+    greatest = F.max("text").alias("text")
+    per_id = texts.groupBy(id_column, *names).agg(greatest)
+    return per_id.groupBy(let(F.split("text", " "), _min_hash), *names).agg(greatest).select(*names, "text")
+
+
+def _min_hash(words: Column) -> Column:
+    """The lowest hash of any five consecutive words."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+    return F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, 5))))

@@ -28,8 +28,13 @@ CATEGORY_SEEDS = {
 # Besides itself a word counts as its first letters, so that one form of a slur teaches the others.
 _STEM_LENGTHS = (4, 6)
 
-# A term needs this G statistic, which chance reaches once in 10,000 terms, to be offered to the models.
-_MIN_EVIDENCE = 15.1
+# To be offered to the models, a term must multiply the odds of a category by this much, and with this G statistic,
+# which chance reaches once in 10,000 terms. Everyday words fail the first test, so the features stay sparse.
+_MIN_ODDS_RATIO, _MIN_EVIDENCE = 5, 15.1
+
+# The training matrix is collected. The best terms are taken for as long as it has at most this many filled cells.
+_MAX_CELLS = 2_000_000
+
 _L1, _L2 = 0.02, 0.001
 
 
@@ -152,17 +157,20 @@ def _telling_terms(sample: DataFrame, category_count: int, max_terms: int) -> pa
     schema = ", ".join(["term string", *(f"{name} long" for name in marked.columns[1:])])
     counts = marked.mapInArrow(_count_texts_per_term, schema).groupBy("term").agg(*sums)
     evidence = F.array_max(F.array(*(_evidence(F.col(name), totals[name], totals.texts) for name in marks)))
-    best = counts.select("term", evidence.alias("evidence")).filter(F.col("evidence") >= _MIN_EVIDENCE)
-    return pa.array([row.term for row in best.orderBy(F.desc("evidence"), "term").take(max_terms)], pa.string())
+    telling = counts.select("term", "texts", evidence.alias("evidence")).filter(F.col("evidence") >= _MIN_EVIDENCE)
+    best = telling.orderBy(F.desc("evidence"), "term").take(max_terms)
+    fitting = np.searchsorted(np.cumsum([row.texts for row in best]), _MAX_CELLS, "right")
+    return pa.array([row.term for row in best[:fitting]], pa.string())
 
 
 def _evidence(positive: Column, all_positive: float, all_texts: float) -> Column:
-    """The G statistic of a term's texts against the category's overall rate, or 0 if they lie below that rate."""
+    """The G statistic of a term's texts against the category's overall rate, or 0 if they lie too near or below it."""
     texts, rate = F.col("texts"), all_positive / max(all_texts, 1)
     negative = texts - positive
     of_negative = F.when(negative > 0, negative * F.log(negative / (texts * (1 - rate)))).otherwise(0.0)
     statistic = 2 * (positive * F.log(positive / (texts * rate)) + of_negative)
-    return F.when(positive > texts * rate, statistic).otherwise(0.0) if 0 < rate < 1 else F.lit(0.0)
+    telling = positive * (1 - rate) > _MIN_ODDS_RATIO * negative * rate
+    return F.when(telling, statistic).otherwise(0.0) if 0 < rate < 1 else F.lit(0.0)
 
 
 def _training_data(
