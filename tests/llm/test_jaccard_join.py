@@ -36,14 +36,14 @@ def classes_by_hand(rows):
 def crowded_rows():
     """A third are near copies of one text and a third exact copies. Among the rest is a chain of small changes."""
     chance, original = random.Random(1), prose(0, 150)
-    texts = [edited(original, *chance.sample(range(150), chance.randint(1, 3)), word=f"w{n % 7}") for n in range(70)]
-    texts += [original, original.upper().replace(" ", "\n")] * 35
+    texts = [edited(original, *chance.sample(range(150), chance.randint(1, 3)), word=f"w{n % 7}") for n in range(140)]
+    texts += [original, original.upper().replace(" ", "\n")] * 70
     texts += [edited(prose(1, 100), *range(10, 10 * step, 10)) for step in range(1, 10)]
     texts += [prose(2, 14), " ".join(prose(2, 14).split()[:12]), "Two words", "two  WORDS", "two other words"]
-    return list(enumerate(texts + [prose(seed) for seed in range(10, 66)]))
+    return list(enumerate(texts + [prose(seed) for seed in range(10, 136)]))
 
 
-@pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(block_nodes=9, block_ngrams=1000)])
+@pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(max_block_nodes=9, max_block_ngrams=1000)])
 def test_classes_and_link_counts_are_those_of_all_pairs_however_groups_are_tiled(spark, settings):
     rows = crowded_rows()
     assert_rows(JaccardJoin(frame(spark, rows, DOCS), settings).classes(), classes_by_hand(rows))
@@ -51,7 +51,7 @@ def test_classes_and_link_counts_are_those_of_all_pairs_however_groups_are_tiled
 
 def test_pairs_of_representatives_and_membership_lose_no_link(spark):
     rows = crowded_rows()
-    join = JaccardJoin(frame(spark, rows, DOCS), JoinSettings(block_nodes=20))
+    join = JaccardJoin(frame(spark, rows, DOCS), JoinSettings(min_block_nodes=20))
     stands_for, links = dict(join.membership().collect()), links_by_hand(rows)
     assert 0.8 in {similarity for _, _, similarity in links}
     assert all(stands_for[a] == stands_for[b] for a, b, similarity in links if similarity == 1)

@@ -10,6 +10,7 @@
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,19 +29,26 @@ from wagelens.sources.scratch import materialize
 
 # The bands that a group owns are the bits of one integer.
 _MAX_BANDS = 63
+
+# A node travels once per block of its group. This many blocks give 55 tiles; a larger group gets larger blocks first.
+_ENOUGH_BLOCKS = 10
+
 _NGRAMS_HASHED_AT_ONCE = 1024
+_NODES_VERIFIED_AT_ONCE = 128
+_BYTES_COMPARED_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """What counts as similar, how surely it must be found, and how large a block may be on average."""
+    """What counts as similar, how surely it must be found, and how large blocks are on average."""
 
     ngram_words: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 192
-    block_nodes: int = 256
-    block_ngrams: int = 500_000
+    min_block_nodes: int = 256
+    max_block_nodes: int = 2048
+    max_block_ngrams: int = 500_000
 
     def banding(self) -> tuple[int, int]:
         """Bands and rows per band that find a pair right at the threshold with probability ``recall``.
@@ -66,7 +74,7 @@ class JaccardJoin:
     never read. An empty table gives empty results.
 
     Exact copies cost linear work. A group of m different near copies has up to m * m links, and verifying them
-    takes that many steps, spread over (m / block_nodes) ** 2 tiles.
+    takes that many steps, spread over tiles of bounded size.
     """
 
     def __init__(
@@ -150,8 +158,10 @@ class JaccardJoin:
 
     def _tiles(self) -> GroupedData:
         settings, members = self._settings, self._groups()
-        blocks = F.ceil(F.greatest(F.count("*") / settings.block_nodes, F.sum("size") / settings.block_ngrams))
-        sizes = members.groupBy("anchor").agg(F.least(blocks, F.count("*")).alias("blocks"))
+        nodes = F.count("*")
+        to_share = F.least(nodes / settings.min_block_nodes, F.lit(_ENOUGH_BLOCKS))
+        to_fit = F.greatest(nodes / settings.max_block_nodes, F.sum("size") / settings.max_block_ngrams)
+        sizes = members.groupBy("anchor").agg(F.least(F.ceil(F.greatest(to_share, to_fit)), nodes).alias("blocks"))
         # A node is in at most one group per band.
         places = F.collect_list(F.struct("anchor", "owned", "blocks")).alias("places")
         wanted = lookup(members, shuffled(sizes), ["anchor"]).groupBy("node").agg(places)
@@ -204,51 +214,54 @@ def _signatures(n: int, bands: int, rows: int, texts: pa.Array) -> dict:
     }
 
 
-def _candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows, one from each of the tile's blocks, whose first common band this group owns."""
-    bands = pc.list_flatten(tile["bands"]).to_numpy().reshape(len(tile), -1)
+def _candidates(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Strip by strip, the pairs of rows from the tile's two blocks whose first common band this group owns."""
+    bands, owned = pc.list_flatten(tile["bands"]).to_numpy().reshape(len(tile), -1), tile["owned"].to_numpy()
     block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    same = bands[left, None] == bands[None, right]
-    mine = same.any(axis=2) & (tile["owned"].to_numpy()[left, None] >> same.argmax(axis=2) & 1 == 1)
-    a, b = np.nonzero(np.triu(mine, 1) if low == high else mine)
-    return left[a], right[b]
+    for strip in np.array_split(left, len(left) // _NODES_VERIFIED_AT_ONCE + 1):
+        same = bands[strip, None] == bands[None, right]
+        mine = same.any(axis=2) & ((owned[strip, None] >> same.argmax(axis=2)) & 1 == 1)
+        a, b = np.nonzero(mine & (strip[:, None] < right) if low == high else mine)
+        yield strip[a], right[b]
 
 
-def _common_counts(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The size of each pair's intersection, from a bit per set and n-gram that several of the sets have."""
+def _bit_sets(sets: list[np.ndarray]) -> np.ndarray:
+    """The sets as rows of bits, with a bit for each n-gram that several of them have."""
     ngrams, holders = np.unique(np.concatenate(sets), return_counts=True)
     shared = ngrams[holders > 1]
     bits = np.zeros((len(sets), math.ceil(len(shared) / 64)), np.uint64)
-    for row in np.union1d(a, b) if len(shared) else ():
-        places = np.searchsorted(shared, sets[row]) % len(shared)
-        flags = np.zeros(64 * bits.shape[1], bool)
-        flags[places[shared[places] == sets[row]]] = True
-        bits[row] = np.packbits(flags).view(np.uint64)
-    steps = np.array_split(np.arange(len(a)), len(a) // len(sets) + 1)
-    return np.concatenate([np.bitwise_count(bits[a[at]] & bits[b[at]]).sum(axis=1, dtype=np.int64) for at in steps])
-
-
-def _verified(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The candidate pairs that are similar enough, and their similarities."""
-    a, b = _candidates(tile)
+    for own, row in zip(sets, bits, strict=True) if len(shared) else ():
+        places = np.searchsorted(shared, own) % len(shared)
+        flags = np.zeros(64 * len(row), bool)
+        flags[places[shared[places] == own]] = True
+        row[:] = np.packbits(flags).view(np.uint64)
+    return bits
+
+
+def _verified(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Strip by strip, the candidate pairs that are similar enough, and their similarities."""
     sets = [np.frombuffer(ngrams, np.uint64) for ngrams in tile["ngrams"].to_pylist()]
-    sizes, common = np.array([len(ngrams) for ngrams in sets]), _common_counts(sets, a, b)
-    similarity = common / (sizes[a] + sizes[b] - common)
-    linked = similarity >= threshold
-    return a[linked], b[linked], similarity[linked]
+    sizes, bits = np.array([len(ngrams) for ngrams in sets]), _bit_sets(sets)
+    for a, b in _candidates(tile):
+        steps = np.array_split(np.arange(len(a)), len(a) * bits[0].nbytes // _BYTES_COMPARED_AT_ONCE + 1)
+        common = np.concatenate([np.bitwise_count(bits[a[at]] & bits[b[at]]).sum(axis=1, dtype=int) for at in steps])
+        similarity = common / (sizes[a] + sizes[b] - common)
+        linked = similarity >= threshold
+        yield a[linked], b[linked], similarity[linked]
 
 
 def _pairs(tile: pa.Table, threshold: float) -> pa.Table:
-    a, b, similarity = _verified(tile, threshold)
+    a, b, similarity = map(np.concatenate, zip(*_verified(tile, threshold), strict=True))
     return pa.table({"a": tile["node"].take(a), "b": tile["node"].take(b), "similarity": similarity})
 
 
 def _summary(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("node")
-    a, b, _ = _verified(tile, threshold)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(np.append(a, b), copies[np.append(b, a)], len(tile)).astype(np.int64)
-    roots = local_roots(len(tile), np.column_stack([a, b]))
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for a, b, _ in _verified(tile, threshold):
+        np.add.at(links, np.append(a, b), copies[np.append(b, a)])
+        roots = local_roots(len(tile), roots[np.column_stack([a, b])])[roots]
     linked = links > 0
     return pa.table({"node": nodes[linked], "other": nodes[roots[linked]], "links": links[linked]})
