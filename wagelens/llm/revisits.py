@@ -35,7 +35,7 @@ _NOT_UPDATED = (
 _RESPONSE_KEY = ["canonical_url", "response_date"]
 
 
-def resolve_revisits(records: DataFrame, revisits_per_task: int = 1000) -> DataFrame:
+def resolve_revisits(records: DataFrame, revisits_per_task: int = 200) -> DataFrame:
     """One row for each not-modified revisit among ``records``, which have the columns of ``parse_records``.
 
     The columns are its ``record_id``, ``url``, ``canonical_url`` and ``date``; the ``response_id`` and
