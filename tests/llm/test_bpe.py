@@ -27,26 +27,26 @@ def library():
 @settings(max_examples=1000, deadline=None, derandomize=True)
 @given(st.text() | st.lists(st.sampled_from([*PIECES, "<|endoftext|>", "<|endof"])).map("".join))
 def test_any_text_gets_the_ids_of_the_library(vocabulary, library, text):
-    assert vocabulary.codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert vocabulary.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_every_character_is_of_the_same_class_as_in_the_library(vocabulary, library):
     points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
     text = "".join(f"a{chr(point)}1" for point in points)
     expected = [stop - start for _, (start, stop) in library.pre_tokenizer.pre_tokenize_str(text)]
-    assert list(map(len, vocabulary.codec.words(text))) == expected
+    assert list(map(len, vocabulary.encoder.words(text))) == expected
 
 
 @pytest.mark.parametrize("word", ["a" * 50_001, "=" * 3000, "ab" * 9000, "1234567890" * 999], ids=len)
 def test_very_long_words(vocabulary, library, word):
-    assert vocabulary.codec.encode(word).tolist() == library.encode(word, add_special_tokens=False).ids
+    assert vocabulary.encode(word).tolist() == library.encode(word, add_special_tokens=False).ids
 
 
 def test_a_token_that_merging_never_gives_is_not_used(monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED", 1)
     tokens = [b"a", b"b", b"c", b" ", b"ab", b"bc", b"abc"]
-    codec = Vocabulary(tokens, [(0, 1, 4), (1, 2, 5), (0, 5, 6)], {}).codec
-    assert codec.encode("abc bc abc").tolist() == [4, 2, 3, 5, 3, 4, 2]
+    small = Vocabulary(tokens, [(0, 1, 4), (1, 2, 5), (0, 5, 6)], {})
+    assert small.encode("abc bc abc").tolist() == [4, 2, 3, 5, 3, 4, 2]
 
 
 def test_odd_rows_round_trip(odd_docs, vocabulary, library):

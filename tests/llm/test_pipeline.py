@@ -55,7 +55,7 @@ def test_odd_rows_are_encoded(spark, corpus_dir, odd_docs):
 
 def test_only_clean_documents_reach_the_end(spark, corpus_dir, vocabulary):
     clean = [n for n in range(200, 350) if n % 5 > 1 and n != 202]
-    expected = [(n, vocabulary.codec.encode(prose(n)).tolist()) for n in clean]
+    expected = [(n, vocabulary.encode(prose(n)).tolist()) for n in clean]
     assert_rows(corpus_pipeline.run(spark, corpus_dir).select("doc_id", "token_ids"), expected)
 
 

@@ -73,10 +73,32 @@ class Vocabulary:
         special = self.special | dict(zip(new, count(len(self.tokens))))
         return Vocabulary([*self.tokens, *map(str.encode, new)], self.merges, special)
 
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
+        return self.encoder.encode(text)
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids."""
+        unknown = len(self.tokens)
+        flat = ids.flatten().fill_null(unknown).to_numpy()
+        pieces = self._bytes.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
+        offsets = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()], dtype=np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
+        return [text.decode(errors="replace") for text in joined.to_pylist()]
+
     @cached_property
-    def codec(self) -> "Codec":
-        """The encoder and decoder. A worker builds it once for a broadcast vocabulary, and keeps it between tasks."""
-        return Codec(self)
+    def encoder(self) -> "Encoder":
+        """A worker builds this once for a broadcast vocabulary, and keeps it and its memory between tasks."""
+        return Encoder(self)
+
+    @cached_property
+    def token_lengths(self) -> np.ndarray:
+        """The number of bytes of each id."""
+        return pc.binary_length(self._bytes).to_numpy()
+
+    @cached_property
+    def _bytes(self) -> pa.Array:
+        return pa.array([*self.tokens, b""], pa.binary())
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
         """Send the vocabulary to each worker once. Its size is that of the tokenizer file."""
@@ -104,9 +126,8 @@ def encode_texts(
     shared = vocabulary.broadcast(docs.sparkSession)
 
     def encode(texts: pa.Array) -> dict:
-        codec = shared.value.codec
-        ids = list_array([codec.encode(text) for text in texts.to_pylist()])
-        return {"token_ids": ids} | ({"decoded": codec.decode(ids)} if with_decoded else {})
+        ids = list_array([shared.value.encode(text) for text in texts.to_pylist()])
+        return {"token_ids": ids} | ({"decoded": shared.value.decode(ids)} if with_decoded else {})
 
     fields = "token_ids: array<int>" + (", decoded: string" if with_decoded else "")
     return add_fields(docs, map_texts(encode, fields, text_column))
@@ -120,7 +141,7 @@ def decode_tokens(df: DataFrame, vocabulary: Vocabulary, ids_column: str = "toke
     shared = vocabulary.broadcast(df.sparkSession)
 
     def decode(ids: pa.Array) -> dict:
-        return {"decoded": shared.value.codec.decode(ids)}
+        return {"decoded": shared.value.decode(ids)}
 
     return add_fields(df, map_chunks(decode, "decoded: string", F.col(ids_column), 4 * F.array_size(ids_column)))
 
@@ -141,17 +162,15 @@ class _Memo(dict):
         return result
 
 
-class Codec:
-    """Encodes and decodes single texts inside a task."""
+class Encoder:
+    """Encodes single texts inside a task."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._special = vocabulary.special
         longest_first = sorted(self._special, key=len, reverse=True)
         self._split_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
         self._word, self._recent_letter = regex.compile(_WORD), _recent_letter()
-        self._bytes = pa.array([*vocabulary.tokens, b""], pa.binary())
-        self._lengths = [len(token) for token in vocabulary.tokens]
-        self.token_lengths = np.array(self._lengths)
+        self._lengths = vocabulary.token_lengths.tolist()
         self._words, self._pairs = _Memo(self._encode_word), _Memo(self._compatible)
 
         # For each token that BPE can give: the rank of the merge that makes it, and that merge's two halves.
@@ -184,15 +203,6 @@ class Codec:
                 packed.extend(map(self._words.__getitem__, self.words(part)))
         return np.frombuffer(b"".join(packed), np.int32)
 
-    def decode(self, ids: pa.ListArray) -> list[str]:
-        """The text of each list of ids."""
-        unknown = len(self._lengths)
-        flat = ids.flatten().fill_null(unknown).to_numpy()
-        pieces = self._bytes.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
-        offsets = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()], dtype=np.int32)
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
-        return [text.decode(errors="replace") for text in joined.to_pylist()]
-
     def _encode_word(self, word: str) -> bytes:
         """The packed ids of a word. ``last[i]`` is the last token of the prefix that ends with byte ``i``."""
         letters, lengths, compatible = word.encode().decode("latin-1"), self._lengths, self._pairs

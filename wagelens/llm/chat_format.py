@@ -34,7 +34,7 @@ class ChatTemplate:
     """Renders, encodes and reads back single conversations. The vocabulary must have the markers."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._codec = vocabulary.codec
+        self._vocabulary = vocabulary
         seams = "|".join(rf"(?<={re.escape(text[0])})(?=\\*{re.escape(text[1:])})" for text in vocabulary.special)
         self._seam, self._escaped_seam = re.compile(seams), re.compile(rf"(?:{seams})\\")
         self._openers = {text[0] for text in vocabulary.special}
@@ -57,8 +57,8 @@ class ChatTemplate:
                 spans.append((len(rendered), len(rendered) + len(text)))
             rendered += text + TURN_END.encode()
         formatted = rendered.decode()
-        ids = self._codec.encode(formatted)
-        offsets, mask = np.append(0, np.cumsum(self._codec.token_lengths[ids])), np.zeros(len(ids), bool)
+        ids = self._vocabulary.encode(formatted)
+        offsets, mask = np.append(0, np.cumsum(self._vocabulary.token_lengths[ids])), np.zeros(len(ids), bool)
         for first, beyond in np.searchsorted(offsets, spans):
             mask[first:beyond] = True
         return formatted, ids, mask
@@ -70,7 +70,7 @@ class ChatTemplate:
     def trained_texts(self, ids: np.ndarray, mask: np.ndarray) -> list[str]:
         """The text of each run of tokens under the mask."""
         runs = np.split(ids, np.flatnonzero(np.diff(mask, prepend=False)))[1::2]
-        return [self.unescape(text) for text in self._codec.decode(list_array(runs))] if runs else []
+        return [self.unescape(text) for text in self._vocabulary.decode(list_array(runs))] if runs else []
 
 
 def format_conversations(
