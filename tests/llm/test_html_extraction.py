@@ -41,6 +41,8 @@ LAYOUTS = {
         f"<main><article><header><h1>Title</h1></header><section><div><p>{FIRST}</div></section>"
         f"<ul><li><a href=/x>Yes.</a></ul><blockquote>{SECOND}</blockquote></article><div>{LINKS}</div></main>"
     ),
+    "comments as articles": f"<article>{BODY}<article>{OTHER}</article></article><article><p>{OTHER}</article>",
+    "comments in main": f"<main><div>{BODY}<a class=ad>Buy</a></div><div>{f'<div><p>Jo<p>{OTHER}</div>' * 4}</div>",
     "a bare body": f"<html><head><title>Tab</title></head><body>{BODY}",
 }
 

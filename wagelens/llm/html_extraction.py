@@ -66,8 +66,8 @@ def label_by_markup(pages: DataFrame, max_pages: int = 500, html_column: str = "
 
     def declared_text(htmls: pa.Array) -> dict:
         parsed, texts = Pages.parse(htmls)
-        furniture, declared = parsed.markup(parsed.hints)
-        return {"main_text": parsed.joined(texts, declared & ~furniture)}
+        markup = parsed.markup(parsed.hints)
+        return {"main_text": parsed.joined(texts, markup.article & ~markup.furniture)}
 
     sample = bounded_sample(pages.select(text_of(html_column).alias("html")), "html", max_pages)
     labelled = add_fields(sample, map_texts(declared_text, "main_text: string", "html")).filter("main_text != ''")

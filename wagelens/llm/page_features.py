@@ -1,6 +1,7 @@
 """Many pages as arrays with an entry for every DOM node, and the features that tell content from the rest."""
 
 from itertools import compress, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,14 @@ _INNER_SHARE = 0.35
 _HEADING_FACTORS = {Kind.TITLE: 5.0, Kind.HEADING: 3.0}
 
 
+class Markup(NamedTuple):
+    """Which nodes lie in furniture, in the article, and in the article or else the page's main element."""
+
+    furniture: np.ndarray
+    article: np.ndarray
+    declared: np.ndarray
+
+
 class Pages:
     """The ``nodes`` of some page trees, one tree after the other."""
 
@@ -38,6 +47,10 @@ class Pages:
         """For each node, the value of its page's root."""
         return values[self.roots[self.page]]
 
+    def on_page(self, flags: np.ndarray) -> np.ndarray:
+        """For each node, whether any node of its page is flagged."""
+        return np.bincount(self.page, flags)[self.page] > 0
+
     def page_maximum(self, values: np.ndarray) -> np.ndarray:
         """For each node, the largest value on its page, or 0."""
         maxima = np.zeros(len(self.roots))
@@ -49,39 +62,42 @@ class Pages:
         pages = zip(texts, self.per_page(chosen), self.per_page(self.kinds == Kind.TEXT), strict=True)
         return [" ".join(compress(blocks, wanted[leaves])) for blocks, wanted, leaves in pages]
 
-    def markup(self, hints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which nodes the markup puts inside furniture, and which inside the article."""
+    def markup(self, hints: np.ndarray) -> Markup:
+        """Where the hints put each node. Of several articles, those with a first heading count, if any has one."""
         forest, chars = self.forest, self.forest.sum_below(self.chars)
         # A layout wrapper may be named after the sidebar that it has room for, and some sites put all in a form.
-        holds_core = forest.sum_below((self.kinds == Kind.TITLE) | (hints == Hint.MAIN)) > 0
+        titled = forest.sum_below(self.kinds == Kind.TITLE) > 0
+        holds_core = titled | (forest.sum_below(hints == Hint.MAIN) > 0)
         holds_prose = forest.sum_below(self.kinds == Kind.PARAGRAPH) > 0
         wrapper = holds_core & holds_prose & (2 * chars > self.at_root(chars))
         furniture = forest.inherited((hints == Hint.FURNITURE) & ~wrapper)
         article, main = ((hints == hint) & ~furniture & (chars > 0) for hint in (Hint.ARTICLE, Hint.MAIN))
-        return furniture, forest.inherited(np.where(self.at_root(forest.sum_below(article)) > 0, article, main))
+        article = forest.inherited(article & (titled | ~self.on_page(article & titled)))
+        return Markup(furniture, article, np.where(self.on_page(article), article, forest.inherited(main)))
 
     def features(self, hints: np.ndarray) -> dict[str, np.ndarray]:
         """Each feature of every node. Prose is the text outside of links and furniture."""
         forest = self.forest
-        furniture, declared = self.markup(hints)
+        furniture, article, declared = self.markup(hints)
+        beside = ~declared & self.on_page(declared)
         chars = forest.sum_below(self.chars)
-        prose = forest.sum_below((self.chars - self.linked) * ~furniture)
+        prose = forest.sum_below((self.chars - self.linked) * ~furniture * ~beside)
         containers = self._containers()
         core = self._core(containers, prose)
         in_core = forest.inherited(core) & ~furniture
         return {
             "bias": np.ones(len(chars)),
             "in_furniture": furniture,
-            "in_declared_article": declared & ~furniture,
-            "beside_declared_article": ~declared & (self.at_root(forest.sum_below(declared)) > 0),
+            "in_declared_article": article & ~furniture,
+            "beside_declared_article": beside,
             "core": core,
             "in_core": in_core,
-            "remote": self._remote(containers & in_core, prose * in_core) & ~declared,
+            "remote": self._remote(containers & in_core, prose * in_core) & ~article,
             "link_share": forest.sum_below(self.linked) / np.maximum(chars, 1),
             "prose_share": prose / np.maximum(self.at_root(prose), 1),
             "length": np.minimum(prose / 400, 1) * in_core * ~containers,
             "in_title": forest.inherited(self.kinds == Kind.TITLE) & in_core,
-            "stray_box": self._stray_boxes(containers) & ~declared,
+            "stray_box": self._stray_boxes(containers) & ~article,
         }
 
     def _containers(self) -> np.ndarray:
@@ -120,5 +136,4 @@ class Pages:
         inner = containers & self.forest.inherited(containers)[self.forest.parents] & (self.forest.depths > 0)
         remote = self.forest.inherited(inner & self.forest.inherited(inner)[self.forest.parents])
         heading = self.forest.inherited(np.isin(self.kinds, list(_HEADING_FACTORS)))
-        near_prose = self.forest.sum_below(prose * (self.kinds == Kind.TEXT) * ~remote * ~heading)
-        return remote & (self.at_root(near_prose) > 0)
+        return remote & self.on_page((prose > 0) & (self.kinds == Kind.TEXT) & ~remote & ~heading)

@@ -47,6 +47,10 @@ _FURNITURE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies "
     "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+
+# Inside an article, a header is its title and another article is a comment on it.
+_FURNITURE_IN_ARTICLE = _FURNITURE_TAGS - {"header"} | {"article"}
+
 _ARTICLE_NAME = re.compile(r"\b(article|entry|post|story)[-_]*(body|content|text)\b", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -76,23 +80,23 @@ class PageTree(HTMLParser):
                 self._unseen.append(tag)
         elif tag in ("br", "hr"):
             self._end_run()
-        elif tag == "a":
-            self._link_depth = len(self._open)
         elif tag not in _NO_NODE:
             hint = self._hint(tag, dict(attrs))
             # An inline element is a node only if it is furniture, or is needed to pair the end tags of one that is.
             if tag in _BLOCKS or hint or self._open_tags[tag]:
                 self._start_element(tag, hint)
+            if tag == "a":
+                self._link_depth = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen:
             if tag == self._unseen[0]:
                 self._unseen.pop()
-        elif tag == "a":
-            self._link_depth = 0
         elif self._open_tags[tag]:
             while self._end_element() != tag:
                 pass
+        elif tag == "a":
+            self._link_depth = 0
         elif tag in _BLOCKS:
             self._end_run()
 
@@ -102,7 +106,7 @@ class PageTree(HTMLParser):
             self._linked += len(data) if self._link_depth else 0
 
     def _hint(self, tag: str, attributes: dict[str, str | None]) -> Hint:
-        if tag in _FURNITURE_TAGS and not (tag == "header" and self._open_tags["article"]):
+        if tag in (_FURNITURE_IN_ARTICLE if self._open_tags["article"] else _FURNITURE_TAGS):
             return Hint.FURNITURE
         own = Hint.MAIN if tag == "main" else Hint.ARTICLE if tag == "article" else Hint.NONE
         if not attributes:
