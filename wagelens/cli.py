@@ -63,6 +63,7 @@ _ARGUMENTS = {
     "--like": {"help": "a release with the arriving files' schema; by default the files at hand tell it"},
     "--output": {"help": "write the whole result here; by default show its first rows"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
+    "--sorted": _SWITCH | {"default": True, "help": "put the rows in reading order, which for many rows is costly"},
     "--format": {"choices": EXPORT_FORMATS, "default": "parquet"},
     "--identities": {"help": "a table that `resolve` wrote, to give all spellings of an employer one name"},
     "--months": {"type": int, "default": 12, "help": "how far ahead to forecast"},
@@ -314,7 +315,7 @@ def _queries(args):
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
-@_command("query", "data_dir", "--rows", "--output", "--format")
+@_command("query", "data_dir", "--rows", "--output", "--format", "--sorted")
 def _query(args):
     """Run a ready-made query."""
     catalog = query_catalog()
@@ -322,9 +323,9 @@ def _query(args):
         raise ValueError(f"there is no query {args.query}")
     result = catalog[args.query](get_session(), args.data_dir)
     # Queries give their key columns first, so the order of the columns is the order to read the rows in.
-    if args.query in SECTION_KEYS:
+    if args.sorted and args.query in SECTION_KEYS:
         result = in_reading_order(args.query, result)
-    else:
+    elif args.sorted:
         result = order_results(result, result.columns)
     if args.output:
         export_table(result, args.output, args.format)
