@@ -15,8 +15,8 @@ import unicodedata
 from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import count, groupby
+from functools import cached_property, partial
+from itertools import count, groupby, islice
 from pathlib import Path
 
 import ahocorasick
@@ -39,7 +39,7 @@ _WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _END_OF_LETTERS = 0x40000
 
 # A worker remembers this many words and this many pairs, and words only up to this length.
-_REMEMBERED = 400_000
+_REMEMBERED = 170_000
 _REMEMBERED_LENGTH = 48
 
 
@@ -147,7 +147,7 @@ def decode_tokens(df: DataFrame, vocabulary: Vocabulary, ids_column: str = "toke
 
 
 class _Memo(dict):
-    """The results of a function, which are forgotten all at once when there are too many."""
+    """The results of a function. Of too many, the later half is forgotten, since frequent keys come early."""
 
     def __init__(self, function: Callable):
         super().__init__()
@@ -157,7 +157,9 @@ class _Memo(dict):
         result = self._function(key)
         if len(key) <= _REMEMBERED_LENGTH:
             if len(self) >= _REMEMBERED:
+                earlier = list(islice(self.items(), _REMEMBERED // 2))
                 self.clear()
+                self.update(earlier)
             self[key] = result
         return result
 
@@ -170,21 +172,20 @@ class Encoder:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._split_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
         self._word, self._recent_letter = regex.compile(_WORD), _recent_letter()
-        self._lengths = vocabulary.token_lengths.tolist()
-        self._words, self._pairs = _Memo(self._encode_word), _Memo(self._compatible)
 
         # For each token that BPE can give: the rank of the merge that makes it, and that merge's two halves.
-        ordinary = set(range(len(self._lengths))) - set(self._special.values())
-        self._origins = {token: (-1, token, token) for token in ordinary if self._lengths[token] == 1}
-        self._ranks: dict[tuple[int, int], int] = {}
+        lengths, ranks = vocabulary.token_lengths.tolist(), {}
+        ordinary = set(range(len(lengths))) - set(self._special.values())
+        origins = {token: (-1, token, token) for token in ordinary if lengths[token] == 1}
         for rank, (left, right, merged) in enumerate(vocabulary.merges):
-            if left in self._origins and right in self._origins and self._compatible((left, right)):
-                self._ranks[left, right] = rank
-                self._origins[merged] = rank, left, right
-        self._automaton = ahocorasick.Automaton()
-        for token in self._origins:
-            self._automaton.add_word(vocabulary.tokens[token].decode("latin-1"), token)
-        self._automaton.make_automaton()
+            if left in origins and right in origins and _compatible(ranks, origins, (left, right)):
+                ranks[left, right] = rank
+                origins[merged] = rank, left, right
+        automaton = ahocorasick.Automaton()
+        for token in origins:
+            automaton.add_word(vocabulary.tokens[token].decode("latin-1"), token)
+        automaton.make_automaton()
+        self._words = _Memo(partial(_encode_word, automaton, lengths, _Memo(partial(_compatible, ranks, origins))))
 
     def words(self, text: str) -> list[str]:
         """Cut a text without special strings into words."""
@@ -203,35 +204,37 @@ class Encoder:
                 packed.extend(map(self._words.__getitem__, self.words(part)))
         return np.frombuffer(b"".join(packed), np.int32)
 
-    def _encode_word(self, word: str) -> bytes:
-        """The packed ids of a word. ``last[i]`` is the last token of the prefix that ends with byte ``i``."""
-        letters, lengths, compatible = word.encode().decode("latin-1"), self._lengths, self._pairs
-        last = [None] * len(letters)
-        for end, token in self._automaton.iter(letters):
-            if last[end] is None and ((before := end - lengths[token]) < 0 or compatible[last[before], token]):
-                last[end] = token
-        ids, end = array("i"), len(letters) - 1
-        while end >= 0:
-            ids.append(last[end])
-            end -= lengths[last[end]]
-        ids.reverse()
-        return ids.tobytes()
-
-    def _compatible(self, pair: tuple[int, int]) -> bool:
-        """Undo the merges of both tokens, the latest first, and see if one across their seam would have come before.
-
-        Among merges of equal rank the leftmost comes first.
-        """
-        (left, right), deadline = pair, math.inf
-        while self._ranks.get((left, right), math.inf) >= deadline:
-            (left_rank, _, left_tail), (right_rank, right_head, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                left, deadline = left_tail, left_rank
-            elif right_rank >= 0:
-                right, deadline = right_head, right_rank + 1
-            else:
-                return True
-        return False
+
+def _encode_word(automaton: ahocorasick.Automaton, lengths: list[int], compatible: _Memo, word: str) -> bytes:
+    """The packed ids of a word. ``last[i]`` is the last token of the prefix that ends with byte ``i``."""
+    letters = word.encode().decode("latin-1")
+    last = [None] * len(letters)
+    for end, token in automaton.iter(letters):
+        if last[end] is None and ((before := end - lengths[token]) < 0 or compatible[last[before], token]):
+            last[end] = token
+    ids, end = array("i"), len(letters) - 1
+    while end >= 0:
+        ids.append(last[end])
+        end -= lengths[last[end]]
+    ids.reverse()
+    return ids.tobytes()
+
+
+def _compatible(ranks: dict, origins: dict, pair: tuple[int, int]) -> bool:
+    """Undo the merges of both tokens, the latest first, and see if one across their seam would have come before.
+
+    Among merges of equal rank the leftmost comes first.
+    """
+    (left, right), deadline = pair, math.inf
+    while ranks.get((left, right), math.inf) >= deadline:
+        (left_rank, _, left_tail), (right_rank, right_head, _) = origins[left], origins[right]
+        if left_rank > right_rank:
+            left, deadline = left_tail, left_rank
+        elif right_rank >= 0:
+            right, deadline = right_head, right_rank + 1
+        else:
+            return True
+    return False
 
 
 def _recent_letter() -> re.Pattern:

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.llm.frames import text_of
@@ -15,6 +15,9 @@ from wagelens.llm.frames import text_of
 _CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 256
 
+# Spark's own batches of texts reach 64 MB, and a task holds several copies of one outside the JVM's heap.
+_BATCH_OPTION, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def chunk_slices(sizes: pa.Array) -> Iterator[slice]:
     """Cut a batch whose values have these sizes into chunks. No value is ever cut."""
@@ -29,13 +32,19 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def map_chunks(function: Callable[[pa.Array], dict], fields: str, values: Column, sizes: Column) -> Column:
-    """A struct of ``fields``. ``function`` takes a chunk of the values, and gives an array for each field."""
+    """A struct of ``fields``. ``function`` takes a chunk of the values, and gives an array for each field.
+
+    If the session has not chosen a size for the batches that go to Python, this gives it a small one.
+    """
+    options = SparkSession.active().conf
+    options.set(_BATCH_OPTION, options.get(_BATCH_OPTION, str(_BATCH_BYTES)))
 
     @F.arrow_udf(f"struct<{fields}>")
     def in_chunks(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch, batch_sizes in batches:
             for rows in chunk_slices(batch_sizes):
                 yield pa.record_batch(function(batch[rows])).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     return in_chunks(values, sizes)
 
