@@ -37,7 +37,7 @@ class Thresholds:
 def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 14, text_column: str = "text") -> list[int]:
     """Count all n-grams of both tables, and give log(trusted share / raw share) for each bucket, in thousandths.
 
-    Tasks count before they shuffle, and only the ``buckets`` totals reach the Spark driver. Repeated rows count
+    Tasks count before they shuffle, and only the ``buckets`` totals are collected. Repeated rows count
     again. The trusted counts are smoothed toward the raw shares, so with no trusted text every ratio is 0.
     """
     ngrams = _ngram_buckets(raw, text_column, buckets).withColumn("trusted", F.lit(0))
