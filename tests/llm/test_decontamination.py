@@ -14,6 +14,7 @@ from wagelens.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
 
 QUESTION = "Which river is the longest in Europe, and where does it end?"
 ITEMS = [(10, QUESTION), (9, QUESTION), (9, QUESTION), (2, "Été chaud"), (None, "la la la"), (4, None), (5, "?!")]
+ITEMS += [(6, "one two three four"), (7, "one two three four five six seven")]
 QUOTING = [
     (20, f"Quiz: {QUESTION.upper()} Think."),
     (21, "which_river is the longest in europe and where"),
@@ -46,7 +47,8 @@ def overlap_by_hand(text):
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 500])
 def test_overlaps_are_those_of_a_plain_search_in_one_scan_or_several(spark, benchmark_items, max_broadcast_bytes):
-    rows = ODD_ROWS + QUOTING
+    counting = ["one two three five", "one two three four five six", "One two three four five six seven"]
+    rows = [*ODD_ROWS, *QUOTING, *enumerate(counting, start=30)]
     found = find_overlaps(frame(spark, rows, DOCS), benchmark_items, max_broadcast_bytes=max_broadcast_bytes)
     expected = [(doc_id, *overlap_by_hand(text)) for doc_id, text in set(rows)]
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)

@@ -22,6 +22,10 @@ from wagelens.sources.scratch import materialize
 # All of ASCII but its digits and letters.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
+# A window is filed under the hash of as many of its words as the largest of these that fits. However many lengths
+# short items have, a word of a document then costs at most five probes, and the scan stays small enough to be compiled.
+_KEY_LENGTHS = (1, 2, 3, 5, 10)
+
 # What Spark's row format needs for a string in an array, besides its bytes, and for a row of a hash table.
 _BYTES_PER_STRING, _BYTES_PER_ROW = 16, 96
 
@@ -47,14 +51,14 @@ def find_overlaps(
     windows = materialize(_windows(benchmark, window_words), "benchmark-windows")
     strings = F.concat("window", "items")
     row_bytes = F.octet_length(F.array_join(strings, "")) + _BYTES_PER_STRING * F.size(strings) + _BYTES_PER_ROW
-    total_bytes, lengths = windows.agg(F.sum(row_bytes), F.collect_set(F.size("window"))).first()
+    total_bytes, lengths = windows.agg(F.sum(row_bytes), F.collect_set("key_length")).first()
     scans = math.ceil((total_bytes or 1) / max_broadcast_bytes)
 
     # As the output of a generator, key and words are computed once per document and not once per window.
     fields = F.struct(row_key(id_column, text_column).alias("row_key"), _words(text_column).alias("words"))
     texts = docs.select(F.inline_outer(F.array(fields)))
     shares = (windows.filter(F.pmod("hash", F.lit(scans)) == scan) for scan in range(scans))
-    hits = [materialize(_hits(texts, share, lengths or [window_words]), "benchmark-hits") for share in shares]
+    hits = [materialize(_hits(texts, share, lengths or [1]), "benchmark-hits") for share in shares]
 
     # What is gathered per document is bounded by its own length and by the benchmark.
     found = reduce(DataFrame.union, hits).groupBy("row_key", "n_words")
@@ -91,12 +95,14 @@ def _words(column: str) -> Column:
 
 
 def _windows(benchmark: DataFrame, length: int) -> DataFrame:
-    """Each distinct ``window`` with its ``hash`` and the ``items`` that have it."""
+    """Each distinct ``window`` with the ``items`` that have it, its ``key_length`` and its ``hash``."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), _words("text").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - length + 1, F.lit(1)))
     placed = items.filter(F.size("words") > 0).withColumn("start", F.explode(starts))
     windows = placed.groupBy(F.slice("words", F.col("start"), length).alias("window"))
-    return windows.agg(F.collect_set("item").alias("items")).withColumn("hash", F.xxhash64("window"))
+    key_length = F.array_max(F.filter(F.lit(list(_KEY_LENGTHS)), lambda words: words <= F.size("window")))
+    filed = windows.agg(F.collect_set("item").alias("items")).withColumn("key_length", key_length)
+    return filed.withColumn("hash", F.xxhash64(F.slice("window", 1, F.col("key_length"))))
 
 
 def _hits(texts: DataFrame, windows: DataFrame, lengths: Sequence[int]) -> DataFrame:
