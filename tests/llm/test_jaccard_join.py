@@ -82,7 +82,7 @@ def test_the_banding_is_the_most_selective_that_reaches_the_recall(threshold, re
     def found(bands, rows):
         return 1 - (1 - threshold**rows) ** bands
 
-    bands, rows = JoinSettings(threshold=threshold, recall=recall).banding()
+    bands, rows = JoinSettings(threshold=threshold, recall=recall, max_hashes=192).banding()
     assert bands * rows <= 192
     assert found(bands, rows) >= recall > max(found(bands - 1, rows), found(192 // (rows + 1), rows + 1))
 

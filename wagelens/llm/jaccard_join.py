@@ -44,8 +44,8 @@ class JoinSettings:
 
     ngram_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 192
+    recall: float = 0.999999
+    max_hashes: int = 320
     min_block_nodes: int = 256
     max_block_nodes: int = 2048
     max_block_ngrams: int = 500_000
