@@ -13,7 +13,7 @@ import pickle
 import re
 import unicodedata
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import count, groupby, islice
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from wagelens.llm.chunks import list_array, map_chunks, map_texts
+from wagelens.llm.chunks import map_chunks, map_texts
 from wagelens.llm.frames import add_fields
 
 # The words that byte-level tokenizers cut a text into. No token crosses their ends.
@@ -38,6 +38,9 @@ _WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Unicode has letters only in its first four planes.
 _END_OF_LETTERS = 0x40000
 
+# The bytes with which white space can begin in UTF-8.
+_SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+
 # A worker remembers this many words and this many pairs, and words only up to this length.
 _REMEMBERED = 170_000
 _REMEMBERED_LENGTH = 48
@@ -126,7 +129,7 @@ def encode_texts(
     shared = vocabulary.broadcast(docs.sparkSession)
 
     def encode(texts: pa.Array) -> dict:
-        ids = list_array([shared.value.encode(text) for text in texts.to_pylist()])
+        ids = shared.value.encoder.encode_all(texts)
         return {"token_ids": ids} | ({"decoded": shared.value.decode(ids)} if with_decoded else {})
 
     fields = "token_ids: array<int>" + (", decoded: string" if with_decoded else "")
@@ -165,13 +168,14 @@ class _Memo(dict):
 
 
 class Encoder:
-    """Encodes single texts inside a task."""
+    """Encodes texts inside a task."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._special = vocabulary.special
         longest_first = sorted(self._special, key=len, reverse=True)
         self._split_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
         self._word, self._recent_letter = regex.compile(_WORD), _recent_letter()
+        self._opens_word = _word_openers(self._special)
 
         # For each token that BPE can give: the rank of the merge that makes it, and that merge's two halves.
         lengths, ranks = vocabulary.token_lengths.tolist(), {}
@@ -196,13 +200,52 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
+        return np.frombuffer(self._packed(text), np.int32)
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. The texts are cut between words, and each distinct piece is encoded once."""
+        pieces, firsts = _pieces(texts, self._opens_word)
+        coded, known = pieces.dictionary_encode(), self._words.get
+        packed = pa.array([known(piece) or self._packed(piece) for piece in coded.dictionary.to_pylist()], pa.binary())
+        offsets, content = _buffers(packed.take(coded.indices))
+        ids = content.view(np.int32)
+        return pa.ListArray.from_arrays((offsets[firsts] // ids.itemsize).astype(np.int32), ids)
+
+    def _packed(self, text: str) -> bytes:
         packed = []
         for place, part in enumerate(self._split_special(text)):
             if place % 2:
                 packed.append(array("i", [self._special[part]]).tobytes())
             else:
                 packed.extend(map(self._words.__getitem__, self.words(part)))
-        return np.frombuffer(b"".join(packed), np.int32)
+        return b"".join(packed)
+
+
+def _word_openers(special: Collection[str]) -> np.ndarray:
+    """For each byte, whether a space before it begins a new word, whatever else stands around the two."""
+    opens = np.full(256, not any(" " in text for text in special))
+    opens[[*_SPACE_LEADS, *(text.encode()[0] for text in special)]] = False
+    return opens
+
+
+def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string begins, followed by where the last one ends, and the bytes of them all."""
+    wide = values.cast(pa.large_binary())
+    _, offsets, content = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return bounds - bounds[0], np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+
+
+def _pieces(texts: pa.Array, opens_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before the spaces that surely begin a word, and the offsets of the texts among these pieces."""
+    bounds, content = _buffers(texts)
+    is_cut = np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    is_cut[spaces] = opens_word[content[spaces + 1]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return pieces, np.searchsorted(cuts, bounds)
 
 
 def _encode_word(automaton: ahocorasick.Automaton, lengths: list[int], compatible: _Memo, word: str) -> bytes:
