@@ -166,6 +166,18 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, land, output)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("chosen", [False, True])
+def test_one_machine_has_a_state_store_per_core_unless_the_session_chooses(spark, spark_options, land, output, chosen):
+    option = "spark.sql.shuffle.partitions"
+    with spark_options({option: "3"}):
+        if not chosen:
+            spark.conf.unset(option)
+        jobs.track_case_status(land({}), output)
+        assert spark.conf.get(option, None) == ("3" if chosen else None)
+    stores = list(Path(f"{output}/case_status_checkpoint/state/0").glob("[0-9]*"))
+    assert len(stores) == (3 if chosen else spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_brings_every_row_once_in_several_batches(spark, tmp_path, files):
     spark.range(30, numPartitions=files).write.parquet(f"{tmp_path}/table")

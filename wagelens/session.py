@@ -37,6 +37,11 @@ def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
         return [job.result() for job in running]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process, on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """Into how many tasks to deal rows out: as many as a shuffle has, and enough for every core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

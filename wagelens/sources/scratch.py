@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from wagelens.session import is_local
 from wagelens.sources.files import Folder, TemporaryFolder
 from wagelens.sources.parquet import write_parquet
 
@@ -16,11 +17,10 @@ _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def _shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder or, where none is set, the warehouse, as long as all executors can see that."""
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder
     warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
-    if context.master.partition("[")[0] == "local":
+    if is_local(spark):
         # On one machine Spark's own folder serves as well, should the application run in a read-only one.
         return warehouse.address() if warehouse.create() else SparkFiles.getRootDirectory()
     if warehouse.address().startswith("file:"):

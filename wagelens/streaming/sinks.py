@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wagelens.session import is_local, task_count
 from wagelens.sources.files import Folder
 from wagelens.sources.scratch import scratch_scope
 from wagelens.sources.store import StoredTable
@@ -52,14 +53,23 @@ def committing(
     return for_each_batch(rows, table, commit)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Into how many stores a new stream cuts its state. Every batch opens and commits each of them, even if empty.
+
+    The number cannot change later. One machine gets a store per core, while a cluster keeps room to grow.
+    """
+    return spark.sparkContext.defaultParallelism if is_local(spark) else task_count(spark)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Set the state options that the session leaves open, for as long as streams take to copy them at their start."""
     with _STARTING:
-        added = [name for name in _STATE_OPTIONS if spark.conf.get(name, None) is None]
+        options = _STATE_OPTIONS | {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+        added = [name for name in options if spark.conf.get(name, None) is None]
         try:
             for name in added:
-                spark.conf.set(name, _STATE_OPTIONS[name])
+                spark.conf.set(name, options[name])
             yield
         finally:
             for name in added:
