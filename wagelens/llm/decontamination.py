@@ -81,12 +81,16 @@ def drop_documents(
 
 
 def cut_spans(docs: DataFrame, overlaps: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """All rows, with each hit word and the separators after it cut from the text. Nothing else changes."""
+    """All rows, with each hit word and the separators after it cut from the text. Nothing else changes.
+
+    Only the rows with a hit are shuffled to meet their spans.
+    """
     found = "found" + "_" * max(map(len, docs.columns))
-    hit = overlaps.filter("n_hit > 0").select(F.struct("row_key", "spans").alias(found))
-    joined = docs.join(shuffled(hit), row_key(id_column, text_column) == F.col(found).row_key, "left")
-    text, spans = F.col(text_column), F.col(found).spans
-    return joined.withColumn(text_column, F.when(spans.isNull(), text).otherwise(_without(text, spans))).drop(found)
+    hit = materialize(overlaps.filter("n_hit > 0").select(F.struct("row_key", "spans").alias(found)), "spans")
+    key, hit_keys = row_key(id_column, text_column), hit.select(F.col(found).row_key)
+    quoting = pick_rows(docs, key, hit_keys, "left_semi").join(shuffled(hit), key == F.col(found).row_key)
+    cut = quoting.withColumn(text_column, _without(F.col(text_column), F.col(found).spans)).drop(found)
+    return pick_rows(docs, key, hit_keys, "left_anti").union(cut)
 
 
 def _words(column: str) -> Column:

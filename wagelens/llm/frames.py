@@ -1,15 +1,22 @@
 """Adding results to a caller's table, picking its rows, and sampling it, whatever other columns it has."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.operators.joins import broadcast_if_few
+from wagelens.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
 from wagelens.sources.scratch import materialize
 
 _LOTS = 1 << 53
 
+# The Bloom filter has at most this many rows of 64 bits, and a key sets this many bits in one of them.
+_FILTER_ROWS, _BITS_PER_KEY = 1 << 20, 3
+
+# With more keys than this, half of all other rows would pass the filter too.
+_MAX_FILTER_KEYS = 32 * _FILTER_ROWS
+
 
 def text_of(column: str) -> Column:
     """A text column in which null reads as the empty text."""
@@ -43,10 +50,35 @@ def row_key(id_column: str, text_column: str) -> Column:
 def pick_rows(df: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     """Keep (``left_semi``) or drop (``left_anti``) the rows whose ``key`` is in a table of one short column.
 
-    The rows stay where they are if a count finds the keys few, and are shuffled once otherwise.
+    Null keys match, and the result is exact at every size. If a count finds the keys few, no row moves. Up to some
+    30 million, a Bloom filter of fixed size is broadcast, and only the rows that pass it are shuffled to be compared;
+    dropping then reads ``df`` twice. Beyond that all rows are shuffled once.
     """
     name = "key" + "_" * max(map(len, df.columns))
-    return df.join(broadcast_if_few(materialize(keys.toDF(name), "keys")), key.eqNullSafe(F.col(name)), how)
+    stored = materialize(keys.toDF(name), "keys")
+    key_count = stored.count()
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_few(stored, key_count), key.eqNullSafe(F.col(name)), how)
+
+    if not MAX_BROADCAST_ROWS < key_count <= _MAX_FILTER_KEYS:
+        return compared(df)
+    # Equal values of different types have different hashes.
+    common_type = df.select(key).union(stored).schema[0].dataType
+    slot, bits = _filter_place(F.col(name).cast(common_type))
+    bloom = F.broadcast(stored.groupBy(slot.alias(f"{name}slot")).agg(F.bit_or(bits).alias(f"{name}bits")))
+    slot, bits = _filter_place(key.cast(common_type))
+    passes = (slot == F.col(f"{name}slot")) & (bits.bitwiseAND(F.col(f"{name}bits")) == bits)
+    picked = compared(df.join(bloom, passes, "left_semi"))
+    return picked if how == "left_semi" else df.join(bloom, passes, "left_anti").union(picked)
+
+
+def _filter_place(key: Column) -> tuple[Column, Column]:
+    """The row of the Bloom filter that a key belongs to, and its bits there."""
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    positions = (F.shiftright(hashed, 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, position) for position in positions)
+    return F.pmod(hashed, F.lit(_FILTER_ROWS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
 def lot(*keys: Column | str) -> Column:
