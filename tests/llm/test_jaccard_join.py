@@ -90,3 +90,22 @@ def test_the_banding_is_the_most_selective_that_reaches_the_recall(threshold, re
 def test_an_unreachable_recall_is_an_error():
     with pytest.raises(ValueError, match="no banding"):
         JoinSettings(threshold=0.01).banding()
+
+
+def test_a_chain_of_weak_links_keeps_one_row_though_few_nodes_probe(spark):
+    def shifted(name, step):
+        return " ".join(f"{name}{place}" for place in range(10 * step, 10 * step + 104))
+
+    rows = [(step, shifted("a", step)) for step in range(25) if step != 15]
+    rows += [(100 + step, f"{shifted('b', 0)} end{step}") for step in range(30)]
+    join = JaccardJoin(frame(spark, rows, DOCS), JoinSettings(min_block_nodes=1, max_block_nodes=2))
+    assert_rows(join.one_per_class().select("doc_id"), [(0,), (16,), (100,)])
+
+
+def test_close_copies_are_connected_by_a_small_share_of_their_links(spark):
+    shared = " ".join(f"word{place}" for place in range(100))
+    docs = frame(spark, [(n, f"{shared} end{n}") for n in range(600)], DOCS)
+    join = JaccardJoin(docs, JoinSettings(min_block_nodes=20, max_block_nodes=20))
+    links = join._connecting_links()
+    assert links.groupBy().sum("links").first()[0] < 600 * 599 / 5
+    assert_rows(join._classified(links).select("head.id").distinct(), [(0,)])

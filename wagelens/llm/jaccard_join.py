@@ -7,6 +7,8 @@
    sets, the pairs whose first common band is one of its group's. So every candidate is verified exactly once.
 4. A tile hands on one row per node, with its number of links and the smallest node that it reaches. Pairs become
    rows only for callers who ask for them.
+
+Dropping near copies needs classes but no counts, so it skips the pairs of a group that are connected already.
 """
 
 import math
@@ -18,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wagelens.llm.chunks import list_array, map_texts, numbered_words
@@ -73,8 +75,9 @@ class JaccardJoin:
     is a document, so repeated rows are copies of each other, and ids may repeat or be null. Other columns are
     never read. An empty table gives empty results.
 
-    Exact copies cost linear work. A group of m different near copies has up to m * m links, and verifying them
-    takes that many steps, spread over tiles of bounded size.
+    Exact copies cost linear work. A group of m different near copies has up to m * m links. Listing or
+    counting them takes that many steps, spread over tiles of bounded size. ``one_per_class`` needs only enough links
+    to connect the group, which takes linear work if its texts are close.
     """
 
     def __init__(
@@ -97,7 +100,8 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """Per row: its id, ``class_id``, the smallest id that links lead to, and ``n_links``, its similar rows."""
         own_id = F.col("key.id").alias(self._id_column)
-        return self._classified().select(own_id, F.col("head.id").alias("class_id"), "n_links")
+        classified = self._classified(self._links(self._groups()))
+        return classified.select(own_id, F.col("head.id").alias("class_id"), "n_links")
 
     def membership(self) -> DataFrame:
         """Per row: its id and ``representative_id``, the smallest id with the same n-gram set."""
@@ -107,8 +111,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives, once: ``left_id``, ``right_id`` and ``similarity``."""
-        threshold = self._settings.threshold
-        links = self._tiles().applyInArrow(lambda tile: _pairs(tile, threshold), "a long, b long, similarity double")
+        threshold, tiles = self._settings.threshold, self._tiles(self._groups())
+        links = tiles.applyInArrow(lambda tile: _pairs(tile, threshold), "a long, b long, similarity double")
         for end in ("a", "b"):
             names = self._nodes.select(F.col("node").alias(end), F.col("first").alias(f"{end}_key"))
             links = lookup(links, shuffled(names), [end])
@@ -117,7 +121,7 @@ class JaccardJoin:
 
     def one_per_class(self) -> DataFrame:
         """The documents, with all their columns, of which each class keeps the one row with the smallest id."""
-        linked = self._classified().filter("n_links > 0").groupBy("key", "head").count()
+        linked = self._classified(self._connecting_links()).filter("n_links > 0").groupBy("key", "head").count()
         surplus = materialize(linked.filter("key != head OR count > 1"), "surplus")
         kept = pick_rows(self._docs, self._key, surplus.select("key"), "left_anti")
         repeated_heads = surplus.filter("key = head").select("key")
@@ -127,11 +131,35 @@ class JaccardJoin:
         whole_rows = repeats.select(self._key.alias("key"), F.struct("*").alias("row"))
         return kept.union(whole_rows.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
-    def _classified(self) -> DataFrame:
-        """Per row: its ``key``, the smallest key of its class as ``head``, and ``n_links``."""
-        threshold = self._settings.threshold
-        found = self._tiles().applyInArrow(lambda tile: _summary(tile, threshold), "node long, other long, links long")
-        found = materialize(found, "verified")
+    def _links(self, members: DataFrame) -> DataFrame:
+        """Per tile and linked ``node``: the smallest ``other`` node that it reaches there, and its ``links``."""
+        threshold, tiles = self._settings.threshold, self._tiles(members)
+        found = tiles.applyInArrow(lambda tile: _summary(tile, threshold), "node long, other long, links long")
+        return materialize(found, "verified")
+
+    def _connecting_links(self) -> DataFrame:
+        """Links that give the same classes as all links would.
+
+        One block of each group is compared with the whole group. Of the pairs that are left, those within the group's
+        largest class so far can connect nothing new, and all others are compared too.
+        """
+        members = self._groups()
+        sized = lookup(members, shuffled(members.groupBy("anchor").agg(self._block_count())), ["anchor"])
+        drawn = sized.withColumn("probing", F.expr("pmod(hash(node), blocks) = 0"))
+        members = materialize(drawn.drop("blocks"), "probes")
+        found, rest = self._links(members), members.filter("NOT probing")
+        if rest.isEmpty():
+            return found
+        rest = rest.join(shuffled(connected_components(found)), "node", "left")
+        rest = rest.withColumn("root", F.coalesce("root", "node"))
+        largest = F.max(F.struct("count", "root")).root.alias("largest")
+        classes = rest.groupBy("anchor", "root").count().groupBy("anchor").agg(largest)
+        rest = lookup(rest, shuffled(classes), ["anchor"]).withColumn("probing", F.expr("root != largest"))
+        rest = materialize(rest, "unconnected")
+        return found if rest.filter("probing").isEmpty() else found.union(self._links(rest))
+
+    def _classified(self, found: DataFrame) -> DataFrame:
+        """Per row: its ``key``, the smallest key of its class as ``head``, and its ``n_links`` among those found."""
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         linked = degrees.join(shuffled(connected_components(found)), "node", "left")
         nodes = self._nodes.join(shuffled(linked), "node", "left").filter("copies > 1 OR links > 0")
@@ -142,12 +170,16 @@ class JaccardJoin:
         return rows.selectExpr("key", "coalesce(head, key) AS head", "coalesce(n_links, 0) AS n_links")
 
     def _groups(self) -> DataFrame:
-        """Each node that shares a bucket, once per ``anchor`` of its buckets, with those bands as ``owned``."""
+        """Each node that shares a bucket, once per ``anchor`` of its buckets, with those bands as ``owned``.
+
+        All are ``probing``, that is, to be compared with their whole group.
+        """
         entries = self._nodes.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("nodes"))
         shared = materialize(buckets.filter("nodes > 1").drop("nodes"), "buckets")
         members = entries.join(broadcast_if_few(shared), "bucket").groupBy("anchor", "node", "size")
-        return materialize(members.agg(F.expr("bit_or(shiftleft(1L, band)) AS owned")), "groups")
+        groups = materialize(members.agg(F.expr("bit_or(shiftleft(1L, band)) AS owned")), "groups")
+        return groups.withColumn("probing", F.lit(True))
 
     def _full_sets(self, nodes: DataFrame) -> DataFrame:
         """Add ``ngrams`` to some nodes. Making these few sets again is cheaper than storing all in the first scan."""
@@ -156,21 +188,27 @@ class JaccardJoin:
         sets = hashed.groupBy(F.col("key").alias("first")).agg(F.first("ngrams").alias("ngrams"))
         return sets.join(shuffled(nodes), "first")
 
-    def _tiles(self) -> GroupedData:
-        settings, members = self._settings, self._groups()
-        nodes = F.count("*")
+    def _block_count(self) -> Column:
+        """Aggregate: into how many ``blocks`` some nodes of a group are cut."""
+        settings, nodes = self._settings, F.count("*")
         to_share = F.least(nodes / settings.min_block_nodes, F.lit(_ENOUGH_BLOCKS))
         to_fit = F.greatest(nodes / settings.max_block_nodes, F.sum("size") / settings.max_block_ngrams)
-        sizes = members.groupBy("anchor").agg(F.least(F.ceil(F.greatest(to_share, to_fit)), nodes).alias("blocks"))
+        return F.least(F.ceil(F.greatest(to_share, to_fit)), nodes).alias("blocks")
+
+    def _tiles(self, members: DataFrame) -> GroupedData:
+        """The tiles that hold each pair of a group with a ``probing`` node. Those fill its first ``probes`` blocks."""
+        sides = members.groupBy("anchor", "probing").agg(self._block_count()).groupBy("anchor")
+        sizes = sides.agg(F.expr("sum(if(probing, blocks, 0)) AS probes"), F.sum("blocks").alias("blocks"))
         # A node is in at most one group per band.
-        places = F.collect_list(F.struct("anchor", "owned", "blocks")).alias("places")
-        wanted = lookup(members, shuffled(sizes), ["anchor"]).groupBy("node").agg(places)
+        places = F.collect_list(F.struct("anchor", "owned", "probing", "probes", "blocks")).alias("places")
+        wanted = lookup(members, shuffled(sizes.filter("probes > 0")), ["anchor"], "inner").groupBy("node").agg(places)
         wanted = materialize(self._nodes.join(shuffled(wanted), "node"), "candidates")
         placed = self._full_sets(wanted).select("node", "copies", "bands", "ngrams", F.inline("places"))
-        placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        tiled = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        block = F.expr("if(probing, pmod(xxhash64(node), probes), probes + pmod(xxhash64(node), blocks - probes))")
+        partners = F.expr("sequence(0, if(probing, blocks, probes) - 1)")
+        tiled = placed.withColumn("block", block).withColumn("partner", F.explode(partners))
         tiled = tiled.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        return tiled.drop("blocks", "partner").groupBy("anchor", "low", "high")
+        return tiled.drop("probing", "probes", "blocks", "partner").groupBy("anchor", "low", "high")
 
 
 def _odd_numbers(purpose: str, count: int) -> np.ndarray:
