@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.llm.texts import DOCS, ODD_ROWS, prose, shouted
@@ -35,6 +36,14 @@ def test_base_counts_agree_with_plain_counting(spark, pieces):
     assert_rows(judged.select(*BASE_COLUMNS), [(number, *base_by_hand(text)) for number, text in rows])
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    words = spark.range(400_000).selectExpr("md5(string(id)) AS word")
+    hashes = words.groupBy(F.hash("word", F.lit("b"), F.lit("c"))).agg(F.collect_list("word").alias("words"))
+    one, other = hashes.filter("size(words) = 2").first().words
+    docs = frame(spark, [(1, f"{one} b c {other} b c"), (2, f"{one} b c {other} b c {one} b c")], DOCS)
+    assert_rows(apply_quality_rules(docs, [0]).select("doc_id", "n_repeat_words"), [(1, 0), (2, 6)])
+
+
 def test_odd_rows_without_any_trusted_text(odd_docs):
     judged = apply_quality_rules(odd_docs, fit_log_ratios(odd_docs, odd_docs.limit(0)))
     expected = [(doc_id, *base_by_hand(text or "")) for doc_id, text in ODD_ROWS]

@@ -8,6 +8,8 @@ document is held against one threshold.
 
 import json
 import math
+import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 
 from wagelens.llm.frames import add_fields, let, text_of
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_SPACES = r" \t\n\x0B\f\r"
 _SYMBOL = "[#*$%&|<>]"
 
 # A token is a run of ASCII punctuation, or a run of anything else but white space. Case is kept.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+# Java tests a list of single characters by one lookup, and a union of classes one class after the other.
+_TOKEN = rf"[^{_SPACES}{re.escape(string.punctuation)}]+|\p{{Punct}}+"
+
+# No array is this long, so one integer can hold both the hash of a window and its place.
+_PLACES = 1 << 31
 
 # Log-ratios are whole thousandths, so that their sum is exact and a verdict never hangs on rounding.
 _UNITS_PER_NAT = 1000
@@ -71,20 +77,21 @@ def apply_quality_rules(
     A null text is empty: its counts are 0 and it fails. Repeated rows get the same verdict.
     """
     text = text_of(text_column)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-
-    def figures(words: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"{_SYMBOL}+", "")),
-            "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
-            "n_repeat_words": _repeated_words(words),
-        }
-        log_ratio = let(_tokens(text), lambda tokens: _mean_log_ratio(tokens, log_ratios)).alias("log_ratio")
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), log_ratio)
-
-    measured = add_fields(docs, let(F.regexp_extract_all(text, F.lit(_WORD), 0), figures))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACES}]"))
+    # As columns of their own these two are made by compiled code. Inside an array function they would not be.
+    words, windows = (name + "_" * max(map(len, docs.columns)) for name in ("words", "windows"))
+    staged = docs.withColumn(words, F.array_remove(F.split(text, f"[{_SPACES}]"), ""))
+    staged = staged.withColumn(windows, _hashed_windows(F.col(words)))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"{_SYMBOL}+", "")),
+        "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
+        "n_repeat_words": _repeated_words(F.col(words), _likely_repeats(F.col(windows))),
+    }
+    log_ratio = let(_tokens(text), lambda tokens: _mean_log_ratio(tokens, log_ratios)).alias("log_ratio")
+    figures = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), log_ratio)
+    measured = add_fields(staged, figures).drop(words, windows)
     too_repetitive = 100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < thresholds.min_words) | too_repetitive
     kept = ~failed & (F.col("log_ratio") >= thresholds.min_log_ratio)
@@ -120,11 +127,29 @@ def _mean_log_ratio(tokens: Column, log_ratios: list[int]) -> Column:
     return total / (2.0 * _UNITS_PER_NAT * F.greatest(F.size(tokens), F.lit(1)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the entries "word word word place", so that equal windows are neighbors, and count what those cover."""
+def _hashed_windows(words: Column) -> Column:
+    """The hash and the place of every three-word window as one integer, sorted."""
+
+    def mark(word: Column, place: Column) -> Column:
+        return F.hash(word, F.get(words, place + 1), F.get(words, place + 2)).cast("long") * _PLACES + place
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), mark))
+
+
+def _likely_repeats(windows: Column) -> Column:
+    """The places of the hashed windows that have a close neighbor: all that repeat, and few others."""
+
+    def is_close(mark: Column, i: Column) -> Column:
+        return F.least(mark - F.get(windows, i - 1), F.get(windows, i + 1) - mark) < _PLACES
+
+    return F.transform(F.filter(windows, is_close), lambda mark: F.pmod(mark, F.lit(_PLACES)).cast("int"))
+
+
+def _repeated_words(words: Column, places: Column) -> Column:
+    """Sort "word word word place" for these places, so that equal windows are neighbors, and count what those cover."""
 
-    def entry(word: Column, place: Column) -> Column:
-        return F.concat_ws(" ", word, F.get(words, place + 1), F.get(words, place + 2), place.cast("string"))
+    def entry(place: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(words, place + step) for step in range(3)), place.cast("string"))
 
     def repeated(entries: Column) -> Column:
         def like_a_neighbor(windows: Column) -> Column:
@@ -136,6 +161,6 @@ def _repeated_words(words: Column) -> Column:
         fresh = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(3)))
         return F.aggregate(fresh, F.lit(0), lambda so_far, count: so_far + count)
 
-    entries = F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), entry))
+    entries = F.sort_array(F.transform(places, entry))
     starts = F.transform(let(entries, repeated), lambda text: F.substring_index(text, " ", -1).cast("int"))
     return let(F.sort_array(starts), covered)
