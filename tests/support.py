@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from wagelens.sources.files import Folder
@@ -73,6 +73,31 @@ def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
     return df.filter(counted()), rows_read
 
 
+@contextmanager
+def counting_shuffled_rows(column: str) -> Iterator[list[int]]:
+    """For all Parquet writes in the block, the number of rows in each shuffle that carries this column."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_below(step) -> None:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            count_below(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            count_below(step.plan())
+        elif step.nodeName() == "Exchange" and column in list(step.schema().fieldNames()):
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        for index in range(step.children().size()):
+            count_below(step.children().apply(index))
+
+    def counting(writer: DataFrameWriter, *args, **options) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        count_below(plan)
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", counting):
+        yield counts
+
+
 def stored_files(folder: Path) -> set[tuple[Path, int]]:
     """Every file below a folder, with the time that it was written."""
     return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}

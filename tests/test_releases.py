@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.builders import FILES_SCHEMA, cases_workbook, filings, frame
-from tests.support import assert_rows, stop_before_commit, stored_files
+from tests.support import assert_rows, counting_shuffled_rows, stop_before_commit, stored_files
 from wagelens.operators.columns import LayoutError
+from wagelens.operators.joins import MAX_BROADCAST_ROWS
 from wagelens.plans.ingest import convert_release
 from wagelens.plans.releases import (
     MergedFilings,
@@ -21,6 +22,8 @@ from wagelens.plans.running_figures import CaseSketches, MonthlyFigures
 from wagelens.plans.workbook_cache import WorkbookCache
 from wagelens.queries.tables import table
 from wagelens.settings import Settings
+from wagelens.sources import store
+from wagelens.sources.parquet import write_parquet
 
 FEBRUARY, MARCH = datetime(2025, 2, 3), datetime(2025, 3, 3)
 
@@ -94,6 +97,24 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, tmp_path, stopped_at):
     assert_rows(merged.merges(), [("old", 2, 0), ("new", 1, 1)])
 
 
+def test_merging_large_releases_shuffles_each_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 1 << 20)
+    size = MAX_BROADCAST_ROWS + 3
+    releases = {
+        name: write_parquet(ids.selectExpr("string(id) AS case_number", f"'{name}' AS note"), f"{tmp_path}/{name} 5%")
+        for name, ids in (("old", spark.range(size)), ("new", spark.range(0, 3 * size, 3)))
+    }
+    merged = MergedFilings(spark, f"{tmp_path}/merged")
+    with counting_shuffled_rows("note") as shuffled_rows:
+        for name, release in releases.items():
+            merged.merge(release, name)
+    assert sum(shuffled_rows) == 2 * size
+    kinds = merged.rows().selectExpr("note", "source_table", "case_number % 3 = 0 AS in_new")
+    third = size // 3
+    assert_rows(kinds.groupBy(kinds.columns).count(), [("old", "old", False, 2 * third), ("new", "new", True, size)])
+    assert_rows(merged.merges(), [("old", size, 0), ("new", 2 * third, third)])
+
+
 def test_what_the_jobs_keep_can_be_opened_as_a_release(spark, tmp_path, sample_dir):
     old = frame(spark, [("A",)], "case_number string")
     new = frame(spark, [("A", "NY")], "case_number string, state string")

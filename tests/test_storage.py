@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.builders import column, frame
-from tests.support import assert_rows, stop_before_commit, stored_files
+from tests.support import assert_rows, counting_shuffled_rows, stop_before_commit, stored_files
 from wagelens.operators.columns import LayoutError
 from wagelens.sources import exports, store, xlsx_export
 from wagelens.sources.exports import export_csv, export_csv_per_key, read_csv_export
@@ -158,6 +158,45 @@ def test_a_commit_rewrites_only_the_buckets_of_its_keys(spark, tmp_path, monkeyp
     assert len(one_key.inputFiles()) == 1
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "rows_moved"), [(store.MAX_BROADCAST_BYTES, 0), (0, 70_000)])
+def test_many_keys_replace_exactly_their_rows(spark, tmp_path, monkeypatch, broadcast_bytes, rows_moved):
+    monkeypatch.setattr(store, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(store, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    old = spark.range(70_000, numPartitions=2).selectExpr("string(nullif(id % 50021, 0)) AS k", "id AS v")
+    new = old.filter("k IS NULL OR hash(k) % 3 = 0").selectExpr("k", "-1L AS v")
+    table = StoredTable(spark, str(tmp_path), key=["k"])
+    table.commit(old, "old")
+    with counting_shuffled_rows("v") as shuffled_rows:
+        table.commit(new, "new")
+    assert sum(shuffled_rows) == rows_moved
+    assert_rows(table.read(), old.filter("k IS NULL OR hash(k) % 3 != 0").union(new))
+
+
+def test_buckets_split_as_a_table_grows_and_their_files_are_merged_in_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 4000)
+    monkeypatch.setattr(store, "_COMMITS_PER_COMPACTION", 3)
+    table, layouts = StoredTable(spark, str(tmp_path), key=["k"]), []
+    for number in range(3):
+        rows = spark.range(500 * number, 500 * number + 1000).selectExpr("string(id) AS k", f"{number}L AS v")
+        table.commit(rows, str(number), expected_bytes=8000)
+        assert_rows(table.read_keys(column(spark, ["7", "999"], "k string")), [("7", 0), ("999", min(number, 1))])
+        files = table.read().inputFiles()
+        layouts.append((len({name.rpartition("/")[0] for name in files}), len(files)))
+    first, split, compacted = layouts
+    assert first == (2, 2) and 2 < split[0] < split[1] and compacted[0] == compacted[1]
+    assert_rows(table.read(), [(str(key), min(key // 500, 2)) for key in range(2000)])
+
+
+def test_many_copies_of_a_row_are_merged_before_they_go_to_their_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_CROWDED_KEY_ROWS", 100)
+    rows = [("a", 1), (None, 1)] * 2000 + [("a", 2), ("b", None), ("b", None), (None, None)]
+    table = StoredTable(spark, str(tmp_path), key=["k"])
+    with counting_shuffled_rows("v") as shuffled_rows:
+        table.commit(frame(spark, rows, PAIRS), "copies", distinct=True, expected_bytes=2 * store.BUCKET_BYTES)
+    assert sum(shuffled_rows) < 400
+    assert_rows(table.read(), set(rows))
+
+
 def test_neither_commits_nor_reads_grow_with_the_commits_before(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "_FOLDERS_PER_TIER", 3)
     with patch.object(Folder, "names", side_effect=AssertionError("a folder was listed")):

@@ -15,7 +15,7 @@ from wagelens.plans.ingest import convert_release
 from wagelens.plans.sections import prepare
 from wagelens.plans.workbook_cache import WorkbookCache
 from wagelens.settings import DEFAULTS, Settings
-from wagelens.sources.files import Folder
+from wagelens.sources.files import Folder, input_bytes
 from wagelens.sources.parquet import scan_parquet, write_parquet, write_release
 from wagelens.sources.store import MARKERS_FOLDER, StoredTable
 
@@ -99,7 +99,8 @@ class MergedFilings:
         rows = coerce_dates(lowercase_columns(release))
         # The counts come first: they need the table as it was, which a restart would no longer have.
         self._merges.commit(self._count_cases(rows).select(F.lit(name).alias("source_table"), "*"), name)
-        self._filings.commit(rows.distinct().withColumn("source_table", F.lit(name)), name)
+        sourced = rows.withColumn("source_table", F.lit(name))
+        self._filings.commit(sourced, name, distinct=True, expected_bytes=input_bytes(release))
 
     def rows(self) -> DataFrame:
         """The current filings, each with its release in ``source_table``."""

@@ -2,6 +2,7 @@
 
 import re
 from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,6 +120,11 @@ def file_count(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The bytes in the files that a table is read from."""
+    return sum(Folder(df.sparkSession, unquote(address)).size() for address in df.inputFiles())
+
+
 def parquet_layout(scan: DataFrame) -> str:
     """The schema of a Parquet table's first file, as Parquet itself states it."""
     context = scan.sparkSession.sparkContext

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelens.operators.columns import LayoutError, named, union_all
-from wagelens.operators.joins import broadcast_if_few
-from wagelens.sources.files import Folder
+from wagelens.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, broadcast_if_few, shuffled
+from wagelens.sources.files import Folder, input_bytes
 from wagelens.sources.scratch import materialize, scratch_scope
 
 MARKERS_FOLDER = "_commits"
@@ -25,6 +25,15 @@ BUCKET_BYTES, _MAX_BUCKETS = 256 << 20, 65_536
 # This many appended folders of one tier become one folder of the next.
 _FOLDERS_PER_TIER = 16
 
+# A keyed commit adds files to its buckets. Once in this many commits, they are merged.
+_COMMITS_PER_COMPACTION = 16
+
+# This many tasks drop the copies among a bucket's new rows. A key with more rows than this is thinned out first.
+_TASKS_PER_BUCKET, _CROWDED_KEY_ROWS = 32, 100_000
+
+# One of Spark's bitmaps has a bit for each of this many rows.
+_BITMAP_ROWS = 32_768
+
 _BUCKET = "key_bucket"
 
 
@@ -51,7 +60,8 @@ class StoredTable:
 
     By default commits are appended, and small folders are merged in tiers. With a ``key``, a commit's rows replace
     all earlier rows of the same non-null key: rows lie in buckets by the hash of their key, and only the buckets
-    that a commit touches are rewritten. With ``snapshots``, a commit replaces the whole table.
+    that a commit touches are rewritten. New rows are shuffled to their bucket, and stored ones are copied from
+    file to file. With ``snapshots``, a commit replaces the whole table.
     """
 
     def __init__(
@@ -76,8 +86,12 @@ class StoredTable:
         """Whether a commit has this label."""
         return label == self._latest().label or self._labels.has(_label_file(label))
 
-    def commit(self, rows: DataFrame, label: str) -> bool:
-        """Add the rows, and any columns that are new. Returns False, doing nothing, if the label is taken."""
+    def commit(self, rows: DataFrame, label: str, *, distinct: bool = False, expected_bytes: int = 0) -> bool:
+        """Add the rows, and any columns that are new. Returns False, doing nothing, if the label is taken.
+
+        With ``distinct``, equal rows are added once; they may be read several times for that. ``expected_bytes``,
+        their rough size as Parquet, lets the first commit to a keyed table choose the number of buckets.
+        """
         if not label:
             raise ValueError("a commit needs a label")
         if self.has_label(label):
@@ -88,7 +102,10 @@ class StoredTable:
         draft = replace(current, schema=schema, number=current.number + 1, label=label, last_folder=free)
         if self.snapshots:
             draft = replace(draft, folders={})
-        version = self._upsert(rows, draft) if draft.key else self._append(rows, draft)
+        if draft.key:
+            version = self._upsert(rows, draft, distinct, expected_bytes)
+        else:
+            version = self._append(rows.distinct() if distinct else rows, draft)
         # The latest marker vouches for its own label. That is filed before another marker becomes the latest.
         if current.label and not self._labels.has(_label_file(current.label)):
             self._labels.publish_text(_label_file(current.label), "")
@@ -147,23 +164,32 @@ class StoredTable:
             rows = union_all([self._scan(draft, merged), rows]).hint("rebalance", *self.partition_by)
         return replace(draft, folders=kept | {self._write(rows, draft, self.partition_by): tier})
 
-    def _upsert(self, rows: DataFrame, draft: _Version) -> _Version:
-        kept = {}
+    def _upsert(self, rows: DataFrame, draft: _Version, distinct: bool, expected_bytes: int) -> _Version:
+        if not draft.folders:
+            draft = _grown(draft, expected_bytes)
+            return replace(draft, folders=self._write_buckets(_gathered(rows, draft, distinct), draft))
         with scratch_scope():
-            if draft.folders:
-                rows = materialize(rows, "commit")
-                touched = _touched_folders(draft, rows)
-                kept = {folder: bucket for folder, bucket in draft.folders.items() if folder not in touched}
-                new_keys = broadcast_if_few(rows.select(draft.key))
-                rows = union_all([self._scan(draft, touched).join(new_keys, draft.key, "left_anti"), rows])
-                if not kept:
-                    # All rows are written anyway, so the number of buckets can follow the table's size for free.
-                    size = sum(Folder(self.spark, f"{self.path}/{folder}").size() for folder in touched)
-                    draft = replace(draft, buckets=min(math.ceil(size / BUCKET_BYTES), _MAX_BUCKETS))
-            placed = rows.withColumn(_BUCKET, _bucket(draft))
-            gathered = placed.hint("rebalance", _BUCKET) if draft.buckets > 1 else placed
-            written = self._write(gathered, draft, [_BUCKET, *self.partition_by])
-        return replace(draft, folders=kept | self._bucket_folders(written))
+            rows = materialize(rows, "commit")
+            touched = _touched_folders(draft, rows)
+            kept = {folder: bucket for folder, bucket in draft.folders.items() if folder not in touched}
+            # A single folder is cheap to shuffle, unless it is a first commit that has yet to be cut into buckets.
+            compact = len(touched) == 1 or draft.number % _COMMITS_PER_COMPACTION == 0
+            if not kept:
+                # All rows are written anyway, so the number of buckets can follow the table's size for free.
+                size = input_bytes(rows) + sum(Folder(self.spark, f"{self.path}/{folder}").size() for folder in touched)
+                draft = _grown(replace(draft, buckets=1) if compact else draft, size)
+            staying = self._scan(draft, touched)
+            if touched:
+                staying = _without_keys(staying, rows.select(draft.key))
+            if compact:
+                merged = _gathered(union_all([staying, rows.distinct() if distinct else rows]), draft)
+            else:
+                merged = union_all([staying, _gathered(rows, draft, distinct)])
+            return replace(draft, folders=kept | self._write_buckets(merged, draft))
+
+    def _write_buckets(self, rows: DataFrame, draft: _Version) -> dict[str, int]:
+        placed = rows.withColumn(_BUCKET, _bucket(draft))
+        return self._bucket_folders(self._write(placed, draft, [_BUCKET, *self.partition_by]))
 
     def _write(self, rows: DataFrame, draft: _Version, partition_by: list[str]) -> str:
         folder = f"commit={draft.last_folder}"
@@ -187,6 +213,58 @@ def _bucket(version: _Version) -> Column:
     return F.pmod(F.hash(*version.key), F.lit(version.buckets))
 
 
+def _grown(version: _Version, size: int) -> _Version:
+    """With enough buckets for this many bytes. Each is split into equally many, so no two have to swap rows."""
+    parts = min(math.ceil(size / (version.buckets * BUCKET_BYTES)), _MAX_BUCKETS // version.buckets)
+    return replace(version, buckets=version.buckets * max(parts, 1))
+
+
+def _gathered(rows: DataFrame, version: _Version, distinct: bool = False) -> DataFrame:
+    """The rows, dealt out so that a task has those of few buckets. With ``distinct``, that shuffle drops copies too."""
+    if version.buckets == 1:
+        return rows.distinct() if distinct else rows
+    placed = rows.withColumn(_BUCKET, _bucket(version))
+    if not distinct:
+        return placed.hint("rebalance", _BUCKET).drop(_BUCKET)
+    # Copies share a bucket and a hash, so they meet in one task, while the other rows of their key are spread out.
+    row_hash = "hash" + "_" * max(map(len, rows.columns))
+    hashed = _thinned(placed, version.key).withColumn(row_hash, F.xxhash64(*map(named, rows.columns)))
+    ranges = hashed.repartitionByRange(version.buckets * _TASKS_PER_BUCKET, _BUCKET, row_hash)
+    return ranges.distinct().drop(_BUCKET, row_hash)
+
+
+def _thinned(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Drop the copies among the rows of crowded keys. A plain ``distinct`` merges them before they meet in a task."""
+    counts = rows.groupBy(F.hash(*key).alias("key_hash")).count()
+    if not (crowded := counts.filter(F.col("count") > _CROWDED_KEY_ROWS).agg(F.collect_list("key_hash")).first()[0]):
+        return rows
+    is_crowded = F.hash(*key).isin(crowded)
+    return rows.filter(~is_crowded).union(rows.filter(is_crowded).distinct())
+
+
+def _without_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a Parquet scan whose key is not in a stored table of keys.
+
+    Keys that are too many to broadcast are joined with the scan's keys alone. The places of the matches in their
+    files are broadcast instead, as one bit per row. Only beyond some 250 million rows are whole rows shuffled.
+    """
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return scan.join(F.broadcast(keys), keys.columns, "left_anti")
+    origin = scan.metadataColumn("_metadata")
+    index = origin["row_index"]
+    block, bit = F.floor(index / _BITMAP_ROWS), index % _BITMAP_ROWS
+    name = "place" + "_" * max(map(len, scan.columns))
+    located = scan.withColumn(name, F.struct(origin["file_path"].alias("file"), block.alias("block"), bit.alias("bit")))
+    matches = located.join(shuffled(keys), keys.columns, "left_semi").select(f"{name}.*")
+    marks = materialize(matches.groupBy("file", "block").agg(F.bitmap_construct_agg("bit").alias("bits")), "replaced")
+    if marks.count() * _BITMAP_ROWS // 8 > MAX_BROADCAST_BYTES:
+        return scan.join(shuffled(keys), keys.columns, "left_anti")
+    place = located[name]
+    byte = F.conv(F.hex(F.substring(marks["bits"], (place["bit"] / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    marked = [place["file"] == marks["file"], place["block"] == marks["block"], F.getbit(byte, place["bit"] % 8) == 1]
+    return located.join(F.broadcast(marks), marked, "left_anti").drop(name)
+
+
 def _touched_folders(version: _Version, keys: DataFrame) -> set[str]:
     buckets = set(keys.agg(F.collect_set(_bucket(version))).first()[0]) if version.folders else ()
     return {folder for folder, bucket in version.folders.items() if bucket in buckets}
