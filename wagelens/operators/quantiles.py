Slice only hot groups in like_for_like_wage_growth

Symptom: like_for_like_wage_growth wrote 403 MB of shuffle and read 417 MB for 0.07 GB of filings.
Evidence: Exact medians cut every group into slices in case it is hot, but 1.14 million counted wages fell into 1.12 million slices, so the employer, occupation and state labels crossed seven shuffles almost unreduced.
Fix: Count the keys first. Ordinary groups are shuffled once and sorted whole, and that sort also serves the comparison with the year before. Hot groups, fewer than two keys per task, are still sliced, and their few wanted slices are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1037 -> 719 s, shuffle 3.78 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.14 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 3870 -> 2192 s, shuffle 20.33 -> 3.37 GB, spill 1.40 -> 0.00 GB, read 4.03 -> 7.09 GB, longest task 52 -> 22 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 884 -> 775 s, shuffle 3.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.07 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -5,12 +5,17 @@ count equal values before the shuffle, split each group into narrow slices of th
 only the slices in which a wanted position falls. Quantile p lies at zero-based position p * (n - 1) of
 the n sorted values, and is interpolated linearly. Nulls are left out; a group without values has no row.
 Where an operator takes ``weight``, that column says how many values each row stands for.
+
+A table that is split by ``hot_keys`` can say which ``groups`` each part has, for the same results from fewer
+shuffles. Ordinary groups are sorted whole, since nearly every value would have a slice of its own. Hot groups
+are few, so their wanted slices are broadcast.
 """
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wagelens.functions.numbers import format_thousands
@@ -27,35 +32,66 @@ FENCE_FACTOR = 1.5
 # 17,000 slices and all doubles into 1.5 million, whatever the number of rows.
 _SLICES_PER_LOG_UNIT = 1024
 
+type Groups = Literal["any", "ordinary", "hot"]
+
+
+def value_weights(
+    df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None, *, merge: bool = True
+) -> DataFrame:
+    """One row per group and distinct ``value``; ``weight`` counts its rows, or sums their weights.
 
-def value_weights(df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """One row per group and distinct ``value``; ``weight`` counts its rows, or sums their weights."""
+    Without ``merge`` equal values keep their own rows, and nothing is shuffled.
+    """
     value = as_number(require_columns(df, [column]), column)
+    known = df.filter(value.isNotNull())
+    if not merge:
+        return known.select(*by, value.alias("value"), (F.col(weight) if weight else F.lit(1)).alias("weight"))
     rows = F.sum(weight) if weight else F.count("*")
-    return df.filter(value.isNotNull()).groupBy(*by, value.alias("value")).agg(rows.alias("weight"))
+    return known.groupBy(*by, value.alias("value")).agg(rows.alias("weight"))
 
 
-def place_values(weights: DataFrame, by: Sequence[str] = (), only_slices: Column | None = None) -> DataFrame:
+def place_values(
+    weights: DataFrame, by: Sequence[str] = (), only_slices: Column | None = None, *, groups: Groups = "any"
+) -> DataFrame:
     """Add to ``value_weights`` the number of smaller values (``before``) and of all values (``total``)."""
+    if groups == "ordinary":
+        return running_totals(weights, by, ["value"], None, F.col("weight"), only_slices)
     slice_key = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _SLICES_PER_LOG_UNIT)
-    return running_totals(weights, by, ["value"], slice_key, F.col("weight"), only_slices)
+    return running_totals(weights, by, ["value"], slice_key, F.col("weight"), only_slices, few_groups=groups == "hot")
 
 
-def interpolate(percentile: float) -> Column:
-    """Aggregate over ``place_values``: the quantile. Dividing by 100 last keeps whole positions whole."""
+def interpolate(percentile: float, window: WindowSpec | None = None) -> Column:
+    """Aggregate over ``place_values``, or over a ``window`` of them: the quantile.
+
+    Dividing by 100 last keeps whole positions whole.
+    """
+
+    def largest(expression: str) -> Column:
+        aggregate = F.max(F.expr(expression))
+        return aggregate if window is None else aggregate.over(window)
+
     position = f"{percentile}D * (total - 1)"
-    below = f"max(if(before <= floor({position} / 100), value, NULL))"
-    above = f"max(if(before <= ceil({position} / 100), value, NULL))"
-    return F.expr(f"if({below} = {above}, {below}, {below} + ({above} - {below}) * max({position} % 100 / 100))")
+    below = largest(f"if(before <= floor({position} / 100), value, NULL)")
+    above = largest(f"if(before <= ceil({position} / 100), value, NULL)")
+    return F.when(below == above, below).otherwise(below + (above - below) * largest(f"{position} % 100 / 100"))
 
 
-def quantiles_of_weights(weights: DataFrame, percentiles: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+def quantiles_of_weights(
+    weights: DataFrame, percentiles: Mapping[str, float], by: Sequence[str] = (), *, groups: Groups = "any"
+) -> DataFrame:
     """``quantiles`` of values that are counted already, as ``value`` and ``weight``."""
     positions = (f"{percentile}D * (total - 1) / 100" for percentile in percentiles.values())
     wanted = " OR ".join(f"{at} BETWEEN slice_start - 1 AND slice_start + slice_weight" for at in positions)
+    placed = place_values(weights, by, F.expr(wanted), groups=groups)
+    if groups == "ordinary":
+        # The rows are sorted already. A window keeps their order and holds one group, where groupBy would hold all.
+        in_order = Window.partitionBy(*by).orderBy("value")
+        group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        figures = (interpolate(p, group).alias(name) for name, p in percentiles.items())
+        rows = placed.select(*by, F.col("total").alias("n"), *figures, F.row_number().over(in_order).alias("row"))
+        return rows.filter(F.col("row") == 1).drop("row")
     return (
-        place_values(weights, by, F.expr(wanted))
-        .groupBy(*by)
+        placed.groupBy(*by)
         .agg(F.max("total").alias("n"), *(interpolate(p).alias(name) for name, p in percentiles.items()))
         .filter("n IS NOT NULL")
     )
@@ -67,9 +103,12 @@ def quantiles(
     percentiles: Mapping[str, float],
     by: Sequence[str] = (),
     weight: str | None = None,
+    *,
+    groups: Groups = "any",
 ) -> DataFrame:
     """Per group, ``n`` and one column for each name in ``percentiles``, whose values run from 0 to 100."""
-    return quantiles_of_weights(value_weights(df, column, by, weight), percentiles, by)
+    weights = value_weights(df, column, by, weight, merge=groups != "ordinary")
+    return quantiles_of_weights(weights, percentiles, by, groups=groups)
 
 
 def percentile_steps(step: float) -> list[int] | list[float]:

@@ -30,9 +30,10 @@ def running_totals(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
-    slice_key: Column,
+    slice_key: Column | None,
     weight: Column,
     only_slices: Column | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, the weight of the group.
 
@@ -42,8 +43,18 @@ def running_totals(
 
     ``only_slices`` is a test on ``slice_start``, ``slice_weight`` and ``total``. Rows of slices that fail
     it still count, but are neither sorted nor returned. If the groups grow in number with the data, mark
-    the table as ``shuffled``.
+    the table as ``shuffled``. The slices of ``few_groups``, whose number has a bound, are broadcast instead.
+
+    Groups that are known to be small need no ``slice_key``. Each is then sorted whole, after at most one
+    shuffle and without a join, and every row counts as a slice of its own.
     """
+    if slice_key is None:
+        so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        total = F.sum(weight).over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        start = F.sum(weight).over(so_far) - weight
+        rows = df.withColumns({"total": total, "slice_start": start, "slice_weight": weight})
+        wanted = rows if only_slices is None else rows.filter(only_slices)
+        return wanted.withColumnRenamed("slice_start", "before").drop("slice_weight")
     sliced = df.withColumn("slice", slice_key)
     address = F.struct(*by, "slice").alias("address")
     group = Window.partitionBy(*by).orderBy("slice")
@@ -63,7 +74,7 @@ def running_totals(
     so_far = Window.partitionBy("address").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.select("*", address)
-        .join(slices, "address")
+        .join(F.broadcast(slices) if few_groups else slices, "address")
         .withColumn("before", F.col("slice_start") + F.sum(weight).over(so_far) - weight)
         .drop("address", "slice", "slice_start", "slice_weight")
     )

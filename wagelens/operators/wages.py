@@ -9,10 +9,11 @@ from wagelens.functions.dates import fiscal_year
 from wagelens.functions.numbers import percent
 from wagelens.functions.text import label
 from wagelens.layout import WAGE
-from wagelens.operators.columns import require_columns
+from wagelens.operators.columns import require_columns, union_all
 from wagelens.operators.joins import broadcast_if_few, for_each, keyed, lookup, shuffled
 from wagelens.operators.quantiles import QUARTILES, place_values, quantiles, quantiles_of_weights, value_weights
 from wagelens.operators.ranking import top_k
+from wagelens.operators.skew import hot_keys
 from wagelens.sources.scratch import materialize
 
 
@@ -86,6 +87,18 @@ def wage_percentile_ranks(df: DataFrame) -> DataFrame:
     return placed.select("case_number", "occupation", "wage", "occupation_pct", "overall_pct")
 
 
+def _median_wages(offers: DataFrame, name: str, keys: Sequence[str], within: Sequence[str] = ()) -> list[DataFrame]:
+    """``n`` and the median wage per key, or per group ``within`` a key: a table of ordinary keys, and one of hot keys.
+
+    Ordinary keys are shuffled once and stay together, so a window over them costs no further shuffle.
+    """
+    hot, by = hot_keys(offers, keys), [*keys, *within]
+    return [
+        quantiles(offers.filter(~hot).repartition(*keys), WAGE, {name: 50}, by, groups="ordinary"),
+        quantiles(offers.filter(hot), WAGE, {name: 50}, by, groups="hot"),
+    ]
+
+
 def employer_pay_index(df: DataFrame) -> DataFrame:
     """Each employer's median ratio of its offers to the median for the same occupation in the same state."""
     market = ["occupation", "state"]
@@ -120,14 +133,15 @@ def wage_growth(df: DataFrame) -> DataFrame:
         employer=label("employer_name", "upper"),
         state=label("worksite_state", "upper"),
     )
-    weights = materialize(value_weights(offers, WAGE, [*year, *hirer]), "yearly-offers")
+    offers = materialize(offers, "yearly-offers")
 
     def year_before(column: str, *keys: str) -> Column:
         return F.max(column).over(Window.partitionBy("occupation", *keys).orderBy("fiscal_year").rangeBetween(-1, -1))
 
-    overall = quantiles(weights, "value", {"median_wage": 50}, year, "weight")
-    own = quantiles_of_weights(shuffled(weights), {"wage": 50}, [*year, *hirer])
-    ratios = own.withColumns({"ratio": F.col("wage") / year_before("wage", *hirer), "rows": year_before("n", *hirer)})
+    overall = union_all(_median_wages(offers, "median_wage", year))
+    own = _median_wages(offers, "wage", ["occupation", *hirer], within=["fiscal_year"])
+    change = {"ratio": F.col("wage") / year_before("wage", *hirer), "rows": year_before("n", *hirer)}
+    ratios = union_all(medians.withColumns(change) for medians in own)
     matched = ratios.groupBy(*year).agg(
         F.count("ratio").alias("matched_pairs"), F.expr("exp(sum(rows * ln(ratio)) / sum(rows))").alias("matched_ratio")
     )
