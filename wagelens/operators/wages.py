Shuffle offers once per grouping in employer_pay_index

Symptom: employer_pay_index wrote 235 MB of shuffle and read 250 MB for 0.05 GB of filings.
Evidence: Merging equal offers cost 37 MB and left 831,255 rows. Both medians then sliced every market and employer in case it is hot, and the market count shuffled the occupation and state labels once more.
Fix: Slice only hot markets and employers. Other offers are shuffled once by market and once by employer, with a number in place of the market's labels; that second shuffle gives both the market count and the median. Going rates are still broadcast only after a count finds them few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 725 -> 572 s, shuffle 2.10 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.01 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 229 -> 168 MB; at 6 GB of input CPU 2233 -> 1436 s, shuffle 11.63 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 6.25 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 505 -> 470 MB; with hot keys, at 1 GB of input CPU 687 -> 580 s, shuffle 1.96 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.94 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 229 -> 168 MB.

@@ -109,12 +109,24 @@ def employer_pay_index(df: DataFrame) -> DataFrame:
         occupation=label("soc_title"),
         state=label("worksite_state", "upper"),
     )
-    offers = materialize(value_weights(offers, WAGE, ["employer", *market]), "offers")
-    going_rates = materialize(quantiles(offers, "value", {"going_rate": 50}, market, "weight").drop("n"), "going-rates")
-    ratios = lookup(offers, broadcast_if_few(going_rates), market).withColumn("value", F.expr("value / going_rate"))
-    index = quantiles_of_weights(shuffled(ratios), {"pay_index": 50}, ["employer"]).drop("n")
-    reach = ratios.groupBy("employer").agg(F.sum("weight").alias("n"), F.count_distinct(*market).alias("market_count"))
-    return reach.join(shuffled(index), "employer")
+    offers = materialize(offers, "offers")
+    going_rates = union_all(_median_wages(offers, "going_rate", market)).drop("n")
+    # A stored number stands for each market, so that its labels stay out of the shuffle by employer.
+    going_rates = materialize(going_rates.withColumn("market_id", F.monotonically_increasing_id()), "going-rates")
+    rated = lookup(offers, broadcast_if_few(going_rates), market).withColumn("ratio", F.col(WAGE) / F.col("going_rate"))
+    ratios = value_weights(rated, "ratio", ["employer", "market_id"], merge=False)
+    hot = hot_keys(offers, ["employer"])
+
+    # One shuffle serves both the market count and the median of an ordinary employer.
+    employer = Window.partitionBy("employer")
+    market_count = F.max(F.dense_rank().over(employer.orderBy("market_id"))).over(employer).cast("long")
+    counted = ratios.filter(~hot).withColumn("market_count", market_count)
+    of_ordinary = quantiles_of_weights(counted, {"pay_index": 50}, ["employer", "market_count"], groups="ordinary")
+
+    index = quantiles(ratios.filter(hot), "value", {"pay_index": 50}, ["employer"], groups="hot")
+    reach = ratios.filter(hot).groupBy("employer").agg(F.count_distinct("market_id").alias("market_count"))
+    of_hot = reach.join(shuffled(index), "employer")
+    return of_ordinary.unionByName(of_hot).select("employer", "n", "market_count", "pay_index")
 
 
 def wage_growth(df: DataFrame) -> DataFrame:
