@@ -12,6 +12,7 @@ from wagelens.operators.columns import named, union_all
 from wagelens.operators.joins import broadcast_if_few, keyed, lookup, shuffled
 from wagelens.operators.quantiles import interpolate, place_values, value_weights
 from wagelens.operators.ranking import top_k
+from wagelens.operators.skew import hot_keys
 from wagelens.sources.scratch import materialize
 
 
@@ -58,24 +59,44 @@ def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 def status_history(df: DataFrame) -> DataFrame:
     """Each case's runs of one status, numbered by ``version``, with ``valid_from`` and ``valid_to``.
 
-    Runs are first found within each day of a case. Only one summary per day then meets the case's other
-    days, so a case number that many rows share is not sorted by a single task.
+    The case numbers are read now, to find the hot ones. All other cases need one shuffle and one sort.
     """
-    day = ["case_number", "day"]
-    within_day = Window.partitionBy(*day).orderBy("decision_date", "status")
-    decisions = keyed(
+    hot = hot_keys(df.dropna(subset="case_number"), ["case_number"])
+    of_ordinary = _status_runs(_decisions(df.filter(~hot)), ["case_number"]).selectExpr(
+        "case_number", "step AS version", "status", "decision_date AS valid_from", "until AS valid_to"
+    )
+    return of_ordinary.unionByName(_history_by_day(_decisions(df.filter(hot))))
+
+
+def _decisions(df: DataFrame) -> DataFrame:
+    """The case, time, day and status of each filing that has them all."""
+    return keyed(
         df,
         "decision_date",
         case_number=F.col("case_number"),
         day=F.to_date("decision_date"),
         status=label("case_status", "upper"),
     )
-    steps = (
-        decisions.distinct()
-        .withColumn("previous", F.lag("status").over(within_day))
+
+
+def _status_runs(decisions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The first decision of each of a group's runs of one status, with its number ``step`` and its end ``until``."""
+    in_order = Window.partitionBy(*by).orderBy("decision_date", "status")
+    return (
+        decisions.withColumn("previous", F.lag("status").over(in_order))
         .filter("previous IS DISTINCT FROM status")
-        .withColumns({"step": F.row_number().over(within_day), "until": F.lead("decision_date").over(within_day)})
+        .withColumns({"step": F.row_number().over(in_order), "until": F.lead("decision_date").over(in_order)})
     )
+
+
+def _history_by_day(decisions: DataFrame) -> DataFrame:
+    """``status_history`` for cases of any size.
+
+    Runs are first found within each day of a case. Only one summary per day then meets the case's other
+    days, so a case number that many rows share is not sorted by a single task.
+    """
+    day = ["case_number", "day"]
+    steps = _status_runs(decisions.distinct(), day)
     forward = Window.partitionBy("case_number").orderBy("day")
     later = Window.partitionBy("case_number").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = (
